@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import signed_log
+from starmart.operators.columns import any_of
 from starmart.operators.conversion import conversion_columns, conversion_counts
 from starmart.session import checkpoint
 from starmart.sources.store import store
@@ -22,7 +23,8 @@ def cluster_contacts(cleaned: DataFrame, target: str, clusters: int = 6, seed: i
     `target` receives the table `clusters`: each centre in standard units, its size and conversion.
     """
     points = _standardised(cleaned)
-    if points.isEmpty():
+    if points.where(any_of(F.col(name) != 0 for name in FEATURES)).isEmpty():
+        # Spark's k-means fails unless there are two distinct points.
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -15,7 +15,7 @@ from starmart.operators.conversion import conversion_counts
 from starmart.operators.ordering import add_weight_below
 from starmart.plans.banking.cleaning import FALLBACK_DATE
 from starmart.plans.banking.features import clean_with_loan_flags
-from starmart.session import checkpoint, literal_rows
+from starmart.session import checkpoint, literal_rows, new_path
 from starmart.sources.landing import in_latest_drop
 from starmart.sources.store import store
 
@@ -27,13 +27,13 @@ SCORE_DECIMALS = 6
 def score_latest_drop(raw: DataFrame, target: str) -> DataFrame:
     """Train on all earlier drops, then score the latest one with the model as saved.
 
-    `target` must be new. It receives `model`, and the stored tables `scores` and `quality`.
+    Each run saves its model to a new folder in `<target>/models` and replaces the stored tables
+    `scores` and `quality`.
     """
-    is_latest = in_latest_drop(raw)
-    train(raw.where(~is_latest)).save(f"{target}/model")
-    model = PipelineModel.load(f"{target}/model")
-    scores = store(score(model, raw.where(is_latest)), f"{target}/scores")
-    store(score_quality(scores), f"{target}/quality")
+    is_latest, model_path = in_latest_drop(raw), new_path(f"{target}/models")
+    train(raw.where(~is_latest)).save(model_path)
+    scores = store(score(PipelineModel.load(model_path), raw.where(is_latest)), f"{target}/scores")
+    store(score_quality(scores).withColumn("model_path", F.lit(model_path)), f"{target}/quality")
     return scores
 
 

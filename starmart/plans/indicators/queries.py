@@ -11,7 +11,7 @@ from starmart.operators.tables import to_table
 from starmart.plans.indicators import archive, current, export, reports, star
 from starmart.plans.indicators.records import observations, read_records
 from starmart.plans.schema import DIM_COUNTRY, DIM_INDICATOR, FACT_INDICATOR_VALUE
-from starmart.session import output_path
+from starmart.session import new_path, output_path
 from starmart.sources.landing import read_landing
 from starmart.sources.store import store
 
@@ -63,7 +63,7 @@ def indicator_json_export(
 ) -> DataFrame:
     """Publish the current values as nested JSON, and summarise each series as read back."""
     records = _records(spark, data_dir)
-    path = output_path(spark, target, "indicator_records")
+    path = new_path(output_path(spark, target, "indicator_records"))
     export.write_records(export.nest_values(current.current_values(records), records), path)
     return export.series_summary(read_records(spark, path, lines=True))
 

@@ -12,7 +12,7 @@ from starmart.plans.loans import archive, export, incremental, reports, star
 from starmart.plans.loans.identity import identity_groups
 from starmart.plans.loans.sheet import from_landing
 from starmart.plans.schema import DIM_SCHOOL, FACT_STUDENT_LOAN
-from starmart.session import output_path
+from starmart.session import new_path, output_path
 from starmart.sources.landing import read_landing
 from starmart.sources.store import store
 
@@ -65,7 +65,7 @@ def loan_archive_backfill(
 
 def loan_sheet_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish a cleaned wide sheet as CSV, one line per school id, and read it back."""
-    path = output_path(spark, target, "loan_sheet")
+    path = new_path(output_path(spark, target, "loan_sheet"))
     export.write_sheet(_quarters(spark, data_dir), path)
     return export.read_exported_sheet(spark, path)
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,9 +57,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def new_path(folder: str) -> str:
+    """A path in `folder` that no other run uses. Such paths sort by the time they were made."""
+    return f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/starmart/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder."""
+    return new_path(f"{shared_folder(spark).rstrip('/')}/starmart/{purpose}")
 
 
 def output_path(spark: SparkSession, target: str | None, name: str) -> str:

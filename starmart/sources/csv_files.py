@@ -43,6 +43,7 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = T
 
     Missing-value tokens become null. A missing path, or a file with another header, is an error.
     If no cell holds a line break, `multiline=False` lets Spark split one large file among tasks.
+    In a file with CRLF line ends, Spark reads a CRLF inside a quoted cell as LF.
     """
     require_files(spark, path)
     header = spark.read.options(**DIALECT, sep=sep, multiLine=multiline).csv(path).columns
