@@ -18,9 +18,10 @@ from starmart.plans.loans import queries as loans
 from starmart.plans.loans.sheet import ACADEMIC_YEAR
 from starmart.plans.schema import TABLES
 from starmart.plans.warehouse import queries as warehouse
+from starmart.plans.warehouse.delivery import Delivery
 from starmart.plans.warehouse.extract import file_manifest
 from starmart.plans.warehouse.publish import publish
-from starmart.plans.warehouse.refresh import Delivery, refresh_warehouse, with_retries
+from starmart.plans.warehouse.refresh import refresh_warehouse, with_retries
 from starmart.plans.warehouse.storage import Warehouse
 from starmart.session import build_session
 from starmart.sources.files import read_texts

@@ -17,7 +17,7 @@ def date_from_parts(day: Column, month: Column, year: int, fallback: date) -> Co
     Anything else, including a day that the month does not have, gives `fallback`.
     """
     day_n = F.when(day.rlike(r"\A[0-9]{1,2}\z"), day).cast("int")
-    month_n = F.array_position(F.lit(list(MONTHS)), F.lower(month)).cast("int")
+    month_n = F.find_in_set(F.lower(month), F.lit(",".join(MONTHS)))
     # Position 0 stands for an unknown month, which has no days.
     month_lengths = [0, *(calendar.monthrange(year, n)[1] for n in range(1, 13))]
     exists = (day_n >= 1) & (day_n <= F.get(F.lit(month_lengths), month_n))

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A *+[+-]?+[0-9]++ *+\z"
 NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+PLAIN_NUMBER_PATTERN = r"\A-?+[0-9]{1,38}+(?:\.[0-9]{1,38}+)?+\z"
 
 # A double holds any number of this many digits closely enough to truncate it.
 DOUBLE_DIGITS = 15
 
 
+def is_integer(text: Column) -> Column:
+    """Whether `text` is ASCII digits; a sign and outer spaces are allowed."""
+    return text.rlike(INTEGER_PATTERN)
+
+
 def is_number(text: Column) -> Column:
     """Whether `text` is an ASCII decimal literal; sign, exponent and outer spaces are allowed."""
     return text.rlike(NUMBER_PATTERN)
@@ -28,7 +34,7 @@ def strip_currency(text: Column) -> Column:
 
 def parse_integer(text: Column, dtype: str = "int") -> Column:
     """Digits with an optional sign as `dtype`; null if unreadable or out of range."""
-    return F.when(text.rlike(INTEGER_PATTERN), text).try_cast(dtype)
+    return F.when(is_integer(text), text).try_cast(dtype)
 
 
 def parse_decimal(text: Column, dtype: str) -> Column:
@@ -36,7 +42,8 @@ def parse_decimal(text: Column, dtype: str) -> Column:
     # Rescaling a value like 1e-999999999 would stall the task, so extremes never reach the cast.
     magnitude = F.abs(text.try_cast("double"))
     tame = F.when(magnitude < 1e-40, "0").when(magnitude < 1e40, text)
-    return F.when(is_number(text), tame).try_cast(dtype)
+    is_plain = text.rlike(PLAIN_NUMBER_PATTERN)
+    return F.when(is_plain, text).when(is_number(text), tame).try_cast(dtype)
 
 
 def parse_double(text: Column) -> Column:

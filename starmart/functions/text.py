@@ -43,6 +43,11 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def is_longer(text: Column, limit: int) -> Column:
+    """Whether `text` has more than `limit` characters. Few bytes settle it without counting them."""
+    return (F.octet_length(text) > limit) & (F.length(text) > limit)
+
+
 def pad_to(text: Column, width: int) -> Column:
     """Pad short text with spaces as a CHAR column does, but never cut long text."""
     return F.when(F.length(text) < width, F.rpad(text, width, " ")).otherwise(text)

@@ -2,66 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import is_longer
 from starmart.operators.columns import none_null
 from starmart.operators.joins import lookup
 from starmart.operators.tables import TableSpec
+from starmart.session import checkpoint
 
 BROKEN_RULES = "broken_rules"
 
+# A table's name and the name of one of its columns.
+ColumnId = tuple[str, str]
 
-def union_all(reports: Iterable[DataFrame]) -> DataFrame:
-    """Stack reports that have the same columns."""
-    return reduce(DataFrame.unionByName, reports)
 
-
-def column_report(
-    rows: DataFrame, table: str, figures: Mapping[str, Mapping[str, Column]]
-) -> DataFrame:
+def column_report(rows: DataFrame, figures: Mapping[ColumnId, Mapping[str, Column]]) -> DataFrame:
     """One row of named aggregates per column, from a single pass, even if `rows` is empty."""
     lines = [
         F.struct(
-            F.lit(column).alias("column_name"), *(value.alias(name) for name, value in line.items())
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            *(value.alias(name) for name, value in line.items()),
         )
-        for column, line in figures.items()
+        for (table, column), line in figures.items()
     ]
-    totals = rows.agg(F.array(*lines).alias("lines"))
-    return totals.select(F.lit(table).alias("table_name"), F.inline("lines"))
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def null_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """For each required column, the rows checked and the rows with a null."""
     figures = {
-        field.name: {"checked_rows": F.count("*"), "bad_rows": F.count_if(F.isnull(field.name))}
+        (spec.name, field.name): {
+            "checked_rows": F.count("*"),
+            "bad_rows": F.count_if(F.isnull(field.name)),
+        }
         for field in spec.loaded_fields
         if field.required
     }
-    return column_report(rows, spec.name, figures)
+    return column_report(rows, figures)
 
 
 def length_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """For each limited column, its limit, its longest value and the rows over the limit."""
     figures = {
-        field.name: {
+        (spec.name, field.name): {
             "max_allowed": F.lit(field.max_length),
             "longest": F.max(F.length(field.name)),
-            "bad_rows": F.count_if(F.length(field.name) > field.max_length),
+            "bad_rows": F.count_if(is_longer(F.col(field.name), field.max_length)),
         }
         for field in spec.loaded_fields
         if field.max_length
     }
-    return column_report(rows, spec.name, figures)
+    return column_report(rows, figures)
 
 
-def misfit_counts(rows: DataFrame, spec: TableSpec, misfits: Mapping[str, Column]) -> DataFrame:
+def misfit_counts(rows: DataFrame, misfits: Mapping[ColumnId, Column]) -> DataFrame:
     """For each column, the source values that could not be converted to its type."""
     figures = {column: {"bad_values": F.count_if(misfit)} for column, misfit in misfits.items()}
-    return column_report(rows, spec.name, figures)
+    return column_report(rows, figures)
 
 
 def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -92,7 +93,7 @@ def with_broken_rules(rows: DataFrame, spec: TableSpec) -> DataFrame:
     rules = _row_rules(spec)
     marked = rows
     if spec.unique_key:
-        marked = lookup(rows, repeated_keys(rows, spec), spec.unique_key)
+        marked = lookup(rows, checkpoint(repeated_keys(rows, spec)), spec.unique_key)
         rules[_unique_rule(spec)] = F.col("row_count").isNotNull()
     return marked.select(*rows.columns, _names_of(rules).alias(BROKEN_RULES))
 
@@ -111,7 +112,7 @@ def _row_rules(spec: TableSpec) -> dict[str, Column]:
         if field.required:
             rules[f"not_null({field.name})"] = F.isnull(field.name)
         if field.max_length:
-            rules[f"max_length({field.name})"] = F.length(field.name) > field.max_length
+            rules[f"max_length({field.name})"] = is_longer(F.col(field.name), field.max_length)
     return rules
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from starmart.operators.columns import all_of
+from starmart.session import checkpoint
 
 BROADCAST_BYTES = 64 << 20
 
@@ -58,14 +59,12 @@ def lookup(
 def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each key into as many slices as it fills shuffle partitions and copy its table row."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_slice = rows.count() // partitions + 1
     key_hash = F.xxhash64(*keys)
+    sizes = rows.groupBy(key_hash.alias("_hash")).count()
+    fair_share = sizes.agg(F.sum("count") / partitions + 1).scalar()
+    sizes = sizes.select("_hash", F.ceil(F.col("count") / fair_share).alias("_slices"))
     # Fewer than `partitions` keys can exceed a fair share, and each is two numbers here.
-    hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
+    hot_keys = F.broadcast(checkpoint(sizes.where(F.col("_slices") > 1)))
     slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_number: Column) -> DataFrame:

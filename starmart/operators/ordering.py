@@ -24,14 +24,11 @@ def number_rows(
     Each sorted range numbers its own rows and adds the count of the ranges before it.
     """
     ranges = _sorted_ranges(rows, order)
-    offset, _ = _range_offsets(ranges, F.lit(1))
-    place = F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)
-    return ranges.withColumn(name, offset + place + start).drop("_id", "_range")
-
-
-def next_key(rows: DataFrame, key: str) -> int:
-    """The number after the greatest `key` in use; 1 for an empty table."""
-    return (rows.agg(F.max(key)).first()[0] or 0) + 1
+    number = F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1) + start
+    if ranges.rdd.getNumPartitions() > 1:
+        offset, _ = _range_offsets(ranges, F.lit(1))
+        number += offset
+    return ranges.withColumn(name, number).drop("_id", "_range")
 
 
 def add_weight_below(rows: DataFrame, value: str, weight: str, name: str) -> tuple[DataFrame, int]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 from starmart.operators.columns import named
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several DataFrames that have the same columns."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stack(rows: DataFrame, keep: Sequence[str], lines: Iterable[Mapping[str, Column]]) -> DataFrame:
     """Turn each row into several, one per entry of `lines`, without a shuffle.
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from starmart.functions.text import map_values, normalized_header, sanitized_header
 from starmart.operators.ordering import number_rows
 from starmart.operators.tables import conform
-from starmart.plans.banking.cleaning import HEADER_OF, clean_contacts, source_field
+from starmart.plans.banking.cleaning import HEADER_OF, SOURCE_FIELDS, clean_contacts, source_field
 from starmart.plans.schema import CAMPAIGN_COLUMNS, FACT_BANKING_CAMPAIGN
 from starmart.sources.csv_files import (
-    cell_at,
-    column_index,
+    cells_at,
+    column_indexes,
     header_names,
     record_lines,
     split_cells,
@@ -45,14 +45,14 @@ def conform_to_fact(files: DataFrame) -> DataFrame:
 
     A column that a file's header omits takes its declared default. An empty cell does not.
     """
-    defaults = {
-        column: F.when(F.col(f"{source_field(column)}_index") >= 0, F.col(column)).otherwise(
-            FACT_BANKING_CAMPAIGN.field(column).default_value()
-        )
-        for column in CAMPAIGN_COLUMNS
-        if column != "contact_date"
-    }
-    rows = clean_contacts(_records(files)).withColumns(defaults).select("file_id", *CAMPAIGN_COLUMNS)
+
+    def value_or_default(column: str) -> Column:
+        in_header = F.col("indexes")[SOURCE_FIELDS.index(source_field(column))] >= 0
+        default = FACT_BANKING_CAMPAIGN.field(column).default_value()
+        return F.when(in_header, F.col(column)).otherwise(default)
+
+    filled = {name: value_or_default(name) for name in CAMPAIGN_COLUMNS if name != "contact_date"}
+    rows = clean_contacts(_records(files)).withColumns(filled).select("file_id", *CAMPAIGN_COLUMNS)
     return conform(number_rows(rows, "campaign_skey"), FACT_BANKING_CAMPAIGN, keep=["file_id"])
 
 
@@ -78,21 +78,17 @@ def header_inventory(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """Raw contacts, each with `<field>_index`: where its file keeps that field, or -1.
+    """Raw contacts, each with the `indexes` at which its file keeps the source fields, or -1.
 
     Headers are resolved once per file, before the file is exploded into its records.
     """
     text = F.col("file_text")
-    indexes = {
-        f"{field}_index": column_index(F.col("header"), header)
-        for field, header in HEADER_OF.items()
-    }
-    fields = {field: cell_at(F.col("cells"), F.col(f"{field}_index")) for field in HEADER_OF}
+    fields = {field: F.get("fields", position) for position, field in enumerate(SOURCE_FIELDS)}
     return (
         files.withColumn("header", clean_header(text))
-        .withColumns(indexes)
-        .select("file_id", *indexes, F.explode(record_lines(text)).alias("line"))
+        .withColumn("indexes", column_indexes(F.col("header"), HEADER_OF.values()))
+        .select("file_id", "indexes", F.explode(record_lines(text)).alias("line"))
         .withColumn("cells", split_cells(F.col("line")))
-        .withColumns(fields)
-        .drop("line", "cells")
+        .withColumn("fields", cells_at(F.col("cells"), F.col("indexes")))
+        .select("file_id", "indexes", *(value.alias(name) for name, value in fields.items()))
     )

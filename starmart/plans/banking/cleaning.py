@@ -62,9 +62,13 @@ def cleaning_rules() -> Mapping[str, Column]:
     }
 
 
-def clean_contacts(raw: DataFrame) -> DataFrame:
-    """Type and fill every contact in one projection. No row is lost; other columns pass through."""
-    cleaned = require_columns(raw, SOURCE_FIELDS).withColumns(cleaning_rules())
+def clean_contacts(raw: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """Type and fill every contact in one projection. No row is lost; other columns pass through.
+
+    `extra` columns are computed from the raw fields too, before those are replaced.
+    """
+    rules = {**cleaning_rules(), **(extra or {})}
+    cleaned = require_columns(raw, SOURCE_FIELDS).withColumns(rules)
     return drop_columns(
         cleaned, "contact_day", "contact_month", "housing", "loan", "credit_default", "y"
     )

@@ -1,57 +1,58 @@
-"""Behavioural segments: k-means over age, wealth, call length and attempts."""
+"""Behavioural segments: k-means over age, wealth, call length and attempts.
+
+K-means passes over its input once per iteration. The contacts are therefore first summed into the
+cells of a fine grid, whose number levels off as contacts grow, and the iterations see one weighted
+point per cell. Every contact counts toward the centres and is then assigned by its own features.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import signed_log
-from starmart.operators.columns import any_of
 from starmart.operators.conversion import conversion_columns, conversion_counts
 from starmart.session import checkpoint
 from starmart.sources.store import store
 
 LONG_TAILED = ("balance", "duration", "campaign")
 FEATURES = ("age", *LONG_TAILED)
+CENTRE = tuple(f"{name}_centre" for name in FEATURES)
 
+# In standard deviations. Clusters are about ten cells across.
+CELL_WIDTH = 0.25
 
-def cluster_contacts(cleaned: DataFrame, target: str, clusters: int = 6, seed: int = 1) -> DataFrame:
+
+def cluster_contacts(
+    cleaned: DataFrame, target: str, clusters: int = 6, seed: int = 1
+) -> DataFrame:
     """Give each contact with all four features a cluster, and its squared distance to the centre.
 
     `target` receives the table `clusters`: each centre in standard units, its size and conversion.
     """
     points = _standardised(cleaned)
-    if points.where(any_of(F.col(name) != 0 for name in FEATURES)).isEmpty():
-        # Spark's k-means fails unless there are two distinct points.
-        assigned = points.withColumn("cluster_id", F.lit(0))
-    else:
-        vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-        means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02, predictionCol="cluster_id")
-        assigned = means.fit(vectors).transform(vectors)
-
-    centre = {name: f"{name}_centre" for name in FEATURES}
+    assigned = points.withColumn("cluster_id", _nearest(_fit_centres(points, clusters, seed)))
+    means = (F.avg(name).alias(centre) for name, centre in zip(FEATURES, CENTRE))
     summary = (
         assigned.groupBy("cluster_id")
-        .agg(*(F.avg(name).alias(centre[name]) for name in FEATURES), *conversion_counts())
-        .select("cluster_id", *centre.values(), *conversion_columns())
+        .agg(*means, *conversion_counts())
+        .select("cluster_id", *CENTRE, *conversion_columns())
     )
     # One row of numbers per cluster.
     centres = F.broadcast(store(summary, f"{target}/clusters"))
-    distance = sum((F.col(name) - F.col(centre[name])) ** 2 for name in FEATURES)
-    return assigned.join(centres, "cluster_id").select(
-        "row_id", "cluster_id", distance.alias("squared_distance")
-    )
+    distance = _squared_distance(map(F.col, CENTRE)).alias("squared_distance")
+    return assigned.join(centres, "cluster_id", "left").select("row_id", "cluster_id", distance)
 
 
 def _standardised(cleaned: DataFrame) -> DataFrame:
     """The features with mean 0 and variance 1; a constant feature is 0."""
-    points = checkpoint(
-        cleaned.select("row_id", "subscribed", *FEATURES).withColumns(
-            {name: signed_log(F.col(name)) for name in LONG_TAILED}
-        )
-    ).dropna(subset=list(FEATURES))
+    tamed = {name: signed_log(F.col(name)) for name in LONG_TAILED}
+    points = checkpoint(cleaned.select("row_id", "subscribed", *FEATURES).withColumns(tamed))
+    points = points.dropna(subset=list(FEATURES))
     moments = points.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     return points.withColumns(
         {
@@ -59,3 +60,25 @@ def _standardised(cleaned: DataFrame) -> DataFrame:
             for name, (mean, deviation) in zip(FEATURES, moments)
         }
     )
+
+
+def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    cell = [F.floor(F.col(name) / CELL_WIDTH) for name in FEATURES]
+    mean = array_to_vector(F.array(*map(F.avg, FEATURES)))
+    cells = points.groupBy(*cell).agg(mean.alias("features"), F.count("*").alias("contacts"))
+    cells = checkpoint(cells.select("features", "contacts"))
+    if len(cells.take(2)) < 2:
+        # Spark's k-means fails unless there are two distinct points.
+        return [[0.0] * len(FEATURES)]
+    means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02, weightCol="contacts")
+    return [centre.tolist() for centre in means.fit(cells).clusterCenters()]
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    distances = F.array(*map(_squared_distance, centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _squared_distance(centre: Iterable[Column | float]) -> Column:
+    offsets = (F.col(name) - value for name, value in zip(FEATURES, centre))
+    return sum(offset * offset for offset in offsets)

@@ -22,7 +22,7 @@ def clean_with_loan_flags(raw: DataFrame) -> DataFrame:
         "has_home_loan": parse_boolean(F.col("housing")),
         "has_personal_loan": parse_boolean(F.col("loan")),
     }
-    return clean_contacts(raw.withColumns(flags))
+    return clean_contacts(raw, flags)
 
 
 def client_features(raw: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ from starmart.sources.store import store
 
 # Hashing fixes the model's size however many spellings the senders invent.
 FEATURE_SLOTS = 1 << 12
+# The penalty amounts to a normal prior of this variance on each coefficient.
+PRIOR_VARIANCE = 0.1
 SCORE_DECIMALS = 6
 
 
@@ -32,35 +33,43 @@ def score_latest_drop(raw: DataFrame, target: str) -> DataFrame:
     """
     is_latest, model_path = in_latest_drop(raw), new_path(f"{target}/models")
     train(raw.where(~is_latest)).save(model_path)
-    scores = store(score(PipelineModel.load(model_path), raw.where(is_latest)), f"{target}/scores")
+    model = LogisticRegressionModel.load(model_path)
+    scores = store(score(model, raw.where(is_latest)), f"{target}/scores")
     store(score_quality(scores).withColumn("model_path", F.lit(model_path)), f"{target}/quality")
     return scores
 
 
-def train(raw: DataFrame) -> PipelineModel:
+def train(raw: DataFrame) -> LogisticRegressionModel:
     """Fit the model to the answered contacts of `raw`.
 
+    Contacts with the same traits and answer become one weighted example. The fit is the same, but
+    its iterations pass over the combinations that occur instead of over every contact.
+
     One featureless example of each answer serves as a uniform prior. It keeps the fit defined when
     all answers agree, and makes every score 0.5 when there are none.
     """
-    traits = _traits()
-    answered = clean_with_loan_flags(raw).dropna(subset="subscribed").withColumns(traits)
-    examples = answered.select(*traits, F.col("subscribed").cast("double").alias("label"))
-    prior = literal_rows(raw.sparkSession, [{"label": 0.0}, {"label": 1.0}], examples.schema)
-    examples = checkpoint(examples.unionByName(prior))
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=FEATURE_SLOTS)
-    # A penalty of 1 / (variance * examples) is a normal prior of variance 0.1 on each coefficient.
+    label = F.col("subscribed").cast("double").alias("label")
+    answered = clean_with_loan_flags(raw).dropna(subset="subscribed")
+    examples = answered.groupBy(_traits().alias("traits"), label).agg(F.count("*").alias("weight"))
+    prior = ({"traits": [], "label": answer, "weight": 1} for answer in (0.0, 1.0))
+    examples = examples.unionByName(literal_rows(raw.sparkSession, prior, examples.schema))
+    examples = checkpoint(_with_features(examples).drop("traits"))
+    contacts = examples.agg(F.sum("weight")).first()[0]
     regression = LogisticRegression(
-        regParam=10 / examples.count(), standardization=False, maxIter=25, tol=1e-4
+        regParam=1 / (PRIOR_VARIANCE * contacts),
+        standardization=False,
+        maxIter=25,
+        tol=1e-4,
+        weightCol="weight",
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    return regression.fit(examples)
 
 
-def score(model: PipelineModel, raw: DataFrame) -> DataFrame:
+def score(model: LogisticRegressionModel, raw: DataFrame) -> DataFrame:
     """Each contact's `row_id`, its answer if it has one, and its probability of subscribing."""
-    scored = model.transform(clean_with_loan_flags(raw).withColumns(_traits()))
-    probability = F.round(vector_to_array("probability")[1], SCORE_DECIMALS)
-    return scored.select("row_id", "subscribed", probability.alias("score"))
+    contacts = clean_with_loan_flags(raw).withColumn("traits", _traits())
+    probability = F.round(vector_to_array("probability")[1], SCORE_DECIMALS).alias("score")
+    return model.transform(_with_features(contacts)).select("row_id", "subscribed", probability)
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
@@ -80,8 +89,13 @@ def score_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _traits() -> dict[str, Column]:
-    """What is known before a call, as categories. Bands let a number have a non-linear effect."""
+def _with_features(rows: DataFrame) -> DataFrame:
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS)
+    return hasher.transform(rows)
+
+
+def _traits() -> Column:
+    """What is known before a call, as hashed categories. Bands give numbers non-linear effects."""
     contact_date = F.col("contact_date")
     plain = "job marital education default contact poutcome has_home_loan has_personal_loan"
     traits = {name: F.col(name) for name in plain.split()} | {
@@ -92,4 +106,4 @@ def _traits() -> dict[str, Column]:
         "previous": F.ceil(signed_log(F.col("previous"))),
         "pdays": F.floor(signed_log(F.col("pdays"))),
     }
-    return {f"{name}_trait": trait.cast("string") for name, trait in traits.items()}
+    return F.array(*(F.xxhash64(F.lit(name), trait) for name, trait in traits.items()))

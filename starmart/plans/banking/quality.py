@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
-from starmart.functions.text import is_unknown
+from starmart.functions.text import is_longer, is_unknown
 from starmart.operators.reshape import value_counts
 from starmart.plans.banking.cleaning import (
     CATEGORIES,
@@ -35,7 +35,7 @@ def _fault_reasons() -> Mapping[str, Column]:
         if source not in SOURCE_FIELDS:
             continue
         if field.max_length:
-            reason = F.when(F.length(source) > field.max_length, "too_long")
+            reason = F.when(is_longer(F.col(source), field.max_length), "too_long")
         else:
             reason = F.when(is_unreadable(field.name), "unreadable")
         if field.required and source not in CATEGORIES:
@@ -79,7 +79,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
     # Counting first arrivals, rather than ranking copies, lets copies collapse before the shuffle.
     first_arrivals = (
-        raw.groupBy("written_at", *SOURCE_FIELDS)
+        raw.groupBy(F.struct("written_at", *SOURCE_FIELDS))
         .agg(F.min_by("drop_date", "row_id").alias("drop_date"))
         .groupBy("drop_date")
         .agg(F.count("*").alias("first_arrivals"))

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import misfit_counts, union_all
+from starmart.operators.constraints import misfit_counts
 from starmart.operators.conversion import conversion_metrics
 from starmart.operators.joins import join_null_safe, lookup
-from starmart.operators.ordering import next_key, number_rows
+from starmart.operators.ordering import number_rows
 from starmart.operators.reshape import distinct_dimension
 from starmart.operators.tables import conform
-from starmart.plans.banking.cleaning import clean_contacts, is_unreadable
+from starmart.plans.banking.cleaning import CLEAN_COLUMNS, clean_contacts, is_unreadable
 from starmart.plans.build import Build, Share, unshared
 from starmart.plans.schema import (
     CAMPAIGN_COLUMNS,
@@ -23,7 +23,8 @@ from starmart.plans.schema import (
     REPORT_MARKETING_METRICS,
     SEGMENT,
 )
-from starmart.sources.landing import drop_dates, rows_of_drop
+from starmart.session import checkpoint
+from starmart.sources.landing import pending_drops
 from starmart.sources.store import StoredTable
 
 CONVERTED_COLUMNS = {
@@ -55,23 +56,15 @@ def marketing_report(cleaned: DataFrame) -> DataFrame:
 
 def build_banking(raw: DataFrame, share: Share = unshared) -> Build:
     """The three banking tables from raw contacts."""
-    flags = {
-        f"{column}_unreadable": is_unreadable(column)
-        for columns in CONVERTED_COLUMNS.values()
-        for column in columns
-    }
-    cleaned = clean_contacts(raw.withColumns(flags))
-    cleaned = share(cleaned.select(*PROFILE, *CAMPAIGN_COLUMNS, *flags))
+    converted = [(spec.name, name) for spec, names in CONVERTED_COLUMNS.items() for name in names]
+    flags = {f"{name}_unreadable": is_unreadable(name) for _, name in converted}
+    cleaned = share(clean_contacts(raw, flags).select(*CLEAN_COLUMNS, *flags))
     tables = {
-        DIM_BANKING_CLIENT: client_profiles(cleaned),
+        DIM_BANKING_CLIENT: share(client_profiles(cleaned)),
         FACT_BANKING_CAMPAIGN: cleaned.select(*CAMPAIGN_COLUMNS),
-        REPORT_MARKETING_METRICS: marketing_report(cleaned),
+        REPORT_MARKETING_METRICS: share(marketing_report(cleaned)),
     }
-    misfits = union_all(
-        misfit_counts(cleaned, spec, {column: F.col(f"{column}_unreadable") for column in columns})
-        for spec, columns in CONVERTED_COLUMNS.items()
-    )
-    return Build(tables, misfits)
+    return Build(tables, misfit_counts(cleaned, dict(zip(converted, map(F.col, flags)))))
 
 
 def link_clients(cleaned: DataFrame, clients: DataFrame) -> DataFrame:
@@ -99,23 +92,25 @@ class GrowingStar:
 
         Each of a drop's two writes happens at most once, so a stopped job can simply run again.
         """
-        for drop_date in drop_dates(raw):
-            if not self.contacts.has(drop_date.isoformat()):
-                cleaned = clean_contacts(rows_of_drop(raw, drop_date))
-                self.add_profiles(cleaned, drop_date)
-                self.add_contacts(cleaned, drop_date)
-
-    def add_profiles(self, cleaned: DataFrame, drop_date: date) -> None:
-        """Store the drop's unseen profiles under the next free keys."""
-        known = self.clients.read()
-        unseen = join_null_safe(client_profiles(cleaned), known, PROFILE, "left_anti")
-        keyed = number_rows(unseen, "client_skey", PROFILE, next_key(known, "client_skey"))
+        for drop_date, (profiles, contacts) in pending_drops(raw, self.contacts, _prepare_drop):
+            self.add_profiles(profiles, drop_date)
+            self.add_contacts(contacts, drop_date)
+
+    def add_profiles(self, profiles: DataFrame, drop_date: date) -> None:
+        """Store those of a drop's distinct `profiles` that are new, under the next free keys."""
+        unseen = join_null_safe(profiles, self.clients.read(), PROFILE, "left_anti")
+        keyed = number_rows(unseen, "client_skey", PROFILE, self.clients.row_count() + 1)
         self.clients.append(conform(keyed, DIM_BANKING_CLIENT), drop_date.isoformat())
 
-    def add_contacts(self, cleaned: DataFrame, drop_date: date) -> None:
-        """Store the drop's contacts, in order of arrival, under the next free keys."""
-        start = next_key(self.contacts.read(), "campaign_skey")
-        keyed = number_rows(cleaned.drop("written_at"), "campaign_skey", ["row_id"], start)
-        linked = link_clients(keyed, self.clients.read())
+    def add_contacts(self, contacts: DataFrame, drop_date: date) -> None:
+        """Store a drop's cleaned `contacts`, in order of their `arrival_no`, behind the others."""
+        key = F.col("arrival_no") + self.contacts.row_count()
+        linked = link_clients(contacts.withColumn("campaign_skey", key), self.clients.read())
         rows = conform(linked, FACT_BANKING_CAMPAIGN, keep=["row_id", "drop_date"])
         self.contacts.append(rows, drop_date.isoformat())
+
+
+def _prepare_drop(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A drop's distinct profiles, and its cleaned contacts numbered in order of arrival."""
+    contacts = number_rows(clean_contacts(raw).drop("written_at"), "arrival_no", ["row_id"])
+    return checkpoint(client_profiles(contacts)), contacts

@@ -26,21 +26,21 @@ FROM (SELECT * EXCLUDE (year_entries), generate_subscripts(year_entries, 1) AS e
       FROM ({_ALL_SERIES}))
 """
 
-_OBSERVATIONS = f"""
+OBSERVATIONS = f"""
 SELECT * FROM ({YEAR_ENTRIES})
 WHERE country_code || indicator_code IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL
 """
 
-INDICATOR_FACT = f"SELECT {_KEY}, value FROM ({_OBSERVATIONS})"
+INDICATOR_FACT = f"SELECT {_KEY}, value FROM ({OBSERVATIONS})"
 
 COUNTRY_DIMENSION = f"""
 SELECT row_number() OVER (ORDER BY country_code, country_name NULLS FIRST) AS country_skey, *
-FROM (SELECT DISTINCT {PADDED_CODE} AS country_code, country_name FROM ({_OBSERVATIONS}))
+FROM (SELECT DISTINCT {PADDED_CODE} AS country_code, country_name FROM ({OBSERVATIONS}))
 """
 
 INDICATOR_DIMENSION = f"""
 SELECT row_number() OVER (ORDER BY indicator_code, indicator_name NULLS FIRST) AS indicator_skey, *
-FROM (SELECT DISTINCT indicator_code, indicator_name FROM ({_OBSERVATIONS}))
+FROM (SELECT DISTINCT indicator_code, indicator_name FROM ({OBSERVATIONS}))
 """
 
 ENTRY_AUDIT = f"""
@@ -56,7 +56,7 @@ FROM ({YEAR_ENTRIES}) GROUP BY ALL
 """
 
 CURRENT_VALUES = f"""
-SELECT {_KEY}, value, row_id AS source_row_id FROM ({_OBSERVATIONS})
+SELECT {_KEY}, value, row_id AS source_row_id FROM ({OBSERVATIONS})
 QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY {_NEWEST_FIRST}) = 1
 """
 _WITH_CURRENT = f"WITH latest AS MATERIALIZED (SELECT {_KEY}, value FROM ({CURRENT_VALUES}))"
@@ -65,7 +65,7 @@ REVISION_LOG = f"""
 SELECT {_KEY}, drop_date, lag(drop_date) OVER by_drop AS previous_drop,
        lag(value) OVER by_drop AS old_value, value AS new_value,
        coalesce(written_at < lag(written_at) OVER by_drop, false) AS is_stale
-FROM (SELECT * FROM ({_OBSERVATIONS})
+FROM (SELECT * FROM ({OBSERVATIONS})
       QUALIFY row_number() OVER (PARTITION BY {_KEY}, drop_date ORDER BY {_NEWEST_FIRST}) = 1)
 WINDOW by_drop AS (PARTITION BY {_KEY} ORDER BY drop_date)
 QUALIFY old_value <> new_value

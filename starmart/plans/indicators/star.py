@@ -40,7 +40,8 @@ def build_indicators(records: DataFrame, share: Share = unshared) -> Build:
         DIM_INDICATOR: indicators(records),
         FACT_INDICATOR_VALUE: valued.where(F.col("year").isNotNull()),
     }
-    return Build(tables, misfit_counts(valued, FACT_INDICATOR_VALUE, {"year": F.isnull("year")}))
+    bad_year = {(FACT_INDICATOR_VALUE.name, "year"): F.isnull("year")}
+    return Build(tables, misfit_counts(valued, bad_year))
 
 
 def entry_audit(records: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import parse_decimal, strip_currency
 from starmart.functions.text import extract_period, strip_period
-from starmart.operators.columns import none_null
+from starmart.operators.joins import lookup
 from starmart.operators.reshape import pivot_sum, stack
 from starmart.plans.loans.sheet import EXCLUDED_PREFIX, KEPT_METRICS, SCHOOL_HEADERS, fit_measures
-from starmart.plans.schema import FACT_STUDENT_LOAN, SCHOOL
+from starmart.plans.schema import FACT_STUDENT_LOAN
 from starmart.sources.csv_files import (
     cell_at,
-    column_index,
+    cells_at,
+    column_indexes,
     header_names,
     record_lines,
     split_cells,
@@ -48,6 +49,12 @@ def file_verdicts(files: DataFrame) -> DataFrame:
     return judged.select(*FILE_COLUMNS, "file_name", reason.alias("reason"))
 
 
+def sound_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The files that `verdicts` has nothing against."""
+    rejected = verdicts.select(*FILE_COLUMNS, "reason").dropna(subset="reason")
+    return lookup(files, rejected, FILE_COLUMNS).where(F.isnull("reason")).drop("reason")
+
+
 def yearly_fact(files: DataFrame) -> DataFrame:
     """The four measures per academic year, school id and quarter, over all of `files`."""
     cells = _numeric_cells(files, lambda measure: measure["metric"].isin(*KEPT_METRICS))
@@ -70,12 +77,12 @@ class LoanArchive:
     def backfill(self, files: DataFrame) -> None:
         """Reload the years that the sound files among `files` have figures for, and no others."""
         self.verdicts.replace_partitions(file_verdicts(files))
-        sound = files.join(self.rejected_files(), list(FILE_COLUMNS), "left_anti")
+        sound = sound_files(files, self.verdicts.read())
         self.fact.replace_partitions(yearly_fact(sound).hint("rebalance", "academic_year"))
 
     def rejected_files(self) -> DataFrame:
         """The files that were left out, with the reason."""
-        return self.verdicts.read().where(F.col("reason").isNotNull())
+        return self.verdicts.read().dropna(subset="reason")
 
 
 def _numeric_cells(files: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
@@ -86,7 +93,7 @@ def _numeric_cells(files: DataFrame, wanted: Callable[[Column], Column]) -> Data
     text, header, cells = F.col("file_text"), F.col("header"), F.col("cells")
     layout = {
         "measures": F.filter(_measures(header), wanted),
-        **{column: column_index(header, name) for name, column in SCHOOL_HEADERS.items()},
+        "school_indexes": column_indexes(header, SCHOOL_HEADERS),
     }
     lines = F.when(F.size("measures") > 0, record_lines(text))
     records = (
@@ -94,15 +101,19 @@ def _numeric_cells(files: DataFrame, wanted: Callable[[Column], Column]) -> Data
         .withColumns(layout)
         .select(*FILE_COLUMNS, *layout, F.explode(lines).alias("line"))
         .withColumn("cells", split_cells(F.col("line")))
-        .withColumns({column: cell_at(cells, F.col(column)) for column in SCHOOL})
-        .withColumn("described", none_null(SCHOOL))
-    )
-    figures = records.select("*", F.inline("measures")).withColumn(
-        "figure", strip_currency(cell_at(cells, F.col("index")))
+        .withColumn("school", cells_at(cells, F.col("school_indexes")))
+        .withColumns(
+            {
+                "ope_id": F.get("school", list(SCHOOL_HEADERS.values()).index("ope_id")),
+                "described": F.size(F.array_compact("school")) == len(SCHOOL_HEADERS),
+            }
+        )
     )
-    parsed = {"amount": parse_decimal(F.col("figure"), AMOUNT_TYPE), "described": F.col("described")}
-    keep = [*FILE_COLUMNS, "ope_id", "metric", "quarter_n"]
-    return stack(figures, keep, [parsed]).where(F.col("amount").isNotNull())
+    figure = strip_currency(cell_at(cells, F.col("index")))
+    figures = records.select("*", F.inline("measures")).withColumn("figure", figure)
+    keep = [*FILE_COLUMNS, "ope_id", "described", "metric", "quarter_n"]
+    amounts = stack(figures, keep, [{"amount": parse_decimal(F.col("figure"), AMOUNT_TYPE)}])
+    return amounts.where(F.col("amount").isNotNull())
 
 
 def _measures(header: Column) -> Column:

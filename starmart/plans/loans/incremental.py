@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
 from starmart.operators.constraints import BROKEN_RULES, split_by_rules
-from starmart.operators.ordering import next_key, number_rows
+from starmart.operators.ordering import number_rows
 from starmart.operators.versions import newest, validity_periods
 from starmart.plans.loans.sheet import ACADEMIC_YEAR, lines_with_figures
 from starmart.plans.loans.star import fact_rows, school_quarters
 from starmart.plans.schema import DIM_SCHOOL, FACT_STUDENT_LOAN, LOAN_KEY, LOAN_MEASURES, SCHOOL
 from starmart.session import checkpoint
-from starmart.sources.landing import drop_dates, rows_of_drop
+from starmart.sources.landing import pending_drops
 from starmart.sources.store import KeyedTable, StoredTable
 
 DESCRIPTION = tuple(name for name in SCHOOL if name != "ope_id")
@@ -49,27 +49,28 @@ class CurrentSchools:
 
     def catch_up(self, sheet: DataFrame) -> None:
         """Apply, in date order, the drops of `sheet` that were not applied yet."""
-        for drop_date in drop_dates(sheet):
-            if not self.table.has(drop_date.isoformat()):
-                self.upsert(rows_of_drop(sheet, drop_date), drop_date)
+        for drop_date, schools in pending_drops(sheet, self.table, self._newest_descriptions):
+            self._upsert(schools, drop_date)
 
-    def upsert(self, sheet: DataFrame, drop_date: date) -> None:
-        """Add the drop's new schools and update the others. An older row overwrites nothing."""
+    def read(self) -> DataFrame:
+        """The dimension as stored."""
+        columns = ("ope_id", "school_skey", *DESCRIPTION, "first_drop", "source_row_id")
+        return self.table.read().select(*columns)
+
+    def _newest_descriptions(self, sheet: DataFrame) -> DataFrame:
         lines = lines_with_figures(sheet).withColumnRenamed("row_id", "source_row_id")
-        latest = newest(lines.select(*SCHOOL, *self.RECENCY), ["ope_id"], self.RECENCY)
+        return checkpoint(newest(lines.select(*SCHOOL, *self.RECENCY), ["ope_id"], self.RECENCY))
+
+    def _upsert(self, schools: DataFrame, drop_date: date) -> None:
+        """Add the drop's new schools and update the others. An older row overwrites nothing."""
         stored = self.table.read().select("ope_id", "school_skey", "first_drop")
-        arrived = checkpoint(latest.join(stored, "ope_id", "left"))
+        arrived = checkpoint(schools.join(stored, "ope_id", "left"))
         is_new = F.col("school_skey").isNull()
         inserted = number_rows(
-            arrived.where(is_new), "school_skey", ["ope_id"], next_key(stored, "school_skey")
+            arrived.where(is_new), "school_skey", ["ope_id"], self.table.row_count() + 1
         ).withColumn("first_drop", day_literal(drop_date))
         self.table.upsert(inserted.unionByName(arrived.where(~is_new)), drop_date.isoformat())
 
-    def read(self) -> DataFrame:
-        """The dimension as stored."""
-        columns = ("ope_id", "school_skey", *DESCRIPTION, "first_drop", "source_row_id")
-        return self.table.read().select(*columns)
-
 
 class RestatedLoans:
     """The quarterly fact with later drops restating earlier ones, and the rows set aside."""
@@ -84,17 +85,18 @@ class RestatedLoans:
 
     def catch_up(self, sheet: DataFrame) -> None:
         """Apply, in date order, the drops of `sheet` that were not applied yet."""
-        for drop_date in drop_dates(sheet):
-            if not self.fact.has(drop_date.isoformat()):
-                self.merge(rows_of_drop(sheet, drop_date), drop_date)
+        for drop_date, (sound, unsound) in pending_drops(sheet, self.fact, self._judge):
+            dated = unsound.withColumn("drop_date", day_literal(drop_date))
+            self.set_aside.append(dated, drop_date.isoformat())
+            self._merge(sound, drop_date)
 
-    def merge(self, sheet: DataFrame, drop_date: date) -> None:
-        """Insert the drop's new rows and restate those whose measures changed."""
-        label, today = drop_date.isoformat(), day_literal(drop_date)
+    def _judge(self, sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
         built = checkpoint(fact_rows(school_quarters(sheet), self.academic_year))
-        sound, unsound = split_by_rules(built, MERGE_RULES)
-        self.set_aside.append(unsound.withColumn("drop_date", today), label)
+        return split_by_rules(built, MERGE_RULES)
 
+    def _merge(self, sound: DataFrame, drop_date: date) -> None:
+        """Insert the drop's new rows and restate those whose measures changed."""
+        today = day_literal(drop_date)
         measures = F.struct(*LOAN_MEASURES)
         stored = self.fact.read().select(
             *LOAN_KEY, measures.alias("stored_measures"), "first_drop", "restatements"
@@ -110,4 +112,4 @@ class RestatedLoans:
                 F.zeroifnull(F.col("restatements") + 1).alias("restatements"),
             )
         )
-        self.fact.upsert(changes, label)
+        self.fact.upsert(changes, drop_date.isoformat())

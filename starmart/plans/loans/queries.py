@@ -12,7 +12,7 @@ from starmart.plans.loans import archive, export, incremental, reports, star
 from starmart.plans.loans.identity import identity_groups
 from starmart.plans.loans.sheet import from_landing
 from starmart.plans.schema import DIM_SCHOOL, FACT_STUDENT_LOAN
-from starmart.session import new_path, output_path
+from starmart.session import checkpoint, new_path, output_path
 from starmart.sources.landing import read_landing
 from starmart.sources.store import store
 
@@ -51,7 +51,7 @@ def fact_student_loan_upsert(
 
 def loan_csv_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of all archived sheets as one long table."""
-    return archive.long_cells(read_landing(spark, data_dir, "loan_files"))
+    return archive.long_cells(_files(spark, data_dir))
 
 
 def loan_archive_backfill(
@@ -59,7 +59,7 @@ def loan_archive_backfill(
 ) -> DataFrame:
     """Store the quarterly fact of earlier academic years from the archived sheets."""
     years = archive.LoanArchive(spark, output_path(spark, target, "loan_archive"))
-    years.backfill(read_landing(spark, data_dir, "loan_files"))
+    years.backfill(_files(spark, data_dir))
     return years.fact.read()
 
 
@@ -90,11 +90,29 @@ def loan_quarter_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quarter_progress(_quarters(spark, data_dir))
 
 
+def loan_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's volume and growth from the archived academic years up to the current one."""
+    files = _files(spark, data_dir)
+    sound = archive.sound_files(files, checkpoint(archive.file_verdicts(files)))
+    current = star.fact_rows(_quarters(spark, data_dir))
+    return reports.yearly_trend(current.unionByName(archive.yearly_fact(sound)))
+
+
 def school_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the school ids that mergers, renamings or typing errors connect."""
     return identity_groups(_sheet(spark, data_dir))
 
 
+def loan_institution_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan volume per institution, with the ids of merged and renamed schools taken together."""
+    groups = school_identity_groups(spark, data_dir)
+    return reports.institution_totals(_quarters(spark, data_dir), groups)
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landing(spark, data_dir, "loan_files")
+
+
 def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_landing(read_landing(spark, data_dir, "loan_sheets"))
 

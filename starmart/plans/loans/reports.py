@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import parse_decimal, ratio, strip_currency
@@ -50,10 +50,9 @@ def state_rollup(quarters: DataFrame) -> DataFrame:
     totals = quarters.rollup(*ROLLUP_LEVELS).agg(
         depth.alias("depth"),
         F.count_distinct("ope_id").alias("school_count"),
-        *(F.sum(name).alias(name) for name in AMOUNTS),
+        *_amount_sums(),
     )
-    payout_ratio = ratio("disbursement_amount_usd", "loan_amount_usd").alias("payout_ratio")
-    return totals.select("depth", *ROLLUP_LEVELS, "school_count", *AMOUNTS, payout_ratio)
+    return totals.select("depth", *ROLLUP_LEVELS, "school_count", *AMOUNTS, _payout_ratio())
 
 
 def top_schools(quarters: DataFrame, count: int = 10) -> DataFrame:
@@ -83,7 +82,7 @@ def top_schools(quarters: DataFrame, count: int = 10) -> DataFrame:
 
 def quarter_progress(quarters: DataFrame) -> DataFrame:
     """Each school's growth from quarter to quarter, and what it granted but has not paid out."""
-    totals = quarters.groupBy("ope_id", "quarter_n").agg(*(F.sum(n).alias(n) for n in AMOUNTS))
+    totals = quarters.groupBy("ope_id", "quarter_n").agg(*_amount_sums())
     in_year = Window.partitionBy("ope_id").orderBy("quarter_n")
     amount = F.col("loan_amount_usd")
     follows = F.lag("quarter_n").over(in_year) == F.col("quarter_n") - 1
@@ -97,3 +96,39 @@ def quarter_progress(quarters: DataFrame) -> DataFrame:
         ratio(amount - previous, previous).alias("growth"),
         *(total.try_cast("decimal(28,2)").alias(name) for name, total in to_date.items()),
     )
+
+
+def yearly_trend(fact: DataFrame) -> DataFrame:
+    """Each school's volume per academic year, and its growth since the last year it reported.
+
+    `quarter_count` tells a real fall from a year that was only partly delivered.
+    """
+    years = fact.groupBy("ope_id", "academic_year").agg(
+        F.count_distinct("quarter_n").alias("quarter_count"), *_amount_sums()
+    )
+    in_time = Window.partitionBy("ope_id").orderBy("academic_year")
+    previous = F.lag("loan_amount_usd").over(in_time)
+    return years.select(
+        "*",
+        F.lag("academic_year").over(in_time).alias("previous_year"),
+        ratio(F.col("loan_amount_usd") - previous, previous).alias("growth"),
+    )
+
+
+def institution_totals(quarters: DataFrame, groups: DataFrame) -> DataFrame:
+    """Volume and payout ratio per group of `identity_groups` that has figures."""
+    schools = quarters.groupBy("ope_id").agg(*_amount_sums())
+    totals = (
+        schools.join(groups, "ope_id")
+        .groupBy("group_id", "group_size")
+        .agg(F.count("*").alias("reporting_ids"), *_amount_sums())
+    )
+    return totals.select("*", _payout_ratio())
+
+
+def _amount_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in AMOUNTS]
+
+
+def _payout_ratio() -> Column:
+    return ratio("disbursement_amount_usd", "loan_amount_usd").alias("payout_ratio")

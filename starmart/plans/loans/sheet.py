@@ -94,6 +94,16 @@ def from_landing(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({**CELL_HEADERS, "notes": NOTES_HEADER})
 
 
+def to_landing(sheet: DataFrame) -> DataFrame:
+    """A sheet in the landing table's layout. One with further columns is refused, not cut."""
+    headers = {**CELL_HEADERS, "notes": NOTES_HEADER}
+    if surplus := sorted(set(sheet.columns) - {*SCHOOL, *headers.values()}):
+        raise ValueError(f"The row table has no place for {surplus}; land the sheet as a file")
+    absent = {header: F.lit(None).cast("string") for header in {*headers.values()} - {*sheet.columns}}
+    cells = (named(header).alias(name) for name, header in headers.items())
+    return sheet.withColumns(absent).select(*SCHOOL_HEADERS.values(), *cells)
+
+
 def is_figure(cell: Column) -> Column:
     """Whether a cell is a number once its dollar signs and commas are gone."""
     return is_number(strip_currency(cell))

@@ -178,3 +178,21 @@ reach(ope_id, reached) AS (
     UNION SELECT ope_id, other FROM reach JOIN links ON one = reached)
 SELECT ope_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY ope_id
 """
+
+YEARLY_TREND = f"""
+SELECT *, lag(academic_year) OVER in_time AS previous_year,
+       (loan_amount_usd - lag(loan_amount_usd) OVER in_time)::DOUBLE
+           / nullif(lag(loan_amount_usd) OVER in_time, 0) AS growth
+FROM (SELECT ope_id, academic_year, count(DISTINCT quarter_n) AS quarter_count,
+             sum(COLUMNS('_amount_usd$'))::DECIMAL(28, 2)
+      FROM (FROM ({LOAN_FACT}) UNION ALL BY NAME FROM ({ARCHIVED_LOAN_FACT}))
+      GROUP BY ope_id, academic_year)
+WINDOW in_time AS (PARTITION BY ope_id ORDER BY academic_year)
+"""
+
+INSTITUTION_TOTALS = f"""
+SELECT *, disbursement_amount_usd::DOUBLE / nullif(loan_amount_usd, 0) AS payout_ratio
+FROM (SELECT group_id, group_size, count(DISTINCT ope_id) AS reporting_ids,
+             sum(COLUMNS('_amount_usd$'))
+      FROM ({LOAN_FACT}) JOIN ({IDENTITY_GROUPS}) USING (ope_id) GROUP BY group_id, group_size)
+"""

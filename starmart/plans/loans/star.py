@@ -48,13 +48,22 @@ def build_loans(
     A figure under a header without a quarter has no place in the fact. It counts as a misfit of
     `quarter_n`, so that the load stops instead of losing money.
     """
-    sheet = share(sheet.drop(*ARRIVAL_COLUMNS))
-    quarters = share(school_quarters(sheet))
-    too_large = {name: F.isnull(name) & (F.col(f"{name}_cells") > 0) for name in LOAN_MEASURES}
-    misfits = misfit_counts(quarters, FACT_STUDENT_LOAN, too_large)
+    sheet = sheet.drop(*ARRIVAL_COLUMNS)
     undated = [one.header for one in find_measures(sheet.columns) if one.quarter is None]
     if undated:
-        stray = {"quarter_n": any_of(is_figure(named(header)) for header in undated)}
-        misfits = misfits.unionByName(misfit_counts(sheet, FACT_STUDENT_LOAN, stray))
-    tables = {DIM_SCHOOL: schools(sheet), FACT_STUDENT_LOAN: fact_rows(quarters, academic_year)}
+        sheet = share(sheet)
+    quarters = share(school_quarters(sheet))
+
+    fact = FACT_STUDENT_LOAN.name
+    too_large = {
+        (fact, name): F.isnull(name) & (F.col(f"{name}_cells") > 0) for name in LOAN_MEASURES
+    }
+    misfits = misfit_counts(quarters, too_large)
+    if undated:
+        stray = any_of(is_figure(named(header)) for header in undated)
+        misfits = misfits.unionByName(misfit_counts(sheet, {(fact, "quarter_n"): stray}))
+    tables = {
+        DIM_SCHOOL: distinct_dimension(quarters, SCHOOL),
+        FACT_STUDENT_LOAN: fact_rows(quarters, academic_year),
+    }
     return Build(tables, misfits)

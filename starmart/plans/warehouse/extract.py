@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.constraints import union_all
+from starmart.operators.reshape import union_all
 from starmart.plans.banking.archive import clean_header
 from starmart.plans.banking.cleaning import HEADER_OF
 from starmart.plans.loans.sheet import SCHOOL_HEADERS

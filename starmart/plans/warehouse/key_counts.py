@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import format_iso_date
-from starmart.operators.constraints import union_all
-from starmart.operators.reshape import stack
+from starmart.operators.reshape import stack, union_all
 from starmart.plans.banking.cleaning import source_field
 from starmart.plans.indicators.records import OBSERVATION_KEY, SERIES, observations
 from starmart.plans.schema import PROFILE

@@ -7,27 +7,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.constraints import union_all
+from starmart.operators.reshape import union_all
 from starmart.plans.banking.star import build_banking
 from starmart.plans.build import Build
 from starmart.plans.indicators.star import build_indicators
 from starmart.plans.loans.sheet import from_landing
 from starmart.plans.loans.star import build_loans
 from starmart.plans.warehouse import validation
+from starmart.plans.warehouse.column_types import guessed_types
 from starmart.plans.warehouse.extract import file_manifest
 from starmart.plans.warehouse.key_counts import key_counts
+from starmart.plans.warehouse.turnover import turnover
 from starmart.session import output_path
-from starmart.sources.landing import read_landing
+from starmart.sources.landing import FILE_TABLES, ROW_TABLES, read_landing
 from starmart.sources.store import store
 
-ROW_TABLES = ("bank_contacts", "loan_sheets", "country_records")
-FILE_TABLES = ("bank_files", "loan_files", "indicator_files")
-
 
 def source_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a manifest that counts each delivered file's records and flags the unusable files."""
-    manifest = file_manifest(*(read_landing(spark, data_dir, table) for table in FILE_TABLES))
-    return store(manifest, output_path(spark, target, "file_manifest"))
+    files = (read_landing(spark, data_dir, table) for table in FILE_TABLES.values())
+    return store(file_manifest(*files), output_path(spark, target, "file_manifest"))
+
+
+def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which type each archived CSV column looks like per file, and what guessing would lose."""
+    bank, loans = (read_landing(spark, data_dir, FILE_TABLES[name]) for name in ("bank", "loans"))
+    return guessed_types(bank, loans)
+
+
+def dimension_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the dimension rows that each daily reload would add, keep and remove."""
+    return turnover(*_sources(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +75,17 @@ def warehouse_load_quarantine(
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct profiles, schools and indicator keys of each drop and of all drops."""
-    return key_counts(*(read_landing(spark, data_dir, table) for table in ROW_TABLES))
+    return key_counts(*_sources(spark, data_dir))
+
+
+def _sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    contacts, lines, records = (read_landing(spark, data_dir, name) for name in ROW_TABLES.values())
+    return contacts, from_landing(lines), records
 
 
 def _builds(spark: SparkSession, data_dir: str) -> list[Build]:
-    contacts, sheets, records = (read_landing(spark, data_dir, table) for table in ROW_TABLES)
-    return [build_banking(contacts), build_loans(from_landing(sheets)), build_indicators(records)]
+    contacts, sheet, records = _sources(spark, data_dir)
+    return [build_banking(contacts), build_loans(sheet), build_indicators(records)]
 
 
 def _tables(spark: SparkSession, data_dir: str) -> validation.Tables:

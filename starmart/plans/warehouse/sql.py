@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from starmart.plans.banking import sql as banking
 from starmart.plans.indicators import sql as indicators
 from starmart.plans.loans import sql as loans
-from starmart.plans.sql import csv_lines
+from starmart.plans.sql import MISSING, NUMBER, csv_lines
 
 BUILT = {
     "dim_country": indicators.COUNTRY_DIMENSION,
@@ -135,9 +135,7 @@ ORPHANED_KEYS = _union(
 )
 
 EXACT_KEY_COUNTS = f"""
-WITH observed AS (
-    SELECT * FROM ({indicators.YEAR_ENTRIES})
-    WHERE country_code || indicator_code IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL),
+WITH observed AS ({indicators.OBSERVATIONS}),
 keyed(key_kind, drop_date, parts) AS (
     SELECT 'client_profile', drop_date, [age, job, marital, education, credit_default]
     FROM bank_contacts
@@ -172,3 +170,55 @@ SELECT source, file_id, file_name,
        record_count
 FROM files
 """
+
+GUESSED_TYPES = f"""
+WITH lines AS (
+    SELECT 'bank' AS source, file_id, unnest(records) AS cells,
+           list_transform(header, lambda name: replace(lower(name), '.', '_')) AS names
+    FROM ({csv_lines("bank_files")})
+    UNION ALL SELECT 'loan', file_id, unnest(records), header FROM ({csv_lines("loan_files")})),
+cells AS (
+    SELECT source, file_id, column_name, CASE WHEN raw NOT IN {MISSING} THEN raw END AS cell
+    FROM (SELECT source, file_id, unnest(names) AS column_name, unnest(cells) AS raw FROM lines)
+    WHERE column_name IS NOT NULL),
+guesses AS (
+    SELECT source, column_name,
+           CASE WHEN count(cell) = 0 THEN 'empty'
+                WHEN bool_and(regexp_full_match(cell, ' *[+-]?[0-9]+ *')) THEN 'integer'
+                WHEN bool_and(regexp_full_match(cell, {NUMBER})) THEN 'decimal'
+                ELSE 'text' END AS guess,
+           count(*) FILTER (regexp_matches(cell, '^ *[+-]?0[0-9]')) AS padded
+    FROM cells GROUP BY source, file_id, column_name)
+SELECT source, column_name, count(*) AS file_count,
+       count(*) FILTER (guess = 'empty') AS empty_files,
+       count(*) FILTER (guess = 'integer') AS integer_files,
+       count(*) FILTER (guess = 'decimal') AS decimal_files,
+       count(*) FILTER (guess = 'text') AS text_files,
+       coalesce(sum(padded) FILTER (guess <> 'text'), 0)::BIGINT AS zeros_lost
+FROM guesses GROUP BY source, column_name
+"""
+
+DIMENSION_TURNOVER = f"""{banking.WITH_CLEAN},
+members(table_name, drop_date, member) AS (
+    SELECT 'dim_banking_client', drop_date,
+           [age::VARCHAR, job, marital, education, "default"::VARCHAR]
+    FROM clean
+    UNION SELECT 'dim_school', drop_date, [ope_id, school_name, school_type, zip_code, state_code]
+    FROM ({loans.FIGURES})
+    UNION SELECT 'dim_country', drop_date, [{indicators.PADDED_CODE}, country_name]
+    FROM ({indicators.OBSERVATIONS})
+    UNION SELECT 'dim_indicator', drop_date, [indicator_code, indicator_name]
+    FROM ({indicators.OBSERVATIONS})),
+drops AS (
+    SELECT table_name, drop_date, lag(drop_date) OVER in_time AS previous_drop,
+           count(*) AS built_rows, lag(count(*), 1, 0) OVER in_time AS previous_rows
+    FROM members GROUP BY table_name, drop_date
+    WINDOW in_time AS (PARTITION BY table_name ORDER BY drop_date)),
+shared AS (
+    SELECT table_name, later.drop_date, earlier.drop_date AS previous_drop, count(*) AS in_both
+    FROM members later JOIN members earlier USING (table_name, member) GROUP BY ALL)
+SELECT table_name, drop_date, previous_drop, built_rows,
+       built_rows - coalesce(in_both, 0) AS added_rows, coalesce(in_both, 0) AS kept_rows,
+       previous_rows - kept_rows AS removed_rows
+FROM drops LEFT JOIN shared USING (table_name, drop_date, previous_drop)
+"""

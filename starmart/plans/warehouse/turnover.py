@@ -1,0 +1,65 @@
+"""What each daily reload would do to the dimensions.
+
+A reload replaces whole tables, so a delivery that lacks half the schools is valid and silently
+removes them. Comparing each drop with the one before shows that before a dashboard does.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starmart.operators.reshape import union_all
+from starmart.operators.tables import TableSpec
+from starmart.plans.banking.cleaning import clean_contacts
+from starmart.plans.indicators.records import observed_series
+from starmart.plans.indicators.star import padded_country_code
+from starmart.plans.loans.sheet import lines_with_figures
+from starmart.plans.schema import DIM_BANKING_CLIENT, DIM_COUNTRY, DIM_INDICATOR, DIM_SCHOOL
+
+
+def turnover(contacts: DataFrame, sheet: DataFrame, records: DataFrame) -> DataFrame:
+    """Per dimension and drop that gives it rows: the rows built, added, kept and removed.
+
+    `previous_drop` is the last earlier drop that gave the dimension rows, since an empty table is
+    not loaded. Rows are compared whole, without surrogate keys and before validation.
+    """
+    series = observed_series(records)
+    sources = {
+        DIM_COUNTRY: series.withColumn("country_code", padded_country_code()),
+        DIM_INDICATOR: series,
+        DIM_SCHOOL: lines_with_figures(sheet),
+        DIM_BANKING_CLIENT: clean_contacts(contacts),
+    }
+    sightings = union_all(_sightings(rows, spec) for spec, rows in sources.items())
+    drops = sightings.groupBy("table_name", "drop_date").agg(
+        F.sum("count").alias("built_rows"),
+        F.max("last_seen").alias("last_seen"),
+        F.max_by("count", "last_seen").alias("seen_then"),
+    )
+    in_time = Window.partitionBy("table_name").orderBy("drop_date")
+    previous_drop = F.lag("drop_date").over(in_time)
+    kept = F.when(F.col("last_seen") == previous_drop, F.col("seen_then")).otherwise(0)
+    return drops.select(
+        "table_name",
+        "drop_date",
+        previous_drop.alias("previous_drop"),
+        "built_rows",
+        (F.col("built_rows") - kept).alias("added_rows"),
+        kept.alias("kept_rows"),
+        (F.zeroifnull(F.lag("built_rows").over(in_time)) - kept).alias("removed_rows"),
+    )
+
+
+def _sightings(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each drop's distinct rows, counted by the earlier drop in which they were `last_seen`."""
+    attributes = [field.name for field in spec.fields]
+    # After `distinct`, a window holds at most one row per day.
+    last_seen = F.lag("drop_date").over(Window.partitionBy(*attributes).orderBy("drop_date"))
+    return (
+        rows.select("drop_date", *attributes)
+        .distinct()
+        .select(F.lit(spec.name).alias("table_name"), "drop_date", last_seen.alias("last_seen"))
+        .groupBy("table_name", "drop_date", "last_seen")
+        .count()
+    )

@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import pad_to
-from starmart.operators.constraints import (
-    length_counts,
-    null_counts,
-    repeated_keys,
-    split_by_rules,
-    union_all,
-)
-from starmart.operators.reshape import value_counts
+from starmart.operators.constraints import length_counts, null_counts, repeated_keys, split_by_rules
+from starmart.operators.reshape import union_all, value_counts
 from starmart.operators.tables import TableSpec, to_table
+from starmart.parallel import map_concurrently
 from starmart.plans.schema import REFERENCES
-from starmart.session import checkpoint, map_concurrently
+from starmart.session import checkpoint
 from starmart.sources.store import store
 
 Tables = Mapping[TableSpec, DataFrame]

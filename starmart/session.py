@@ -1,25 +1,20 @@
-"""Session set-up, the cluster's shared folder, and running independent jobs side by side."""
+"""Session set-up, and the folder that the cluster shares for checkpoints and scratch tables."""
 
 from __future__ import annotations
 
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# These only tune the jobs; results are the same in any session.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -27,6 +22,12 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every drop and batch runs the same plans; their compiled code should outlive one of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Landing text compresses well and is costly to parse, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -78,18 +79,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run one Spark action per item at the same time, so small tables do not queue behind big ones.
-
-    Jobs keep the caller's job group and pool. All actions end before the first error is raised.
-    """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
-
-
 def literal_rows(
     spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType | str
 ) -> DataFrame:

@@ -7,13 +7,13 @@ The column expressions below split such a file's text inside the task that holds
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.operators.columns import named
 from starmart.sources.files import require_files
 
 # What spreadsheets and data frame libraries write for a missing value, besides nothing at all.
@@ -48,10 +48,10 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = T
     require_files(spark, path)
     header = spark.read.options(**DIALECT, sep=sep, multiLine=multiline).csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in header])
-    cells = read_csv(spark, path, schema, sep, multiline)
-    return cells.select(
-        *(null_if_missing(named(name)).alias(name.lstrip(BYTE_ORDER_MARK)) for name in header)
-    )
+    positions = [f"cell_{index}" for index in range(len(header))]
+    cells = read_csv(spark, path, schema, sep, multiline).toDF(*positions)
+    names = (name.lstrip(BYTE_ORDER_MARK) for name in header)
+    return cells.select(*map(_present_cell, positions)).toDF(*names)
 
 
 def read_csv(
@@ -69,12 +69,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def null_if_missing(text: Column) -> Column:
     """Turn an empty cell or a missing-value token into null."""
-    return F.when(~F.array_contains(_missing_values(), text), text)
+    return F.when(~text.isin("", *NULL_TOKENS), text)
 
 
 def header_names(file_text: Column) -> Column:
     """The unquoted names in a file's first non-empty line; null if it has no such line."""
-    return F.transform(split_cells(F.regexp_substr(file_text, F.lit(_LINE))), _unquote)
+    return split_cells(F.regexp_substr(file_text, F.lit(_LINE)))
 
 
 def record_lines(file_text: Column) -> Column:
@@ -84,19 +84,25 @@ def record_lines(file_text: Column) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """A line's cells, still quoted."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """A line's cells, unquoted."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def column_index(header: Column, name: str) -> Column:
-    """Where `name` stands in a header, from 0; -1 if the file lacks it."""
-    return (F.array_position(header, name) - 1).cast("int")
+def column_indexes(header: Column, names: Iterable[str]) -> Column:
+    """Where each of `names` stands in a header, from 0; -1 if the file lacks it."""
+    wanted = F.lit(list(names))
+    return F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
 
 
 def cell_at(cells: Column, index: Column) -> Column:
     """The text of one cell; null if it is missing or the record has no such index."""
-    return null_if_missing(_unquote(F.get(cells, index)))
+    return null_if_missing(F.get(cells, index))
+
+
+def cells_at(cells: Column, indexes: Column) -> Column:
+    """The `cell_at` each of `indexes`, as an array."""
+    return F.transform(indexes, lambda index: cell_at(cells, index))
 
 
 def _unquote(cell: Column) -> Column:
@@ -105,5 +111,5 @@ def _unquote(cell: Column) -> Column:
 
 
 @cache
-def _missing_values() -> Column:
-    return F.lit(["", *NULL_TOKENS])
+def _present_cell(name: str) -> Column:
+    return null_if_missing(F.col(name))

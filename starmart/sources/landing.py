@@ -6,27 +6,41 @@ delivery, or drop) and the sender's `written_at`. File tables hold one unparsed
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
+from starmart.parallel import prepare_ahead
+from starmart.sources.store import StoredTable
+
+Prepared = TypeVar("Prepared")
+
+# Each subject's tables.
+ROW_TABLES = {"bank": "bank_contacts", "loans": "loan_sheets", "indicators": "country_records"}
+FILE_TABLES = {"bank": "bank_files", "loans": "loan_files", "indicators": "indicator_files"}
 
 ARRIVAL_COLUMNS = ("row_id", "drop_date", "written_at")
 ARRIVAL_SCHEMA = "row_id bigint, drop_date date, written_at timestamp_ntz"
 FILE_SCHEMA = "file_id bigint, file_name string, file_text string"
 
 
+def landing_path(data_dir: str, table: str) -> str:
+    """Where a landing table lies. It may be one file, or a folder partitioned by `drop_date`."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_landing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The landing table `<data_dir>/<table>.parquet`, which may be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """All rows of a landing table."""
+    return spark.read.parquet(landing_path(data_dir, table))
 
 
-def drop_dates(*tables: DataFrame) -> list[date]:
-    """The days on which any of the tables had a delivery, in order."""
-    days = {row[0] for table in tables for row in table.select("drop_date").distinct().collect()}
-    return sorted(days)
+def drop_dates(table: DataFrame) -> list[date]:
+    """The days on which a table had a delivery, in order."""
+    return sorted(day for (day,) in table.select("drop_date").distinct().collect())
 
 
 def rows_of_drop(table: DataFrame, drop_date: date) -> DataFrame:
@@ -34,6 +48,20 @@ def rows_of_drop(table: DataFrame, drop_date: date) -> DataFrame:
     return table.where(F.col("drop_date") == day_literal(drop_date))
 
 
+def pending_drops(
+    table: DataFrame, applied: StoredTable, prepare: Callable[[DataFrame], Prepared]
+) -> Iterator[tuple[date, Prepared]]:
+    """In date order, each drop that `applied` has no load for, and what `prepare` made of its rows."""
+    done = {load.label for load in applied.loads()}
+    pending = [day for day in drop_dates(table) if day.isoformat() not in done]
+
+    def prepare_drop(day: date) -> Prepared:
+        return prepare(rows_of_drop(table, day))
+
+    for day, prepared in prepare_ahead(table.sparkSession, prepare_drop, pending):
+        yield day, prepared.result()
+
+
 def in_latest_drop(table: DataFrame) -> Column:
     """A condition that holds for the rows of the table's most recent delivery."""
     latest = table.agg(F.max("drop_date")).first()[0]

@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job finished writing `folder`."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The paths directly inside `folder`, from one listing; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    children = file_system.listStatus(path) if file_system.exists(path) else ()
+    return [child.getPath().toString() for child in children]
 
 
 def size_of(spark: SparkSession, location: str) -> int:

@@ -3,13 +3,16 @@
 Every write goes to a new subfolder, a *load*, which counts only once Spark has committed it with a
 `_SUCCESS` file. A failed write therefore leaves the old rows readable, a job may read the table it
 is replacing, and nothing is ever deleted. A table expects one writer at a time.
+
+The Parquet files of loads that are no longer live may be expired. Their `_SUCCESS` files must stay,
+since they record which drops and batches were applied.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +21,16 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.versions import newest
 from starmart.session import literal_rows
-from starmart.sources.paths import glob_paths, size_of
+from starmart.sources.paths import is_committed, list_folder, size_of
 
 FULL, ADDED = "full", "added"
 LABEL_PATTERN = r"[A-Za-z0-9.-]+"
-COMMITTED_LOAD = re.compile(rf"(.*/(\d+)_({FULL}|{ADDED})_({LABEL_PATTERN})_\w+)/_SUCCESS")
+LOAD_FOLDER = re.compile(rf".*/(\d+)_({FULL}|{ADDED})_({LABEL_PATTERN})_\w+")
 
 
 @dataclass(frozen=True, order=True)
 class Load:
-    """One committed write. `label` says what it holds, such as a drop date or a batch number."""
+    """One write. `label` says what it holds, such as a drop date or a batch number."""
 
     number: int
     kind: str
@@ -45,27 +48,33 @@ class StoredTable:
 
     def loads(self) -> list[Load]:
         """All committed loads, oldest first."""
-        found = map(COMMITTED_LOAD.fullmatch, glob_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-        return sorted(Load(int(hit[2]), hit[3], hit[4], hit[1]) for hit in found if hit)
+        return list(self._committed(self._started_loads()))
 
     def live_loads(self) -> list[Load]:
-        """The loads that make up the table now. All other subfolders may be expired."""
-        loads = self.loads()
-        last_full = max((n for n, load in enumerate(loads) if load.kind == FULL), default=0)
-        return loads[last_full:]
+        """The loads that make up the table now, oldest first."""
+        live = []
+        for load in self._committed(reversed(self._started_loads())):
+            live.append(load)
+            if load.kind == FULL:
+                break
+        return live[::-1]
 
     def next_load_number(self) -> int:
         """The number that the next write will carry."""
-        return max((load.number for load in self.loads()), default=0) + 1
+        return max((load.number for load in self._started_loads()), default=0) + 1
 
     def has(self, label: str) -> bool:
         """Whether a load with this label was ever committed."""
-        return any(load.label == label for load in self.loads())
+        return any(self._committed(load for load in self._started_loads() if load.label == label))
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
         return self._read_paths([load.path for load in self.live_loads()])
 
+    def row_count(self) -> int:
+        """How many rows the table has."""
+        return self.read().count() if self.live_loads() else 0
+
     def replace(self, rows: DataFrame, label: str = "all") -> None:
         """Make `rows` the whole table."""
         self._write(rows, FULL, label)
@@ -75,6 +84,13 @@ class StoredTable:
         if not self.has(label):
             self._write(rows, ADDED, label)
 
+    def _started_loads(self) -> list[Load]:
+        found = map(LOAD_FOLDER.fullmatch, list_folder(self.spark, self.path))
+        return sorted(Load(int(hit[1]), hit[2], hit[3], hit[0]) for hit in found if hit)
+
+    def _committed(self, loads: Iterable[Load]) -> Iterator[Load]:
+        return (load for load in loads if is_committed(self.spark, load.path))
+
     def _read_paths(self, paths: Sequence[str]) -> DataFrame:
         if paths:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
@@ -87,7 +103,7 @@ class StoredTable:
         if not re.fullmatch(LABEL_PATTERN, label):
             raise ValueError(f"A load label must match {LABEL_PATTERN}, got {label!r}")
         number = self.next_load_number()
-        # The random ending keeps a retry clear of the folder that a failed write left behind.
+        # The random ending keeps a retry apart from an attempt that has not died yet.
         folder = f"{self.path}/{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, partitionBy=split_by)
@@ -151,9 +167,9 @@ class PartitionedTable(StoredTable):
         latest = {
             path.rpartition("/")[2]: path
             for load in self.live_loads()
-            for path in glob_paths(self.spark, f"{load.path}/part=*")
+            for path in list_folder(self.spark, load.path)
         }
-        return self._read_paths(list(latest.values()))
+        return self._read_paths([latest[name] for name in latest if name.startswith("part=")])
 
     def replace_partitions(self, rows: DataFrame, label: str = "some") -> None:
         """Replace the partitions that `rows` has values for and leave the others untouched."""

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import start_of_hour
 from starmart.operators.conversion import conversion_columns, conversion_counts
+from starmart.parallel import map_concurrently
 from starmart.plans.banking.cleaning import CONTACTS_SCHEMA, SOURCE_FIELDS, clean_contacts
 from starmart.plans.banking.quality import faulty_contacts, is_faulty
 from starmart.plans.schema import CAMPAIGN_COLUMNS, SEGMENT
-from starmart.session import map_concurrently
 from starmart.sources.store import StoredTable
 from starmart.streaming.job import (
     LARGE_STATE,
@@ -105,8 +105,9 @@ class ContactDedup(StreamJob):
         # In a stream this is the batch's own timestamp, which a replay takes from the checkpoint.
         stamped = arriving.withColumn("batch_time", F.current_timestamp())
         is_new = F.min("batch_time") == F.max("batch_time")
-        seen = stamped.groupBy(*self.identity).agg(is_new.alias("is_new"))
-        return seen.where(F.col("is_new")).select(*self.identity)
+        contact = F.struct(*self.identity).alias("contact")
+        seen = stamped.groupBy(contact).agg(is_new.alias("is_new"))
+        return seen.where(F.col("is_new")).select("contact.*")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not replay_if_stored(self.contacts, batch, batch_id):

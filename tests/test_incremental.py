@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.plans.banking import queries as banking
 from starmart.plans.banking import sql as banking_sql
 from starmart.plans.banking.cleaning import clean_contacts
-from starmart.plans.banking.star import GrowingStar
+from starmart.plans.banking.star import GrowingStar, client_profiles
 from starmart.plans.indicators import queries as indicators
 from starmart.plans.indicators import sql as indicator_sql
 from starmart.plans.indicators.current import CurrentValues, current_values
@@ -30,7 +30,7 @@ def test_star_survives_a_stop_between_its_two_writes(spark, odd_dir, tmp_path):
     raw = read_landing(spark, odd_dir, "bank_contacts")
     star = GrowingStar(spark, f"{tmp_path}/banking_star")
     star.catch_up(rows_of_drop(raw, DAYS[0]))
-    star.add_profiles(clean_contacts(rows_of_drop(raw, DAYS[1])), DAYS[1])
+    star.add_profiles(client_profiles(clean_contacts(rows_of_drop(raw, DAYS[1]))), DAYS[1])
     for _ in range(2):
         fact = banking.campaign_star_append(spark, odd_dir, str(tmp_path))
         assert_matches_sql(fact, banking_sql.APPENDED_CONTACTS, odd_dir)
