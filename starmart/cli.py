@@ -18,10 +18,11 @@ from starmart.plans.loans import queries as loans
 from starmart.plans.loans.sheet import ACADEMIC_YEAR
 from starmart.plans.schema import TABLES
 from starmart.plans.warehouse import queries as warehouse
-from starmart.plans.warehouse.delivery import Delivery
+from starmart.plans.warehouse.delivery import SUBJECTS, Delivery
 from starmart.plans.warehouse.extract import file_manifest
+from starmart.plans.warehouse.intake import land_files, land_records
 from starmart.plans.warehouse.publish import publish
-from starmart.plans.warehouse.refresh import refresh_warehouse, with_retries
+from starmart.plans.warehouse.refresh import RETRIES, RETRY_DELAY_SECONDS, refresh_in_order
 from starmart.plans.warehouse.storage import Warehouse
 from starmart.session import build_session
 from starmart.sources.files import read_texts
@@ -57,28 +58,33 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _refresh(options: argparse.Namespace) -> int:
-    """Reload the warehouse from one day's files; exit with 1 if they break a rule."""
-    spark = build_session()
-    delivery = Delivery(
-        options.date,
-        options.bank,
-        options.loans,
-        options.indicators,
-        options.academic_year,
-        multiline_csv=not options.single_line_csv,
-        json_lines=options.json_lines,
-    )
-    outcomes = with_retries(
-        lambda: refresh_warehouse(spark, delivery, options.target),
-        options.retries,
-        options.retry_delay,
+    """Reload the warehouse from each day's files; exit with 1 if any day breaks a rule."""
+    outcomes = refresh_in_order(
+        build_session(),
+        _deliveries(options),
+        options.target,
+        retries=options.retries,
+        delay_seconds=options.retry_delay,
     )
     for outcome in outcomes:
+        table = f"{outcome.drop_date} {outcome.table_name}"
         counts = f"{outcome.built_rows} built, {outcome.stored_rows} stored"
-        print(f"{outcome.table_name}: {outcome.status}, {counts}", *outcome.broken_rules)
+        print(f"{table}: {outcome.status}, {counts}", *outcome.broken_rules)
     return int(any(outcome.broken_rules for outcome in outcomes))
 
 
+def _land(options: argparse.Namespace) -> None:
+    """Add each day's records, valid or not, to the landing tables."""
+    spark = build_session()
+    for delivery in _deliveries(options):
+        land_records(spark, delivery, options.data)
+
+
+def _archive(options: argparse.Namespace) -> None:
+    """Add archived files, unparsed, to the landing tables."""
+    land_files(build_session(), options.subject, options.files, options.data, options.academic_year)
+
+
 def _extract(options: argparse.Namespace) -> None:
     """Store a manifest of archived files and show how many can be loaded."""
     spark = build_session()
@@ -92,6 +98,13 @@ def _status(options: argparse.Namespace) -> None:
     Warehouse(build_session(), options.warehouse).inventory().show(truncate=False)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the warehouse tables."""
+    spark = build_session()
+    Warehouse(spark, options.warehouse).create_views()
+    _write_or_show(spark.sql(options.query), options.output)
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Copy the warehouse to a relational database."""
     spark = build_session()
@@ -117,10 +130,7 @@ def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     stores_tables = "target" in inspect.signature(job).parameters
     result = job(build_session(), options.data, *([options.target] if stores_tables else []))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    _write_or_show(result, options.output)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -129,6 +139,41 @@ def _stream(options: argparse.Namespace) -> None:
     job.start(options.files_per_batch, options.every).awaitTermination()
 
 
+def _deliveries(options: argparse.Namespace) -> list[Delivery]:
+    patterns = {name: getattr(options, name) for name in SUBJECTS if getattr(options, name)}
+    return [
+        Delivery(
+            day,
+            **{name: path.replace("{date}", day.isoformat()) for name, path in patterns.items()},
+            academic_year=options.academic_year,
+            multiline_csv=not options.single_line_csv,
+            json_lines=options.json_lines,
+        )
+        for day in options.date
+    ]
+
+
+def _write_or_show(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def _add_sources(parser: argparse.ArgumentParser, required: bool) -> None:
+    parser.add_argument("--bank", required=required, help="contact CSV files")
+    parser.add_argument("--loans", required=required, help="loan sheet CSV files")
+    parser.add_argument("--indicators", required=required, help="country JSON files")
+
+
+def _add_delivery(parser: argparse.ArgumentParser) -> None:
+    dates = "one or more drop dates; each replaces {date} in the source paths"
+    parser.add_argument("--date", type=date.fromisoformat, nargs="+", required=True, help=dates)
+    _add_sources(parser, required=False)
+    parser.add_argument("--single-line-csv", action="store_true", help="no cell has a line break")
+    parser.add_argument("--json-lines", action="store_true", help="one country record per line")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -139,22 +184,19 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refresh = command("refresh", _refresh)
-    refresh.add_argument("--date", type=date.fromisoformat, required=True, help="the drop date")
+    _add_delivery(refresh)
+    refresh.add_argument("--target", required=True, help="the warehouse folder")
     refresh.add_argument("--academic-year", default=ACADEMIC_YEAR)
-    refresh.add_argument("--single-line-csv", action="store_true", help="no cell has a line break")
-    refresh.add_argument("--json-lines", action="store_true", help="one country record per line")
-    refresh.add_argument("--retries", type=int, default=3)
-    refresh.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
-
-    extract = command("extract", _extract)
-    for reader in (refresh, extract):
-        reader.add_argument("--bank", required=reader is extract, help="contact CSV files")
-        reader.add_argument("--loans", required=reader is extract, help="loan sheet CSV files")
-        reader.add_argument("--indicators", required=reader is extract, help="country JSON files")
-        reader.add_argument("--target", required=True, help="the folder to store tables in")
+    refresh.add_argument("--retries", type=int, default=RETRIES)
+    refresh.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds")
 
     command("status", _status).add_argument("--warehouse", required=True)
 
+    sql = command("sql", _sql)
+    sql.add_argument("query")
+    sql.add_argument("--warehouse", required=True)
+    sql.add_argument("--output", help="a new folder for the result, as Parquet")
+
     copy = command("publish", _publish)
     copy.add_argument("--warehouse", required=True)
     copy.add_argument("--url", required=True, help="a JDBC URL")
@@ -163,6 +205,22 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--connections", type=int, default=8, help="parallel writers per table")
 
     command("ddl", _ddl).add_argument("--schema", default="ml")
+
+    extract = command("extract", _extract)
+    _add_sources(extract, required=True)
+    extract.add_argument("--target", required=True, help="the folder to store the manifest in")
+
+    land = command("land", _land)
+    _add_delivery(land)
+    land.add_argument("--data", required=True, help="the folder of landing tables")
+    land.set_defaults(academic_year=ACADEMIC_YEAR)
+
+    archive = command("archive", _archive)
+    archive.add_argument("subject", choices=SUBJECTS)
+    archive.add_argument("--files", required=True, help="a file, folder or glob")
+    archive.add_argument("--data", required=True, help="the folder of landing tables")
+    archive.add_argument("--academic-year", help="for loan sheets, such as 2007-2008")
+
     command("jobs", _jobs)
 
     run = command("run", _run)

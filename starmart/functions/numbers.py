@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A *+[+-]?+[0-9]++ *+\z"
 NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-PLAIN_NUMBER_PATTERN = r"\A-?+[0-9]{1,38}+(?:\.[0-9]{1,38}+)?+\z"
 
-# A double holds any number of this many digits closely enough to truncate it.
-DOUBLE_DIGITS = 15
+# The spellings that nearly all values have, and that can be cast without further care.
+PLAIN_INTEGER_PATTERN = r"\A[0-9]{1,9}+\z"
+PLAIN_NUMBER_PATTERN = r"\A-?+[0-9]{1,38}+(?:\.[0-9]{1,38}+)?+\z"
 
 
 def is_integer(text: Column) -> Column:
@@ -48,15 +48,15 @@ def parse_decimal(text: Column, dtype: str) -> Column:
 
 def parse_double(text: Column) -> Column:
     """A number as a finite double; null for anything else."""
-    value = text.try_cast("double")
-    return F.when(is_number(text), F.when(F.abs(value) < float("inf"), value))
+    value = F.when(is_number(text), text).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_truncated_int(text: Column) -> Column:
     """A number cut toward zero, so that `2001.0` is 2001; null unless the result fits an int."""
-    short = text.try_cast("double").try_cast("int")
-    long = F.call_function("div", parse_decimal(text, "decimal(38,28)"), F.lit(1)).try_cast("int")
-    return F.when(is_number(text), F.when(F.length(text) <= DOUBLE_DIGITS, short).otherwise(long))
+    whole_part = F.call_function("div", parse_decimal(text, "decimal(38,28)"), F.lit(1))
+    is_plain = text.rlike(PLAIN_INTEGER_PATTERN)
+    return F.when(is_plain, text.try_cast("int")).otherwise(whole_part.try_cast("int"))
 
 
 def fit_decimal(amount: Column, dtype: str) -> Column:

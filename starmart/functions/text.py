@@ -44,7 +44,7 @@ def empty_to_null(text: Column) -> Column:
 
 
 def is_longer(text: Column, limit: int) -> Column:
-    """Whether `text` has more than `limit` characters. Few bytes settle it without counting them."""
+    """Whether `text` has over `limit` characters. They are counted only if it has enough bytes."""
     return (F.octet_length(text) > limit) & (F.length(text) > limit)
 
 

@@ -72,7 +72,9 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataF
     present = set(rows.columns)
 
     def value(field: Field) -> Column:
-        return F.col(field.name).cast(field.dtype) if field.name in present else field.default_value()
+        if field.name in present:
+            return F.col(field.name).cast(field.dtype)
+        return field.default_value()
 
     return rows.select(*keep, *(value(field).alias(field.name) for field in spec.stored_fields))
 

@@ -20,9 +20,7 @@ def newest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataF
     return winners.select(*key, "_newest.*").select(*rows.columns)
 
 
-def validity_periods(
-    log: DataFrame, key: str, moment: str, attributes: Sequence[str]
-) -> DataFrame:
+def validity_periods(log: DataFrame, key: str, moment: str, attributes: Sequence[str]) -> DataFrame:
     """Build a type-2 history from one row per non-null `key` and zoneless timestamp `moment`.
 
     A version starts wherever the attributes differ from the row before. The result has the key,
@@ -43,10 +41,11 @@ def validity_periods(
     starts = marked.join(_link_minutes(marked, key, moment), minute).where(
         F.coalesce("_differs", "_opens_version")
     )
+    version_no = F.col("_versions_before") + F.row_number().over(in_minute)
     valid_to = F.coalesce(F.lead(moment).over(in_minute), "_next_start")
     return starts.select(
         key,
-        (F.col("_versions_before") + F.row_number().over(in_minute)).cast("int").alias("version_no"),
+        version_no.cast("int").alias("version_no"),
         "_state.*",
         F.col(moment).alias("valid_from"),
         valid_to.alias("valid_to"),

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import signed_log
 from starmart.operators.conversion import conversion_columns, conversion_counts
+from starmart.parallel import map_concurrently
 from starmart.session import checkpoint
 from starmart.sources.store import store
 
@@ -25,6 +26,8 @@ CENTRE = tuple(f"{name}_centre" for name in FEATURES)
 
 # In standard deviations. Clusters are about ten cells across.
 CELL_WIDTH = 0.25
+# One unlucky start can settle on a poor optimum, so the tightest of several fits is kept.
+STARTS = 3
 
 
 def cluster_contacts(
@@ -68,10 +71,16 @@ def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float
     cells = points.groupBy(*cell).agg(mean.alias("features"), F.count("*").alias("contacts"))
     cells = checkpoint(cells.select("features", "contacts"))
     if len(cells.take(2)) < 2:
-        # Spark's k-means fails unless there are two distinct points.
         return [[0.0] * len(FEATURES)]
-    means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.02, weightCol="contacts")
-    return [centre.tolist() for centre in means.fit(cells).clusterCenters()]
+
+    def fit(start: int) -> KMeansModel:
+        # The block solver fails if there are fewer points than clusters.
+        means = KMeans(k=clusters, maxIter=30, tol=0.02, weightCol="contacts", solver="row")
+        return means.setSeed(seed + start).fit(cells)
+
+    models = map_concurrently(points.sparkSession, fit, range(STARTS))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

@@ -81,10 +81,11 @@ def score_quality(scores: DataFrame) -> DataFrame:
     )
     least = 10.0**-SCORE_DECIMALS
     log_yes, log_no = (F.log(F.greatest(p, F.lit(least))) for p in ("score", 1 - F.col("score")))
+    ordered_pairs = yes * (F.col("outscored") + no / 2)
     return ranked.agg(
         F.zeroifnull(F.sum("answered")).alias("answered"),
         ratio(F.sum(yes), F.sum("answered")).alias("conversion_rate"),
-        ratio(F.sum(yes * (F.col("outscored") + no / 2)), F.sum(yes) * float(declined)).alias("auc"),
+        ratio(F.sum(ordered_pairs), F.sum(yes) * float(declined)).alias("auc"),
         ratio(-F.sum(yes * log_yes + no * log_no), F.sum("answered")).alias("log_loss"),
     )
 

@@ -53,7 +53,9 @@ def faulty_contacts(raw: DataFrame) -> DataFrame:
     """The raw rows that would block a load, whole, with the list of their `faults`."""
     faults = [
         F.struct(
-            F.lit(field).alias("field_name"), reason.alias("reason"), F.col(field).alias("raw_value")
+            F.lit(field).alias("field_name"),
+            reason.alias("reason"),
+            F.col(field).alias("raw_value"),
         )
         for field, reason in _fault_reasons().items()
     ]
@@ -141,9 +143,9 @@ def _comparisons(raw: DataFrame) -> DataFrame:
     """Both sides of each pair of consecutive drops: at most two short rows per calendar day."""
     sizes = dict(raw.groupBy("drop_date").count().collect())
     sides = (
-        {"drop_date": day, "previous_drop": previous, "counted_drop": side, "drop_rows": sizes[side]}
-        for previous, day in pairwise(sorted(sizes))
-        for side in (previous, day)
+        {"drop_date": day, "previous_drop": before, "counted_drop": side, "drop_rows": sizes[side]}
+        for before, day in pairwise(sorted(sizes))
+        for side in (before, day)
     )
     schema = "drop_date date, previous_drop date, counted_drop date, drop_rows bigint"
     return literal_rows(raw.sparkSession, sides, schema)

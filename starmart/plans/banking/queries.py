@@ -58,7 +58,9 @@ def campaign_client_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select("row_id", "client_skey", "contact_date", *star.RESERVED_SOURCES)
 
 
-def campaign_star_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def campaign_star_append(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Grow the stored client dimension and campaign fact by the drops they do not hold yet."""
     growing = star.GrowingStar(spark, output_path(spark, target, "banking_star"))
     growing.catch_up(_raw(spark, data_dir))
@@ -67,7 +69,9 @@ def campaign_star_append(spark: SparkSession, data_dir: str, target: str | None
     )
 
 
-def client_feature_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def client_feature_table(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store one row of wealth, debt, contact and response features per client profile."""
     features = client_features(_raw(spark, data_dir))
     return store(features, output_path(spark, target, "client_features"))
@@ -160,7 +164,9 @@ def subscription_propensity(
     return score_latest_drop(_raw(spark, data_dir), output_path(spark, target, "propensity"))
 
 
-def education_imputation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def education_imputation(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Estimate the education of contacts where it is unknown."""
     return impute_education(_cleaned(spark, data_dir), output_path(spark, target, "education"))
 

@@ -20,7 +20,6 @@ from starmart.operators.conversion import (
     wilson_interval,
 )
 from starmart.operators.ordering import add_running_totals, add_weight_below, number_rows
-from starmart.operators.reshape import stack
 from starmart.plans.banking.cleaning import FALLBACK_DATE
 from starmart.plans.schema import PROFILE, SEGMENT
 from starmart.session import checkpoint
@@ -139,19 +138,17 @@ def segment_quantiles(
     cleaned: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 1000
 ) -> DataFrame:
     """Balance and duration percentiles per segment, off by at most 1/`accuracy` of the ranks."""
-    measures = [
-        {"measure": F.lit(name), "amount": F.col(name).cast("double")}
-        for name in ("balance", "duration")
-    ]
     fractions = [percent / 100 for percent in percents]
-    sketched = (
-        stack(_reported(cleaned), SEGMENT, measures)
-        .groupBy(*SEGMENT, "measure")
-        .agg(
-            F.count("amount").alias("value_count"),
-            F.percentile_approx("amount", fractions, accuracy).alias("estimates"),
+    sketches = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("value_count"),
+            F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias("estimates"),
         )
-    )
+        for name in ("balance", "duration")
+    ]
+    segments = _reported(cleaned).groupBy(*SEGMENT).agg(F.array(*sketches).alias("sketches"))
+    sketched = segments.select(*SEGMENT, F.inline("sketches"))
     points = sketched.select("*", F.posexplode("estimates").alias("position", "estimate"))
     percent = F.get(F.lit(list(percents)), "position").alias("percent")
     return points.select(*SEGMENT, "measure", percent, "value_count", "estimate")

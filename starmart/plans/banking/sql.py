@@ -1,6 +1,6 @@
 """What the banking jobs return, as plain DuckDB SQL over the landing tables."""
 
-from starmart.plans.sql import csv_cell, csv_lines, number
+from starmart.plans.sql import INTEGER, csv_cell, csv_lines, number
 
 _FIELDS = """age, job, marital, education, credit_default, balance, housing, loan, contact,
     contact_day, contact_month, duration, campaign, pdays, previous, poutcome, y"""
@@ -17,7 +17,7 @@ CONVERSION = """count(*) AS total_contacts, count(*) FILTER (subscribed) AS tota
 
 
 def _integer(name: str) -> str:
-    return f"CASE WHEN regexp_full_match({name}, ' *[+-]?[0-9]+ *') THEN try_cast({name} AS INT) END"
+    return f"CASE WHEN regexp_full_match({name}, {INTEGER}) THEN try_cast({name} AS INT) END"
 
 
 def _filled(name: str) -> str:
@@ -35,7 +35,8 @@ _CLEANED = f"""
     coalesce(
         CASE WHEN regexp_full_match(contact_day, '[0-9][0-9]?')
               AND regexp_full_match(contact_month, '[A-Za-z]{{3}}')
-             THEN try_strptime('1900 ' || contact_month || ' ' || contact_day, '%Y %b %d')::DATE END,
+             THEN try_strptime('1900 ' || contact_month || ' ' || contact_day, '%Y %b %d')::DATE
+        END,
         DATE '2024-01-01') AS contact_date,
     {number("balance", "DECIMAL(18, 2)")} AS balance,
     {_filled("contact")} AS contact,

@@ -54,7 +54,7 @@ class CurrentValues:
 
 
 def revision_log(records: DataFrame) -> DataFrame:
-    """The values that a drop changed. A revision `is_stale` if it was written before the old one."""
+    """The values that a drop changed. A new value `is_stale` if written before the old one."""
     by_drop = Window.partitionBy(*OBSERVATION_KEY).orderBy("drop_date")
     is_stale = F.col("written_at") < F.lag("written_at").over(by_drop)
     compared = newest_observations(records, "drop_date").select(

@@ -27,7 +27,9 @@ def nest_values(values: DataFrame, records: DataFrame, series_per_record: int =
         F.min("country_name").alias("country_name"),
         F.ceil(F.count("*") / series_per_record).alias("record_count"),
     )
-    indicators = names.groupBy("indicator_code").agg(F.min("indicator_name").alias("indicator_name"))
+    indicators = names.groupBy("indicator_code").agg(
+        F.min("indicator_name").alias("indicator_name")
+    )
 
     entries = F.sort_array(F.collect_list(F.struct("year", "value")))
     series = values.groupBy(*SERIES).agg(entries.alias("year_entries"))

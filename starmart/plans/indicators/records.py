@@ -47,11 +47,10 @@ RECORD_SCHEMA = _nested_schema(RECORD_FIELDS, "string", "string")
 
 def rename_record(rows: DataFrame, source: StructType, target: StructType) -> DataFrame:
     """Translate between JSON keys and column names at every depth. Other columns pass through."""
-    renamed = {
-        new.name: F.col(old.name).cast(new.dataType) for old, new in zip(source, target, strict=True)
-    }
+    pairs = zip(source, target, strict=True)
+    renamed = (F.col(old.name).cast(new.dataType).alias(new.name) for old, new in pairs)
     others = [name for name in rows.columns if name not in source.names]
-    return rows.select(*others, *(value.alias(name) for name, value in renamed.items()))
+    return rows.select(*others, *renamed)
 
 
 def read_records(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:

@@ -31,8 +31,8 @@ NORMAL_QUARTILE = 0.6745
 
 def country_year_panel(values: DataFrame) -> DataFrame:
     """The headline indicators side by side per country and year, with output per resident."""
-    code = F.col("indicator_code")
-    columns = [F.max(F.when(code == one, F.col("value"))).alias(HEADLINES[one]) for one in HEADLINES]
+    code, value = F.col("indicator_code"), F.col("value")
+    columns = [F.max(F.when(code == one, value)).alias(name) for one, name in HEADLINES.items()]
     panel = values.where(code.isin(*HEADLINES)).groupBy(*COUNTRY_YEAR).agg(*columns)
     return panel.withColumn("output_per_resident", ratio("total_output", "residents"))
 
@@ -83,7 +83,10 @@ def gap_fill(values: DataFrame, widest_gap: int = 100) -> DataFrame:
     by_year, value = _by_year(), F.col("value")
     span, step = F.col("span"), F.col("step")
     neighbours = values.withColumns(
-        {"span": F.lead("year").over(by_year) - _year(), "rise": F.lead(value).over(by_year) - value}
+        {
+            "span": F.lead("year").over(by_year) - _year(),
+            "rise": F.lead(value).over(by_year) - value,
+        }
     )
     last_step = F.when(span <= widest_gap, span - 1).otherwise(0).cast("int")
     on_line = F.round(value + F.col("rise") * step / span, DECIMALS)

@@ -73,7 +73,8 @@ QUALIFY old_value <> new_value
 
 FILE_ENTRIES = f"""
 WITH files AS (
-    SELECT file_id, CASE WHEN json_valid(file_text) THEN json_extract(file_text, '$[*]') END AS items
+    SELECT file_id,
+           CASE WHEN json_valid(file_text) THEN json_extract(file_text, '$[*]') END AS items
     FROM indicator_files),
 countries AS (
     SELECT file_id, generate_subscripts(items, 1) AS record_no, unnest(items) AS item FROM files),
@@ -175,7 +176,8 @@ VALUE_OUTLIERS = f"""{_WITH_CURRENT}
 SELECT *, median(abs(value - series_median)) OVER (PARTITION BY {_SERIES}) AS series_mad,
        0.6745 * (value - series_median) / nullif(series_mad, 0) AS score
 FROM latest
-JOIN (SELECT {_SERIES}, median(value) AS series_median FROM latest GROUP BY ALL HAVING count(*) >= 5)
+JOIN (SELECT {_SERIES}, median(value) AS series_median
+      FROM latest GROUP BY ALL HAVING count(*) >= 5)
     USING ({_SERIES})
 QUALIFY abs(score) > 3.5
 """

@@ -32,7 +32,6 @@ def indicators(records: DataFrame) -> DataFrame:
 
 def build_indicators(records: DataFrame, share: Share = unshared) -> Build:
     """The three indicator tables. An entry that lacks only a readable year counts as a misfit."""
-    records = share(records)
     valued = year_entries(records).where(none_null([*SERIES, "year_text", "value"]))
     valued = share(valued.select(*OBSERVATION_KEY, "value"))
     tables = {

@@ -11,7 +11,13 @@ from starmart.functions.numbers import parse_decimal, strip_currency
 from starmart.functions.text import extract_period, strip_period
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import pivot_sum, stack
-from starmart.plans.loans.sheet import EXCLUDED_PREFIX, KEPT_METRICS, SCHOOL_HEADERS, fit_measures
+from starmart.plans.loans.sheet import (
+    CELL_TYPE,
+    EXCLUDED_PREFIX,
+    KEPT_METRICS,
+    SCHOOL_HEADERS,
+    fit_measures,
+)
 from starmart.plans.schema import FACT_STUDENT_LOAN
 from starmart.sources.csv_files import (
     cell_at,
@@ -23,7 +29,6 @@ from starmart.sources.csv_files import (
 )
 from starmart.sources.store import PartitionedTable
 
-AMOUNT_TYPE = "decimal(38,10)"
 FILE_COLUMNS = ("file_id", "academic_year")
 
 
@@ -112,7 +117,7 @@ def _numeric_cells(files: DataFrame, wanted: Callable[[Column], Column]) -> Data
     figure = strip_currency(cell_at(cells, F.col("index")))
     figures = records.select("*", F.inline("measures")).withColumn("figure", figure)
     keep = [*FILE_COLUMNS, "ope_id", "described", "metric", "quarter_n"]
-    amounts = stack(figures, keep, [{"amount": parse_decimal(F.col("figure"), AMOUNT_TYPE)}])
+    amounts = stack(figures, keep, [{"amount": parse_decimal(F.col("figure"), CELL_TYPE)}])
     return amounts.where(F.col("amount").isNotNull())
 
 

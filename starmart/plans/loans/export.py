@@ -21,15 +21,16 @@ EXPORTED_CELLS = {
     for metric, measure in KEPT_METRICS.items()
 }
 CELL_TYPES = {
-    header: FACT_STUDENT_LOAN.field(measure).dtype for header, (_, measure) in EXPORTED_CELLS.items()
+    header: FACT_STUDENT_LOAN.field(measure).dtype
+    for header, (_, measure) in EXPORTED_CELLS.items()
 }
 
 
 def write_sheet(quarters: DataFrame, path: str) -> None:
     """Write one CSV line per school id. A cell is empty if it has no figure or does not fit."""
     # Summing counts as decimals keeps a passing overflow from depending on the order of rows.
-    widened = quarters.withColumns({name: F.col(name).cast("decimal(21,2)") for name in LOAN_MEASURES})
-    wide = pivot_sum(widened, ["ope_id"], "quarter_n", EXPORTED_CELLS)
+    widened = {name: F.col(name).cast("decimal(21,2)") for name in LOAN_MEASURES}
+    wide = pivot_sum(quarters.withColumns(widened), ["ope_id"], "quarter_n", EXPORTED_CELLS)
     cells = (named(header).try_cast(dtype).alias(header) for header, dtype in CELL_TYPES.items())
     write_csv(wide.select(F.col("ope_id").alias(ID_HEADER), *cells), path)
 
@@ -38,7 +39,8 @@ def read_exported_sheet(spark: SparkSession, path: str) -> DataFrame:
     """An exported sheet with typed cells, under the landing table's column names."""
     columns = {ID_HEADER: "string", **CELL_TYPES}
     schema = StructType.fromDDL(", ".join(f"`{name}` {dtype}" for name, dtype in columns.items()))
-    cells = (named(header).alias(name) for name, header in CELL_HEADERS.items() if header in columns)
+    name_of = {header: name for name, header in CELL_HEADERS.items()}
+    cells = (named(header).alias(name_of[header]) for header in CELL_TYPES)
     # An exported id is never null, so a null that the reader reports was empty text.
     ope_id = F.coalesce(named(ID_HEADER), F.lit("")).alias("ope_id")
     return read_csv(spark, path, schema).select(ope_id, *cells)

@@ -21,7 +21,9 @@ def identity_groups(sheet: DataFrame) -> DataFrame:
     its address, so a crowded address gives as many links as ids, not their square.
     """
     name = fold_ascii_case(F.trim("school_name")).alias("name")
-    sightings = checkpoint(sheet.dropna(subset="ope_id").select("ope_id", name, "zip_code").distinct())
+    sightings = checkpoint(
+        sheet.dropna(subset="ope_id").select("ope_id", name, "zip_code").distinct()
+    )
     shared_addresses = (
         sightings.where((F.col("name") != "") & (F.trim("zip_code") != ""))
         .groupBy(*ADDRESS)

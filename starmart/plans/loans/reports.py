@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import parse_decimal, ratio, strip_currency
 from starmart.operators.columns import named, none_null
 from starmart.operators.reshape import stack
-from starmart.plans.loans.sheet import KEPT_METRICS, LANDING_STEMS, QUARTERS, is_figure
+from starmart.plans.loans.sheet import CELL_TYPE, KEPT_METRICS, LANDING_STEMS, QUARTERS, is_figure
 from starmart.plans.schema import SCHOOL
+from starmart.session import checkpoint
 
 AMOUNTS = ("loan_amount_usd", "disbursement_amount_usd")
 ROLLUP_LEVELS = ("state_code", "school_type", "quarter_n")
@@ -23,9 +24,9 @@ def cell_reconciliation(sheet: DataFrame) -> DataFrame:
         for quarter in QUARTERS
     ]
     cell, amount = F.col("cell"), F.col("amount")
-    cells = stack(sheet.withColumn("described", none_null(SCHOOL)), ["drop_date", "described"], lines)
-    cells = cells.withColumns(
-        {"numeric": is_figure(cell), "amount": parse_decimal(strip_currency(cell), "decimal(38,10)")}
+    marked = sheet.withColumn("described", none_null(SCHOOL))
+    cells = stack(marked, ["drop_date", "described"], lines).withColumns(
+        {"numeric": is_figure(cell), "amount": parse_decimal(strip_currency(cell), CELL_TYPE)}
     )
     outcome = (
         F.when(~F.col("metric").isin([LANDING_STEMS[kept] for kept in KEPT_METRICS]), "excluded")
@@ -61,7 +62,7 @@ def top_schools(quarters: DataFrame, count: int = 10) -> DataFrame:
     Spark keeps only each task's best schools before the shuffle. State totals are aggregated
     apart, because a sum over the same window would need every school of a state in one task.
     """
-    volumes = (
+    volumes = checkpoint(
         quarters.dropna(subset="loan_amount_usd")
         .groupBy("state_code", "ope_id")
         .agg(

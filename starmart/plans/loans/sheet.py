@@ -57,7 +57,8 @@ SHEETS_SCHEMA = ", ".join(
     [ARRIVAL_SCHEMA, *(f"{name} string" for name in (*SCHOOL, *CELL_HEADERS, "notes"))]
 )
 
-# Cells are summed with 23 whole and 15 fractional digits and fitted to their column only after.
+CELL_TYPE = "decimal(38,10)"
+# For the fact, cells are summed with 23 whole and 15 fractional digits and narrowed only after.
 SUM_TYPE = "decimal(38,15)"
 OVERSIZED = "9" * 23
 
@@ -99,7 +100,7 @@ def to_landing(sheet: DataFrame) -> DataFrame:
     headers = {**CELL_HEADERS, "notes": NOTES_HEADER}
     if surplus := sorted(set(sheet.columns) - {*SCHOOL, *headers.values()}):
         raise ValueError(f"The row table has no place for {surplus}; land the sheet as a file")
-    absent = {header: F.lit(None).cast("string") for header in {*headers.values()} - {*sheet.columns}}
+    absent = dict.fromkeys(set(headers.values()) - set(sheet.columns), F.lit(None).cast("string"))
     cells = (named(header).alias(name) for name, header in headers.items())
     return sheet.withColumns(absent).select(*SCHOOL_HEADERS.values(), *cells)
 
@@ -153,9 +154,8 @@ def measure_sums() -> list[Column]:
 
 def fit_measures(totals: DataFrame) -> DataFrame:
     """Narrow full-precision totals to the fact's types; a total that does not fit becomes null."""
-    return totals.withColumns(
-        {name: fit_decimal(F.col(name), FACT_STUDENT_LOAN.field(name).dtype) for name in LOAN_MEASURES}
-    )
+    types = {name: FACT_STUDENT_LOAN.field(name).dtype for name in LOAN_MEASURES}
+    return totals.withColumns({name: fit_decimal(F.col(name), types[name]) for name in types})
 
 
 def _kept_measures(sheet: DataFrame) -> list[Measure]:

@@ -26,7 +26,8 @@ SUMS = ", ".join(
 
 _CELLS = f"""
 SELECT *, header[:-4] AS metric, header[-1]::INT AS quarter_n, {_DESCRIBED} AS described,
-       regexp_replace(cell, '[$,]', '', 'g') AS bare, regexp_full_match(bare, {NUMBER}) AS is_number,
+       regexp_replace(cell, '[$,]', '', 'g') AS bare,
+       regexp_full_match(bare, {NUMBER}) AS is_number,
        {number("bare", "DECIMAL(38, 10)")} AS amount
 FROM loan_sheets UNPIVOT INCLUDE NULLS (cell FOR header IN (COLUMNS('_q[1-4]$')))
 """
@@ -142,7 +143,8 @@ FROM ({SCHOOL_QUARTERS}) q GROUP BY ROLLUP (state_code, school_type, quarter_n)
 
 TOP_SCHOOLS = f"""
 SELECT state_code,
-       (row_number() OVER (PARTITION BY state_code ORDER BY volume DESC, ope_id))::INT AS state_rank,
+       (row_number() OVER (PARTITION BY state_code ORDER BY volume DESC, ope_id))::INT
+           AS state_rank,
        ope_id, school_name, volume::DECIMAL(28, 2) AS loan_amount_usd,
        volume::DOUBLE / nullif(sum(volume) OVER (PARTITION BY state_code), 0) AS state_share
 FROM (SELECT state_code, ope_id, min(school_name) AS school_name, sum(loan_amount_usd) AS volume

@@ -3,6 +3,7 @@
 Those statements say what a job returns without sharing any code with it; the tests compare both.
 """
 
+INTEGER = "' *[+-]?[0-9]+ *'"
 NUMBER = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 
 # The CSV cells that mean a missing value.

@@ -30,7 +30,9 @@ def file_manifest(bank: DataFrame, loans: DataFrame, indicators: DataFrame) -> D
     )
 
 
-def _csv_manifest(files: DataFrame, source: str, header: Column, required: Iterable[str]) -> DataFrame:
+def _csv_manifest(
+    files: DataFrame, source: str, header: Column, required: Iterable[str]
+) -> DataFrame:
     records = F.when(F.col("header").isNotNull(), F.array_size(record_lines(F.col("file_text"))))
     absent = F.array_except(F.lit(list(required)), "header")
     return _manifest(files.withColumn("header", header), source, records, F.array_size(absent) > 0)
@@ -44,5 +46,9 @@ def _manifest(files: DataFrame, source: str, records: Column, lacks_columns: Col
         .otherwise("ok")
     )
     return files.withColumn("record_count", records.cast("bigint")).select(
-        F.lit(source).alias("source"), "file_id", "file_name", status.alias("status"), "record_count"
+        F.lit(source).alias("source"),
+        "file_id",
+        "file_name",
+        status.alias("status"),
+        "record_count",
     )

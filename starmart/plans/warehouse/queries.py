@@ -30,7 +30,7 @@ def source_extract(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which type each archived CSV column looks like per file, and what guessing would lose."""
+    """Show which type each CSV column looks like in each file, and what guessing would lose."""
     bank, loans = (read_landing(spark, data_dir, FILE_TABLES[name]) for name in ("bank", "loans"))
     return guessed_types(bank, loans)
 

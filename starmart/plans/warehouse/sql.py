@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from starmart.plans.banking import sql as banking
 from starmart.plans.indicators import sql as indicators
 from starmart.plans.loans import sql as loans
-from starmart.plans.sql import MISSING, NUMBER, csv_lines
+from starmart.plans.sql import INTEGER, MISSING, NUMBER, csv_lines
 
 BUILT = {
     "dim_country": indicators.COUNTRY_DIMENSION,
@@ -152,7 +152,8 @@ FILE_MANIFEST = f"""
 WITH files AS (
     SELECT 'bank' AS source, file_id, file_name,
            CASE WHEN header IS NOT NULL THEN len(records) END AS record_count,
-           list_has_all(list_transform(header, lambda name: lower(name)), {banking.HEADERS}) AS whole
+           list_has_all(list_transform(header, lambda name: lower(name)), {banking.HEADERS})
+               AS whole
     FROM ({csv_lines("bank_files")})
     UNION ALL
     SELECT 'loan', file_id, file_name, CASE WHEN header IS NOT NULL THEN len(records) END,
@@ -184,7 +185,7 @@ cells AS (
 guesses AS (
     SELECT source, column_name,
            CASE WHEN count(cell) = 0 THEN 'empty'
-                WHEN bool_and(regexp_full_match(cell, ' *[+-]?[0-9]+ *')) THEN 'integer'
+                WHEN bool_and(regexp_full_match(cell, {INTEGER})) THEN 'integer'
                 WHEN bool_and(regexp_full_match(cell, {NUMBER})) THEN 'decimal'
                 ELSE 'text' END AS guess,
            count(*) FILTER (regexp_matches(cell, '^ *[+-]?0[0-9]')) AS padded

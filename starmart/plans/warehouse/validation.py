@@ -39,15 +39,14 @@ def length_report(tables: Tables) -> DataFrame:
 
 def unique_report(tables: Tables) -> DataFrame:
     """Every unique-key value that several rows hold, its parts joined by `|`."""
-    return union_all(
-        repeated_keys(rows, spec).select(
-            F.lit(spec.name).alias("table_name"),
-            F.concat_ws("|", *(F.col(key).cast("string") for key in spec.unique_key)).alias("key_text"),
-            "row_count",
+
+    def clashes(spec: TableSpec) -> DataFrame:
+        key_text = F.concat_ws("|", *(F.col(name).cast("string") for name in spec.unique_key))
+        return repeated_keys(tables[spec], spec).select(
+            F.lit(spec.name).alias("table_name"), key_text.alias("key_text"), "row_count"
         )
-        for spec, rows in tables.items()
-        if spec.unique_key
-    )
+
+    return union_all(clashes(spec) for spec in tables if spec.unique_key)
 
 
 def orphan_report(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -59,7 +58,9 @@ def orphan_report(spark: SparkSession, tables: Tables) -> DataFrame:
     def sound_keys(spec: TableSpec) -> DataFrame:
         rows = checkpoint(tables[spec]) if spec.unique_key else tables[spec]
         sound, _ = split_by_rules(rows, spec)
-        return checkpoint(value_counts(sound, list(REFERENCES[spec]))) if spec in REFERENCES else sound
+        if spec in REFERENCES:
+            return checkpoint(value_counts(sound, list(REFERENCES[spec])))
+        return sound
 
     specs = [spec for fact, links in REFERENCES.items() for spec in (fact, *links.values())]
     keys = dict(zip(specs, map_concurrently(spark, sound_keys, specs)))
@@ -75,7 +76,11 @@ def orphan_report(spark: SparkSession, tables: Tables) -> DataFrame:
             F.col("row_count").alias("fact_rows"),
         )
 
-    return union_all(orphans(fact, *link) for fact, links in REFERENCES.items() for link in links.items())
+    return union_all(
+        orphans(fact, column, dimension)
+        for fact, links in REFERENCES.items()
+        for column, dimension in links.items()
+    )
 
 
 def load_with_quarantine(spark: SparkSession, tables: Tables, target: str) -> DataFrame:

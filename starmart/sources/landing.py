@@ -51,7 +51,7 @@ def rows_of_drop(table: DataFrame, drop_date: date) -> DataFrame:
 def pending_drops(
     table: DataFrame, applied: StoredTable, prepare: Callable[[DataFrame], Prepared]
 ) -> Iterator[tuple[date, Prepared]]:
-    """In date order, each drop that `applied` has no load for, and what `prepare` made of its rows."""
+    """Each drop that `applied` has no load for, oldest first, with what `prepare` made of it."""
     done = {load.label for load in applied.loads()}
     pending = [day for day in drop_dates(table) if day.isoformat() not in done]
 

@@ -13,6 +13,7 @@ from starmart.sources.landing import FILE_SCHEMA
 from starmart.sources.store import KeyedTable, StoredTable
 from starmart.streaming.job import StreamJob, batch_label
 
+QUARANTINE_SCHEMA = f"{FILE_SCHEMA}, reason string"
 TEXT_ORDER = ("file_id", "record_position", "series_position", "entry_position")
 
 
@@ -29,7 +30,7 @@ class IndicatorFiles(StreamJob):
         super().__init__(spark, arrivals, target)
         schema = f"{FACT_INDICATOR_VALUE.schema}, file_id bigint"
         self.values = KeyedTable(spark, f"{target}/values", OBSERVATION_KEY, ["file_id"], schema)
-        self.quarantine = StoredTable(spark, f"{target}/quarantine", f"{FILE_SCHEMA}, reason string")
+        self.quarantine = StoredTable(spark, f"{target}/quarantine", QUARANTINE_SCHEMA)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)

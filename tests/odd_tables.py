@@ -14,7 +14,9 @@ DAYS = [date(2025, 3, 8), date(2025, 3, 10), date(2025, 3, 11)]
 # The first value of each field is sound; the others probe the edges of the cleaning rules.
 CONTACT_VALUES = {
     "age": ["41", "041", " 41 ", "+7", "-3", "41.0", "4 1", "41\n", "\t41", "٤١", "2147483648", ""],
-    "job": ["clerk", "Clerk", "clerk ", "unknown", "unknown_group", "", "😀" * 50, "\uffff", "j" * 51],
+    "job": [
+        "clerk", "Clerk", "clerk ", "unknown", "unknown_group", "", "😀" * 50, "\uffff", "j" * 51,
+    ],
     "marital": ["single", "married", "unknown", "", "NA", "m" * 15, "m" * 16],
     "education": ["primary", "tertiary", "unknown", "UNKNOWN", "e" * 21],
     "credit_default": ["no", " YES ", "T", "0", "on", "ye", "no\t", "unknown", ""],
@@ -60,6 +62,7 @@ BAD_VALUES = [None, "", "..", "1,000", "1d", "nan", "Infinity", "1e999"]
 COUNTRIES = [("AAA", "Aland"), ("BBB", "Bland"), ("CC", "Cland"), ("DDD", "Dland")]
 ODD_COUNTRIES = [("AAA", "Åland"), ("CC ", "Cland"), ("EEEE", "Eland"), ("", None), (None, "None")]
 CODES = ["ECO.OUTPUT", "POP.RESIDENTS", "PRC.BASKET", "LAB.JOBLESS", "X.1", "x.1", "i" * 51, None]
+BARE_JSON = ["", "[]", " [ ]\n", "{}", "null", "[],[]", "[]]"]
 
 _ARRIVAL = [("row_id", pa.int64()), ("drop_date", pa.date32()), ("written_at", pa.timestamp("us"))]
 _FILE = [("file_id", pa.int64()), ("file_name", pa.string()), ("file_text", pa.string())]
@@ -70,7 +73,9 @@ def _text(*names):
 
 
 _ENTRY = pa.struct(_text("year_text", "value_text"))
-_SERIES = pa.struct([*_text("indicator_code", "indicator_name"), ("year_entries", pa.list_(_ENTRY))])
+_SERIES = pa.struct(
+    [*_text("indicator_code", "indicator_name"), ("year_entries", pa.list_(_ENTRY))]
+)
 SCHEMAS = {
     "bank_contacts": pa.schema([*_ARRIVAL, *_text(*CONTACT_VALUES)]),
     "loan_sheets": pa.schema([*_ARRIVAL, *_text(*SCHOOL_VALUES, *CELLS, "notes")]),
@@ -130,9 +135,7 @@ def generate(seed=7):
             {**file, "academic_year": rng.choice(["2006-2007", "2007/08 = x", "2008", ""])}
             for file in _files([*(_loan_file(rng) for _ in range(60)), ""])
         ],
-        "indicator_files": _files(
-            [*(_json_file(rng) for _ in range(50)), "", "[]", " [ ]\n", "{}", "null", "[],[]", "[]]"]
-        ),
+        "indicator_files": _files([*(_json_file(rng) for _ in range(50)), *BARE_JSON]),
     }
 
 
@@ -167,7 +170,8 @@ def _cell(rng):
 
 def _sheet_line(rng):
     quarters = rng.choice(["1234", "1234", "13", "4", ""])
-    line = _fields(rng, SCHOOL_VALUES) | {name: _cell(rng) for name in CELLS if name[-1] in quarters}
+    line = _fields(rng, SCHOOL_VALUES)
+    line |= {name: _cell(rng) for name in CELLS if name[-1] in quarters}
     if rng.random() < 0.5:
         number = rng.randrange(60)
         line |= {"ope_id": f"1{number:02d}", "school_name": f"S{number + rng.choice([0, 0, 0, 1])}"}
@@ -182,7 +186,9 @@ def _list_of(rng, most, make):
 
 def _record(rng):
     def entry():
-        value = rng.choice([rng.choice(VALUES), f"{rng.gauss(50, 5):.3f}", f"{rng.gauss(50, 5):.1f}"])
+        value = rng.choice(
+            [rng.choice(VALUES), f"{rng.gauss(50, 5):.3f}", f"{rng.gauss(50, 5):.1f}"]
+        )
         return {
             "year_text": rng.choice(YEARS if rng.random() < 0.9 else BAD_YEARS),
             "value_text": value if rng.random() < 0.85 else rng.choice(BAD_VALUES),
@@ -221,14 +227,18 @@ def _csv_text(rng, header, make_cell):
 def _bank_file(rng):
     values = dict(zip(BANK_HEADERS, CONTACT_VALUES.values()))
     header = [name for name in BANK_HEADERS if rng.random() < 0.93]
-    header += rng.sample(["Emp.Var.Rate", 'Agent."Note"', " age", "a,b", "", "NA"], rng.randrange(3))
+    extras = ["Emp.Var.Rate", 'Agent."Note"', " age", "a,b", "", "NA"]
+    header += rng.sample(extras, rng.randrange(3))
     header = [rng.choice([name, name, name.upper()]) for name in rng.sample(header, len(header))]
     tokens = ["#N/A", "null", "NA ", '"', '""', "#N/A N/A"]
-    return _csv_text(rng, header, lambda name: _pick(rng, values.get(name.lower(), []) + tokens, 0.6))
+    return _csv_text(
+        rng, header, lambda name: _pick(rng, values.get(name.lower(), []) + tokens, 0.6)
+    )
 
 
 def _loan_file(rng):
-    school = dict(zip(["OPE ID", "School", "State", "Zip Code", "School Type"], SCHOOL_VALUES.values()))
+    school_headers = ["OPE ID", "School", "State", "Zip Code", "School Type"]
+    school = dict(zip(school_headers, SCHOOL_VALUES.values()))
     metrics = ["Recipients", "Loans Originated", "Loan Amount (USD)", "Disbursement Amount (USD)"]
     header = [name for name in school if rng.random() < 0.96]
     header += [f"{metric} {quarter}" for metric in metrics for quarter in ("Q1", "Q02", "Q12 ")]
@@ -257,7 +267,7 @@ def _json_file(rng):
         if isinstance(value, list):
             return [as_sent(name, item) for item in value]
         if isinstance(value, dict):
-            kept = {keys[key]: as_sent(key, item) for key, item in value.items() if rng.random() < 0.97}
+            kept = {keys[key]: as_sent(key, value[key]) for key in value if rng.random() < 0.97}
             return kept | ({"Extra": {"Years": [1]}} if rng.random() < 0.1 else {})
         if name.endswith("_text") and rng.random() < 0.4:
             return rng.choice([2001, 2002, 2003.7, 1e22, -4, True, [1], {"a": 1}])

@@ -1,5 +1,7 @@
 """The command line, run inside the tests' own Spark session."""
 
+import shlex
+
 import pytest
 
 from starmart import cli
@@ -12,7 +14,7 @@ def run(spark, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def command(line):
-        return cli.main(line.split()), capsys.readouterr().out
+        return cli.main(shlex.split(line)), capsys.readouterr().out
 
     return command
 
@@ -27,6 +29,23 @@ def test_refresh_reports_each_table_and_fails_on_a_broken_rule(run, tmp_path):
     assert output.count("2025-01-01") == 3
 
 
+def test_several_days_are_loaded_and_can_be_queried(run, tmp_path):
+    (tmp_path / "2025-01-01.csv").write_text(BANK_CSV)
+    (tmp_path / "2025-01-02.csv").write_text(BANK_CSV.replace("admin.", "baker"))
+    days = f"--date 2025-01-01 2025-01-02 --bank {tmp_path}/{{date}}.csv"
+    assert run(f"refresh {days} --target {tmp_path}/w")[0] == 0
+    _, output = run(f"sql 'SELECT min(job) FROM report_marketing_metrics' --warehouse {tmp_path}/w")
+    assert "baker" in output
+
+
+def test_landed_files_feed_the_jobs(run, tmp_path):
+    files = deliver(tmp_path)
+    run(f"land --date 2025-01-01 --bank {files.bank} --data {tmp_path}/data")
+    run(f"archive loans --files {files.loans} --academic-year 2007-2008 --data {tmp_path}/data")
+    assert "unknown_group" in run(f"run best_converting_segment --data {tmp_path}/data")[1]
+    assert "2007-2008" in run(f"run loan_csv_unpivot --data {tmp_path}/data")[1]
+
+
 def test_extract_judges_files_on_disk(run, tmp_path):
     files = deliver(tmp_path, indicators="[")
     sources = f"--bank {files.bank} --loans {files.bank} --indicators {files.indicators}"

@@ -61,9 +61,10 @@ def test_propensity_beats_the_base_rate_on_the_held_out_drop(spark, sample_dir,
     rows = clean_rows(sample_dir, "row_id, drop_date, subscribed")
     latest = max(day for _, day, _ in rows)
     scored = banking.subscription_propensity(spark, sample_dir, str(tmp_path)).collect()
-    assert sorted(row[:2] for row in scored) == sorted((n, y) for n, day, y in rows if day == latest)
+    answers = [(n, y) for n, day, y in rows if day == latest]
+    assert sorted(row[:2] for row in scored) == sorted(answers)
 
-    yes, no = (np.array([r.score for r in scored if r.subscribed is flag]) for flag in (True, False))
+    yes, no = (np.array([r.score for r in scored if r.subscribed is y]) for y in (True, False))
     auc = (np.sign(yes[:, None] - no).mean() + 1) / 2
     log_loss = -np.log(np.concatenate([yes, 1 - no])).mean()
     base = np.mean([y for _, day, y in rows if day < latest and y is not None])
@@ -84,9 +85,11 @@ def test_scores_ignore_what_is_known_only_after_the_call(spark, odd_dir, tmp_pat
 
 
 def test_models_without_training_rows(spark, tmp_path):
-    data_dir = odd_tables.write(tmp_path, {"bank_contacts": [contact(1), contact(2, y=None, age=None)]})
+    rows = [contact(1), contact(2, y=None, age=None)]
+    data_dir = odd_tables.write(tmp_path, {"bank_contacts": rows})
     assert_rows(banking.subscription_propensity(spark, data_dir), [(1, False, 0.5), (2, None, 0.5)])
-    assert_rows(banking.education_imputation(spark, data_dir), [(n, "primary", None) for n in (1, 2)])
+    unpredicted = [(1, "primary", None), (2, "primary", None)]
+    assert_rows(banking.education_imputation(spark, data_dir), unpredicted)
     assert_rows(banking.contact_clusters(spark, data_dir), [(1, 0, 0.0)])
 
 

@@ -36,8 +36,8 @@ def test_integers(check):
 
 def test_decimals_take_halves_away_from_zero(check):
     good = {
-        "0.005": "0.01", "-0.005": "-0.01", "0.00499999999999999999999": "0", ".5": "0.5", "5.": "5",
-        " -1.2E+05 ": "-120000", "9999999999999999.994": "9999999999999999.99",
+        "0.005": "0.01", "-0.005": "-0.01", "0.00499999999999999999999": "0", ".5": "0.5",
+        "5.": "5", " -1.2E+05 ": "-120000", "9999999999999999.994": "9999999999999999.99",
         "1e-999999999": "0", "0e999": "0",
     }
     too_large = dict.fromkeys(["9999999999999999.995", "1e20", "1e2147483647", "1e99999999999"])
@@ -59,7 +59,8 @@ def test_truncation_is_toward_zero_and_exact(check):
 
 
 def test_currency_signs_and_commas_go(check):
-    check(numbers.strip_currency, {"-$1,250.00": "-1250.00", " $ 7 ": "  7 ", "$-": "-", None: None})
+    cases = {"-$1,250.00": "-1250.00", " $ 7 ": "  7 ", "$-": "-", None: None}
+    check(numbers.strip_currency, cases)
 
 
 def test_booleans(check):

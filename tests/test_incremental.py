@@ -41,7 +41,8 @@ def test_schools_are_unchanged_when_old_rows_come_again(spark, odd_dir, tmp_path
     schools = CurrentSchools(spark, str(tmp_path))
     schools.catch_up(rows_of_drop(sheet, DAYS[0]))
     schools.catch_up(sheet)
-    schools.catch_up(rows_of_drop(sheet, DAYS[0]).withColumn("drop_date", F.date_add("drop_date", 9)))
+    sent_again = rows_of_drop(sheet, DAYS[0]).withColumn("drop_date", F.date_add("drop_date", 9))
+    schools.catch_up(sent_again)
     assert_matches_sql(schools.read(), loan_sql.CURRENT_SCHOOLS, odd_dir)
 
 
@@ -84,7 +85,8 @@ def test_backfill_lists_rejected_files_and_reloads_one_year(spark, tmp_path):
         )
         return literal_rows(spark, rows, f"{FILE_SCHEMA}, academic_year string")
 
-    sheet = "OPE ID,School,State,Zip Code,School Type,Loan Amount (USD) Q5,Total\n07,Elm,MA,1,Public,"
+    sheet = "OPE ID,School,State,Zip Code,School Type,Loan Amount (USD) Q5,Total\n"
+    sheet += "07,Elm,MA,1,Public,"
     archive = LoanArchive(spark, str(tmp_path))
     archive.backfill(
         files(
@@ -113,7 +115,8 @@ def test_flattening_the_json_export_gives_the_current_values(
     values = current_values(records)
     write_records(nest_values(values, records, series_per_record), f"{tmp_path}/export")
     exported = read_records(spark, f"{tmp_path}/export", lines=True)
-    assert sorted(observations(exported).select(values.columns).collect()) == sorted(values.collect())
+    flattened = observations(exported).select(values.columns)
+    assert sorted(flattened.collect()) == sorted(values.collect())
     countries = values.select("country_code").distinct().count()
     assert (exported.count() > countries) == (series_per_record == 5)
 

@@ -59,7 +59,8 @@ def test_weight_below_spans_ranges(frame):
     weights = {value: value % 7 for value in range(-100, 100)}
     rows, total = add_weight_below(frame(weights.items(), "v int, w bigint"), "v", "w", "below")
     assert total == sum(weights.values())
-    assert_rows(rows, [(v, w, sum(weights[u] for u in weights if u < v)) for v, w in weights.items()])
+    expected = [(v, w, sum(weights[u] for u in weights if u < v)) for v, w in weights.items()]
+    assert_rows(rows, expected)
 
 
 def test_running_totals_span_blocks(frame):
@@ -85,7 +86,7 @@ def test_lookup_of_a_large_table_splits_the_hot_key(spark, monkeypatch, request)
     request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
     key = F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 32_000, numPartitions=16).select(key)
-    table = spark.range(-1, 32_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    table = spark.range(-1, 32_000).selectExpr("id AS key", "id * 2 AS twice")
     joined = joins.lookup(rows, table, ["key"])
     assert "SortMergeJoin" in plan_of(joined)
     assert joined.where(F.col("twice") == 2 * F.col("key")).count() == 32_000

@@ -56,12 +56,14 @@ def test_archived_csv_keeps_every_character(spark, ending):
     assert files.select(csv_files.header_names(text)).first()[0] == HEADER
     lines = files.select(F.explode(csv_files.record_lines(text)).alias("line"))
     cells = csv_files.split_cells(F.col("line"))
-    assert_rows(lines.select([csv_files.cell_at(cells, F.lit(n)) for n in range(3)]), with_nulls(records))
+    columns = [csv_files.cell_at(cells, F.lit(n)) for n in range(3)]
+    assert_rows(lines.select(columns), with_nulls(records))
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
     records = with_nulls(awkward_records(3))
-    rows = literal_rows(spark, (dict(zip("abc", r)) for r in records), "a string, b string, c string")
+    schema = "a string, b string, c string"
+    rows = literal_rows(spark, (dict(zip("abc", record)) for record in records), schema)
     csv_files.write_csv(rows, f"{tmp_path}/out")
     assert_rows(csv_files.scan_csv(spark, f"{tmp_path}/out"), records)
 
@@ -90,11 +92,13 @@ def test_a_missing_path_or_bare_folder_is_an_error(spark, tmp_path, read):
 
 
 def test_archived_files_are_read_from_disk_each_by_its_own_header(spark, tmp_path):
-    for name, text in {"a 1.csv": "AGE,y\n30,no\n", "b 2.csv": "", "c.csv": "y,age\nyes,41"}.items():
+    texts = {"a 1.csv": "AGE,y\n30,no\n", "b 2.csv": "", "c.csv": "y,age\nyes,41"}
+    for name, text in texts.items():
         (tmp_path / name).write_text(text)
     files = read_texts(spark, str(tmp_path))
     assert_rows(files.select("file_id", F.length("file_text")), [(1, 12), (2, 0), (3, 12)])
-    assert_rows(scan_contacts(files).select("file_id", "age", "y"), [(1, "30", "no"), (3, "41", "yes")])
+    contacts = scan_contacts(files).select("file_id", "age", "y")
+    assert_rows(contacts, [(1, "30", "no"), (3, "41", "yes")])
     with pytest.raises(EmptyFileError):
         csv_files.scan_csv(spark, str(tmp_path))
 

@@ -29,7 +29,7 @@ TABLES = odd_tables.generate()
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    """Stream an odd table in four shuffled batches, crashing once between a write and its commit."""
+    """Stream an odd table in four shuffled batches, crashing once between write and commit."""
 
     def run(job_class, table):
         class Crashing(job_class):
@@ -66,8 +66,9 @@ def test_streamed_report_equals_the_batch_report(spark, odd_dir, feed):
 
 
 def test_repeats_are_recognised_across_batches_and_restarts(feed, tmp_path):
-    distinct = {tuple(row[name] for name in ContactDedup.identity) for row in TABLES["bank_contacts"]}
-    assert len(distinct) < len(TABLES["bank_contacts"])
+    rows = TABLES["bank_contacts"]
+    distinct = {tuple(row[name] for name in ContactDedup.identity) for row in rows}
+    assert len(distinct) < len(rows)
     assert_rows(feed(ContactDedup, "bank_contacts").result(), distinct)
     assert "RocksDB" in (tmp_path / "output/checkpoint/offsets/0").read_text()
 
@@ -94,7 +95,8 @@ def test_loan_totals_do_not_depend_on_batches(spark, odd_dir, feed):
 
 def test_the_latest_file_wins_in_any_order_of_arrival(spark, odd_dir, feed):
     # The table is one Parquet row group, so its entries come back in text order.
-    entries = sorted(indicators.indicator_json_scan(spark, odd_dir).collect(), key=lambda e: e.file_id)
+    entries = indicators.indicator_json_scan(spark, odd_dir).collect()
+    entries.sort(key=lambda entry: entry.file_id)
     usable = [(e.country_code, e.indicator_code, e.year, e.value, e.file_id) for e in entries]
     latest = {entry[:3]: entry for entry in usable if None not in entry}
     job = feed(IndicatorFiles, "indicator_files")
