@@ -53,6 +53,11 @@ def pad_to(text: Column, width: int) -> Column:
     return F.when(F.length(text) < width, F.rpad(text, width, " ")).otherwise(text)
 
 
+def strip_white_space(text: Column) -> Column:
+    """Remove outer white space of any kind; `trim` knows only the plain space."""
+    return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
+
+
 def fold_ascii_case(text: Column) -> Column:
     """Lower-case A to Z and leave every other letter alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -75,5 +80,4 @@ def extract_period(header: Column) -> Column:
 
 def strip_period(header: Column) -> Column:
     """The metric a header names, without its quarter and outer white space."""
-    metric = F.regexp_replace(header, QUARTER_SUFFIX_PATTERN, "")
-    return F.regexp_replace(metric, r"(?U)\A\s+|\s+\z", "")
+    return strip_white_space(F.regexp_replace(header, QUARTER_SUFFIX_PATTERN, ""))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup, size_in_bytes
+from starmart.operators.joins import FIELD_BYTES, ROW_OVERHEAD_BYTES, lookup
 from starmart.operators.reshape import stack
 from starmart.session import checkpoint
 
@@ -20,15 +20,27 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     Roots themselves, and nodes linked only to themselves, get no row.
     """
     links = pairs.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other"))
+    links = _distinct_links(links)
+    table_bytes = _node_table_bytes(links)
     while True:
-        links = checkpoint(links.where(F.col("node") != F.col("other")).distinct())
-        neighbourhoods = _neighbourhoods(links)
+        neighbourhoods = checkpoint(_neighbourhoods(links))
         # In a finished star, a node with a smaller neighbour has no other neighbour.
-        unfinished = F.count_if((F.col("smallest") < F.col("node")) & (F.col("degree") > 1))
-        pending, table_bytes = neighbourhoods.agg(unfinished, size_in_bytes(neighbourhoods)).first()
-        if not pending:
+        is_unfinished = (F.col("smallest") < F.col("node")) & (F.col("degree") > 1)
+        if neighbourhoods.where(is_unfinished).isEmpty():
             return links.withColumnRenamed("other", "root")
-        links = _small_star(_large_star(links, neighbourhoods, table_bytes))
+        links = checkpoint(_large_star(links, neighbourhoods, table_bytes))
+        links = _distinct_links(_small_star(links, table_bytes))
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    return checkpoint(links.where(F.col("node") != F.col("other")).distinct())
+
+
+def _node_table_bytes(links: DataFrame) -> int:
+    """A bound on any table that maps each node to one other. No pass adds nodes."""
+    widths = (F.octet_length(F.col(end).cast("string")) for end in links.columns)
+    link_count, widest = links.agg(F.count("*"), F.zeroifnull(F.max(F.greatest(*widths)))).first()
+    return 2 * link_count * (ROW_OVERHEAD_BYTES + 2 * (FIELD_BYTES + widest))
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
@@ -48,11 +60,10 @@ def _large_star(links: DataFrame, neighbourhoods: DataFrame, table_bytes: int) -
     return moved.select("node", F.col("smallest").alias("other"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, table_bytes: int) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    links = checkpoint(links)
     lowest = links.groupBy("node").agg(F.min("other").alias("smallest"))
     upper_end = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return lookup(links, lowest, ["node"]).select(
+    return lookup(links, lowest, ["node"], table_bytes).select(
         upper_end.alias("node"), F.col("smallest").alias("other")
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_longer
-from starmart.operators.columns import none_null
+from starmart.operators.columns import any_of, none_null
 from starmart.operators.joins import lookup
 from starmart.operators.tables import TableSpec
 from starmart.session import checkpoint
@@ -73,19 +74,13 @@ def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def rule_summary(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row with `table_name`, `built_rows` and the table's `broken_rules`, from one pass."""
-    rules = _row_rules(spec)
-    flags = {rule: f"_broken_{index}" for index, rule in enumerate(rules)}
-    per_key = rows.groupBy(*spec.unique_key).agg(
-        F.count("*").alias("_rows"), *(F.bool_or(rules[rule]).alias(flags[rule]) for rule in rules)
-    )
-    broken = {rule: F.bool_or(flag) for rule, flag in flags.items()}
-    if spec.unique_key:
-        broken[_unique_rule(spec)] = F.bool_or((F.col("_rows") > 1) & none_null(spec.unique_key))
-    return per_key.agg(
-        F.lit(spec.name).alias("table_name"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("built_rows"),
-        _names_of(broken).alias(BROKEN_RULES),
-    )
+    per_key, overall = _summary_aggregates(spec)
+    return rows.groupBy(*spec.unique_key).agg(*per_key).agg(*overall)
+
+
+def breaks_row_rule(spec: TableSpec) -> Column:
+    """Whether a row lacks a required value or has over-long text."""
+    return any_of(_row_rules(spec).values()).eqNullSafe(True)
 
 
 def with_broken_rules(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -105,6 +100,23 @@ def split_by_rules(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFra
     return judged.where(sound).drop(BROKEN_RULES), judged.where(~sound)
 
 
+@cache
+def _summary_aggregates(spec: TableSpec) -> tuple[list[Column], list[Column]]:
+    """Aggregates that flag broken rules per unique key, and those that total the keys."""
+    per_key, broken = [F.count("*").alias("_rows")], {}
+    for index, (rule, is_broken) in enumerate(_row_rules(spec).items()):
+        per_key.append(F.bool_or(is_broken).alias(f"_broken_{index}"))
+        broken[rule] = F.bool_or(f"_broken_{index}")
+    if spec.unique_key:
+        broken[_unique_rule(spec)] = F.bool_or((F.col("_rows") > 1) & none_null(spec.unique_key))
+    overall = [
+        F.lit(spec.name).alias("table_name"),
+        F.zeroifnull(F.sum("_rows")).alias("built_rows"),
+        _names_of(broken).alias(BROKEN_RULES),
+    ]
+    return per_key, overall
+
+
 def _row_rules(spec: TableSpec) -> dict[str, Column]:
     """The rules that one row can break on its own, by name."""
     rules = {}

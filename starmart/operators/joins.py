@@ -27,18 +27,18 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def size_in_bytes(table: DataFrame) -> Column:
-    """An aggregate that bounds the memory a flat table takes as the small side of a join."""
+def size_in_bytes(table: DataFrame) -> int:
+    """An upper bound on the memory that a flat table takes as the small side of a join."""
     fields = table.schema.fields
     if not all(isinstance(field.dataType, AtomicType) for field in fields):
         raise TypeError(f"Cannot measure nested columns: {table.dtypes}")
     texts = [
-        F.coalesce(F.octet_length(field.name), F.lit(0))
+        F.zeroifnull(F.octet_length(field.name))
         for field in fields
         if isinstance(field.dataType, (StringType, BinaryType))
     ]
     fixed = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(fields)).cast("bigint")
-    return F.coalesce(F.sum(sum(texts, fixed)), F.lit(0))
+    return table.agg(F.sum(sum(texts, fixed))).first()[0] or 0
 
 
 def lookup(
@@ -46,11 +46,11 @@ def lookup(
 ) -> DataFrame:
     """Left-join `table`, which has at most one row per key, onto `rows`. Nulls match nulls.
 
-    `table` is measured first, unless the caller already knows `table_bytes`. A small one is
+    `table` is measured first, unless the caller can bound it by `table_bytes`. A small one is
     broadcast. Otherwise both sides are shuffled, with each hot key spread over several tasks.
     """
     if table_bytes is None:
-        table_bytes = table.agg(size_in_bytes(table)).first()[0]
+        table_bytes = size_in_bytes(table)
     if table_bytes <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, "left")
     return _salted_lookup(rows, table, keys)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
-from starmart.functions.text import is_longer, is_unknown
+from starmart.functions.text import is_longer, is_unknown, strip_white_space
 from starmart.operators.reshape import value_counts
 from starmart.plans.banking.cleaning import (
     CATEGORIES,
@@ -21,9 +21,9 @@ from starmart.plans.banking.cleaning import (
     source_field,
 )
 from starmart.plans.schema import DIM_BANKING_CLIENT, FACT_BANKING_CAMPAIGN
-from starmart.session import literal_rows
+from starmart.session import checkpoint, literal_rows
 
-DRIFT_FIELDS = ("job", "marital", "education", "contact", "poutcome", "y")
+CATEGORY_FIELDS = ("job", "marital", "education", "contact", "poutcome", "y")
 
 
 @cache
@@ -116,12 +116,32 @@ def column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(raw: DataFrame) -> DataFrame:
+    """Category values that differ from a commoner one only in case, accents or outer spaces.
+
+    Reports compare text exactly, so each such spelling splits a segment. Unicode collation decides
+    what is alike, which also unites composed and decomposed letters.
+    """
+    word = F.collate(strip_white_space(F.col("value")), "UNICODE_CI_AI")
+    spellings = checkpoint(value_counts(raw, CATEGORY_FIELDS).dropna(subset="value"))
+    spellings = spellings.withColumn("word", word)
+    commonest = F.min(F.struct(-F.col("row_count"), "value"))["value"]
+    usual = spellings.groupBy("field_name", "word").agg(
+        commonest.alias("usual_value"), F.max("row_count").alias("usual_rows")
+    )
+    return (
+        spellings.join(usual, ["field_name", "word"])
+        .where(F.col("value") != F.col("usual_value"))
+        .select("field_name", "value", "row_count", "usual_value", "usual_rows")
+    )
+
+
 def drop_drift(raw: DataFrame) -> DataFrame:
     """Per drop and category field, the total variation distance from the drop before it."""
     now, before = F.col("share"), F.col("previous_share")
     share = F.col("row_count") / F.col("drop_rows")
     is_current = F.col("counted_drop") == F.col("drop_date")
-    counts = value_counts(raw, DRIFT_FIELDS, by=["drop_date"])
+    counts = value_counts(raw, CATEGORY_FIELDS, by=["drop_date"])
     return (
         counts.withColumnRenamed("drop_date", "counted_drop")
         .join(F.broadcast(_comparisons(raw)), "counted_drop")

@@ -112,6 +112,11 @@ def bank_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(_raw(spark, data_dir))
 
 
+def bank_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odd spellings of a category that split its rows in every report, with the usual spelling."""
+    return quality.spelling_variants(_raw(spark, data_dir))
+
+
 def bank_drop_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How differently each drop is distributed from the one it would replace."""
     return quality.drop_drift(_raw(spark, data_dir))

@@ -1,7 +1,7 @@
 """Time-series reports over current values: one row per country, indicator and year.
 
-Repeats are gone by then, so a window over a series holds one row per year, however often a country
-or an indicator was delivered.
+Repeats are gone by then. However often a country or an indicator was delivered, a window over a
+series holds one row per year, and a window over an indicator one row per country.
 """
 
 from __future__ import annotations

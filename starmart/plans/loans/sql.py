@@ -32,7 +32,7 @@ SELECT *, header[:-4] AS metric, header[-1]::INT AS quarter_n, {_DESCRIBED} AS d
 FROM loan_sheets UNPIVOT INCLUDE NULLS (cell FOR header IN (COLUMNS('_q[1-4]$')))
 """
 FIGURES = f"SELECT * FROM ({_CELLS}) WHERE described AND is_number AND metric <> 'disbursements'"
-_LINES = f"SELECT DISTINCT row_id, drop_date, written_at, {_SCHOOL} FROM ({FIGURES})"
+LINES_WITH_FIGURES = f"SELECT DISTINCT row_id, drop_date, written_at, {_SCHOOL} FROM ({FIGURES})"
 
 SCHOOL_QUARTERS = f"""
 SELECT {_SCHOOL}, quarter_n, {SUMS}, list(DISTINCT metric) AS metrics
@@ -55,14 +55,15 @@ FROM (SELECT DISTINCT {_SCHOOL} FROM ({FIGURES}))
 CURRENT_SCHOOLS = f"""
 SELECT ope_id, row_number() OVER (ORDER BY first_drop, ope_id) AS school_skey, {_DESCRIPTION},
        first_drop, row_id AS source_row_id
-FROM (SELECT *, min(drop_date) OVER (PARTITION BY ope_id) AS first_drop FROM ({_LINES})
+FROM (SELECT *, min(drop_date) OVER (PARTITION BY ope_id) AS first_drop
+      FROM ({LINES_WITH_FIGURES})
       QUALIFY row_number() OVER (
           PARTITION BY ope_id ORDER BY written_at DESC NULLS LAST, row_id DESC) = 1)
 """
 
 SCHOOL_HISTORY = f"""
 WITH moments AS (
-    SELECT * FROM ({_LINES}) WHERE written_at IS NOT NULL
+    SELECT * FROM ({LINES_WITH_FIGURES}) WHERE written_at IS NOT NULL
     QUALIFY row_id = max(row_id) OVER (PARTITION BY ope_id, written_at)),
 starts AS (
     SELECT * FROM moments

@@ -13,11 +13,10 @@ from starmart.plans.build import Build
 from starmart.plans.indicators.star import build_indicators
 from starmart.plans.loans.sheet import from_landing
 from starmart.plans.loans.star import build_loans
-from starmart.plans.warehouse import validation
+from starmart.plans.warehouse import dimensions, validation
 from starmart.plans.warehouse.column_types import guessed_types
 from starmart.plans.warehouse.extract import file_manifest
 from starmart.plans.warehouse.key_counts import key_counts
-from starmart.plans.warehouse.turnover import turnover
 from starmart.session import output_path
 from starmart.sources.landing import FILE_TABLES, ROW_TABLES, read_landing
 from starmart.sources.store import store
@@ -37,7 +36,15 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dimension rows that each daily reload would add, keep and remove."""
-    return turnover(*_sources(spark, data_dir))
+    return dimensions.turnover(dimensions.dimension_mentions(*_sources(spark, data_dir)))
+
+
+def dimension_conflict_resolution(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Choose one description for each school, country and indicator that was given several."""
+    mentions = dimensions.dimension_mentions(*_sources(spark, data_dir))
+    return dimensions.resolve_conflicts(spark, mentions, output_path(spark, target, "resolved"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,14 @@ def _key_text(table: str) -> str:
     return " || '|' || ".join(f"{column}::VARCHAR" for column in _UNIQUE[table])
 
 
-def _judged(table: str) -> str:
+def _row_faults(table: str) -> list[str]:
     faults = [f"{column} IS NULL" for column in _REQUIRED.get(table, [])]
     faults += [f"length({column}) > {width}" for column, width in _WIDTHS.get(table, {}).items()]
+    return faults
+
+
+def _judged(table: str) -> str:
+    faults = _row_faults(table)
     if table in _UNIQUE:
         key = ", ".join(_UNIQUE[table])
         faults.append(f"count({_key_text(table)}) OVER (PARTITION BY {key}) > 1")
@@ -223,3 +228,37 @@ SELECT table_name, drop_date, previous_drop, built_rows,
        previous_rows - kept_rows AS removed_rows
 FROM drops LEFT JOIN shared USING (table_name, drop_date, previous_drop)
 """
+
+
+def _chosen_descriptions(table: str, mentions: str) -> str:
+    (key,) = _UNIQUE[table]
+    attributes = [column for column in _WIDTHS[table] if column != key]
+    members = ", ".join(f"'{name}', {name}" for name in attributes)
+    return f"""
+    SELECT '{table}' AS table_name, {key} AS key_text,
+           json_merge_patch('{{}}', json_object({members}))::VARCHAR AS chosen,
+           count(*) OVER same_key AS descriptions, mentions AS chosen_mentions,
+           (sum(mentions) OVER same_key)::BIGINT AS all_mentions
+    FROM (SELECT {key}, {", ".join(attributes)}, count(*) AS mentions, max(row_id) AS last_row
+          FROM ({mentions}) GROUP BY ALL)
+    WINDOW same_key AS (PARTITION BY {key})
+    QUALIFY descriptions > 1 AND row_number() OVER (
+        PARTITION BY {key}
+        ORDER BY ({" OR ".join(_row_faults(table))}) IS TRUE, mentions DESC, last_row DESC,
+                 {", ".join(f"{name} DESC NULLS LAST" for name in attributes)}) = 1
+    """
+
+
+_OBSERVED_SERIES = f"""
+SELECT DISTINCT row_id, series_no, {indicators.PADDED_CODE} AS country_code, country_name,
+       indicator_code, indicator_name
+FROM ({indicators.OBSERVATIONS})
+"""
+
+CHOSEN_DESCRIPTIONS = _union(
+    [
+        _chosen_descriptions("dim_country", _OBSERVED_SERIES),
+        _chosen_descriptions("dim_indicator", _OBSERVED_SERIES),
+        _chosen_descriptions("dim_school", loans.LINES_WITH_FIGURES),
+    ]
+)

@@ -8,7 +8,6 @@ The column expressions below split such a file's text inside the task that holds
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +49,8 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = T
     schema = StructType([StructField(name, StringType()) for name in header])
     positions = [f"cell_{index}" for index in range(len(header))]
     cells = read_csv(spark, path, schema, sep, multiline).toDF(*positions)
-    names = (name.lstrip(BYTE_ORDER_MARK) for name in header)
-    return cells.select(*map(_present_cell, positions)).toDF(*names)
+    present = (f"IF({cell} IN {('', *NULL_TOKENS)}, NULL, {cell})" for cell in positions)
+    return cells.selectExpr(*present).toDF(*(name.lstrip(BYTE_ORDER_MARK) for name in header))
 
 
 def read_csv(
@@ -67,11 +66,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT).csv(path)
 
 
-def null_if_missing(text: Column) -> Column:
-    """Turn an empty cell or a missing-value token into null."""
-    return F.when(~text.isin("", *NULL_TOKENS), text)
-
-
 def header_names(file_text: Column) -> Column:
     """The unquoted names in a file's first non-empty line; null if it has no such line."""
     return split_cells(F.regexp_substr(file_text, F.lit(_LINE)))
@@ -97,7 +91,8 @@ def column_indexes(header: Column, names: Iterable[str]) -> Column:
 
 def cell_at(cells: Column, index: Column) -> Column:
     """The text of one cell; null if it is missing or the record has no such index."""
-    return null_if_missing(F.get(cells, index))
+    cell = F.get(cells, index)
+    return F.when(~cell.isin("", *NULL_TOKENS), cell)
 
 
 def cells_at(cells: Column, indexes: Column) -> Column:
@@ -108,8 +103,3 @@ def cells_at(cells: Column, indexes: Column) -> Column:
 def _unquote(cell: Column) -> Column:
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.like('"%"'), inner).otherwise(cell)
-
-
-@cache
-def _present_cell(name: str) -> Column:
-    return null_if_missing(F.col(name))

@@ -10,6 +10,7 @@ since they record which drops and batches were applied.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -23,8 +24,11 @@ from starmart.operators.versions import newest
 from starmart.session import literal_rows
 from starmart.sources.paths import is_committed, list_folder, size_of
 
+logger = logging.getLogger(__name__)
+
 FULL, ADDED = "full", "added"
 LABEL_PATTERN = r"[A-Za-z0-9.-]+"
+DIGEST_LENGTH = 64
 LOAD_FOLDER = re.compile(rf".*/(\d+)_({FULL}|{ADDED})_({LABEL_PATTERN})_\w+")
 
 
@@ -107,6 +111,7 @@ class StoredTable:
         folder = f"{self.path}/{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, partitionBy=split_by)
+        logger.info("Stored %s", folder)
 
 
 class KeyedTable(StoredTable):
@@ -173,8 +178,11 @@ class PartitionedTable(StoredTable):
 
     def replace_partitions(self, rows: DataFrame, label: str = "some") -> None:
         """Replace the partitions that `rows` has values for and leave the others untouched."""
-        # Folder names lose the difference between null and empty text, so they get a copy.
-        self._write(rows.withColumn("part", F.col(self.column)), ADDED, label, split_by="part")
+        # The folder name is a copy of the value, or a digest where the value would not make one.
+        value = F.col(self.column).cast("string")
+        is_plain = value.rlike(rf"\A{LABEL_PATTERN}\z") & (F.length(value) < DIGEST_LENGTH)
+        part = F.when(is_plain, value).otherwise(F.sha2(value, 256))
+        self._write(rows.withColumn("part", part), ADDED, label, split_by="part")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -10,7 +10,8 @@ from starmart.plans.indicators import queries as indicators
 from starmart.plans.loans import queries as loans
 from starmart.plans.warehouse import queries as warehouse
 from starmart.plans.warehouse.intake import land_files, land_records
-from starmart.sources.landing import read_landing, rows_of_drop
+from starmart.sources.landing import landing_path, read_landing, rows_of_drop
+from starmart.streaming.contacts import CampaignIngest
 from tests.examples import BANK_CSV, INDICATOR_JSON, LOAN_CSV, deliver
 from tests.helpers import assert_rows, plan_of
 
@@ -50,6 +51,12 @@ def test_jobs_run_on_landed_tables(spark, landed):
     assert_rows(revisions, [("AAA", "GDP", 2000, SECOND, FIRST, 1.5, 2.5, False)])
 
 
+def test_a_stream_can_follow_a_landing_table(spark, landed, tmp_path):
+    job = CampaignIngest(spark, landing_path(landed, "bank_contacts"), str(tmp_path))
+    job.catch_up(files_per_batch=1)
+    assert_rows(job.result().groupBy("drop_date").count(), [(FIRST, 5), (SECOND, 5)])
+
+
 def test_turnover_shows_the_renamed_school(spark, landed):
     schools = warehouse.dimension_turnover(spark, landed).where("table_name = 'dim_school'")
     expected = [(FIRST, None, 2, 2, 0, 0), (SECOND, FIRST, 2, 1, 1, 1)]

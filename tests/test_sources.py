@@ -150,10 +150,11 @@ def test_upserts_keep_the_newest_row_across_rewrites(spark, tmp_path):
 def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     schema = "year string, n int"
     table = PartitionedTable(spark, str(tmp_path), "year", schema)
-    for n, years in enumerate([["2007/08", "", "a{b,c}*", "X", "x"], ["x", "new"]]):
+    awkward = ["2007/08", "", "a{b,c}*", "X", "2007–08", "y" * 300]
+    for n, years in enumerate([[*awkward, "x"], ["x", "new", None]]):
         table.replace_partitions(literal_rows(spark, ({"year": y, "n": n} for y in years), schema))
-    untouched = [("2007/08", 0), ("", 0), ("a{b,c}*", 0), ("X", 0)]
-    assert_rows(table.read(), [*untouched, ("x", 1), ("new", 1)])
+    untouched = [(year, 0) for year in awkward]
+    assert_rows(table.read(), [*untouched, ("x", 1), ("new", 1), (None, 1)])
 
 
 def test_scratch_paths_are_new_and_shared(spark):
