@@ -19,13 +19,20 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def stack(rows: DataFrame, keep: Sequence[str], lines: Iterable[Mapping[str, Column]]) -> DataFrame:
     """Turn each row into several, one per entry of `lines`, without a shuffle.
 
-    All entries name the same output columns. Later filters on those columns run on the computed
-    values; the optimizer does not copy the expressions into the filter as it does for `select`.
+    All entries name the same output columns.
     """
     structs = [F.struct(*(value.alias(name) for name, value in line.items())) for line in lines]
     return rows.select(*map(named, keep), F.inline(F.array(*structs)))
 
 
+def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace costly `columns` that later steps filter on.
+
+    After `withColumns`, the optimizer would copy each expression into every filter that uses it.
+    """
+    return stack(rows, [name for name in rows.columns if name not in columns], [columns])
+
+
 def unpivot(
     rows: DataFrame, keep: Sequence[str], values: Sequence[str], name_column: str, value_column: str
 ) -> DataFrame:

@@ -10,13 +10,7 @@ from starmart.operators.ordering import number_rows
 from starmart.operators.tables import conform
 from starmart.plans.banking.cleaning import HEADER_OF, SOURCE_FIELDS, clean_contacts, source_field
 from starmart.plans.schema import CAMPAIGN_COLUMNS, FACT_BANKING_CAMPAIGN
-from starmart.sources.csv_files import (
-    cells_at,
-    column_indexes,
-    header_names,
-    record_lines,
-    split_cells,
-)
+from starmart.sources.csv_files import column_indexes, header_names, pick_cells, split_records
 
 # What the load does with each source header.
 HEADER_FATES = dict.fromkeys(HEADER_OF.values(), "loaded") | {
@@ -82,13 +76,7 @@ def _records(files: DataFrame) -> DataFrame:
 
     Headers are resolved once per file, before the file is exploded into its records.
     """
-    text = F.col("file_text")
-    fields = {field: F.get("fields", position) for position, field in enumerate(SOURCE_FIELDS)}
-    return (
-        files.withColumn("header", clean_header(text))
-        .withColumn("indexes", column_indexes(F.col("header"), HEADER_OF.values()))
-        .select("file_id", "indexes", F.explode(record_lines(text)).alias("line"))
-        .withColumn("cells", split_cells(F.col("line")))
-        .withColumn("fields", cells_at(F.col("cells"), F.col("indexes")))
-        .select("file_id", "indexes", *(value.alias(name) for name, value in fields.items()))
-    )
+    headed = files.withColumn("header", clean_header(F.col("file_text")))
+    resolved = headed.withColumn("indexes", column_indexes(F.col("header"), HEADER_OF.values()))
+    indexes = {field: F.get("indexes", position) for position, field in enumerate(SOURCE_FIELDS)}
+    return pick_cells(split_records(resolved, ["file_id", "indexes"]), indexes).drop("cells")

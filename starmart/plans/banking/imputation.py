@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import signed_log
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, size_in_bytes
 from starmart.plans.banking.cleaning import UNKNOWN_GROUP
 from starmart.session import checkpoint
 from starmart.sources.landing import in_latest_drop
@@ -49,13 +49,15 @@ def predict_education(examples: DataFrame, contacts: DataFrame) -> DataFrame:
     """
     finest, _ = PEER_GROUPS[0]
     counts = checkpoint(_banded(examples).groupBy(*finest, "education").count())
+    # Each group's table is a part of the counts, so one measurement bounds them all.
+    table_bytes = size_in_bytes(counts)
     predicted = _banded(contacts)
     guesses = []
     for group, min_examples in PEER_GROUPS:
         guesses.append(f"guess_{len(guesses)}")
         believed = _commonest(counts, group).where(F.col("examples") >= min_examples)
         table = believed.select(*group, F.col("education").alias(guesses[-1]))
-        predicted = lookup(predicted, table, group)
+        predicted = lookup(predicted, table, group, table_bytes)
     overall = _commonest(counts, []).select("education").scalar()
     return predicted.select(
         *contacts.columns, F.coalesce(*guesses, overall).alias("predicted_education")

@@ -112,5 +112,5 @@ class GrowingStar:
 
 def _prepare_drop(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A drop's distinct profiles, and its cleaned contacts numbered in order of arrival."""
-    contacts = number_rows(clean_contacts(raw).drop("written_at"), "arrival_no", ["row_id"])
+    contacts = clean_contacts(number_rows(raw.drop("written_at"), "arrival_no", ["row_id"]))
     return checkpoint(client_profiles(contacts)), contacts

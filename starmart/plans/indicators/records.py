@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from starmart.functions.numbers import parse_double, parse_truncated_int
 from starmart.operators.columns import none_null
-from starmart.operators.reshape import flatten_nested, stack
+from starmart.operators.reshape import compute_once, flatten_nested
 from starmart.sources.json_files import scan_nested_json
 
 SERIES = ("country_code", "indicator_code")
@@ -71,8 +71,8 @@ def year_entries(records: DataFrame) -> DataFrame:
 
 
 def parse_entries(entries: DataFrame) -> DataFrame:
-    """Add `year` and `value`, parsed once however often later steps test them."""
-    return stack(entries, entries.columns, [_parsed_entry()])
+    """Add `year` and `value`, each null if its text is unusable."""
+    return compute_once(entries, _parsed_entry())
 
 
 def observations(records: DataFrame) -> DataFrame:

@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import parse_decimal, strip_currency
 from starmart.functions.text import extract_period, strip_period
-from starmart.operators.joins import lookup
-from starmart.operators.reshape import pivot_sum, stack
+from starmart.operators.columns import none_null
+from starmart.operators.reshape import compute_once, pivot_sum
 from starmart.plans.loans.sheet import (
-    CELL_TYPE,
     EXCLUDED_PREFIX,
     KEPT_METRICS,
     SCHOOL_HEADERS,
+    cell_amount,
     fit_measures,
 )
 from starmart.plans.schema import FACT_STUDENT_LOAN
 from starmart.sources.csv_files import (
-    cell_at,
-    cells_at,
     column_indexes,
     header_names,
+    pick_cells,
     record_lines,
     split_cells,
+    split_records,
 )
 from starmart.sources.store import PartitionedTable
 
@@ -34,38 +31,21 @@ FILE_COLUMNS = ("file_id", "academic_year")
 
 def long_cells(files: DataFrame) -> DataFrame:
     """One row per numeric measure cell of any file, with its metric, quarter and amount."""
-    cells = _numeric_cells(files, lambda measure: F.lit(True))
+    cells = _numeric_cells(_with_layout(files))
     return cells.select(*FILE_COLUMNS, "ope_id", "metric", "quarter_n", "amount")
 
 
 def file_verdicts(files: DataFrame) -> DataFrame:
     """Every file with the `reason` it cannot be loaded, which is null for a sound file."""
-    absent = F.array_except(F.lit(list(SCHOOL_HEADERS)), header_names(F.col("file_text")))
-    headers = files.select(*FILE_COLUMNS, "file_name", (F.size(absent) == 0).alias("has_school"))
-    undated = (
-        _numeric_cells(files, lambda measure: measure["quarter_n"].isNull())
-        .groupBy("file_id")
-        .agg(F.count("*").alias("undated_cells"))
-    )
-    reason = F.when(~F.col("has_school").eqNullSafe(True), "missing_school_column").when(
-        F.col("undated_cells") > 0, "figure_without_quarter"
-    )
-    judged = headers.join(undated, "file_id", "left")
-    return judged.select(*FILE_COLUMNS, "file_name", reason.alias("reason"))
-
-
-def sound_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The files that `verdicts` has nothing against."""
-    rejected = verdicts.select(*FILE_COLUMNS, "reason").dropna(subset="reason")
-    return lookup(files, rejected, FILE_COLUMNS).where(F.isnull("reason")).drop("reason")
+    return _with_layout(files).select(*FILE_COLUMNS, "file_name", _fault().alias("reason"))
 
 
 def yearly_fact(files: DataFrame) -> DataFrame:
-    """The four measures per academic year, school id and quarter, over all of `files`."""
-    cells = _numeric_cells(files, lambda measure: measure["metric"].isin(*KEPT_METRICS))
+    """The four measures per academic year, school id and quarter, from the sound files."""
+    cells = _numeric_cells(_with_layout(files).where(_fault().isNull()))
+    kept = cells.where(F.col("described") & F.col("metric").isin(*KEPT_METRICS))
     sums = {column: (metric, "amount") for metric, column in KEPT_METRICS.items()}
-    index = ["academic_year", "ope_id", "quarter_n"]
-    return fit_measures(pivot_sum(cells.where(F.col("described")), index, "metric", sums))
+    return fit_measures(pivot_sum(kept, ["academic_year", "ope_id", "quarter_n"], "metric", sums))
 
 
 class LoanArchive:
@@ -82,47 +62,16 @@ class LoanArchive:
     def backfill(self, files: DataFrame) -> None:
         """Reload the years that the sound files among `files` have figures for, and no others."""
         self.verdicts.replace_partitions(file_verdicts(files))
-        sound = sound_files(files, self.verdicts.read())
-        self.fact.replace_partitions(yearly_fact(sound).hint("rebalance", "academic_year"))
+        self.fact.replace_partitions(yearly_fact(files))
 
     def rejected_files(self) -> DataFrame:
         """The files that were left out, with the reason."""
         return self.verdicts.read().dropna(subset="reason")
 
 
-def _numeric_cells(files: DataFrame, wanted: Callable[[Column], Column]) -> DataFrame:
-    """The numeric cells of the `wanted` measures. `described` says the school fields are whole.
-
-    Headers are interpreted once per file, and a file without a wanted measure is not split.
-    """
-    text, header, cells = F.col("file_text"), F.col("header"), F.col("cells")
-    layout = {
-        "measures": F.filter(_measures(header), wanted),
-        "school_indexes": column_indexes(header, SCHOOL_HEADERS),
-    }
-    lines = F.when(F.size("measures") > 0, record_lines(text))
-    records = (
-        files.withColumn("header", header_names(text))
-        .withColumns(layout)
-        .select(*FILE_COLUMNS, *layout, F.explode(lines).alias("line"))
-        .withColumn("cells", split_cells(F.col("line")))
-        .withColumn("school", cells_at(cells, F.col("school_indexes")))
-        .withColumns(
-            {
-                "ope_id": F.get("school", list(SCHOOL_HEADERS.values()).index("ope_id")),
-                "described": F.size(F.array_compact("school")) == len(SCHOOL_HEADERS),
-            }
-        )
-    )
-    figure = strip_currency(cell_at(cells, F.col("index")))
-    figures = records.select("*", F.inline("measures")).withColumn("figure", figure)
-    keep = [*FILE_COLUMNS, "ope_id", "described", "metric", "quarter_n"]
-    amounts = stack(figures, keep, [{"amount": parse_decimal(F.col("figure"), CELL_TYPE)}])
-    return amounts.where(F.col("amount").isNotNull())
-
-
-def _measures(header: Column) -> Column:
-    """The `index`, `metric` and `quarter_n` of each measure column in a header."""
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Interpret each header once, into the file's `measures` and `school_indexes`."""
+    header = F.col("header")
 
     def describe(name: Column, index: Column) -> Column:
         measure = F.struct(
@@ -132,4 +81,32 @@ def _measures(header: Column) -> Column:
         )
         return F.when(~name.isin(*SCHOOL_HEADERS) & ~name.startswith(EXCLUDED_PREFIX), measure)
 
-    return F.array_compact(F.transform(header, describe))
+    layout = {
+        "measures": F.array_compact(F.transform(header, describe)),
+        "school_indexes": column_indexes(header, SCHOOL_HEADERS),
+    }
+    return compute_once(files.withColumn("header", header_names(F.col("file_text"))), layout)
+
+
+def _fault() -> Column:
+    """Why a file with its layout cannot be loaded. Only a file with an undated measure is read."""
+    undated = F.filter("measures", lambda measure: measure["quarter_n"].isNull())["index"]
+
+    def has_undated_figure(line: Column) -> Column:
+        cells = split_cells(line)
+        return F.exists(undated, lambda index: cell_amount(F.get(cells, index)).isNotNull())
+
+    lacks_school = F.coalesce(F.array_min("school_indexes") < 0, F.lit(True))
+    lines = record_lines(F.col("file_text"))
+    is_stray = (F.size(undated) > 0) & F.exists(lines, has_undated_figure)
+    return F.when(lacks_school, "missing_school_column").when(is_stray, "figure_without_quarter")
+
+
+def _numeric_cells(files: DataFrame) -> DataFrame:
+    """The numeric cells of files with their layout. `described` says the school is complete."""
+    records = split_records(files, [*FILE_COLUMNS, "measures", "school_indexes"])
+    school = {name: F.get("school_indexes", n) for n, name in enumerate(SCHOOL_HEADERS.values())}
+    records = compute_once(pick_cells(records, school), {"described": none_null(school)})
+    cells = records.select(*FILE_COLUMNS, "ope_id", "described", "cells", F.inline("measures"))
+    amounts = compute_once(cells, {"amount": cell_amount(F.get("cells", "index"))})
+    return amounts.where(F.col("amount").isNotNull())

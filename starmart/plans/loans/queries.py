@@ -12,7 +12,7 @@ from starmart.plans.loans import archive, export, incremental, reports, star
 from starmart.plans.loans.identity import identity_groups
 from starmart.plans.loans.sheet import from_landing
 from starmart.plans.schema import DIM_SCHOOL, FACT_STUDENT_LOAN
-from starmart.session import checkpoint, new_path, output_path
+from starmart.session import new_path, output_path
 from starmart.sources.landing import read_landing
 from starmart.sources.store import store
 
@@ -92,10 +92,8 @@ def loan_quarter_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's volume and growth from the archived academic years up to the current one."""
-    files = _files(spark, data_dir)
-    sound = archive.sound_files(files, checkpoint(archive.file_verdicts(files)))
-    current = star.fact_rows(_quarters(spark, data_dir))
-    return reports.yearly_trend(current.unionByName(archive.yearly_fact(sound)))
+    earlier = archive.yearly_fact(_files(spark, data_dir))
+    return reports.yearly_trend(star.fact_rows(_quarters(spark, data_dir)).unionByName(earlier))
 
 
 def school_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

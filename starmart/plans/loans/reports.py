@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import parse_decimal, ratio, strip_currency
+from starmart.functions.numbers import ratio
 from starmart.operators.columns import named, none_null
 from starmart.operators.reshape import stack
-from starmart.plans.loans.sheet import CELL_TYPE, KEPT_METRICS, LANDING_STEMS, QUARTERS, is_figure
+from starmart.plans.loans.sheet import KEPT_METRICS, LANDING_STEMS, QUARTERS, cell_amount, is_figure
 from starmart.plans.schema import SCHOOL
 from starmart.session import checkpoint
 
@@ -26,7 +26,7 @@ def cell_reconciliation(sheet: DataFrame) -> DataFrame:
     cell, amount = F.col("cell"), F.col("amount")
     marked = sheet.withColumn("described", none_null(SCHOOL))
     cells = stack(marked, ["drop_date", "described"], lines).withColumns(
-        {"numeric": is_figure(cell), "amount": parse_decimal(strip_currency(cell), CELL_TYPE)}
+        {"numeric": is_figure(cell), "amount": cell_amount(cell)}
     )
     outcome = (
         F.when(~F.col("metric").isin([LANDING_STEMS[kept] for kept in KEPT_METRICS]), "excluded")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import fit_decimal, is_number, parse_decimal, strip_currency
 from starmart.functions.text import QUARTER_PATTERN, QUARTER_SUFFIX_PATTERN
 from starmart.operators.columns import any_of, named, none_null, require_columns
-from starmart.operators.reshape import stack
+from starmart.operators.reshape import compute_once, stack
 from starmart.plans.schema import FACT_STUDENT_LOAN, LOAN_MEASURES, SCHOOL
 from starmart.sources.csv_files import scan_csv
 from starmart.sources.landing import ARRIVAL_SCHEMA
@@ -57,7 +57,6 @@ SHEETS_SCHEMA = ", ".join(
     [ARRIVAL_SCHEMA, *(f"{name} string" for name in (*SCHOOL, *CELL_HEADERS, "notes"))]
 )
 
-CELL_TYPE = "decimal(38,10)"
 # For the fact, cells are summed with 23 whole and 15 fractional digits and narrowed only after.
 SUM_TYPE = "decimal(38,15)"
 OVERSIZED = "9" * 23
@@ -110,6 +109,11 @@ def is_figure(cell: Column) -> Column:
     return is_number(strip_currency(cell))
 
 
+def cell_amount(cell: Column, dtype: str = "decimal(38,10)") -> Column:
+    """A cell's number; null if it is not one or does not fit."""
+    return parse_decimal(strip_currency(cell), dtype)
+
+
 def summable(cell: Column) -> Column:
     """A cell's number, ready to be summed; null if it is not one.
 
@@ -117,7 +121,7 @@ def summable(cell: Column) -> Column:
     not fitting instead of silently leaving the cell out.
     """
     oversized = F.when(is_figure(cell), F.lit(OVERSIZED).cast(SUM_TYPE))
-    return F.coalesce(parse_decimal(strip_currency(cell), SUM_TYPE), oversized)
+    return F.coalesce(cell_amount(cell, SUM_TYPE), oversized)
 
 
 def lines_with_figures(sheet: DataFrame) -> DataFrame:
@@ -142,9 +146,8 @@ def quarter_lines(sheet: DataFrame) -> DataFrame:
         for line in zip_longest(*by_measure.values(), fillvalue=nothing)
     ]
     no_measures = [{"quarter_n": F.lit(0), **dict.fromkeys(LOAN_MEASURES, nothing)}]
-    has_figure, amounts = _measure_rules()
     quarters = stack(sheet.where(none_null(SCHOOL)), SCHOOL, lines or no_measures)
-    return quarters.where(has_figure).withColumns(amounts)
+    return compute_once(quarters, _summable_measures()).dropna(how="all", subset=LOAN_MEASURES)
 
 
 def measure_sums() -> list[Column]:
@@ -164,7 +167,5 @@ def _kept_measures(sheet: DataFrame) -> list[Measure]:
 
 
 @cache
-def _measure_rules() -> tuple[Column, dict[str, Column]]:
-    cells = {name: F.col(name) for name in LOAN_MEASURES}
-    amounts = {name: summable(cell) for name, cell in cells.items()}
-    return any_of(map(is_figure, cells.values())), amounts
+def _summable_measures() -> dict[str, Column]:
+    return {name: summable(F.col(name)) for name in LOAN_MEASURES}

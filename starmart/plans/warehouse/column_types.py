@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import is_integer, is_number
 from starmart.plans.banking.archive import clean_header
-from starmart.sources.csv_files import cell_at, header_names, record_lines, split_cells
+from starmart.sources.csv_files import header_names, pick_cells, split_records
 
 # From narrowest to widest. A file's column takes the widest type among its cells.
 TYPES = ("empty", "integer", "decimal", "text")
@@ -47,11 +47,7 @@ def guessed_types(bank: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def _cells(files: DataFrame, source: str, header: Column) -> DataFrame:
-    return (
-        files.withColumn("header", header)
-        .select("file_id", "header", F.explode(record_lines(F.col("file_text"))).alias("line"))
-        .withColumn("cells", split_cells(F.col("line")))
-        .select("file_id", "cells", F.posexplode("header").alias("index", "column_name"))
-        .withColumn("cell", cell_at(F.col("cells"), F.col("index")))
-        .select(F.lit(source).alias("source"), "file_id", "column_name", "cell")
-    )
+    records = split_records(files.withColumn("header", header), ["file_id", "header"])
+    columns = records.select("*", F.posexplode("header").alias("index", "column_name"))
+    cells = pick_cells(columns, {"cell": F.col("index")})
+    return cells.select(F.lit(source).alias("source"), "file_id", "column_name", "cell")

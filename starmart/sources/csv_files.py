@@ -2,12 +2,12 @@
 
 A daily delivery has one header and may be huge, so `scan_csv` streams it through Spark's reader.
 An archive holds many modest files, each with a header of its own, which that reader cannot honour.
-The column expressions below split such a file's text inside the task that holds it.
+`split_records` splits such a file's text inside the task that holds it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,8 @@ DIALECT = {
 # Possessive quantifiers keep matching linear and off the stack, whatever a cell's length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_LINE = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_UNQUOTED_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
+_LINE = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z)(?:{_UNQUOTED_LINE}|{_CELL}(?:,{_CELL})*+)"
 
 
 def scan_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
@@ -49,8 +50,8 @@ def scan_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = T
     schema = StructType([StructField(name, StringType()) for name in header])
     positions = [f"cell_{index}" for index in range(len(header))]
     cells = read_csv(spark, path, schema, sep, multiline).toDF(*positions)
-    present = (f"IF({cell} IN {('', *NULL_TOKENS)}, NULL, {cell})" for cell in positions)
-    return cells.selectExpr(*present).toDF(*(name.lstrip(BYTE_ORDER_MARK) for name in header))
+    names = (name.lstrip(BYTE_ORDER_MARK) for name in header)
+    return _missing_to_null(cells, positions).toDF(*names)
 
 
 def read_csv(
@@ -85,19 +86,25 @@ def split_cells(line: Column) -> Column:
 
 def column_indexes(header: Column, names: Iterable[str]) -> Column:
     """Where each of `names` stands in a header, from 0; -1 if the file lacks it."""
-    wanted = F.lit(list(names))
-    return F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
+    return F.array(*(F.array_position(header, name) - 1 for name in names)).cast("array<int>")
 
 
-def cell_at(cells: Column, index: Column) -> Column:
-    """The text of one cell; null if it is missing or the record has no such index."""
-    cell = F.get(cells, index)
-    return F.when(~cell.isin("", *NULL_TOKENS), cell)
+def split_records(files: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """One row per record of each `file_text`: the file's `keep` columns and its `cells`."""
+    lines = files.select(*keep, F.explode(record_lines(F.col("file_text"))).alias("line"))
+    return lines.withColumn("cells", split_cells(F.col("line"))).drop("line")
 
 
-def cells_at(cells: Column, indexes: Column) -> Column:
-    """The `cell_at` each of `indexes`, as an array."""
-    return F.transform(indexes, lambda index: cell_at(cells, index))
+def pick_cells(records: DataFrame, indexes: Mapping[str, Column]) -> DataFrame:
+    """Add a column per index into `cells`; null if the cell is missing or there is none."""
+    picked = records.withColumns({name: F.get("cells", index) for name, index in indexes.items()})
+    return _missing_to_null(picked, indexes)
+
+
+def _missing_to_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    missing = ", ".join(f"'{token}'" for token in ("", *NULL_TOKENS))
+    present = {name: F.expr(f"IF(`{name}` IN ({missing}), NULL, `{name}`)") for name in names}
+    return rows.withColumns(present)
 
 
 def _unquote(cell: Column) -> Column:

@@ -51,13 +51,11 @@ def test_delivered_csv_keeps_cells_and_reads_its_own_line_end_as_lf(spark, tmp_p
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_archived_csv_keeps_every_character(spark, ending):
     records = [*awkward_records(2), ["long", 'x"' * 200_000, "y" * 500_000]]
-    text = F.col("text")
-    files = literal_rows(spark, [{"text": as_csv(records, ending)}], "text string")
-    assert files.select(csv_files.header_names(text)).first()[0] == HEADER
-    lines = files.select(F.explode(csv_files.record_lines(text)).alias("line"))
-    cells = csv_files.split_cells(F.col("line"))
-    columns = [csv_files.cell_at(cells, F.lit(n)) for n in range(3)]
-    assert_rows(lines.select(columns), with_nulls(records))
+    files = literal_rows(spark, [{"file_text": as_csv(records, ending)}], "file_text string")
+    assert files.select(csv_files.header_names(F.col("file_text"))).first()[0] == HEADER
+    indexes = {name: F.lit(index) for index, name in enumerate("abc")}
+    cells = csv_files.pick_cells(csv_files.split_records(files, []), indexes)
+    assert_rows(cells.drop("cells"), with_nulls(records))
 
 
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
