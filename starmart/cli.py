@@ -21,7 +21,7 @@ from starmart.plans.warehouse import queries as warehouse
 from starmart.plans.warehouse.delivery import SUBJECTS, Delivery
 from starmart.plans.warehouse.extract import file_manifest
 from starmart.plans.warehouse.intake import land_files, land_records
-from starmart.plans.warehouse.publish import publish
+from starmart.plans.warehouse.publish import publish, register
 from starmart.plans.warehouse.refresh import RETRIES, RETRY_DELAY_SECONDS, refresh_in_order
 from starmart.plans.warehouse.storage import Warehouse
 from starmart.session import build_session
@@ -66,10 +66,7 @@ def _refresh(options: argparse.Namespace) -> int:
         retries=options.retries,
         delay_seconds=options.retry_delay,
     )
-    for outcome in outcomes:
-        table = f"{outcome.drop_date} {outcome.table_name}"
-        counts = f"{outcome.built_rows} built, {outcome.stored_rows} stored"
-        print(f"{table}: {outcome.status}, {counts}", *outcome.broken_rules)
+    print(*outcomes, sep="\n")
     return int(any(outcome.broken_rules for outcome in outcomes))
 
 
@@ -105,6 +102,11 @@ def _sql(options: argparse.Namespace) -> None:
     _write_or_show(spark.sql(options.query), options.output)
 
 
+def _register(options: argparse.Namespace) -> None:
+    """Point tables in Spark's catalog at the warehouse's current files."""
+    register(Warehouse(build_session(), options.warehouse), options.schema)
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Copy the warehouse to a relational database."""
     spark = build_session()
@@ -197,6 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--warehouse", required=True)
     sql.add_argument("--output", help="a new folder for the result, as Parquet")
 
+    catalog = command("register", _register)
+    catalog.add_argument("--warehouse", required=True)
+    catalog.add_argument("--schema", default="ml")
+
     copy = command("publish", _publish)
     copy.add_argument("--warehouse", required=True)
     copy.add_argument("--url", required=True, help="a JDBC URL")

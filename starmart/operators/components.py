@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import FIELD_BYTES, ROW_OVERHEAD_BYTES, lookup
 from starmart.operators.reshape import stack
-from starmart.session import checkpoint
+from starmart.session import checkpoint, scratch_path
+from starmart.sources.store import store
 
 
 def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -33,7 +34,13 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    return checkpoint(links.where(F.col("node") != F.col("other")).distinct())
+    """The links as a written table, whose size Spark knows.
+
+    A checkpoint would keep Spark's estimate instead. Every join squares that number, and after a
+    dozen passes merely computing it stalls the job.
+    """
+    distinct = links.where(F.col("node") != F.col("other")).distinct()
+    return store(distinct, scratch_path(links.sparkSession, "links"))
 
 
 def _node_table_bytes(links: DataFrame) -> int:

@@ -17,7 +17,7 @@ from starmart.plans.warehouse import dimensions, validation
 from starmart.plans.warehouse.column_types import guessed_types
 from starmart.plans.warehouse.extract import file_manifest
 from starmart.plans.warehouse.key_counts import key_counts
-from starmart.session import output_path
+from starmart.session import checkpoint, output_path
 from starmart.sources.landing import FILE_TABLES, ROW_TABLES, read_landing
 from starmart.sources.store import store
 
@@ -69,7 +69,9 @@ def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fact rows left without their dimension row once faulty rows are set aside."""
-    return validation.orphan_report(spark, _tables(spark, data_dir))
+    loans = build_loans(from_landing(read_landing(spark, data_dir, "loan_sheets")), checkpoint)
+    indicators = build_indicators(read_landing(spark, data_dir, "country_records"))
+    return validation.orphan_report(spark, {**loans.tables, **indicators.tables})
 
 
 def warehouse_load_quarantine(

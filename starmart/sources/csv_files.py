@@ -23,6 +23,9 @@ NULL_TOKENS = (
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# The column in which Spark puts a record whose number of cells differs from the header's.
+RAGGED_LINE = "_ragged_line"
+
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the value.
 DIALECT = {
     "header": True,
@@ -41,15 +44,21 @@ _LINE = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z)(?:{_UNQUOTED_LINE}|{_CELL}(?:,{_CELL
 def scan_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
     """Read files that share a header. Every column is text, so ids keep their leading zeros.
 
-    Missing-value tokens become null. A missing path, or a file with another header, is an error.
+    Missing-value tokens and the cells that a short record lacks become null. A missing path, a file
+    with another header or a record that runs past its header is an error.
+
     If no cell holds a line break, `multiline=False` lets Spark split one large file among tasks.
     In a file with CRLF line ends, Spark reads a CRLF inside a quoted cell as LF.
     """
     require_files(spark, path)
     header = spark.read.options(**DIALECT, sep=sep, multiLine=multiline).csv(path).columns
-    schema = StructType([StructField(name, StringType()) for name in header])
+    schema = StructType([StructField(name, StringType()) for name in (*header, RAGGED_LINE)])
     positions = [f"cell_{index}" for index in range(len(header))]
-    cells = read_csv(spark, path, schema, sep, multiline).toDF(*positions)
+    cells = read_csv(spark, path, schema, sep, multiline).toDF(*positions, RAGGED_LINE)
+    # Spark reports short and long records alike, but only a long one can fill the last column.
+    fits = F.isnull(RAGGED_LINE) | F.isnull(positions[-1])
+    complaint = F.concat(F.lit("A record has more cells than its header: "), F.input_file_name())
+    cells = cells.where(F.assert_true(fits, complaint).isNull()).drop(RAGGED_LINE)
     names = (name.lstrip(BYTE_ORDER_MARK) for name in header)
     return _missing_to_null(cells, positions).toDF(*names)
 
@@ -58,8 +67,9 @@ def read_csv(
     spark: SparkSession, path: str, schema: StructType, sep: str = ",", multiline: bool = True
 ) -> DataFrame:
     """Read CSV with a declared schema, checking each file's header against it."""
-    options = {**DIALECT, "sep": sep, "multiLine": multiline, "enforceSchema": False}
-    return spark.read.schema(schema).options(**options).csv(path)
+    reader = spark.read.schema(schema).options(**DIALECT, sep=sep, multiLine=multiline)
+    checks = {"enforceSchema": False, "columnPruning": False}
+    return reader.options(**checks, columnNameOfCorruptRecord=RAGGED_LINE).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -125,6 +125,11 @@ def test_components_join_long_chains_hubs_and_cycles(frame, monkeypatch, limit):
     assert_rows(connected_components(frame(pairs, "a int, b int"), "a", "b"), expected)
 
 
+def test_a_chain_that_takes_many_passes_ends_in_one_component(spark):
+    chain = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b")
+    assert_rows(connected_components(chain, "a", "b").groupBy("root").count(), [(0, 20_000)])
+
+
 def test_unpivot_and_pivot_keep_totals(frame):
     wide = frame([("a", 1, None), ("a", 2, "5"), ("b", None, None)], "k string, x int, y string")
     long = unpivot(wide, ["k"], ["x", "y"], "name", "cell")

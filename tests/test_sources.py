@@ -75,6 +75,13 @@ def test_a_quoted_header_may_follow_a_byte_order_mark(spark, tmp_path, multiline
     assert_rows(rows, [("1", None), ("2", "x")])
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_record_with_surplus_cells_is_refused(spark, tmp_path, multiline):
+    (tmp_path / "one.csv").write_text("id,name,amount\n1,short\n2,unquoted,1,200\n")
+    with pytest.raises(Exception, match="more cells than its header.*one.csv"):
+        csv_files.scan_csv(spark, str(tmp_path), multiline=multiline).select("id").collect()
+
+
 def test_a_delivery_with_two_layouts_is_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
