@@ -182,9 +182,15 @@ JOIN (SELECT {_SERIES}, median(value) AS series_median
 QUALIFY abs(score) > 3.5
 """
 
+# The forecast is a weighted sum of the values. Exact whole-number weights keep it from depending on
+# the order of rows when a mistyped year meets a huge value.
 TREND_FORECAST = f"""{_WITH_CURRENT}
 SELECT {_SERIES}, count(*) AS year_count, round(regr_slope(value, year), 9) AS slope,
        max(year)::BIGINT + 1 AS forecast_year,
-       round(avg(value) + regr_slope(value, year) * (forecast_year - avg(year)), 9) AS forecast
-FROM latest GROUP BY {_SERIES} HAVING count(*) >= 3
+       round(sum(weight * value ORDER BY year) / sum(weight), 9) AS forecast
+FROM (SELECT *, sum(age * age) OVER series - age * sum(age) OVER series AS weight
+      FROM (SELECT *, max(year::HUGEINT) OVER (PARTITION BY {_SERIES}) + 1 - year AS age
+            FROM latest)
+      WINDOW series AS (PARTITION BY {_SERIES}))
+GROUP BY {_SERIES} HAVING count(*) >= 3
 """
