@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Its
-passes grow with the logarithm of the longest chain, and no pass adds links.
+passes grow with the logarithm of the longest chain, and no pass adds links. Nothing is broadcast,
+and the links of a busy node are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -9,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import FIELD_BYTES, ROW_OVERHEAD_BYTES, lookup
+from starmart.operators.joins import add_group_values
 from starmart.operators.reshape import stack
-from starmart.session import checkpoint, scratch_path
-from starmart.sources.store import store
+from starmart.session import materialize
 
 
 def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
@@ -21,56 +21,40 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     Roots themselves, and nodes linked only to themselves, get no row.
     """
     links = pairs.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("other"))
-    links = _distinct_links(links)
-    table_bytes = _node_table_bytes(links)
     while True:
-        neighbourhoods = checkpoint(_neighbourhoods(links))
-        # In a finished star, a node with a smaller neighbour has no other neighbour.
-        is_unfinished = (F.col("smallest") < F.col("node")) & (F.col("degree") > 1)
-        if neighbourhoods.where(is_unfinished).isEmpty():
+        # A checkpoint would keep Spark's size estimate, which every join squares. After a dozen
+        # passes, merely computing that number stalls the job.
+        links = materialize(links.where(F.col("node") != F.col("other")).distinct(), "links")
+        if _are_stars(links):
             return links.withColumnRenamed("other", "root")
-        links = checkpoint(_large_star(links, neighbourhoods, table_bytes))
-        links = _distinct_links(_small_star(links, table_bytes))
+        links = _small_star(_large_star(links))
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
-    """The links as a written table, whose size Spark knows.
-
-    A checkpoint would keep Spark's estimate instead. Every join squares that number, and after a
-    dozen passes merely computing it stalls the job.
-    """
-    distinct = links.where(F.col("node") != F.col("other")).distinct()
-    return store(distinct, scratch_path(links.sparkSession, "links"))
+def _both_ways(links: DataFrame) -> DataFrame:
+    node, other = F.col("node"), F.col("other")
+    return stack(links, [], [{"node": node, "other": other}, {"node": other, "other": node}])
 
 
-def _node_table_bytes(links: DataFrame) -> int:
-    """A bound on any table that maps each node to one other. No pass adds nodes."""
-    widths = (F.octet_length(F.col(end).cast("string")) for end in links.columns)
-    link_count, widest = links.agg(F.count("*"), F.zeroifnull(F.max(F.greatest(*widths)))).first()
-    return 2 * link_count * (ROW_OVERHEAD_BYTES + 2 * (FIELD_BYTES + widest))
+def _are_stars(links: DataFrame) -> bool:
+    """In a finished star, a node with a smaller neighbour has no other neighbour."""
+    is_unfinished = (F.min("other") < F.col("node")) & (F.count("*") > 1)
+    nodes = _both_ways(links).groupBy("node").agg(is_unfinished.alias("is_unfinished"))
+    return nodes.where("is_unfinished").isEmpty()
 
 
-def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """Each node's degree and the smallest among itself and its neighbours."""
-    ends = [{"node": F.col(end), "smallest": F.col("other")} for end in ("node", "other")]
-    return (
-        stack(links, [], ends)
-        .groupBy("node")
-        .agg(F.min("smallest").alias("smallest"), F.count("*").alias("degree"))
-    )
+def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
+    return add_group_values(links, ["node"], ["other"], {"smallest": F.min("other")})
 
 
-def _large_star(links: DataFrame, neighbourhoods: DataFrame, table_bytes: int) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link to the smallest node next to that end."""
-    lower_ends = neighbourhoods.select(F.col("node").alias("other"), "smallest")
-    moved = lookup(links, lower_ends, ["other"], table_bytes)
-    return moved.select("node", F.col("smallest").alias("other"))
+    upward = _with_smallest_neighbour(_both_ways(links)).where(F.col("other") > F.col("node"))
+    return upward.select(F.col("other").alias("node"), F.least("node", "smallest").alias("other"))
 
 
-def _small_star(links: DataFrame, table_bytes: int) -> DataFrame:
+def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("node").agg(F.min("other").alias("smallest"))
     upper_end = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return lookup(links, lowest, ["node"], table_bytes).select(
+    return _with_smallest_neighbour(links).select(
         upper_end.alias("node"), F.col("smallest").alias("other")
     )

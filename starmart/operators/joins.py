@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 48
 FIELD_BYTES = 24
 
+SALT = "_salt"
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,6 +29,27 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def add_group_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    values: Mapping[str, Column],
+    refine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without gathering a group in one task.
+
+    Groups are aggregated map-side and joined back in slices, one for each hash bucket of the
+    `spread` columns that occurs in the group. `refine` may filter or extend the table of groups
+    first. Rows of a group that it removes are dropped, as are rows with a null key.
+    """
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*spread), _shuffle_width(rows)).cast("int"))
+    aggregates = (value.alias(name) for name, value in values.items())
+    groups = salted.groupBy(*keys).agg(F.collect_set(SALT).alias(SALT), *aggregates)
+    if refine:
+        groups = refine(groups)
+    return salted.join(groups.withColumn(SALT, F.explode(SALT)), [*keys, SALT]).drop(SALT)
+
+
 def size_in_bytes(table: DataFrame) -> int:
     """An upper bound on the memory that a flat table takes as the small side of a join."""
     fields = table.schema.fields
@@ -58,7 +81,7 @@ def lookup(
 
 def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each key into as many slices as it fills shuffle partitions and copy its table row."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_width(rows)
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("_hash")).count()
     fair_share = sizes.agg(F.sum("count") / partitions + 1).scalar()
@@ -74,3 +97,7 @@ def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     spread = sliced(rows.withColumn("_origin", F.spark_partition_id()), F.col("_origin") % slices)
     copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return join_null_safe(spread, copied, [*keys, "_slice"], "left").drop("_slice")
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -79,6 +79,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder and return it as read back.
+
+    Unlike a checkpoint, the table is compressed, has a known size, and lets each reader skip the
+    columns and row groups it does not need.
+    """
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType | str
 ) -> DataFrame:
