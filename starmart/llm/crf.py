@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starmart.llm.optimization import minimize
+from starmart.llm.optimization import dot, minimize
 from starmart.llm.words import Words, flat_bytes, folded, mix, places
 
 BUCKETS = 1 << 20
@@ -71,12 +71,12 @@ def fit_tagger(examples: list[tuple[Words, np.ndarray]]) -> Tagger:
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         transitions, weights = point[:6].reshape(3, 2), point[6:]
         gradient = PENALTY * (point - start)
-        value = gradient @ (point - start) / 2
+        value = dot(gradient, point - start) / 2
         for columns, ids, openings, tags in chunks:
             scores = weights[columns].sum(axis=0)[ids]
             inside, expected, log_partition = forward_backward(scores, openings, transitions)
             observed = np.bincount(2 * np.where(openings, START, np.roll(tags, 1)) + tags, None, 6)
-            value += log_partition - scores @ tags - observed @ point[:6]
+            value += log_partition - dot(scores, tags) - observed @ point[:6]
             errors = np.bincount(ids, inside - tags, columns.shape[1])
             gradient[:6] += expected.ravel() - observed
             gradient[6:] += np.bincount(columns.ravel(), np.tile(errors, len(columns)), len(weights))

@@ -15,6 +15,11 @@ SUFFICIENT_DECREASE = 1e-4
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """The inner product. At these sizes, waking the threads of a BLAS library costs far more."""
+    return float((left * right).sum())
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, without overflow."""
     return np.exp(-np.logaddexp(0, -log_odds))
@@ -33,13 +38,13 @@ def minimize(objective: Objective, start: np.ndarray, max_iterations: int) -> np
         direction = -_newton_estimate(gradient, history)
         for _ in range(MAX_HALVINGS):
             next_value, next_gradient = objective(point + direction)
-            if next_value <= value + SUFFICIENT_DECREASE * (direction @ gradient):
+            if next_value <= value + SUFFICIENT_DECREASE * dot(direction, gradient):
                 break
             direction /= 2
         else:
             break
         change = next_gradient - gradient
-        if direction @ change > 0:
+        if dot(direction, change) > 0:
             history.append((direction, change))
         has_converged = value - next_value <= TOLERANCE * abs(value)
         point, value, gradient = point + direction, next_value, next_gradient
@@ -53,10 +58,10 @@ def _newton_estimate(gradient: np.ndarray, history: deque) -> np.ndarray:
         return gradient / max(np.linalg.norm(gradient), 1.0)
     estimate, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append(step @ estimate / (step @ change))
+        shares.append(dot(step, estimate) / dot(step, change))
         estimate -= shares[-1] * change
     step, change = history[-1]
-    estimate *= step @ change / (change @ change)
+    estimate *= dot(step, change) / dot(change, change)
     for (step, change), share in zip(history, reversed(shares)):
-        estimate += (share - change @ estimate / (step @ change)) * step
+        estimate += (share - dot(change, estimate) / dot(step, change)) * step
     return estimate

@@ -24,7 +24,7 @@ from starmart.llm.batches import (
     valid_text,
 )
 from starmart.llm.label_model import fit_label_model
-from starmart.llm.optimization import logistic_loss, minimize, sigmoid
+from starmart.llm.optimization import dot, logistic_loss, minimize, sigmoid
 from starmart.llm.quality_rules import MIN_QUALITY, RULES, Rule, cast_votes
 from starmart.llm.words import (
     NON_SPACE,
@@ -126,7 +126,7 @@ def _fit(sample: pa.Table, prior_log_odds: float) -> QualityScorer:
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         gradient = PENALTY * (point - start)
-        value = gradient @ (point - start) / 2
+        value = dot(gradient, point - start) / 2
         for rows, buckets, shares, targets in blocks:
             log_odds = point[-1] + np.bincount(rows, shares * point[buckets], len(targets))
             losses, errors = logistic_loss(log_odds, targets)
