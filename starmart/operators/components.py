@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import add_group_values
 from starmart.operators.reshape import stack
-from starmart.session import materialize
+from starmart.session import frees_scratch, materialize
 
 
+@frees_scratch
 def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked `node` to `root`, the smallest node of its component.
 

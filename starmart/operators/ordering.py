@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_null_safe
-from starmart.session import checkpoint
+from starmart.session import materialize
 
 # monotonically_increasing_id keeps the row's place in its partition in this many low bits.
 PLACE_BITS = 33
@@ -23,9 +23,9 @@ def number_rows(
 
     Each sorted range numbers its own rows and adds the count of the ranges before it.
     """
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     number = F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1) + start
-    if ranges.rdd.getNumPartitions() > 1:
+    if len(ranges._jdf.inputFiles()) > 1:
         offset, _ = _range_offsets(ranges, F.lit(1))
         number += offset
     return ranges.withColumn(name, number).drop("_id", "_range")
@@ -36,7 +36,7 @@ def add_weight_below(rows: DataFrame, value: str, weight: str, name: str) -> tup
 
     Also returns the weight of the whole histogram.
     """
-    ranges = _sorted_ranges(rows, [value])
+    ranges = sorted_ranges(rows, [value])
     offset, total = _range_offsets(ranges, F.col(weight))
     so_far = F.sum(weight).over(_up_to_here(["_range"], value))
     return ranges.withColumn(name, offset + so_far - F.col(weight)).drop("_id", "_range"), total
@@ -72,12 +72,16 @@ def _up_to_here(group: Sequence[str], order: str) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Sort into ranges and pin them: their bounds are sampled, so a rerun could move rows."""
+def sorted_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Sort into ranges of similar size, adding each row's `_range` and an ascending `_id`.
+
+    The result is stored, since the bounds are sampled and a rerun could move rows.
+    """
     if order:
         # Breaking ties by input partition lets a large group of equal rows span many ranges.
         rows = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    pinned = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()).drop("_origin"))
+    numbered = rows.withColumn("_id", F.monotonically_increasing_id()).drop("_origin")
+    pinned = materialize(numbered, "sorted-ranges")
     return pinned.withColumn("_range", F.shiftright("_id", PLACE_BITS).cast("int"))
 
 

@@ -5,14 +5,19 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextvars import ContextVar
 from datetime import UTC, datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from starmart.sources.paths import resolve, size_of
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TINY_TABLE_BYTES = 256 << 10
 
 # These only tune the jobs; results are the same in any session.
 DEFAULT_SETTINGS = {
@@ -30,6 +35,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# The tables that `materialize` has made during the innermost call of a `frees_scratch` function.
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -79,15 +87,39 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str = "intermediate") -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder and return it as read back.
 
     Unlike a checkpoint, the table is compressed, has a known size, and lets each reader skip the
-    columns and row groups it does not need.
+    columns and row groups it does not need. A tiny one is read as a single partition, which spares
+    the last passes of an iterative job their shuffles.
     """
-    path = scratch_path(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _scratch_tables.get([]).append(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    return table.coalesce(1) if size_of(spark, path) <= TINY_TABLE_BYTES else table
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialize its result and then delete the tables it made on the way."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        made: list[str] = []
+        token = _scratch_tables.set(made)
+        try:
+            rows = operator(*arguments, **options)
+        finally:
+            _scratch_tables.reset(token)
+        result = materialize(rows, operator.__name__.strip("_"))
+        for table in made:
+            file_system, path = resolve(rows.sparkSession, table)
+            file_system.delete(path, True)
+        return result
+
+    return run
 
 
 def literal_rows(

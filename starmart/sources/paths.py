@@ -1,4 +1,4 @@
-"""Read-only questions to whichever file system a path names."""
+"""Looking at whichever file system a path names."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
@@ -18,17 +18,39 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside `folder`, from one listing; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
-    children = file_system.listStatus(path) if file_system.exists(path) else ()
-    return [child.getPath().toString() for child in children]
+    file_system, path = resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    children = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        file_system.listStatus(path)
+    )
+    # As one string, the paths cross into Python in a single call.
+    joined = as_sequence(spark, children).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create `folder` and its parents, unless they exist."""
+    file_system, path = resolve(spark, folder)
+    file_system.mkdirs(path)
 
 
 def size_of(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files below a folder."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for `location`."""
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def as_sequence(spark: SparkSession, array):
+    """A Java array as a Scala sequence, without its elements leaving the JVM."""
+    return _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

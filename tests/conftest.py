@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Landing tables of realistic shape and dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -47,9 +49,10 @@ def data_dir(request):
 
 
 @pytest.fixture
-def uncoalesced(spark):
+def uncoalesced(spark, monkeypatch):
     """Keep all shuffle partitions, as on large data, where Spark would merge small ones."""
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
+    monkeypatch.setattr("starmart.session.TINY_TABLE_BYTES", 0)
     yield
     spark.conf.unset(setting)

@@ -5,8 +5,6 @@ from pathlib import Path
 
 import duckdb
 
-from tests.odd_tables import SCHEMAS
-
 
 def _sort_key(row):
     """Exact values first, so that tiny differences between doubles cannot reorder rows."""
@@ -31,11 +29,10 @@ def assert_rows(frame, expected):
 
 
 def run_sql(sql, data_dir):
-    """Column names and rows of a DuckDB statement over the landing tables in `data_dir`."""
+    """Column names and rows of a DuckDB statement over the tables in `data_dir`."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
