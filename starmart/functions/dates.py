@@ -40,9 +40,3 @@ def start_of_hour(moment: Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(moment), F.month(moment), F.day(moment), F.hour(moment), zero, zero
     )
-
-
-def minute_number(moment: Column) -> Column:
-    """Whole minutes from 1970 to a zoneless timestamp."""
-    days = F.unix_date(moment.cast("date")).cast("bigint")
-    return (days * 24 + F.hour(moment)) * 60 + F.minute(moment)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import minute_number
+from starmart.operators.ordering import sorted_ranges
 
 
 def newest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
@@ -21,28 +21,25 @@ def newest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataF
 
 
 def validity_periods(log: DataFrame, key: str, moment: str, attributes: Sequence[str]) -> DataFrame:
-    """Build a type-2 history from one row per non-null `key` and zoneless timestamp `moment`.
+    """Build a type-2 history from one row per non-null `key` and `moment`.
 
     A version starts wherever the attributes differ from the row before. The result has the key,
     `version_no`, the attributes, `valid_from`, `valid_to` and `is_current`.
 
-    One key may own most of the log, so its rows are compared minute by minute, in parallel. Only
-    one summary row per minute passes through the window that links the minutes of a key.
+    One key may own most of the log, so the sorted log is cut into ranges of similar size, which are
+    compared in parallel. Only one summary row per range passes through the window over a key.
     """
-    minute = [key, "_minute"]
-    in_minute = Window.partitionBy(*minute).orderBy(moment)
-    marked = log.select(
-        key,
-        moment,
-        minute_number(F.col(moment)).alias("_minute"),
-        F.struct(*attributes).alias("_state"),
-    ).withColumn("_differs", F.col("_state") != F.lag("_state").over(in_minute))
+    stretch = [key, "_range"]
+    in_stretch = Window.partitionBy(*stretch).orderBy(moment)
+    states = log.select(key, moment, F.struct(*attributes).alias("_state"))
+    differs = F.col("_state") != F.lag("_state").over(in_stretch)
+    marked = sorted_ranges(states, [key, moment]).withColumn("_differs", differs)
 
-    starts = marked.join(_link_minutes(marked, key, moment), minute).where(
+    starts = marked.join(_link_ranges(marked, key, moment), stretch).where(
         F.coalesce("_differs", "_opens_version")
     )
-    version_no = F.col("_versions_before") + F.row_number().over(in_minute)
-    valid_to = F.coalesce(F.lead(moment).over(in_minute), "_next_start")
+    version_no = F.col("_versions_before") + F.row_number().over(in_stretch)
+    valid_to = F.coalesce(F.lead(moment).over(in_stretch), "_next_start")
     return starts.select(
         key,
         version_no.cast("int").alias("version_no"),
@@ -52,30 +49,30 @@ def validity_periods(log: DataFrame, key: str, moment: str, attributes: Sequence
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def _link_minutes(marked: DataFrame, key: str, moment: str) -> DataFrame:
-    """What each minute needs from the others.
+def _link_ranges(marked: DataFrame, key: str, moment: str) -> DataFrame:
+    """What each range of a key needs from the others.
 
     That is whether its first row opens a version, how many versions began earlier, and when the
     first version after it begins.
     """
-    minutes = marked.groupBy(key, "_minute").agg(
+    ranges = marked.groupBy(key, "_range").agg(
         F.min(moment).alias("_first_moment"),
         F.min_by("_state", moment).alias("_first_state"),
         F.max_by("_state", moment).alias("_last_state"),
         F.count_if("_differs").alias("_changes"),
         F.min(F.when(F.col("_differs"), F.col(moment))).alias("_first_change"),
     )
-    forward = Window.partitionBy(key).orderBy("_minute")
-    backward = Window.partitionBy(key).orderBy(F.desc("_minute"))
+    forward = Window.partitionBy(key).orderBy("_range")
+    backward = Window.partitionBy(key).orderBy(F.desc("_range"))
     passed = (Window.unboundedPreceding, -1)
     opens = F.col("_opens_version")
     versions = F.col("_changes") + opens.cast("int")
     first_start = F.when(opens, F.col("_first_moment")).otherwise(F.col("_first_change"))
-    return minutes.withColumn(
+    return ranges.withColumn(
         "_opens_version", ~F.col("_first_state").eqNullSafe(F.lag("_last_state").over(forward))
     ).select(
         key,
-        "_minute",
+        "_range",
         opens,
         F.zeroifnull(F.sum(versions).over(forward.rowsBetween(*passed))).alias("_versions_before"),
         F.min(first_start).over(backward.rowsBetween(*passed)).alias("_next_start"),
