@@ -66,9 +66,9 @@ class CurrentSchools:
         stored = self.table.read().select("ope_id", "school_skey", "first_drop")
         arrived = checkpoint(schools.join(stored, "ope_id", "left"))
         is_new = F.col("school_skey").isNull()
-        inserted = number_rows(
-            arrived.where(is_new), "school_skey", ["ope_id"], self.table.row_count() + 1
-        ).withColumn("first_drop", day_literal(drop_date))
+        last_key = self.table.read_unmerged().agg(F.max("school_skey")).first()[0] or 0
+        inserted = number_rows(arrived.where(is_new), "school_skey", ["ope_id"], last_key + 1)
+        inserted = inserted.withColumn("first_drop", day_literal(drop_date))
         self.table.upsert(inserted.unionByName(arrived.where(~is_new)), drop_date.isoformat())
 
 

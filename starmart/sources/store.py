@@ -6,6 +6,9 @@ is replacing, and nothing is ever deleted. A table expects one writer at a time.
 
 The Parquet files of loads that are no longer live may be expired. Their `_SUCCESS` files must stay,
 since they record which drops and batches were applied.
+
+A stream writes a load every minute, so after the first hundred, loads lie in *generation* folders of
+a hundred each, and `_labels` says where to find each label. No write has to list all loads.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.versions import newest
 from starmart.session import literal_rows
-from starmart.sources.paths import is_committed, list_folder, size_of
+from starmart.sources.paths import is_committed, list_folder, make_folder, size_of
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +33,7 @@ FULL, ADDED = "full", "added"
 LABEL_PATTERN = r"[A-Za-z0-9.-]+"
 DIGEST_LENGTH = 64
 LOAD_FOLDER = re.compile(rf".*/(\d+)_({FULL}|{ADDED})_({LABEL_PATTERN})_\w+")
+GENERATION_FOLDER = re.compile(r".*/generation-\d+")
 
 
 @dataclass(frozen=True, order=True)
@@ -45,6 +49,8 @@ class Load:
 class StoredTable:
     """A table whose rows are those of its last full load and of the loads added since."""
 
+    LOADS_PER_GENERATION = 100
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
@@ -52,12 +58,12 @@ class StoredTable:
 
     def loads(self) -> list[Load]:
         """All committed loads, oldest first."""
-        return list(self._committed(self._started_loads()))
+        return list(self._committed(self._started_loads()))[::-1]
 
     def live_loads(self) -> list[Load]:
         """The loads that make up the table now, oldest first."""
         live = []
-        for load in self._committed(reversed(self._started_loads())):
+        for load in self._committed(self._started_loads()):
             live.append(load)
             if load.kind == FULL:
                 break
@@ -65,11 +71,15 @@ class StoredTable:
 
     def next_load_number(self) -> int:
         """The number that the next write will carry."""
-        return max((load.number for load in self._started_loads()), default=0) + 1
+        return next((load.number for load in self._started_loads()), 0) + 1
 
     def has(self, label: str) -> bool:
         """Whether a load with this label was ever committed."""
-        return any(self._committed(load for load in self._started_loads() if load.label == label))
+        early = _loads_among(list_folder(self.spark, self.path))
+        noted = _loads_among(list_folder(self.spark, f"{self.path}/_labels/of-{label}"))
+        folders = [load.path for load in early if load.label == label]
+        folders += [self._folder(note.number, note.path.rpartition("/")[2]) for note in noted]
+        return any(is_committed(self.spark, folder) for folder in folders)
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
@@ -88,9 +98,17 @@ class StoredTable:
         if not self.has(label):
             self._write(rows, ADDED, label)
 
-    def _started_loads(self) -> list[Load]:
-        found = map(LOAD_FOLDER.fullmatch, list_folder(self.spark, self.path))
-        return sorted(Load(int(hit[1]), hit[2], hit[3], hit[0]) for hit in found if hit)
+    def _started_loads(self) -> Iterator[Load]:
+        """Newest first. A generation is listed only when it is reached."""
+        entries = list_folder(self.spark, self.path)
+        for generation in sorted(filter(GENERATION_FOLDER.fullmatch, entries), reverse=True):
+            yield from _loads_among(list_folder(self.spark, generation))
+        yield from _loads_among(entries)
+
+    def _folder(self, number: int, name: str) -> str:
+        if generation := number // self.LOADS_PER_GENERATION:
+            return f"{self.path}/generation-{generation:08d}/{name}"
+        return f"{self.path}/{name}"
 
     def _committed(self, loads: Iterable[Load]) -> Iterator[Load]:
         return (load for load in loads if is_committed(self.spark, load.path))
@@ -108,7 +126,10 @@ class StoredTable:
             raise ValueError(f"A load label must match {LABEL_PATTERN}, got {label!r}")
         number = self.next_load_number()
         # The random ending keeps a retry apart from an attempt that has not died yet.
-        folder = f"{self.path}/{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
+        name = f"{number:08d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
+        folder = self._folder(number, name)
+        if number >= self.LOADS_PER_GENERATION:
+            make_folder(self.spark, f"{self.path}/_labels/of-{label}/{name}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, partitionBy=split_by)
         logger.info("Stored %s", folder)
@@ -142,6 +163,10 @@ class KeyedTable(StoredTable):
         rows = self._read_paths(paths)
         return newest(rows, self.key, self.recency) if len(paths) > 1 else rows
 
+    def read_unmerged(self) -> DataFrame:
+        """The newest row of every key and some older ones, without the shuffle of `read`."""
+        return super().read()
+
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Merge `changes`, at most one row per key, unless `label` was merged before."""
         if self.has(label):
@@ -190,3 +215,9 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def _loads_among(paths: Iterable[str]) -> list[Load]:
+    """The paths that are named like loads, newest first."""
+    found = filter(None, map(LOAD_FOLDER.fullmatch, paths))
+    return sorted((Load(int(hit[1]), hit[2], hit[3], hit[0]) for hit in found), reverse=True)
