@@ -77,9 +77,9 @@ def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFra
     frontier = signatures.withColumn("nodes", F.sequence(F.lit(1), F.lit(forest.trees)))
     leaves = []
     for levels in STRIDES:
-        descend = partial(_descend, forest.branching, levels)
+        branch = partial(descend, forest.branching, levels)
         members = add_group_values(
-            map_batches(frontier, descend, "node long, doc_id long"),
+            map_batches(frontier, branch, "node long, doc_id long"),
             ["node"],
             ["doc_id"],
             {"size": F.count("*")},
@@ -112,7 +112,7 @@ def _signature_matrix(signatures: pa.Array) -> np.ndarray:
     return flat_bytes(signatures)[0].view(np.uint32).reshape(-1, SIGNATURE_SIZE)
 
 
-def _descend(branching: float, levels: int, sets: pa.RecordBatch) -> Columns:
+def descend(branching: float, levels: int, sets: pa.RecordBatch) -> Columns:
     """The nodes that each set reaches `levels` below its `nodes`."""
     signatures = _signature_matrix(sets["signature"])
     nodes = mix(sets["nodes"].flatten().to_numpy())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.llm.expressions import bound
 from starmart.llm.suffix_array import PLACE, longest_earlier_matches, suffix_array
 from starmart.operators.joins import add_group_values
-from starmart.session import materialize
+from starmart.session import frees_scratch, materialize
 
 MIN_RUN_CHARS = 50
 LINE_PADDING = " \t\r\v\f"
@@ -41,16 +41,14 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     docs = docs.drop("removed_runs", "n_removed_lines")
     docs = docs.select(doc, F.xxhash64("text").alias("variant"), row)
 
-    stretches = _repeated_stretches(_lines(docs))
-    matches = longest_earlier_matches(suffix_array(stretches))
-    runs = _merged_runs(_later_copies(stretches, matches, min_chars))
-
     found = F.col("removed_runs")
     text = F.when(found.isNotNull(), _without_runs(F.col("row.text"), found))
     runs_or_none = F.coalesce(found, F.array())
     line_count = F.aggregate(
         runs_or_none, F.lit(0), lambda total, run: total + run.last_line - run.first_line + 1
     )
+    # Hashing the runs spares the texts a sort.
+    runs = _runs_to_remove(docs, min_chars).hint("shuffle_hash")
     rewritten = docs.join(runs, DOCUMENT, "left").select(
         F.col("row").withField("text", F.coalesce(text, "row.text")).alias("row"),
         runs_or_none.alias("removed_runs"),
@@ -59,6 +57,13 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     return rewritten.select("row.*", "removed_runs", "n_removed_lines")
 
 
+@frees_scratch
+def _runs_to_remove(docs: DataFrame, min_chars: int) -> DataFrame:
+    stretches = _repeated_stretches(_lines(docs))
+    matches = longest_earlier_matches(suffix_array(stretches))
+    return _merged_runs(_later_copies(stretches, matches, min_chars))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Each non-blank line's `position` among those, its `line` number, 128-bit id and length."""
 

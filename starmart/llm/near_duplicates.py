@@ -27,7 +27,7 @@ from starmart.llm.shingles import SIGNATURE_SIZE, first_connected, shingle_sets
 from starmart.operators.components import connected_components
 from starmart.operators.joins import add_group_values
 from starmart.operators.reshape import union_all
-from starmart.session import materialize
+from starmart.session import frees_scratch, materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -43,6 +43,7 @@ LINK_SCHEMA = "cell long, doc_id long, root long, is_guest boolean"
 Compare = Callable[[DataFrame], DataFrame]
 
 
+@frees_scratch
 def find_near_duplicates(
     docs: DataFrame,
     threshold: float = THRESHOLD,

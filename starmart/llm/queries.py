@@ -48,9 +48,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans. A quarter is held out from training."""
     docs, held_out = _texts(spark, data_dir), _in_fold(2, of=4)
     labels = read_landing(spark, data_dir, "labels").where(~held_out)
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     toxicity = F.col("toxicity")
-    return score_toxicity(docs, train_toxicity_model(docs.join(labels, "doc_id"))).select(
+    return score_toxicity(docs, train_toxicity_model(docs, labels)).select(
         "doc_id",
         held_out.alias("held_out"),
         toxicity.alias("score"),

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import add_group_values
 from starmart.operators.ordering import number_rows
 from starmart.operators.reshape import union_all
-from starmart.session import materialize
+from starmart.session import frees_scratch, materialize
 
 PLACE = ["sequence", "position"]
 BLOCK_SUFFIXES = 1 << 14
 
 
+@frees_scratch
 def suffix_array(symbols: DataFrame) -> DataFrame:
     """For each place, the `index` of the suffix that starts there, and its `lcp`.
 
@@ -41,7 +42,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     preceding = F.lag("symbol").over(in_order).alias("preceding")
     suffixes = symbols.select(*PLACE, "symbol", length.alias("length"), preceding)
     ordered = number_rows(_sort(suffixes), "index", ["rank", "sequence"], start=0)
-    return materialize(_with_lcp(ordered).select(*PLACE, "index", "lcp"), "suffix-array")
+    return _with_lcp(ordered).select(*PLACE, "index", "lcp")
 
 
 def longest_earlier_matches(suffixes: DataFrame, block: int = BLOCK_SUFFIXES) -> DataFrame:

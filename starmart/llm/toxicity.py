@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Columns, annotate, as_lists, sample_texts, text_chunks, valid_text
+from starmart.llm.batches import Columns, annotate, as_lists, id_and_text, sample_texts, text_chunks
 from starmart.llm.crf import Tagger, fit_tagger, word_features
 from starmart.llm.optimization import logistic_loss, minimize, sigmoid
 from starmart.llm.words import (
@@ -26,8 +26,10 @@ from starmart.llm.words import (
     runs,
     split_words,
 )
+from starmart.operators.reshape import union_all
 from starmart.session import materialize
 
+TRAINING_DOCUMENTS = 20_000
 TRAINING_BYTES = 6 << 20
 # Inference keeps some twenty numbers per word, which should stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
@@ -66,19 +68,24 @@ class ToxicityModel:
         }
 
 
-def train_toxicity_model(labelled: DataFrame, training_bytes: int = TRAINING_BYTES) -> ToxicityModel:
-    """Learn from rows with a `text` and a label `toxic`, 0 or 1. Other rows are ignored.
+def train_toxicity_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    training_documents: int = TRAINING_DOCUMENTS,
+    training_bytes: int = TRAINING_BYTES,
+) -> ToxicityModel:
+    """Learn from the documents whose `doc_id` has a label `toxic`, 0 or 1, in `labels`.
 
-    If there is a column `spans` (`start` and `end`, in code points), it says which words are toxic.
-    The model is fitted on a sample of at most `training_bytes` of distinct texts, half for each
-    class, and calibrated to the share of toxic rows among all. Without toxic examples, it finds
-    nothing toxic.
+    If `labels` has `spans` (`start` and `end`, in code points), they say which words are toxic. The
+    model is fitted on a sample of at most `training_documents` and `training_bytes`, half for each
+    class, and calibrated to the share of toxic labels among all. Of conflicting labels the toxic one
+    counts; null labels, ids and texts are ignored. Without toxic examples, nothing is found toxic.
     """
-    spans = [name for name in labelled.columns if name == "spans"]
-    rows = labelled.select(valid_text(), F.col("toxic").cast("int").alias("toxic"), *spans)
-    rows = materialize(rows.where("toxic IN (0, 1) AND text <> ''"), "labelled-texts")
-    clean, toxic = (sample_texts(rows.where(f"toxic = {y}"), training_bytes // 2) for y in (0, 1))
-    sample = clean.unionByName(toxic).toArrow().sort_by([("text", "ascending"), ("toxic", "ascending")])
+    spans = [name for name in labels.columns if name == "spans"]
+    label = F.max(F.struct(F.col("toxic").cast("int").alias("toxic"), *spans)).alias("label")
+    labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(label)
+    labels = labels.select("doc_id", "label.*")
+    sample = _draw_sample(docs, labels, training_documents // 2, training_bytes // 2)
     chunks = [chunk for batch in sample.to_batches() for chunk in text_chunks(batch, CHUNK_BYTES)]
     texts = [split_words(chunk["text"], ALPHANUMERIC) for chunk in chunks]
     if not chunks:
@@ -89,7 +96,7 @@ def train_toxicity_model(labelled: DataFrame, training_bytes: int = TRAINING_BYT
     else:
         tags = _tags_from_cues(texts, [chunk["toxic"].to_numpy() == 1 for chunk in chunks])
     tagger = fit_tagger(list(zip(texts, tags)))
-    share = rows.agg(F.avg("toxic")).first()[0]
+    share = labels.agg(F.avg("toxic")).first()[0]
     return ToxicityModel(tagger, _calibrate(tagger, texts, sample["toxic"].to_numpy(), share))
 
 
@@ -103,6 +110,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, lambda chunk: model.judge(chunk["text"]), SCORE_SCHEMA, CHUNK_BYTES)
 
 
+def _draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """Labelled texts within these bounds per class. Drawing ids first spares the corpus a shuffle."""
+    classes = ("toxic = 0", "toxic = 1")
+    draw = F.xxhash64("doc_id")
+    drawn = union_all(labels.where(one).orderBy(draw).limit(max_rows) for one in classes)
+    rows = materialize(id_and_text(docs).join(F.broadcast(drawn), "doc_id"), "labelled-texts")
+    sample = union_all(sample_texts(rows.where(one).drop("doc_id"), max_bytes) for one in classes)
+    return sample.toArrow().sort_by([("text", "ascending"), ("toxic", "ascending")])
+
+
 def _tags_from_spans(words: Words, spans: pa.ListArray) -> np.ndarray:
     """Whether each word overlaps a span of its text."""
     every = np.arange(len(words.ids))
