@@ -39,6 +39,7 @@ MIN_CUE_RATIO = 8.0
 # The log-likelihood ratio that a cue needs over being equally common in both classes.
 MIN_CUE_EVIDENCE = 9.0
 
+MIN_MARGINAL = 0.05
 # Untrained, a document scores 0.5 with about one and a half toxic words, whatever its length.
 PRIOR_COEFFICIENTS = np.array([-4.0, 4.5, 0.0])
 PRIOR_STRENGTH = 0.3
@@ -58,7 +59,7 @@ class ToxicityModel:
         """The columns that `score_toxicity` adds."""
         words = split_words(texts, ALPHANUMERIC)
         inside, owners = self.tagger.marginals(words), words.owners
-        expected = np.bincount(owners, inside, len(texts))
+        expected = _toxic_words(words, inside)
         first, last = runs(inside >= 0.5, words.bounds)
         scores = sigmoid(_evidence(expected, words.counts) @ self.coefficients)
         return {
@@ -170,6 +171,11 @@ def _is_cue(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return is_typical & (toxic >= MIN_CUE_COUNT) & (evidence >= MIN_CUE_EVIDENCE)
 
 
+def _toxic_words(words: Words, inside: np.ndarray) -> np.ndarray:
+    """The expected number per text, without the traces that add up over any long text."""
+    return np.bincount(words.owners, inside * (inside >= MIN_MARGINAL), len(words.counts))
+
+
 def _evidence(expected: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
     """Length is part of it, since a long text holds a few suspicious words by chance."""
     lengths = np.log1p(word_counts / TYPICAL_WORDS)
@@ -179,10 +185,7 @@ def _evidence(expected: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
 def _calibrate(tagger: Tagger, texts: list[Words], labels: np.ndarray, share: float) -> np.ndarray:
     """Logistic regression on the sample, with the classes weighted as they are among all rows."""
     evidence = np.vstack(
-        [
-            _evidence(np.bincount(w.owners, tagger.marginals(w), len(w.counts)), w.counts)
-            for w in texts
-        ]
+        [_evidence(_toxic_words(words, tagger.marginals(words)), words.counts) for words in texts]
     )
     weights = (len(labels) * np.array([1 - share, share]))[labels] / np.bincount(labels)[labels]
 
