@@ -26,9 +26,9 @@ TOLERANCE = 1e-7
 PRIOR_ON_GOOD = (99.0, 1.0)
 PRIOR_ON_BAD = (0.6, 1.4)
 PRIOR_GOOD_DOCUMENTS, PRIOR_BAD_DOCUMENTS = 8.0, 2.0
-# Every labeller catches this share of any kind of junk at least. Objections that no other labeller
-# ever confirms are therefore better explained as errors than as a kind of their own.
-MIN_ACCURACY_ON_BAD = 0.05
+# Every labeller passes any kind of junk at least this much less often than good documents. Objections
+# that no other labeller confirms are therefore better explained as errors than as a kind of their own.
+MIN_MARGIN = 0.1
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,8 @@ def fit_label_model(voted: DataFrame, labellers: int) -> LabelModel:
         members = posterior * counts
         right = np.vstack([members[:1] @ for_good, members[1:] @ for_bad]) + prior_votes[:, :1]
         cast = members @ (for_good | for_bad) + prior_votes.sum(axis=1, keepdims=True)
-        accuracies = np.maximum(right / cast, MIN_ACCURACY_ON_BAD)
+        accuracies = right / cast
+        accuracies[1:] = np.maximum(accuracies[1:], 1 - (1 - MIN_MARGIN) * accuracies[0])
         model = LabelModel(_normalised(members.sum(axis=1) + prior_sizes), accuracies)
 
         factors = (table[np.arange(labellers), votes - BAD] for table in model.likelihoods())
