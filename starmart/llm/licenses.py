@@ -79,7 +79,7 @@ def scan_licenses(
 
     windows = _windows(docs, prepared)
     retrieved = windows.select("*", _band_keys(bands)).join(F.broadcast(index), "band")
-    candidates = retrieved.select("doc_id", "template", "found").distinct()
+    candidates = retrieved.select("doc_id", "variant", "template", "found").distinct()
     candidates = candidates.join(F.broadcast(known), "template")
 
     shared = F.size(F.array_intersect("shingles", "found.shingle"))
@@ -90,6 +90,7 @@ def scan_licenses(
         F.array_min(positions).alias("start_word"),
         (F.array_max(positions) + SHINGLE_WORDS).alias("end_word"),
         "license",
+        "variant",
     )
     verified = candidates.where(shared >= F.col("required"))
     best = verified.groupBy("doc_id", "template").agg(F.min(match).alias("match"))
@@ -185,7 +186,7 @@ def _unbeaten(matches: Column) -> Column:
 
     def beats(rival: Column, match: Column) -> Column:
         overlaps = (rival.start_word < match.end_word) & (match.start_word < rival.end_word)
-        return overlaps & (merit(rival) < merit(match))
+        return (rival.variant == match.variant) & overlaps & (merit(rival) < merit(match))
 
     def reported(match: Column) -> Column:
         return F.struct(match.start_word, match.end_word, match.license, -match.shortfall)
