@@ -7,8 +7,9 @@ model sees more of a text than the rules do, and scores a corpus many times fast
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -69,13 +70,18 @@ def train_quality_scorer(
 ) -> QualityScorer:
     """Estimate the rules' accuracies on all `docs`, and fit a scorer to the labels that gives.
 
-    The scorer is fitted on a sample of at most `training_bytes` of distinct texts.
+    The scorer is fitted in one task, on a sample of at most `training_bytes` of distinct texts.
     """
     texts = docs.select(valid_text())
     labels = fit_label_model(cast_votes(texts, [], rules), len(rules))
     sample = cast_votes(sample_texts(texts, training_bytes), ["text"], rules).where("n_words > 0")
-    sample = sample.select("text", labels.quality(F.col("votes")).alias("target")).toArrow()
-    return _fit(sample.sort_by("text"), np.log(labels.shares[0] / labels.shares[1:].sum()))
+    sample = sample.select("text", labels.quality(F.col("votes")).alias("target"))
+    prior_log_odds = float(np.log(labels.shares[0] / labels.shares[1:].sum()))
+    in_order = sample.repartition(1).sortWithinPartitions("text")
+    fitted = in_order.mapInArrow(partial(_fit, prior_log_odds), "weights binary, bias double").collect()
+    if not fitted:
+        return QualityScorer(np.zeros(BUCKETS, np.float32), prior_log_odds)
+    return QualityScorer(np.frombuffer(fitted[0].weights, np.float32), fitted[0].bias)
 
 
 def score_quality(docs: DataFrame, scorer: QualityScorer) -> DataFrame:
@@ -115,12 +121,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return buckets.astype(np.int64), owners, words.counts
 
 
-def _fit(sample: pa.Table, prior_log_odds: float) -> QualityScorer:
+def _fit(prior_log_odds: float, sample: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Logistic regression on soft labels, shrunk towards calling every text average."""
     start = np.append(np.zeros(BUCKETS), prior_log_odds)
     blocks = [
         (*_frequencies(chunk["text"]), chunk["target"].to_numpy())
-        for batch in sample.to_batches()
+        for batch in sample
         for chunk in text_chunks(batch, CHUNK_BYTES)
     ]
 
@@ -136,7 +142,7 @@ def _fit(sample: pa.Table, prior_log_odds: float) -> QualityScorer:
         return value, gradient
 
     fitted = minimize(objective, start, MAX_ITERATIONS)
-    return QualityScorer(fitted[:-1].astype(np.float32), float(fitted[-1]))
+    yield pa.record_batch({"weights": [fitted[:-1].astype(np.float32).tobytes()], "bias": fitted[-1:]})
 
 
 def _frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
