@@ -32,8 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     and `piece`. A length that is null or outside 1 to `capacity` raises a ValueError.
     """
     row = F.struct("*").alias("row")
-    pieces = pieces.drop("sequence_id", "offset").select("length", row)
-    pieces = materialize(pieces, "pieces")
+    ticket = F.monotonically_increasing_id().alias("ticket")
+    pieces = materialize(pieces.drop("sequence_id", "offset").select(ticket, "length", row), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
@@ -41,8 +41,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     # The plan has a few rows for each length, however many pieces there are.
     slots = F.broadcast(literal_rows(pieces.sparkSession, _slots(histogram, capacity), SLOT_SCHEMA))
-    ranked = number_rows(pieces, "rank", ["length", "row.doc_id", "row.piece"], start=0)
+    # Only keys are sorted, so the token ids are shuffled once and never spilled.
+    keys = pieces.select("ticket", "length", "row.doc_id", "row.piece")
+    ranked = number_rows(keys, "rank", ["length", "doc_id", "piece"], start=0)
     placed = ranked.join(slots, "length").where("first_rank <= rank AND rank < end_rank")
+    placed = pieces.drop("length").join(placed.hint("shuffle_hash"), "ticket")
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
