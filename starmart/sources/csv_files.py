@@ -7,13 +7,14 @@ An archive holds many modest files, each with a header of its own, which that re
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.sources.files import require_files
+from starmart.sources.files import LayoutError, require_files
 
 # What spreadsheets and data frame libraries write for a missing value, besides nothing at all.
 NULL_TOKENS = (
@@ -25,6 +26,9 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # The column in which Spark puts a record whose number of cells differs from the header's.
 RAGGED_LINE = "_ragged_line"
+HAS_SURPLUS = "_has_surplus"
+# A column without a header is called this, followed by its position from 0.
+UNNAMED = "Unnamed: "
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the value.
 DIALECT = {
@@ -41,34 +45,62 @@ _UNQUOTED_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
 _LINE = rf"(?!\A{BYTE_ORDER_MARK}|\r?\n|\z)(?:{_UNQUOTED_LINE}|{_CELL}(?:,{_CELL})*+)"
 
 
-def scan_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False) -> DataFrame:
     """Read files that share a header. Every column is text, so ids keep their leading zeros.
 
     Missing-value tokens and the cells that a short record lacks become null. A missing path, a file
-    with another header or a record that runs past its header is an error.
+    with another header or a record with more cells than its header, even empty ones, is an error.
 
-    If no cell holds a line break, `multiline=False` lets Spark split one large file among tasks.
+    Large files are split among tasks, unless a cell holds a line break or `multiline` forbids it.
     In a file with CRLF line ends, Spark reads a CRLF inside a quoted cell as LF.
     """
+    complaint = F.concat(F.lit("A record has more cells than its header: "), F.input_file_name())
+    records = scan_records(spark, path, sep, multiline)
+    return records.where(F.assert_true(~F.col(HAS_SURPLUS), complaint).isNull()).drop(HAS_SURPLUS)
+
+
+def scan_records(
+    spark: SparkSession, path: str, sep: str = ",", multiline: bool = False
+) -> DataFrame:
+    """Like `scan_csv`, but a record with too many cells is only flagged, in `HAS_SURPLUS`."""
     require_files(spark, path)
-    header = spark.read.options(**DIALECT, sep=sep, multiLine=multiline).csv(path).columns
-    schema = StructType([StructField(name, StringType()) for name in (*header, RAGGED_LINE)])
+    layout = _inspect_lines(spark, path, sep)
+    if layout.header is None:
+        raise LayoutError(f"There is no header in {path}")
+    if layout.headers_differ:
+        raise LayoutError(f"A file's header does not conform to the others in {path}")
+    header = layout.header
+    if not layout.header_is_whole:
+        header = spark.read.options(**DIALECT, sep=sep, multiLine=True).csv(path).columns
+    names = [name.lstrip(BYTE_ORDER_MARK) or f"{UNNAMED}{n}" for n, name in enumerate(header)]
+    if len({name.lower() for name in names}) < len(names):
+        raise LayoutError(f"The header of {path} repeats a name")
+
+    # Only Spark's reader can compare headers that run over several lines.
     positions = [f"cell_{index}" for index in range(len(header))]
-    cells = read_csv(spark, path, schema, sep, multiline).toDF(*positions, RAGGED_LINE)
-    # Spark reports short and long records alike, but only a long one can fill the last column.
-    fits = F.isnull(RAGGED_LINE) | F.isnull(positions[-1])
-    complaint = F.concat(F.lit("A record has more cells than its header: "), F.input_file_name())
-    cells = cells.where(F.assert_true(fits, complaint).isNull()).drop(RAGGED_LINE)
-    names = (name.lstrip(BYTE_ORDER_MARK) for name in header)
-    return _missing_to_null(cells, positions).toDF(*names)
+    declared = positions if layout.header_is_whole else header
+    schema = StructType([StructField(name, StringType()) for name in (*declared, RAGGED_LINE)])
+    multiline = multiline or not layout.lines_are_whole
+    cells = read_csv(spark, path, schema, sep, multiline, not layout.header_is_whole)
+
+    # Spark reports short and long records alike, so their cells are counted here.
+    ragged = F.btrim(RAGGED_LINE, F.lit("\r\n"))
+    is_long = F.isnotnull(positions[-1]) | (_cell_count(ragged, sep) > len(header))
+    cells = cells.toDF(*positions, RAGGED_LINE).select(*positions, ragged.isNotNull() & is_long)
+    return missing_to_null(cells, positions).toDF(*names, HAS_SURPLUS)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, sep: str = ",", multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    sep: str = ",",
+    multiline: bool = True,
+    check_header: bool = True,
 ) -> DataFrame:
-    """Read CSV with a declared schema, checking each file's header against it."""
+    """Read CSV with a declared schema, by default checking each file's header against it."""
     reader = spark.read.schema(schema).options(**DIALECT, sep=sep, multiLine=multiline)
-    checks = {"enforceSchema": False, "columnPruning": False}
+    checks = {"enforceSchema": not check_header, "columnPruning": False}
     return reader.options(**checks, columnNameOfCorruptRecord=RAGGED_LINE).csv(path)
 
 
@@ -88,10 +120,11 @@ def record_lines(file_text: Column) -> Column:
     return F.slice(lines, 2, F.octet_length(file_text))
 
 
-def split_cells(line: Column) -> Column:
+def split_cells(line: Column, sep: str = ",") -> Column:
     """A line's cells, unquoted."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    quoted = F.regexp_extract_all(F.concat(F.lit(sep), line), _next_cell(sep), 1)
+    plain = F.split(line, re.escape(sep))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
 def column_indexes(header: Column, names: Iterable[str]) -> Column:
@@ -108,15 +141,54 @@ def split_records(files: DataFrame, keep: Iterable[str]) -> DataFrame:
 def pick_cells(records: DataFrame, indexes: Mapping[str, Column]) -> DataFrame:
     """Add a column per index into `cells`; null if the cell is missing or there is none."""
     picked = records.withColumns({name: F.get("cells", index) for name, index in indexes.items()})
-    return _missing_to_null(picked, indexes)
+    return missing_to_null(picked, indexes)
 
 
-def _missing_to_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+def missing_to_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Turn empty text and missing-value tokens in the columns `names` into null."""
     missing = ", ".join(f"'{token}'" for token in ("", *NULL_TOKENS))
     present = {name: F.expr(f"IF(`{name}` IN ({missing}), NULL, `{name}`)") for name in names}
     return rows.withColumns(present)
 
 
+def _inspect_lines(spark: SparkSession, path: str, sep: str) -> Row:
+    """From a text scan, which is always split: the header, and whether each line is one record.
+
+    A line counts as whole only if Spark reads it the same with and without its multi-line mode.
+    """
+    gap = re.escape(sep)
+    cell = rf'(?:"(?:[^"\r]++|"")*+"|(?!")[^{gap}\r]*+)'
+    is_whole = rf'\A(?:(?![\x00-\x20]*+\z)(?:[^"\r]++(?!")|{cell}(?:{gap}{cell})*+))?\r?\z'
+    line = F.col("value")
+    may_be_header = (F.col("_metadata.file_block_start") == 0) & ~line.isin("", "\r")
+    lines = spark.read.text(path, lineSep="\n").select(
+        line,
+        "_metadata.file_path",
+        F.when(may_be_header, F.monotonically_increasing_id()).alias("place"),
+    )
+    # With a set among the aggregates, Spark hashes the lines by file instead of sorting them.
+    files = lines.groupBy("file_path").agg(
+        F.min_by(line, "place").alias("value"),
+        F.array_min(F.collect_set(line.rlike(is_whole))).alias("is_whole"),
+    )
+    first_line = F.substring_index(line, "\r", 1)
+    folded = split_cells(F.lower(first_line), sep)
+    return files.agg(
+        F.min(split_cells(first_line, sep)).alias("header"),
+        (F.min(folded) != F.max(folded)).alias("headers_differ"),
+        F.bool_and(line.rlike(is_whole)).alias("header_is_whole"),
+        F.bool_and("is_whole").alias("lines_are_whole"),
+    ).first()
+
+
+def _next_cell(sep: str) -> Column:
+    return F.lit(f",({_CELL})".replace(",", re.escape(sep)))
+
+
+def _cell_count(line: Column, sep: str) -> Column:
+    return F.regexp_count(F.concat(F.lit(sep), line), _next_cell(sep))
+
+
 def _unquote(cell: Column) -> Column:
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.like('"%"'), inner).otherwise(cell)

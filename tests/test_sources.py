@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.banking.archive import scan_contacts
-from starmart.session import literal_rows, scratch_path, shared_folder
+from starmart.session import frees_scratch, literal_rows, materialize, scratch_path, shared_folder
 from starmart.sources import csv_files
 from starmart.sources.files import EmptyFileError, read_texts
 from starmart.sources.json_files import json_array_size
+from starmart.sources.paths import exists, list_folder
 from starmart.sources.store import KeyedTable, PartitionedTable, StoredTable
 from tests.helpers import assert_rows
 
@@ -76,12 +77,30 @@ def test_a_quoted_header_may_follow_a_byte_order_mark(spark, tmp_path, multiline
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_a_record_with_surplus_cells_is_refused(spark, tmp_path, multiline):
-    (tmp_path / "one.csv").write_text("id,name,amount\n1,short\n2,unquoted,1,200\n")
+@pytest.mark.parametrize("record", ["2,unquoted,1,200", "2,1,200,", '"a,b",1,,', "2,,,,"])
+def test_a_record_with_surplus_cells_is_refused(spark, tmp_path, multiline, record):
+    (tmp_path / "one.csv").write_text(f"id,name,amount\n1,short\n\n{record}\n")
     with pytest.raises(Exception, match="more cells than its header.*one.csv"):
         csv_files.scan_csv(spark, str(tmp_path), multiline=multiline).select("id").collect()
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_columns_without_a_name_are_read(spark, tmp_path, multiline):
+    (tmp_path / "one.csv").write_bytes(b',a,b,\r\n0,1,2,\r\n\r\n"x,y,z,w",5" pipe\r\n')
+    rows = csv_files.scan_csv(spark, str(tmp_path), multiline=multiline)
+    assert rows.columns == ["Unnamed: 0", "a", "b", "Unnamed: 3"]
+    assert_rows(rows, [("0", "1", "2", None), ("x,y,z,w", '5" pipe', None, None)])
+
+
+@pytest.mark.parametrize("last_cell, is_split", [('"x, ""y"""', True), ('"x\ny"', False)])
+def test_one_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, last_cell, is_split):
+    lines = [f"{number},{'z' * 100}" for number in range(20_000)]
+    (tmp_path / "large.csv").write_text("\n".join(["a,b", *lines, f"20000,{last_cell}"]))
+    rows = csv_files.scan_csv(spark, str(tmp_path))
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(rows.agg(F.count("*"), F.sum(F.col("a").cast("int"))), [(20_001, 200_010_000)])
+
+
 def test_a_delivery_with_two_layouts_is_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
@@ -118,6 +137,47 @@ def test_only_one_complete_json_array_counts(spark):
     assert dict(texts.select("text", json_array_size(F.col("text"))).collect()) == sizes
 
 
+def test_an_append_lists_only_the_first_and_the_latest_loads(spark, tmp_path, monkeypatch):
+    for number in range(1, 10_001):
+        generation = tmp_path / f"generation-{number // 100:08d}" if number >= 100 else tmp_path
+        (generation / f"{number:08d}_added_batch-{number}_0").mkdir(parents=True)
+    listed = []
+
+    def counting(*arguments):
+        paths = list_folder(*arguments)
+        listed.extend(paths)
+        return paths
+
+    monkeypatch.setattr("starmart.sources.store.list_folder", counting)
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1), "next")
+    assert len(listed) < 500
+    assert table.has("next") and not table.has("other") and table.next_load_number() == 10_002
+
+
+def test_loads_are_found_across_generations(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "LOADS_PER_GENERATION", 2)
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(1), "a")
+    table.replace(spark.range(1, 2), "b")
+    for start, label in enumerate("cdacb", 2):
+        table.append(spark.range(start, start + 1), label)
+    assert [load.label for load in table.loads()] == list("abcd")
+    assert_rows(table.read(), [(1,), (2,), (3,)])
+
+
+def test_an_operator_frees_only_its_own_scratch_tables(spark):
+    given, inner = materialize(spark.range(3)), []
+
+    @frees_scratch
+    def doubled(rows):
+        inner.append(materialize(rows.union(rows)))
+        return inner[0]
+
+    assert doubled(given).count() == 6 and given.count() == 3
+    assert not any(exists(spark, path) for path in inner[0].inputFiles())
+
+
 def test_a_failed_write_leaves_the_old_rows(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     assert_rows(table.read(), [])
