@@ -16,6 +16,9 @@ NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]
 PLAIN_INTEGER_PATTERN = r"\A[0-9]{1,9}+\z"
 PLAIN_NUMBER_PATTERN = r"\A-?+[0-9]{1,38}+(?:\.[0-9]{1,38}+)?+\z"
 
+# Exponents are read up to this many digits. Anything smaller than that allows is just as negligible.
+EXPONENT_DIGITS = 18
+
 
 def is_integer(text: Column) -> Column:
     """Whether `text` is ASCII digits; a sign and outer spaces are allowed."""
@@ -32,6 +35,24 @@ def strip_currency(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("$")), F.lit(","))
 
 
+def sign_of(number: Column) -> Column:
+    """The minus sign of a decimal literal, or nothing if it has none."""
+    return F.regexp_extract(number, r"\A *(-?)", 1)
+
+
+def written_digits(number: Column) -> Column:
+    """The digits of a decimal literal before its exponent, without sign and point."""
+    return F.regexp_replace(number, "[eE].*|[^0-9]", "")
+
+
+def last_digit_power(number: Column) -> Column:
+    """The power of ten that the last of the `written_digits` counts; null if absurdly large."""
+    exponent = F.regexp_extract(number, "[eE]([+-]?[0-9]+)", 1)
+    fallback = F.when(exponent == "", 0).when(exponent.startswith("-"), -(10**EXPONENT_DIGITS))
+    power = F.when(exponent != "", exponent).try_cast(f"decimal({EXPONENT_DIGITS},0)").cast("bigint")
+    return F.coalesce(power, fallback) - F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
+
+
 def parse_integer(text: Column, dtype: str = "int") -> Column:
     """Digits with an optional sign as `dtype`; null if unreadable or out of range."""
     return F.when(is_integer(text), text).try_cast(dtype)
@@ -54,9 +75,12 @@ def parse_double(text: Column) -> Column:
 
 def parse_truncated_int(text: Column) -> Column:
     """A number cut toward zero, so that `2001.0` is 2001; null unless the result fits an int."""
-    whole_part = F.call_function("div", parse_decimal(text, "decimal(38,28)"), F.lit(1))
+    digits, power = written_digits(text), last_digit_power(text)
+    # A cast would round, so the fraction is cut from the text. Eleven zeros overflow any int.
+    kept = F.greatest(F.length(digits) + F.least(power, F.lit(11)), F.lit(0)).cast("int")
+    whole_part = F.concat(sign_of(text), F.lit("0"), F.rpad(digits, kept, "0"))
     is_plain = text.rlike(PLAIN_INTEGER_PATTERN)
-    return F.when(is_plain, text.try_cast("int")).otherwise(whole_part.try_cast("int"))
+    return F.when(is_plain, text).when(is_number(text), whole_part).try_cast("int")
 
 
 def fit_decimal(amount: Column, dtype: str) -> Column:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import strip_currency
 from starmart.functions.text import extract_period, strip_period
 from starmart.operators.columns import none_null
-from starmart.operators.reshape import compute_once, pivot_sum
+from starmart.operators.reshape import compute_once
+from starmart.operators.sums import exact_sums
 from starmart.plans.loans.sheet import (
     EXCLUDED_PREFIX,
     KEPT_METRICS,
@@ -15,7 +17,7 @@ from starmart.plans.loans.sheet import (
     cell_amount,
     fit_measures,
 )
-from starmart.plans.schema import FACT_STUDENT_LOAN
+from starmart.plans.schema import FACT_STUDENT_LOAN, LOAN_MEASURES
 from starmart.sources.csv_files import (
     column_indexes,
     header_names,
@@ -44,8 +46,11 @@ def yearly_fact(files: DataFrame) -> DataFrame:
     """The four measures per academic year, school id and quarter, from the sound files."""
     cells = _numeric_cells(_with_layout(files).where(_fault().isNull()))
     kept = cells.where(F.col("described") & F.col("metric").isin(*KEPT_METRICS))
-    sums = {column: (metric, "amount") for metric, column in KEPT_METRICS.items()}
-    return fit_measures(pivot_sum(kept, ["academic_year", "ope_id", "quarter_n"], "metric", sums))
+    text = strip_currency(F.get("cells", "index"))
+    figures = {name: F.when(F.col("metric") == metric, text) for metric, name in KEPT_METRICS.items()}
+    keys = ["academic_year", "ope_id", "quarter_n"]
+    totals = exact_sums(kept.withColumns(figures), keys, LOAN_MEASURES)
+    return fit_measures(totals).select(*keys, *LOAN_MEASURES)
 
 
 class LoanArchive:

@@ -93,7 +93,8 @@ def loan_quarter_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's volume and growth from the archived academic years up to the current one."""
     earlier = archive.yearly_fact(_files(spark, data_dir))
-    return reports.yearly_trend(star.fact_rows(_quarters(spark, data_dir)).unionByName(earlier))
+    current = star.fact_rows(star.latest_quarters(_sheet(spark, data_dir)))
+    return reports.yearly_trend(current.unionByName(earlier))
 
 
 def school_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

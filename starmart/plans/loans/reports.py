@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import ratio
 from starmart.operators.columns import named, none_null
 from starmart.operators.reshape import stack
-from starmart.plans.loans.sheet import KEPT_METRICS, LANDING_STEMS, QUARTERS, cell_amount, is_figure
+from starmart.operators.sums import exact_sums
+from starmart.plans.loans.sheet import KEPT_METRICS, LANDING_STEMS, QUARTERS, figure_text
 from starmart.plans.schema import SCHOOL
 from starmart.session import checkpoint
 
@@ -23,22 +24,21 @@ def cell_reconciliation(sheet: DataFrame) -> DataFrame:
         for metric, stem in LANDING_STEMS.items()
         for quarter in QUARTERS
     ]
-    cell, amount = F.col("cell"), F.col("amount")
+    cell = F.col("cell")
     marked = sheet.withColumn("described", none_null(SCHOOL))
-    cells = stack(marked, ["drop_date", "described"], lines).withColumns(
-        {"numeric": is_figure(cell), "amount": cell_amount(cell)}
-    )
+    cells = stack(marked, ["drop_date", "described"], lines).withColumn("figure", figure_text(cell))
     outcome = (
         F.when(~F.col("metric").isin([LANDING_STEMS[kept] for kept in KEPT_METRICS]), "excluded")
         .when(cell.isNull(), "blank")
-        .when(~F.col("numeric"), "not_numeric")
+        .when(F.isnull("figure"), "not_numeric")
         .when(~F.col("described"), "no_school")
         .otherwise("kept")
     )
-    all_summed = F.count(amount) == F.count_if("numeric")
-    return cells.groupBy("drop_date", "metric", "quarter_n", outcome.alias("outcome")).agg(
-        F.count("*").alias("cell_count"),
-        F.when(all_summed, F.try_sum(amount)).try_cast("decimal(30,2)").alias("total"),
+    keys = ["drop_date", "metric", "quarter_n", "outcome"]
+    return exact_sums(cells.withColumn("outcome", outcome), keys, ["figure"]).select(
+        *keys,
+        F.col("row_count").alias("cell_count"),
+        F.col("figure").try_cast("decimal(30,2)").alias("total"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import zip_longest
@@ -17,7 +17,7 @@ from starmart.functions.text import QUARTER_PATTERN, QUARTER_SUFFIX_PATTERN
 from starmart.operators.columns import any_of, named, none_null, require_columns
 from starmart.operators.reshape import compute_once, stack
 from starmart.plans.schema import FACT_STUDENT_LOAN, LOAN_MEASURES, SCHOOL
-from starmart.sources.csv_files import scan_csv
+from starmart.sources.csv_files import UNNAMED, scan_csv
 from starmart.sources.landing import ARRIVAL_SCHEMA
 
 ACADEMIC_YEAR = "2009-2010"
@@ -57,10 +57,6 @@ SHEETS_SCHEMA = ", ".join(
     [ARRIVAL_SCHEMA, *(f"{name} string" for name in (*SCHOOL, *CELL_HEADERS, "notes"))]
 )
 
-# For the fact, cells are summed with 23 whole and 15 fractional digits and narrowed only after.
-SUM_TYPE = "decimal(38,15)"
-OVERSIZED = "9" * 23
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -83,10 +79,14 @@ def find_measures(headers: Iterable[str]) -> list[Measure]:
     return measures
 
 
-def read_sheet(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """A sheet from CSV: school fields under their warehouse names, cells under their headers."""
-    rows = require_columns(scan_csv(spark, path, multiline=multiline), SCHOOL_HEADERS)
-    return rows.withColumnsRenamed(SCHOOL_HEADERS)
+    return as_sheet(scan_csv(spark, path))
+
+
+def as_sheet(records: DataFrame) -> DataFrame:
+    """CSV records as `read_sheet` gives them. A missing school column is an error."""
+    return require_columns(records, SCHOOL_HEADERS).withColumnsRenamed(SCHOOL_HEADERS)
 
 
 def from_landing(rows: DataFrame) -> DataFrame:
@@ -95,13 +95,19 @@ def from_landing(rows: DataFrame) -> DataFrame:
 
 
 def to_landing(sheet: DataFrame) -> DataFrame:
-    """A sheet in the landing table's layout. One with further columns is refused, not cut."""
+    """A sheet and its `written_at` in the landing table's layout.
+
+    One with further columns is refused, not cut, unless they have neither a name nor any content.
+    """
     headers = {**CELL_HEADERS, "notes": NOTES_HEADER}
-    if surplus := sorted(set(sheet.columns) - {*SCHOOL, *headers.values()}):
+    unnamed = [header for header in sheet.columns if header.startswith(UNNAMED)]
+    if unnamed and sheet.dropna(how="all", subset=unnamed).isEmpty():
+        sheet = sheet.drop(*unnamed)
+    if surplus := sorted(set(sheet.columns) - {"written_at", *SCHOOL, *headers.values()}):
         raise ValueError(f"The row table has no place for {surplus}; land the sheet as a file")
     absent = dict.fromkeys(set(headers.values()) - set(sheet.columns), F.lit(None).cast("string"))
     cells = (named(header).alias(name) for name, header in headers.items())
-    return sheet.withColumns(absent).select(*SCHOOL_HEADERS.values(), *cells)
+    return sheet.withColumns(absent).select("written_at", *SCHOOL_HEADERS.values(), *cells)
 
 
 def is_figure(cell: Column) -> Column:
@@ -114,14 +120,19 @@ def cell_amount(cell: Column, dtype: str = "decimal(38,10)") -> Column:
     return parse_decimal(strip_currency(cell), dtype)
 
 
-def summable(cell: Column) -> Column:
-    """A cell's number, ready to be summed; null if it is not one.
+def figure_text(cell: Column) -> Column:
+    """A cell as a decimal literal with all its digits; null if it is no figure."""
+    return F.when(is_figure(cell), strip_currency(cell))
 
-    A number too large to hold becomes the largest that can be, so that its total is reported as
-    not fitting instead of silently leaving the cell out.
-    """
-    oversized = F.when(is_figure(cell), F.lit(OVERSIZED).cast(SUM_TYPE))
-    return F.coalesce(cell_amount(cell, SUM_TYPE), oversized)
+
+def undated_headers(headers: Iterable[str]) -> list[str]:
+    """The measure columns that name no quarter, such as a total or a column without a name."""
+    return [measure.header for measure in find_measures(headers) if measure.quarter is None]
+
+
+def has_undated_figure(headers: Iterable[str]) -> Column:
+    """Whether a line has a figure that belongs to no quarter."""
+    return any_of(is_figure(named(header)) for header in undated_headers(headers))
 
 
 def lines_with_figures(sheet: DataFrame) -> DataFrame:
@@ -130,8 +141,8 @@ def lines_with_figures(sheet: DataFrame) -> DataFrame:
     return sheet.where(none_null(SCHOOL) & any_of(figures))
 
 
-def quarter_lines(sheet: DataFrame) -> DataFrame:
-    """One row per fully described line and quarter with a figure, with the four kept measures.
+def quarter_lines(sheet: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per fully described line and quarter with a figure, with the kept figures as text.
 
     The cells of a quarter stay side by side, which spares melting them and pivoting them back.
     """
@@ -146,17 +157,12 @@ def quarter_lines(sheet: DataFrame) -> DataFrame:
         for line in zip_longest(*by_measure.values(), fillvalue=nothing)
     ]
     no_measures = [{"quarter_n": F.lit(0), **dict.fromkeys(LOAN_MEASURES, nothing)}]
-    quarters = stack(sheet.where(none_null(SCHOOL)), SCHOOL, lines or no_measures)
-    return compute_once(quarters, _summable_measures()).dropna(how="all", subset=LOAN_MEASURES)
-
-
-def measure_sums() -> list[Column]:
-    """Aggregates for the full-precision total of each measure; null if it overflows."""
-    return [F.try_sum(name).alias(name) for name in LOAN_MEASURES]
+    quarters = stack(sheet.where(none_null(SCHOOL)), [*keep, *SCHOOL], lines or no_measures)
+    return compute_once(quarters, _figure_texts()).dropna(how="all", subset=LOAN_MEASURES)
 
 
 def fit_measures(totals: DataFrame) -> DataFrame:
-    """Narrow full-precision totals to the fact's types; a total that does not fit becomes null."""
+    """Round exact totals to the fact's types; a total that does not fit becomes null."""
     types = {name: FACT_STUDENT_LOAN.field(name).dtype for name in LOAN_MEASURES}
     return totals.withColumns({name: fit_decimal(F.col(name), types[name]) for name in types})
 
@@ -167,5 +173,5 @@ def _kept_measures(sheet: DataFrame) -> list[Measure]:
 
 
 @cache
-def _summable_measures() -> dict[str, Column]:
-    return {name: summable(F.col(name)) for name in LOAN_MEASURES}
+def _figure_texts() -> dict[str, Column]:
+    return {name: figure_text(F.col(name)) for name in LOAN_MEASURES}

@@ -1,6 +1,6 @@
 """What the loan jobs return, as plain DuckDB SQL over the landing tables."""
 
-from starmart.plans.sql import NUMBER, csv_cell, csv_lines, number
+from starmart.plans.sql import NUMBER, csv_cell, csv_lines, number, scaled, unscaled
 
 SCHOOL_HEADERS = ("OPE ID", "School", "State", "Zip Code", "School Type")
 _DESCRIPTION = "school_name, school_type, zip_code, state_code"
@@ -18,9 +18,7 @@ MEASURES = {
 }
 _MEASURES = ", ".join(MEASURES)
 SUMS = ", ".join(
-    f"""CASE WHEN bool_and(amount IS NOT NULL) FILTER (metric IN {tuple(names)})
-             THEN try_cast(sum(amount) FILTER (metric IN {tuple(names)}) AS {sql_type})
-        END AS {measure}"""
+    unscaled(f"sum(units) FILTER (metric IN {tuple(names)})", sql_type) + f" AS {measure}"
     for measure, (sql_type, *names) in MEASURES.items()
 )
 
@@ -28,7 +26,7 @@ _CELLS = f"""
 SELECT *, header[:-4] AS metric, header[-1]::INT AS quarter_n, {_DESCRIBED} AS described,
        regexp_replace(cell, '[$,]', '', 'g') AS bare,
        regexp_full_match(bare, {NUMBER}) AS is_number,
-       {number("bare", "DECIMAL(38, 10)")} AS amount
+       {scaled("bare")} AS units
 FROM loan_sheets UNPIVOT INCLUDE NULLS (cell FOR header IN (COLUMNS('_q[1-4]$')))
 """
 FIGURES = f"SELECT * FROM ({_CELLS}) WHERE described AND is_number AND metric <> 'disbursements'"
@@ -95,7 +93,8 @@ _ARCHIVED = rf"""
 SELECT file_id, academic_year, ope_id,
        regexp_replace(regexp_replace(name, ' Q[0-9]+', '', 'g'), '^\s+|\s+$', '', 'g') AS metric,
        try_cast(regexp_extract(name, 'Q([0-9]+)', 1) AS INT) AS quarter_n,
-       {number("regexp_replace(cell, '[$,]', '', 'g')", "DECIMAL(38, 10)")} AS amount, described
+       regexp_replace(cell, '[$,]', '', 'g') AS bare,
+       {number("bare", "DECIMAL(38, 10)")} AS amount, {scaled("bare")} AS units, described
 FROM (SELECT file_id, academic_year, {csv_cell("OPE ID")} AS ope_id,
              ({" || ".join(map(csv_cell, SCHOOL_HEADERS))}) IS NOT NULL AS described,
              unnest(header) AS name, unnest(cells) AS cell
@@ -103,7 +102,7 @@ FROM (SELECT file_id, academic_year, {csv_cell("OPE ID")} AS ope_id,
 WHERE name NOT IN {SCHOOL_HEADERS} AND name NOT LIKE 'Disbursements Q%' AND amount IS NOT NULL
 """
 
-ARCHIVED_CELLS = f"SELECT * EXCLUDE (described) FROM ({_ARCHIVED})"
+ARCHIVED_CELLS = f"SELECT * EXCLUDE (bare, units, described) FROM ({_ARCHIVED})"
 
 ARCHIVED_LOAN_FACT = f"""
 WITH cells AS ({_ARCHIVED})
@@ -128,8 +127,7 @@ SELECT drop_date, metric, quarter_n,
             WHEN NOT is_number THEN 'not_numeric' WHEN NOT described THEN 'no_school'
             ELSE 'kept' END AS outcome,
        count(*) AS cell_count,
-       CASE WHEN bool_and(amount IS NOT NULL) FILTER (is_number)
-            THEN try_cast(sum(amount) AS DECIMAL(30, 2)) END AS total
+       {unscaled("sum(units)", "DECIMAL(30, 2)")} AS total
 FROM ({_CELLS}) GROUP BY drop_date, metric, quarter_n, outcome
 """
 
@@ -188,7 +186,7 @@ SELECT *, lag(academic_year) OVER in_time AS previous_year,
            / nullif(lag(loan_amount_usd) OVER in_time, 0) AS growth
 FROM (SELECT ope_id, academic_year, count(DISTINCT quarter_n) AS quarter_count,
              sum(COLUMNS('_amount_usd$'))::DECIMAL(28, 2)
-      FROM (FROM ({LOAN_FACT}) UNION ALL BY NAME FROM ({ARCHIVED_LOAN_FACT}))
+      FROM (FROM ({RESTATED_LOAN_FACT}) UNION ALL BY NAME FROM ({ARCHIVED_LOAN_FACT}))
       GROUP BY ope_id, academic_year)
 WINDOW in_time AS (PARTITION BY ope_id ORDER BY academic_year)
 """

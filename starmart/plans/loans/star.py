@@ -2,31 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import any_of, named
+from starmart.operators.columns import none_null
 from starmart.operators.constraints import misfit_counts
 from starmart.operators.reshape import distinct_dimension
+from starmart.operators.sums import exact_sums
+from starmart.operators.versions import newest
 from starmart.plans.build import Build, Share, unshared
 from starmart.plans.loans.sheet import (
     ACADEMIC_YEAR,
-    find_measures,
     fit_measures,
-    is_figure,
+    has_undated_figure,
     lines_with_figures,
-    measure_sums,
     quarter_lines,
+    undated_headers,
 )
 from starmart.plans.schema import DIM_SCHOOL, FACT_STUDENT_LOAN, LOAN_KEY, LOAN_MEASURES, SCHOOL
 from starmart.sources.landing import ARRIVAL_COLUMNS
 
 
-def school_quarters(sheet: DataFrame) -> DataFrame:
-    """The four measures per school description and quarter, each with `<measure>_cells` summed."""
-    cell_counts = [F.count(name).alias(f"{name}_cells") for name in LOAN_MEASURES]
-    totals = quarter_lines(sheet).groupBy(*SCHOOL, "quarter_n").agg(*measure_sums(), *cell_counts)
-    return fit_measures(totals)
+def school_quarters(sheet: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The four measures per school description and quarter, each with the `<measure>_cells` summed.
+
+    Each is the exact sum of its cells, rounded once. The columns `by` divide the groups further.
+    """
+    keys = [*by, *SCHOOL, "quarter_n"]
+    return fit_measures(exact_sums(quarter_lines(sheet, by), keys, LOAN_MEASURES)).drop("row_count")
+
+
+def latest_quarters(sheet: DataFrame) -> DataFrame:
+    """Each school id and quarter as its latest sound drop gave it, so redeliveries count once.
+
+    A drop is sound for a quarter if it describes the school in one way and gives all four measures.
+    """
+    key = ["ope_id", "quarter_n"]
+    per_drop = school_quarters(sheet, ["drop_date"]).groupBy("drop_date", *key)
+    per_drop = per_drop.agg(
+        F.count("*").alias("descriptions"), *(F.max(name).alias(name) for name in LOAN_MEASURES)
+    )
+    sound = per_drop.where((F.col("descriptions") == 1) & none_null(LOAN_MEASURES))
+    return newest(sound.drop("descriptions"), key, ["drop_date"])
 
 
 def fact_rows(quarters: DataFrame, academic_year: str = ACADEMIC_YEAR) -> DataFrame:
@@ -49,7 +68,7 @@ def build_loans(
     `quarter_n`, so that the load stops instead of losing money.
     """
     sheet = sheet.drop(*ARRIVAL_COLUMNS)
-    undated = [one.header for one in find_measures(sheet.columns) if one.quarter is None]
+    undated = undated_headers(sheet.columns)
     if undated:
         sheet = share(sheet)
     quarters = share(school_quarters(sheet))
@@ -60,7 +79,7 @@ def build_loans(
     }
     misfits = misfit_counts(quarters, too_large)
     if undated:
-        stray = any_of(is_figure(named(header)) for header in undated)
+        stray = has_undated_figure(sheet.columns)
         misfits = misfits.unionByName(misfit_counts(sheet, {(fact, "quarter_n"): stray}))
     tables = {
         DIM_SCHOOL: distinct_dimension(quarters, SCHOOL),

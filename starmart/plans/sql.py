@@ -16,6 +16,21 @@ def number(text: str, sql_type: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, {NUMBER}) THEN try_cast({text} AS {sql_type}) END"
 
 
+def scaled(text: str) -> str:
+    """A decimal literal as an integer of any length, counted in units of 1e-60."""
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)', 1) AS INT), 0)"
+    zeros = rf"60 + {exponent} - length(regexp_extract({text}, '\.([0-9]*)', 1))"
+    digits = f"regexp_replace({text}, '[eE].*|[^0-9-]', '', 'g') || repeat('0', {zeros})"
+    return f"CASE WHEN regexp_full_match({text}, {NUMBER}) THEN ({digits})::BIGNUM END"
+
+
+def unscaled(total: str, sql_type: str) -> str:
+    """A sum of `scaled` numbers, rounded to `sql_type`; null if it does not fit."""
+    padded = f"regexp_replace(({total})::VARCHAR, '([0-9])', repeat('0', 60) || '\\1')"
+    cut = f"regexp_replace({padded}, '([0-9]{{6}})[0-9]{{54}}$', '.\\1')"
+    return f"try_cast(try_cast({cut} AS DECIMAL(38, 6)) AS {sql_type})"
+
+
 def csv_lines(table: str) -> str:
     """Per file of `table`: its `header` and its `records`, as lists of unquoted cells."""
     return rf"""

@@ -3,32 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starmart.plans.loans.sheet import (
-    SHEETS_SCHEMA,
-    fit_measures,
-    from_landing,
-    measure_sums,
-    quarter_lines,
-)
+
+from starmart.operators.sums import BLOCK, carry_blocks, sum_blocks
+from starmart.plans.loans.sheet import SHEETS_SCHEMA, fit_measures, from_landing, quarter_lines
 from starmart.plans.schema import LOAN_MEASURES
 from starmart.streaming.job import LARGE_STATE, RunningTotals
 
+SCHOOL_QUARTER = ("ope_id", "quarter_n")
+
 
 class LoanTotals(RunningTotals):
     """Keep the four loan measures summed per school id and quarter.
 
-    State and stored totals keep full precision, so batch boundaries cannot move a cent.
+    State and stored totals keep every digit, so batch boundaries cannot move a cent.
     """
 
     arrival_schema = SHEETS_SCHEMA
     settings = LARGE_STATE
-    key = ("ope_id", "quarter_n")
+    key = (*SCHOOL_QUARTER, BLOCK)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        lines = quarter_lines(from_landing(arriving))
-        return lines.groupBy(*self.key).agg(F.count("*").alias("line_count"), *measure_sums())
+        return sum_blocks(quarter_lines(from_landing(arriving)), SCHOOL_QUARTER, LOAN_MEASURES)
 
     def result(self) -> DataFrame:
-        return fit_measures(self.totals.read()).select(*self.key, "line_count", *LOAN_MEASURES)
+        totals = fit_measures(carry_blocks(self.totals.read(), SCHOOL_QUARTER, LOAN_MEASURES))
+        return totals.selectExpr(*SCHOOL_QUARTER, "row_count AS line_count", *LOAN_MEASURES)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, time, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.banking import queries as banking
 from starmart.plans.indicators import queries as indicators
-from starmart.plans.loans.sheet import fit_measures, from_landing, measure_sums, quarter_lines
+from starmart.plans.loans.sql import FIGURES, SUMS
 from starmart.plans.schema import CAMPAIGN_COLUMNS
 from starmart.sources.landing import read_landing
 from starmart.streaming.contacts import (
@@ -22,7 +23,8 @@ from starmart.streaming.contacts import (
 from starmart.streaming.indicators import IndicatorFiles
 from starmart.streaming.loans import LoanTotals
 from tests import odd_tables
-from tests.helpers import assert_rows
+from tests.examples import AWKWARD_SUMS
+from tests.helpers import assert_rows, run_sql
 
 TABLES = odd_tables.generate()
 
@@ -87,10 +89,27 @@ def test_late_rows_correct_their_own_hour(feed):
     assert_rows(feed(HourlyConversion, "bank_contacts").result(), expected)
 
 
-def test_loan_totals_do_not_depend_on_batches(spark, odd_dir, feed):
-    lines = quarter_lines(from_landing(read_landing(spark, odd_dir, "loan_sheets")))
-    at_once = fit_measures(lines.groupBy("ope_id", "quarter_n").agg(F.count("*"), *measure_sums()))
-    assert_rows(feed(LoanTotals, "loan_sheets").result(), at_once.collect())
+def test_loan_totals_keep_every_digit_across_batches(spark, tmp_path):
+    job = LoanTotals(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    for batch in range(3):
+        lines = [
+            odd_tables.sheet_line(batch, ope_id=str(school), loan_amount_usd_q1=cells[batch])
+            for school, (cells, _) in enumerate(AWKWARD_SUMS)
+            if batch < len(cells)
+        ]
+        odd_tables.write_rows(tmp_path / "in" / f"{batch}.parquet", "loan_sheets", lines)
+        job.catch_up()
+    totals = job.result().select("ope_id", "line_count", "recipients_n", "loan_amount_usd")
+    expected = [
+        (str(school), len(cells), 10 * len(cells), total and Decimal(total))
+        for school, (cells, total) in enumerate(AWKWARD_SUMS)
+    ]
+    assert_rows(totals, expected)
+
+
+def test_loan_totals_do_not_depend_on_batches(odd_dir, feed):
+    at_once = f"SELECT ope_id, quarter_n, count(DISTINCT row_id), {SUMS} FROM ({FIGURES}) GROUP BY 1, 2"
+    assert_rows(feed(LoanTotals, "loan_sheets").result(), run_sql(at_once, odd_dir)[1])
 
 
 def test_the_latest_file_wins_in_any_order_of_arrival(spark, odd_dir, feed):
