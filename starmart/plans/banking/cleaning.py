@@ -40,9 +40,14 @@ CONTACT_YEAR = 1900
 FALLBACK_DATE = date(2024, 1, 1)
 
 
-def read_contacts(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_contacts(spark: SparkSession, path: str) -> DataFrame:
     """Raw contacts from CSV, whatever the headers' case. A missing source column is an error."""
-    rows = normalize_headers(scan_csv(spark, path, multiline=multiline))
+    return as_contacts(scan_csv(spark, path))
+
+
+def as_contacts(records: DataFrame) -> DataFrame:
+    """CSV records as `read_contacts` gives them."""
+    rows = normalize_headers(records)
     field_of = {header: field for field, header in HEADER_OF.items()}
     return require_columns(rows, field_of).withColumnsRenamed(field_of)
 

@@ -141,10 +141,10 @@ def drop_drift(raw: DataFrame) -> DataFrame:
     now, before = F.col("share"), F.col("previous_share")
     share = F.col("row_count") / F.col("drop_rows")
     is_current = F.col("counted_drop") == F.col("drop_date")
-    counts = value_counts(raw, CATEGORY_FIELDS, by=["drop_date"])
+    counts = checkpoint(value_counts(raw, CATEGORY_FIELDS, by=["drop_date"]))
     return (
         counts.withColumnRenamed("drop_date", "counted_drop")
-        .join(F.broadcast(_comparisons(raw)), "counted_drop")
+        .join(F.broadcast(_comparisons(counts)), "counted_drop")
         .groupBy("drop_date", "field_name", "previous_drop", "value")
         .agg(
             F.sum(F.when(is_current, share)).alias("share"),
@@ -159,13 +159,14 @@ def drop_drift(raw: DataFrame) -> DataFrame:
     )
 
 
-def _comparisons(raw: DataFrame) -> DataFrame:
+def _comparisons(counts: DataFrame) -> DataFrame:
     """Both sides of each pair of consecutive drops: at most two short rows per calendar day."""
-    sizes = dict(raw.groupBy("drop_date").count().collect())
+    one_field = counts.where(F.col("field_name") == CATEGORY_FIELDS[0])
+    sizes = dict(one_field.groupBy("drop_date").sum("row_count").collect())
     sides = (
         {"drop_date": day, "previous_drop": before, "counted_drop": side, "drop_rows": sizes[side]}
         for before, day in pairwise(sorted(sizes))
         for side in (before, day)
     )
     schema = "drop_date date, previous_drop date, counted_drop date, drop_rows bigint"
-    return literal_rows(raw.sparkSession, sides, schema)
+    return literal_rows(counts.sparkSession, sides, schema)

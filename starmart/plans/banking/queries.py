@@ -14,6 +14,7 @@ from starmart.plans.banking.cleaning import CLEAN_COLUMNS, clean_contacts, hand_
 from starmart.plans.banking.clusters import cluster_contacts
 from starmart.plans.banking.features import client_features
 from starmart.plans.banking.imputation import impute_education
+from starmart.plans.banking.information import rank_fields
 from starmart.plans.banking.propensity import score_latest_drop
 from starmart.plans.schema import (
     CAMPAIGN_COLUMNS,
@@ -147,6 +148,11 @@ def conversion_by_balance_decile(spark: SparkSession, data_dir: str) -> DataFram
     return reports.by_balance_decile(_cleaned(spark, data_dir))
 
 
+def conversion_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact fields ranked by how much they tell about subscribing."""
+    return rank_fields(_cleaned(spark, data_dir))
+
+
 def segment_confidence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments ranked by the conversion rate they can be trusted to reach."""
     return reports.confidence_ranking(_cleaned(spark, data_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
@@ -40,12 +40,17 @@ def cube(cleaned: DataFrame) -> DataFrame:
     return cells.select("rolled_up", *CUBE_DIMENSIONS, *conversion_columns())
 
 
+def contact_month() -> Column:
+    """The month of a cleaned contact, or 0 if its day was impossible."""
+    undated = F.col("contact_date") == day_literal(FALLBACK_DATE)
+    return F.when(undated, 0).otherwise(F.month("contact_date"))
+
+
 def by_month_and_channel(cleaned: DataFrame) -> DataFrame:
     """Volume, conversion and exact median call length; month 0 holds the undatable contacts."""
-    undated = F.col("contact_date") == day_literal(FALLBACK_DATE)
     group = ["month_n", "contact"]
     histogram = checkpoint(
-        cleaned.withColumn("month_n", F.when(undated, 0).otherwise(F.month("contact_date")))
+        cleaned.withColumn("month_n", contact_month())
         .groupBy(*group, "duration")
         .agg(*conversion_counts(), F.count("duration").alias("timed"))
     )
@@ -97,8 +102,9 @@ def by_previous_outcome(cleaned: DataFrame) -> DataFrame:
         .otherwise("365+")
     )
     rate = ratio("total_subscribed", "answered")
-    overall = cleaned.agg(*conversion_counts()).select(rate).scalar()
     groups = cleaned.groupBy("poutcome", recency.alias("recency")).agg(*conversion_counts())
+    groups = checkpoint(groups)
+    overall = groups.agg(*summed_counts()).select(rate).scalar()
     return groups.select(
         "poutcome", "recency", *conversion_columns(), ratio(rate, overall).alias("lift")
     )

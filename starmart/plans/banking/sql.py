@@ -283,3 +283,31 @@ FREQUENT_PROFILES = f"""{WITH_CLEAN}
 SELECT {_PROFILE}, count(*) AS approx_contacts
 FROM clean GROUP BY {_PROFILE} HAVING count(*) >= 0.002 * (SELECT count(*) FROM clean)
 """
+
+_CLASSES = {
+    **{name: f'"{name}"' for name in "job marital education default contact poutcome".split()},
+    "month": "CASE WHEN year(contact_date) = 1900 THEN month(contact_date) ELSE 0 END",
+    **{
+        name: f"""CASE WHEN {name} IS NOT NULL THEN
+            10 * (rank() OVER (ORDER BY {name} NULLS LAST) - 1) // count({name}) OVER () END"""
+        for name in "age balance duration campaign pdays previous".split()
+    },
+}
+_CLASSIFIED = " UNION ALL ".join(
+    f"""SELECT '{name}' AS field_name, ({value})::VARCHAR AS class, subscribed
+        FROM clean WHERE subscribed IS NOT NULL"""
+    for name, value in _CLASSES.items()
+)
+
+FIELD_INFORMATION = f"""{WITH_CLEAN},
+cells AS (
+    SELECT field_name, class, count(*) AS joint, sum(joint) OVER (PARTITION BY field_name) AS total,
+           sum(joint) OVER (PARTITION BY field_name, class) AS of_class,
+           sum(joint) OVER (PARTITION BY field_name, subscribed) AS of_answer
+    FROM ({_CLASSIFIED}) GROUP BY field_name, class, subscribed)
+SELECT *, (row_number() OVER (ORDER BY information_bits DESC, field_name))::INT AS field_rank
+FROM (SELECT field_name, count(DISTINCT [class]) AS class_count,
+             round(sum(joint / total * log2(joint * total / (of_class * of_answer))), 9)
+                 AS information_bits
+      FROM cells GROUP BY field_name)
+"""

@@ -112,5 +112,6 @@ class GrowingStar:
 
 def _prepare_drop(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A drop's distinct profiles, and its cleaned contacts numbered in order of arrival."""
-    contacts = clean_contacts(number_rows(raw.drop("written_at"), "arrival_no", ["row_id"]))
+    cleaned = clean_contacts(raw).select("row_id", "drop_date", *CLEAN_COLUMNS)
+    contacts = number_rows(cleaned, "arrival_no", ["row_id"])
     return checkpoint(client_profiles(contacts)), contacts

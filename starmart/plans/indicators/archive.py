@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.reshape import flatten_nested
+from starmart.operators.reshape import compute_once, flatten_nested
 from starmart.plans.indicators.records import (
     JSON_SCHEMA,
     RECORD_SCHEMA,
@@ -13,6 +13,7 @@ from starmart.plans.indicators.records import (
     rename_record,
     series_of,
 )
+from starmart.session import materialize
 from starmart.sources.json_files import json_array_size, parse_json_array
 
 ENTRY_COLUMNS = (
@@ -20,20 +21,26 @@ ENTRY_COLUMNS = (
 )
 
 
-def scan_entries(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame) -> DataFrame:
+    """Parse each file once into its `records`. Only a malformed file keeps its text instead."""
+    parsed = compute_once(files, {"records": parse_json_array(F.col("file_text"), JSON_SCHEMA)})
+    unread_text = F.when(F.isnull("records"), F.col("file_text"))
+    return materialize(parsed.withColumn("file_text", unread_text), "parsed-files")
+
+
+def scan_entries(parsed: DataFrame) -> DataFrame:
     """One row per non-null year entry, with `file_id` and its three positions in the file.
 
     A malformed file gives no rows at all, not even from the part before the damage.
     """
-    parsed = parse_json_array(F.col("file_text"), JSON_SCHEMA)
-    elements = files.select("file_id", F.posexplode(parsed).alias("record_position", "record"))
+    elements = parsed.select("file_id", F.posexplode("records").alias("record_position", "record"))
     records = elements.select("file_id", "record_position", "record.*")
     series = series_of(rename_record(records, JSON_SCHEMA, RECORD_SCHEMA))
     return parse_entries(flatten_nested(series, "year_entries", "entry_position", keep_nulls=False))
 
 
-def malformed_files(files: DataFrame) -> DataFrame:
-    """The files that `scan_entries` cannot read, whole, with the `reason`."""
+def malformed_files(parsed: DataFrame) -> DataFrame:
+    """The files that `parse_files` could not read, whole, with the `reason`."""
     text = F.col("file_text")
     reason = F.when(json_array_size(text).isNull(), "not_one_json_array").otherwise("other_nesting")
-    return files.where(parse_json_array(text, JSON_SCHEMA).isNull()).withColumn("reason", reason)
+    return parsed.where(F.isnull("records")).drop("records").withColumn("reason", reason)

@@ -38,7 +38,7 @@ def indicator_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_json_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The year entries of all archived JSON files. Malformed files are listed in a stored table."""
-    files = read_landing(spark, data_dir, "indicator_files")
+    files = archive.parse_files(read_landing(spark, data_dir, "indicator_files"))
     malformed = archive.malformed_files(files).select("file_id", "file_name", "reason")
     store(malformed, output_path(spark, target, "malformed_indicator_files"))
     return archive.scan_entries(files).select(*archive.ENTRY_COLUMNS)
@@ -78,6 +78,11 @@ def indicator_country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_ranking(_values(spark, data_dir))
 
 
+def indicator_world_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each indicator's yearly range and median over all countries, and its mean per resident."""
+    return reports.world_summary(_values(spark, data_dir))
+
+
 def indicator_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year change and five-year moving mean of every series."""
     return reports.yearly_change(_values(spark, data_dir))

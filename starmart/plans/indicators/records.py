@@ -53,9 +53,12 @@ def rename_record(rows: DataFrame, source: StructType, target: StructType) -> Da
     return rows.select(*others, *renamed)
 
 
-def read_records(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
-    """Country records from JSON array files, or from JSON Lines."""
-    records = scan_nested_json(spark, path, JSON_SCHEMA, lines)
+def read_records(
+    spark: SparkSession, path: str, lines: bool = False, extra_key: str | None = None
+) -> DataFrame:
+    """Country records from JSON array files or JSON Lines, with the text under `extra_key` too."""
+    schema = StructType([*JSON_SCHEMA]).add(extra_key, "string") if extra_key else JSON_SCHEMA
+    records = scan_nested_json(spark, path, schema, lines)
     return rename_record(records, JSON_SCHEMA, RECORD_SCHEMA)
 
 

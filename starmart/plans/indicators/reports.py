@@ -13,17 +13,19 @@ from starmart.functions.numbers import ratio
 from starmart.operators.joins import lookup
 from starmart.operators.reshape import stack
 from starmart.plans.indicators.records import OBSERVATION_KEY, SERIES
-from starmart.session import checkpoint
+from starmart.session import checkpoint, materialize
 
+RESIDENTS = "POP.RESIDENTS"
 # The headline indicators and their panel columns.
 HEADLINES = {
     "ECO.OUTPUT": "total_output",
-    "POP.RESIDENTS": "residents",
+    RESIDENTS: "residents",
     "PRC.BASKET": "price_index",
     "LAB.JOBLESS": "jobless_share",
 }
 COUNTRY_YEAR = ("country_code", "year")
 DECIMALS = 9
+MAX_BINARY_EXPONENT = 1023
 
 # The upper quartile of the standard normal, which puts the median distance on a z-score's scale.
 NORMAL_QUARTILE = 0.6745
@@ -52,6 +54,33 @@ def country_ranking(values: DataFrame) -> DataFrame:
     )
 
 
+def world_summary(values: DataFrame) -> DataFrame:
+    """Range, exact median and mean weighted by residents, per indicator and year.
+
+    A country weighs as much as its latest positive number of residents up to that year. Without
+    one, it is left out of the mean only.
+    """
+    values = materialize(values, "current-values")
+    value, weight = F.col("value"), F.col("weight")
+    counted = F.when((F.col("indicator_code") == RESIDENTS) & (value > 0), value)
+    so_far = Window.partitionBy("country_code").orderBy("year")
+    weights = values.groupBy(*COUNTRY_YEAR).agg(F.max(counted).alias("weight"))
+    weights = weights.withColumn("weight", F.last(weight, ignorenulls=True).over(so_far))
+    return (
+        lookup(values, checkpoint(weights), COUNTRY_YEAR)
+        .groupBy("indicator_code", "year")
+        .agg(
+            F.count("*").alias("country_count"),
+            F.min(value).alias("min_value"),
+            F.median(value).alias("median_value"),
+            F.max(value).alias("max_value"),
+            F.count(weight).alias("weighted_countries"),
+            F.sum(weight).alias("residents_covered"),
+            F.round(F.sum(value * weight) / F.sum(weight), DECIMALS).alias("weighted_mean"),
+        )
+    )
+
+
 def yearly_change(values: DataFrame) -> DataFrame:
     """Change from exactly the year before, and the mean of the last five calendar years."""
     by_year = _by_year()
@@ -130,6 +159,7 @@ def headline_correlation(values: DataFrame, min_pairs: int = 3) -> DataFrame:
     Each value meets the one panel row of its country and year, so it makes at most four pairs.
     """
     code, headline = F.col("indicator_code"), F.col("headline_code")
+    values = materialize(values, "current-values")
     beside_panel = lookup(values, checkpoint(country_year_panel(values)), COUNTRY_YEAR)
     lines = [{"headline_code": F.lit(one), "base": F.col(HEADLINES[one])} for one in HEADLINES]
     # Two headlines are correlated once and mirrored afterwards, so both directions agree exactly.
@@ -137,6 +167,7 @@ def headline_correlation(values: DataFrame, min_pairs: int = 3) -> DataFrame:
     pairs = stack(beside_panel, ["indicator_code", "value"], lines).where(
         F.col("base").isNotNull() & (~both_headlines | (headline < code))
     )
+    pairs = _scaled_to_unit(pairs, ["headline_code", "indicator_code"], ["base", "value"])
     both_vary = (F.min("base") < F.max("base")) & (F.min("value") < F.max("value"))
     pearson = ratio(F.covar_pop("base", "value"), F.stddev_pop("base") * F.stddev_pop("value"))
     correlated = pairs.groupBy(headline, code).agg(
@@ -188,6 +219,21 @@ def trend_forecast(values: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
+def _scaled_to_unit(rows: DataFrame, group: list[str], columns: list[str]) -> DataFrame:
+    """Bring each column's greatest magnitude per group near 1, so that squares stay in range.
+
+    Dividing by a power of two changes no digit.
+    """
+
+    def scale(name: str) -> Column:
+        exponent = F.floor(F.log2(F.max(F.abs(name))))
+        return F.pow(2, F.least(F.zeroifnull(exponent), F.lit(MAX_BINARY_EXPONENT)))
+
+    scales = rows.groupBy(*group).agg(*(scale(name).alias(f"_{name}_scale") for name in columns))
+    scaled = {name: F.col(name) / F.col(f"_{name}_scale") for name in columns}
+    return lookup(rows, checkpoint(scales), group).withColumns(scaled)
+
+
 def _year() -> Column:
     """The year, widened so that differences between mistyped years cannot overflow."""
     return F.col("year").cast("bigint")

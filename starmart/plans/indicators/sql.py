@@ -163,6 +163,17 @@ FROM (SELECT *, year::BIGINT - lag(year) OVER (PARTITION BY {_SERIES} ORDER BY y
 GROUP BY indicator_code
 """
 
+WORLD_SUMMARY = f"""{_WITH_CURRENT}
+SELECT v.indicator_code, v.year, count(*) AS country_count, min(v.value) AS min_value,
+       median(v.value) AS median_value, max(v.value) AS max_value,
+       count(w.value) AS weighted_countries, sum(w.value) AS residents_covered,
+       round(sum(v.value * w.value) / sum(w.value), 9) AS weighted_mean
+FROM latest v
+ASOF LEFT JOIN (FROM latest WHERE indicator_code = 'POP.RESIDENTS' AND value > 0) w
+    ON v.country_code = w.country_code AND v.year >= w.year
+GROUP BY v.indicator_code, v.year
+"""
+
 HEADLINE_CORRELATION = f"""{_WITH_CURRENT}
 SELECT h.indicator_code AS headline_code, o.indicator_code, count(*) AS pair_count,
        CASE WHEN count(DISTINCT h.value) > 1 AND count(DISTINCT o.value) > 1

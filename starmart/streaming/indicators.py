@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.columns import none_null
 from starmart.operators.versions import newest
-from starmart.plans.indicators.archive import malformed_files, scan_entries
+from starmart.plans.indicators.archive import malformed_files, parse_files, scan_entries
 from starmart.plans.indicators.records import OBSERVATION_KEY
 from starmart.plans.schema import FACT_INDICATOR_VALUE
 from starmart.sources.landing import FILE_SCHEMA
@@ -33,9 +33,9 @@ class IndicatorFiles(StreamJob):
         self.quarantine = StoredTable(spark, f"{target}/quarantine", QUARANTINE_SCHEMA)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        self.quarantine.append(malformed_files(batch), label)
-        entries = scan_entries(batch).where(none_null([*OBSERVATION_KEY, "value"]))
+        label, parsed = batch_label(batch_id), parse_files(batch)
+        self.quarantine.append(malformed_files(parsed), label)
+        entries = scan_entries(parsed).where(none_null([*OBSERVATION_KEY, "value"]))
         entries = entries.select(*OBSERVATION_KEY, "value", *TEXT_ORDER)
         latest = newest(entries, OBSERVATION_KEY, TEXT_ORDER)
         self.values.upsert(latest.select(*OBSERVATION_KEY, "value", "file_id"), label)
