@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -18,11 +20,13 @@ from starmart.plans.loans import queries as loans
 from starmart.plans.loans.sheet import ACADEMIC_YEAR
 from starmart.plans.schema import TABLES
 from starmart.plans.warehouse import queries as warehouse
+from starmart.plans.warehouse.catalog import DEFAULT_SCHEMA, register
 from starmart.plans.warehouse.delivery import SUBJECTS, Delivery
 from starmart.plans.warehouse.extract import file_manifest
 from starmart.plans.warehouse.intake import land_files, land_records
-from starmart.plans.warehouse.publish import publish, register
+from starmart.plans.warehouse.publish import publish
 from starmart.plans.warehouse.refresh import RETRIES, RETRY_DELAY_SECONDS, refresh_in_order
+from starmart.plans.warehouse.screening import screen_deliveries
 from starmart.plans.warehouse.storage import Warehouse
 from starmart.session import build_session
 from starmart.sources.files import read_texts
@@ -65,16 +69,25 @@ def _refresh(options: argparse.Namespace) -> int:
         options.target,
         retries=options.retries,
         delay_seconds=options.retry_delay,
+        catalog_schema=options.schema,
     )
     print(*outcomes, sep="\n")
     return int(any(outcome.broken_rules for outcome in outcomes))
 
 
+def _screen(options: argparse.Namespace) -> int:
+    """Check that CSV deliveries can be read without shifting cells; exit with 1 if one cannot."""
+    screenings = screen_deliveries(build_session(), ((options.subject, one) for one in options.paths))
+    for path, screening in zip(options.paths, screenings):
+        print(f"{path}: {screening}")
+    return int(any(screening.status != "readable" for screening in screenings))
+
+
 def _land(options: argparse.Namespace) -> None:
     """Add each day's records, valid or not, to the landing tables."""
     spark = build_session()
     for delivery in _deliveries(options):
-        land_records(spark, delivery, options.data)
+        land_records(spark, delivery, options.data, options.time_column)
 
 
 def _archive(options: argparse.Namespace) -> None:
@@ -148,7 +161,6 @@ def _deliveries(options: argparse.Namespace) -> list[Delivery]:
             day,
             **{name: path.replace("{date}", day.isoformat()) for name, path in patterns.items()},
             academic_year=options.academic_year,
-            multiline_csv=not options.single_line_csv,
             json_lines=options.json_lines,
         )
         for day in options.date
@@ -156,10 +168,13 @@ def _deliveries(options: argparse.Namespace) -> list[Delivery]:
 
 
 def _write_or_show(result: DataFrame, output: str | None) -> None:
+    """Store the result as Parquet, or print all of it as CSV, one partition at a time."""
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        printer = csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(result.columns)
+        printer.writerows(result.toLocalIterator())
 
 
 def _add_sources(parser: argparse.ArgumentParser, required: bool) -> None:
@@ -172,7 +187,6 @@ def _add_delivery(parser: argparse.ArgumentParser) -> None:
     dates = "one or more drop dates; each replaces {date} in the source paths"
     parser.add_argument("--date", type=date.fromisoformat, nargs="+", required=True, help=dates)
     _add_sources(parser, required=False)
-    parser.add_argument("--single-line-csv", action="store_true", help="no cell has a line break")
     parser.add_argument("--json-lines", action="store_true", help="one country record per line")
 
 
@@ -188,10 +202,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh)
     _add_delivery(refresh)
     refresh.add_argument("--target", required=True, help="the warehouse folder")
+    refresh.add_argument("--schema", help="a catalog schema, such as ml, to serve the tables in")
     refresh.add_argument("--academic-year", default=ACADEMIC_YEAR)
     refresh.add_argument("--retries", type=int, default=RETRIES)
     refresh.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds")
 
+    screen = command("screen", _screen)
+    screen.add_argument("subject", choices=("bank", "loans"))
+    screen.add_argument("paths", nargs="+", help="one file, folder or glob per delivery")
+
     command("status", _status).add_argument("--warehouse", required=True)
 
     sql = command("sql", _sql)
@@ -201,16 +220,16 @@ def _parser() -> argparse.ArgumentParser:
 
     catalog = command("register", _register)
     catalog.add_argument("--warehouse", required=True)
-    catalog.add_argument("--schema", default="ml")
+    catalog.add_argument("--schema", default=DEFAULT_SCHEMA)
 
     copy = command("publish", _publish)
     copy.add_argument("--warehouse", required=True)
     copy.add_argument("--url", required=True, help="a JDBC URL")
-    copy.add_argument("--schema", default="ml")
+    copy.add_argument("--schema", default=DEFAULT_SCHEMA)
     copy.add_argument("--properties", type=Path, help="a JSON file of connection properties")
     copy.add_argument("--connections", type=int, default=8, help="parallel writers per table")
 
-    command("ddl", _ddl).add_argument("--schema", default="ml")
+    command("ddl", _ddl).add_argument("--schema", default=DEFAULT_SCHEMA)
 
     extract = command("extract", _extract)
     _add_sources(extract, required=True)
@@ -219,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     land = command("land", _land)
     _add_delivery(land)
     land.add_argument("--data", required=True, help="the folder of landing tables")
+    land.add_argument("--time-column", help="the header or key that says when a record was written")
     land.set_defaults(academic_year=ACADEMIC_YEAR)
 
     archive = command("archive", _archive)

@@ -15,6 +15,8 @@ from starmart.operators.tables import TableSpec
 from starmart.session import checkpoint
 
 BROKEN_RULES = "broken_rules"
+# If a table has this column, null and length counts take each row that many times.
+COPIES = "_copies"
 
 # A table's name and the name of one of its columns.
 ColumnId = tuple[str, str]
@@ -37,8 +39,8 @@ def null_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """For each required column, the rows checked and the rows with a null."""
     figures = {
         (spec.name, field.name): {
-            "checked_rows": F.count("*"),
-            "bad_rows": F.count_if(F.isnull(field.name)),
+            "checked_rows": _count_copies(rows, F.lit(True)),
+            "bad_rows": _count_copies(rows, F.isnull(field.name)),
         }
         for field in spec.loaded_fields
         if field.required
@@ -52,7 +54,7 @@ def length_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
         (spec.name, field.name): {
             "max_allowed": F.lit(field.max_length),
             "longest": F.max(F.length(field.name)),
-            "bad_rows": F.count_if(is_longer(F.col(field.name), field.max_length)),
+            "bad_rows": _count_copies(rows, is_longer(F.col(field.name), field.max_length)),
         }
         for field in spec.loaded_fields
         if field.max_length
@@ -100,6 +102,11 @@ def split_by_rules(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFra
     return judged.where(sound).drop(BROKEN_RULES), judged.where(~sound)
 
 
+def _count_copies(rows: DataFrame, condition: Column) -> Column:
+    copies = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+    return F.zeroifnull(F.sum(F.when(condition, copies)))
+
+
 @cache
 def _summary_aggregates(spec: TableSpec) -> tuple[list[Column], list[Column]]:
     """Aggregates that flag broken rules per unique key, and those that total the keys."""

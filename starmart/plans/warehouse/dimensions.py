@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import day_literal
 from starmart.operators.constraints import breaks_row_rule
 from starmart.operators.reshape import union_all
 from starmart.operators.tables import TableSpec, to_table
@@ -34,30 +36,34 @@ def dimension_mentions(contacts: DataFrame, sheet: DataFrame, records: DataFrame
     }
 
 
-def turnover(mentions: Mentions) -> DataFrame:
+def turnover(mentions: Mentions, rejected_drops: Iterable[date]) -> DataFrame:
     """Per dimension and drop that gives it rows: the rows built, added, kept and removed.
 
     A reload replaces whole tables, so a delivery that lacks half the schools is valid and silently
-    removes them. `previous_drop` is the last earlier drop that gave the dimension rows, since an
-    empty table is not loaded. Rows are compared whole, without keys and before validation.
+    removes them. Rows are compared whole, without keys, with those stored from `previous_drop`: the
+    last earlier drop that was accepted and gave the dimension rows. A drop that is not `accepted`
+    changes nothing; its counts say what it would have changed.
     """
-    sightings = union_all(_sightings(rows, spec) for spec, rows in mentions.items())
+    accepted = ~F.col("drop_date").isin([day_literal(day) for day in rejected_drops])
+    sightings = union_all(_sightings(rows, spec, accepted) for spec, rows in mentions.items())
     drops = sightings.groupBy("table_name", "drop_date").agg(
         F.sum("count").alias("built_rows"),
         F.max("last_seen").alias("last_seen"),
         F.max_by("count", "last_seen").alias("seen_then"),
     )
-    in_time = Window.partitionBy("table_name").orderBy("drop_date")
-    previous_drop = F.lag("drop_date").over(in_time)
+    stored = F.when(accepted, F.struct("drop_date", "built_rows"))
+    stored = F.max(stored).over(_earlier_drops(["table_name"]))
+    previous_drop = stored["drop_date"]
     kept = F.when(F.col("last_seen") == previous_drop, F.col("seen_then")).otherwise(0)
     return drops.select(
         "table_name",
         "drop_date",
+        accepted.alias("accepted"),
         previous_drop.alias("previous_drop"),
         "built_rows",
         (F.col("built_rows") - kept).alias("added_rows"),
         kept.alias("kept_rows"),
-        (F.zeroifnull(F.lag("built_rows").over(in_time)) - kept).alias("removed_rows"),
+        (F.zeroifnull(stored["built_rows"]) - kept).alias("removed_rows"),
     )
 
 
@@ -99,11 +105,15 @@ def _winners(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _sightings(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each drop's distinct rows, counted by the earlier drop in which they were `last_seen`."""
+def _earlier_drops(group: list[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy("drop_date").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _sightings(rows: DataFrame, spec: TableSpec, accepted: Column) -> DataFrame:
+    """Each drop's distinct rows, counted by the accepted drop in which they were `last_seen`."""
     attributes = [field.name for field in spec.fields]
     # After `distinct`, a window holds at most one row per day.
-    last_seen = F.lag("drop_date").over(Window.partitionBy(*attributes).orderBy("drop_date"))
+    last_seen = F.max(F.when(accepted, F.col("drop_date"))).over(_earlier_drops(attributes))
     return (
         rows.select("drop_date", *attributes)
         .distinct()

@@ -6,10 +6,14 @@ valid or not, so that history, audits and models have something to look back on.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
+from starmart.operators.columns import named
 from starmart.operators.ordering import number_rows
 from starmart.parallel import map_concurrently
 from starmart.plans.banking.cleaning import SOURCE_FIELDS
@@ -18,27 +22,31 @@ from starmart.plans.warehouse.delivery import Delivery
 from starmart.sources.files import read_texts
 from starmart.sources.landing import FILE_TABLES, ROW_TABLES, landing_path
 from starmart.sources.paths import is_committed
+from starmart.sources.store import StoredTable
 
 # Each day owns a range of ids, so that later rows have greater ids without any look-up.
 ROW_IDS_PER_DAY = 10**13
 
 
-def land_records(spark: SparkSession, delivery: Delivery, data_dir: str) -> None:
+def land_records(
+    spark: SparkSession, delivery: Delivery, data_dir: str, time_column: str | None = None
+) -> None:
     """Add one day's records to the row tables, as a partition of their own.
 
-    A day that has landed is left alone. The files do not say when a record was written, so
-    `written_at` is the start of the drop date.
+    A day that has landed is left alone. `time_column` is the CSV header or JSON key under which the
+    sender says when it wrote a record, as an ISO timestamp in UTC. That becomes `written_at`, which
+    is null where it is not given or unreadable.
     """
     day = delivery.drop_date
-    written_at = day_literal(day).cast("timestamp_ntz").alias("written_at")
 
     def land(subject: str) -> None:
         partition = f"{landing_path(data_dir, ROW_TABLES[subject])}/drop_date={day}"
         if is_committed(spark, partition):
             return
-        records = _in_landing_layout(delivery.read(spark, subject), subject)
+        records = _with_written_at(delivery.read(spark, subject, time_column), time_column)
+        records = _in_landing_layout(records, subject)
         numbered = number_rows(records, "row_id", start=day.toordinal() * ROW_IDS_PER_DAY)
-        numbered.select("row_id", written_at, *records.columns).write.parquet(partition, "append")
+        numbered.select("row_id", *records.columns).write.parquet(partition, "append")
 
     map_concurrently(spark, land, delivery.subjects)
 
@@ -46,10 +54,11 @@ def land_records(spark: SparkSession, delivery: Delivery, data_dir: str) -> None
 def land_files(
     spark: SparkSession, subject: str, path: str, data_dir: str, academic_year: str | None = None
 ) -> None:
-    """Add the files at `path`, unparsed, to a subject's file table, unless they are there already.
+    """Add the files at `path`, unparsed, to a subject's file table, if they are new or changed.
 
-    This is the way in for archives, whose files each have a layout of their own. Loan sheets do not
-    name their academic year, so it must be given.
+    A corrected file lands beside its earlier text, with a greater `file_id`. This is the way in for
+    archives, whose files each have a layout of their own. Loan sheets do not name their academic
+    year, so it must be given.
     """
     if (subject == "loans") != (academic_year is not None):
         raise ValueError("Loan files, and only they, need an academic year")
@@ -58,14 +67,73 @@ def land_files(
     if is_committed(spark, table):
         landed = spark.read.parquet(table)
         last_id = landed.agg(F.max("file_id")).first()[0] or 0
-        new = files.join(landed, "file_name", "left_anti").select(*files.columns)
-        files = new.withColumn("file_id", F.col("file_id") + last_id)
+        new = _changed(_with_checksum(files), _with_checksum(landed), ["file_name"], "file_id")
+        files = new.select(*files.columns).withColumn("file_id", F.col("file_id") + last_id)
     if academic_year is not None:
         files = files.withColumn("academic_year", F.lit(academic_year))
     files.write.parquet(table, "append")
 
 
+class FileArchive:
+    """Every text that ever lay under each of the paths that senders reuse from day to day."""
+
+    KEY = ("source", "path")
+    SCHEMA = (
+        "source string, path string, version_no int, landed_on date, byte_count bigint, "
+        "checksum string, file_text string"
+    )
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = StoredTable(spark, f"{root}/file_versions", self.SCHEMA)
+
+    def land(self, files: DataFrame, day: date) -> None:
+        """Archive those `files` (one `file_text` per `source` and `path`) that have changed.
+
+        Going back to an older text is a change too. Landing the same files again adds nothing.
+        """
+        changed = _changed(_with_checksum(files), self.table.read(), self.KEY, "version_no")
+        versions = changed.select(
+            *self.KEY,
+            (F.zeroifnull("last_version") + 1).alias("version_no"),
+            day_literal(day).alias("landed_on"),
+            F.octet_length("file_text").cast("bigint").alias("byte_count"),
+            "checksum",
+            "file_text",
+        )
+        self.table.append(versions, f"run-{self.table.next_load_number()}")
+
+    def versions(self) -> DataFrame:
+        """All archived versions without their texts; only a path's last one `is_current`."""
+        versions = self.table.read().drop("file_text")
+        last = versions.groupBy(*self.KEY).agg(F.max("version_no").alias("last_version"))
+        is_current = F.col("version_no") == F.col("last_version")
+        return versions.join(last, list(self.KEY)).select(
+            *versions.columns, is_current.alias("is_current")
+        )
+
+
+def _with_checksum(files: DataFrame) -> DataFrame:
+    return files.withColumn("checksum", F.sha2("file_text", 256))
+
+
+def _changed(files: DataFrame, landed: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """The `files` that differ from the last landed under their key, with its `last_version`."""
+    last = landed.groupBy(*key).agg(
+        F.max(version).alias("last_version"), F.max_by("checksum", version).alias("last_checksum")
+    )
+    return files.join(last, list(key), "left").where("checksum IS DISTINCT FROM last_checksum")
+
+
+def _with_written_at(records: DataFrame, time_column: str | None) -> DataFrame:
+    if time_column is None:
+        return records.withColumn("written_at", F.lit(None).cast("timestamp_ntz"))
+    records = records.withColumn(time_column, named(time_column).try_cast("timestamp_ntz"))
+    return records.withColumnRenamed(time_column, "written_at")
+
+
 def _in_landing_layout(records: DataFrame, subject: str) -> DataFrame:
     if subject == "bank":
-        return records.select(*SOURCE_FIELDS)
-    return to_landing(records) if subject == "loans" else records
+        return records.select("written_at", *SOURCE_FIELDS)
+    if subject == "loans":
+        return to_landing(records)
+    return records.select("written_at", *records.drop("written_at").columns)

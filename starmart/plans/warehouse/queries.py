@@ -8,16 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.reshape import union_all
+from starmart.plans.banking.cleaning import SOURCE_FIELDS
 from starmart.plans.banking.star import build_banking
 from starmart.plans.build import Build
 from starmart.plans.indicators.star import build_indicators
 from starmart.plans.loans.sheet import from_landing
 from starmart.plans.loans.star import build_loans
+from starmart.plans.schema import SCHOOL
 from starmart.plans.warehouse import dimensions, validation
 from starmart.plans.warehouse.column_types import guessed_types
+from starmart.plans.warehouse.condensed import condensed_tables
+from starmart.plans.warehouse.delivery import SUBJECTS, rejected_drops
 from starmart.plans.warehouse.extract import file_manifest
 from starmart.plans.warehouse.key_counts import key_counts
 from starmart.session import checkpoint, output_path
+from starmart.sources.csv_files import missing_to_null
 from starmart.sources.landing import FILE_TABLES, ROW_TABLES, read_landing
 from starmart.sources.store import store
 
@@ -36,7 +41,10 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dimension rows that each daily reload would add, keep and remove."""
-    return dimensions.turnover(dimensions.dimension_mentions(*_sources(spark, data_dir)))
+    contacts, sheet, records = _sources(spark, data_dir)
+    as_read = missing_to_null(contacts, SOURCE_FIELDS), missing_to_null(sheet, SCHOOL), records
+    rejected = rejected_drops(spark, dict(zip(SUBJECTS, as_read)))
+    return dimensions.turnover(dimensions.dimension_mentions(*as_read), rejected)
 
 
 def dimension_conflict_resolution(
@@ -49,7 +57,7 @@ def dimension_conflict_resolution(
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in required columns that would make a load fail."""
-    return validation.not_null_report(_tables(spark, data_dir))
+    return validation.not_null_report(condensed_tables(*_sources(spark, data_dir)))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +67,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that are longer than their column allows."""
-    return validation.length_report(_tables(spark, data_dir))
+    return validation.length_report(condensed_tables(*_sources(spark, data_dir)))
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,31 +204,6 @@ SELECT source, column_name, count(*) AS file_count,
 FROM guesses GROUP BY source, column_name
 """
 
-DIMENSION_TURNOVER = f"""{banking.WITH_CLEAN},
-members(table_name, drop_date, member) AS (
-    SELECT 'dim_banking_client', drop_date,
-           [age::VARCHAR, job, marital, education, "default"::VARCHAR]
-    FROM clean
-    UNION SELECT 'dim_school', drop_date, [ope_id, school_name, school_type, zip_code, state_code]
-    FROM ({loans.FIGURES})
-    UNION SELECT 'dim_country', drop_date, [{indicators.PADDED_CODE}, country_name]
-    FROM ({indicators.OBSERVATIONS})
-    UNION SELECT 'dim_indicator', drop_date, [indicator_code, indicator_name]
-    FROM ({indicators.OBSERVATIONS})),
-drops AS (
-    SELECT table_name, drop_date, lag(drop_date) OVER in_time AS previous_drop,
-           count(*) AS built_rows, lag(count(*), 1, 0) OVER in_time AS previous_rows
-    FROM members GROUP BY table_name, drop_date
-    WINDOW in_time AS (PARTITION BY table_name ORDER BY drop_date)),
-shared AS (
-    SELECT table_name, later.drop_date, earlier.drop_date AS previous_drop, count(*) AS in_both
-    FROM members later JOIN members earlier USING (table_name, member) GROUP BY ALL)
-SELECT table_name, drop_date, previous_drop, built_rows,
-       built_rows - coalesce(in_both, 0) AS added_rows, coalesce(in_both, 0) AS kept_rows,
-       previous_rows - kept_rows AS removed_rows
-FROM drops LEFT JOIN shared USING (table_name, drop_date, previous_drop)
-"""
-
 
 def _chosen_descriptions(table: str, mentions: str) -> str:
     (key,) = _UNIQUE[table]

@@ -38,7 +38,10 @@ def length_report(tables: Tables) -> DataFrame:
 
 
 def unique_report(tables: Tables) -> DataFrame:
-    """Every unique-key value that several rows hold, its parts joined by `|`."""
+    """Every unique-key value that several rows hold, its parts joined by `|`.
+
+    A dimension whose key is its whole row is distinct as built, and is not read at all.
+    """
 
     def clashes(spec: TableSpec) -> DataFrame:
         key_text = F.concat_ws("|", *(F.col(name).cast("string") for name in spec.unique_key))
@@ -46,7 +49,7 @@ def unique_report(tables: Tables) -> DataFrame:
             F.lit(spec.name).alias("table_name"), key_text.alias("key_text"), "row_count"
         )
 
-    return union_all(clashes(spec) for spec in tables if spec.unique_key)
+    return union_all(clashes(spec) for spec in tables if 0 < len(spec.unique_key) < len(spec.fields))
 
 
 def orphan_report(spark: SparkSession, tables: Tables) -> DataFrame:

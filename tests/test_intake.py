@@ -1,6 +1,6 @@
 """Landing delivered files, and running the jobs on what has landed."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from starmart.plans.banking import queries as banking
 from starmart.plans.indicators import queries as indicators
 from starmart.plans.loans import queries as loans
 from starmart.plans.warehouse import queries as warehouse
-from starmart.plans.warehouse.intake import land_files, land_records
+from starmart.plans.warehouse.intake import FileArchive, land_files, land_records
+from starmart.session import literal_rows
 from starmart.sources.landing import landing_path, read_landing, rows_of_drop
 from starmart.streaming.contacts import CampaignIngest
 from tests.examples import BANK_CSV, INDICATOR_JSON, LOAN_CSV, deliver
@@ -18,14 +19,21 @@ from tests.helpers import assert_rows, plan_of
 FIRST, SECOND = date(2025, 1, 1), date(2025, 1, 2)
 
 
+def stamped(moment, bank, loans, indicators):
+    """The three texts with `moment` in every record, under the name Saved."""
+    sheets = (text.replace("\n", f",{moment}\n").replace(moment, "Saved", 1) for text in (bank, loans))
+    return *sheets, indicators.replace('"Indicators"', f'"Saved": "{moment}", "Indicators"')
+
+
 @pytest.fixture(scope="module")
 def landed(spark, tmp_path_factory):
     """Two days, landed out of order and one of them twice. The second renames and revises."""
     folder = tmp_path_factory.mktemp("landed")
+    first = deliver(folder, 1, *stamped("2024-12-31T08:00:00", BANK_CSV, LOAN_CSV, INDICATOR_JSON))
     renamed, revised = LOAN_CSV.replace("Birch", "Beech"), INDICATOR_JSON.replace("1.5", "2.5")
-    second = deliver(folder, 2, loans=renamed, indicators=revised)
-    for delivery in (second, deliver(folder, 1), second):
-        land_records(spark, delivery, f"{folder}/data")
+    second = deliver(folder, 2, *stamped("2025-01-01 09:30:00", BANK_CSV, renamed, revised))
+    for delivery in (second, first, second):
+        land_records(spark, delivery, f"{folder}/data", time_column="Saved")
     return f"{folder}/data"
 
 
@@ -33,6 +41,7 @@ def test_each_day_lands_once_and_later_days_have_greater_ids(spark, landed):
     contacts = read_landing(spark, landed, "bank_contacts").orderBy("row_id").collect()
     assert [row.drop_date for row in contacts] == [FIRST] * 5 + [SECOND] * 5
     assert len({row.row_id for row in contacts}) == 10
+    assert contacts[-1].written_at == datetime(2025, 1, 1, 9, 30)
 
 
 def test_reading_one_drop_skips_the_other_partitions(spark, landed):
@@ -57,10 +66,23 @@ def test_a_stream_can_follow_a_landing_table(spark, landed, tmp_path):
     assert_rows(job.result().groupBy("drop_date").count(), [(FIRST, 5), (SECOND, 5)])
 
 
-def test_turnover_shows_the_renamed_school(spark, landed):
-    schools = warehouse.dimension_turnover(spark, landed).where("table_name = 'dim_school'")
-    expected = [(FIRST, None, 2, 2, 0, 0), (SECOND, FIRST, 2, 1, 1, 1)]
-    assert_rows(schools.drop("table_name"), expected)
+def test_turnover_compares_with_what_is_stored_not_with_a_rejected_day(spark, tmp_path):
+    # The second day renames Alder, but an unreadable age blocks it. The third renames Birch.
+    days = [
+        (BANK_CSV, LOAN_CSV.replace("\n", ",\n")),
+        (BANK_CSV.replace("41,", "old,"), LOAN_CSV.replace("Alder", "Aspen")),
+        (BANK_CSV, LOAN_CSV.replace("Birch", "Beech")),
+    ]
+    for day, texts in enumerate(days, 1):
+        land_records(spark, deliver(tmp_path, day, *texts), f"{tmp_path}/data")
+    assert read_landing(spark, f"{tmp_path}/data", "loan_sheets").first().written_at is None
+    turnover = warehouse.dimension_turnover(spark, f"{tmp_path}/data")
+    expected = [
+        (FIRST, True, None, 2, 2, 0, 0),
+        (SECOND, False, FIRST, 2, 1, 1, 1),
+        (date(2025, 1, 3), True, FIRST, 2, 1, 1, 1),
+    ]
+    assert_rows(turnover.where("table_name = 'dim_school'").drop("table_name"), expected)
 
 
 def test_a_sheet_with_a_fifth_quarter_is_refused_as_rows(spark, tmp_path):
@@ -81,3 +103,20 @@ def test_each_archived_file_lands_once(spark, tmp_path):
     assert_rows(per_file.drop("file_id"), [(5,), (5,)])
     with pytest.raises(ValueError, match="academic year"):
         land_files(spark, "loans", str(archive), data_dir)
+
+
+def test_a_corrected_file_lands_again_under_its_old_name(spark, tmp_path):
+    for text in ("a\n1\n", "a\n1\n", "a\n2\n", "a\n1\n"):
+        (tmp_path / "same.csv").write_text(text)
+        land_files(spark, "bank", f"{tmp_path}/same.csv", f"{tmp_path}/data")
+    files = read_landing(spark, f"{tmp_path}/data", "bank_files").select("file_id", "file_text")
+    assert_rows(files, [(1, "a\n1\n"), (2, "a\n2\n"), (3, "a\n1\n")])
+
+
+def test_the_archive_keeps_a_version_for_every_change(spark, tmp_path):
+    archive = FileArchive(spark, str(tmp_path))
+    for day, text in [(FIRST, "é"), (FIRST, "é"), (SECOND, ""), (SECOND, "é")]:
+        lying = [{"source": "bank", "path": "in.csv", "file_text": text}]
+        archive.land(literal_rows(spark, lying, "source string, path string, file_text string"), day)
+    versions = archive.versions().select("version_no", "landed_on", "byte_count", "is_current")
+    assert_rows(versions, [(1, FIRST, 2, False), (2, SECOND, 0, False), (3, SECOND, 2, True)])

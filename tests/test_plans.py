@@ -9,6 +9,10 @@ from starmart.cli import JOBS
 from starmart.plans.banking import queries as banking
 from starmart.plans.indicators import queries as indicators
 from starmart.plans.loans import queries as loans
+from starmart.plans.loans.sheet import from_landing
+from starmart.plans.warehouse import queries as warehouse
+from starmart.plans.warehouse.condensed import summarize_sources
+from starmart.sources.landing import ROW_TABLES, read_landing
 from tests.helpers import plan_of
 
 REPORTS = [job for job in JOBS.values() if "target" not in inspect.signature(job).parameters]
@@ -18,6 +22,13 @@ def columns_read(frame):
     return re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)", plan_of(frame))[1])
 
 
+def landing_scans(frame):
+    """The landing table behind each scan of the plan."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    roots = (leaves.apply(n).relation().location().rootPaths() for n in range(leaves.size()))
+    return sorted(re.findall(r"(\w+)\.parquet", " ".join(root.toString() for root in roots)))
+
+
 @pytest.mark.parametrize("job", REPORTS, ids=lambda job: job.__name__)
 def test_reports_use_no_python_cross_join_or_global_window(spark, odd_dir, job):
     plan = plan_of(job(spark, odd_dir))
@@ -44,3 +55,16 @@ def test_the_panel_drops_other_series_before_it_unpacks_their_years(spark, odd_d
     plan = plan_of(indicators.indicator_country_year_panel(spark, odd_dir))
     unpacking = re.search(r"Generate posexplode\(year_entries", plan).start()
     assert "ECO.OUTPUT" in plan[unpacking:]
+
+
+def test_null_and_width_checks_scan_each_source_once(spark, odd_dir):
+    contacts, lines, records = (read_landing(spark, odd_dir, name) for name in ROW_TABLES.values())
+    summaries = summarize_sources(contacts, from_landing(lines), records)
+    assert list(map(landing_scans, summaries)) == [[name] for name in ROW_TABLES.values()]
+    for check in (warehouse.check_not_null, warehouse.check_lengths):
+        assert landing_scans(check(spark, odd_dir)) == []
+
+
+def test_the_key_check_does_not_read_the_contacts(spark, odd_dir):
+    scans = landing_scans(warehouse.check_unique(spark, odd_dir))
+    assert scans == ["country_records"] * 2 + ["loan_sheets"] * 2
