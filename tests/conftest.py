@@ -48,6 +48,20 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def run_on(spark, tmp_path_factory):
+    """Runs a job on landing tables that hold only the given rows, numbered in the given order."""
+
+    def run(job, **tables):
+        numbered = {
+            name: [{**row, "row_id": n, "file_id": n} for n, row in enumerate(rows, 1)]
+            for name, rows in tables.items()
+        }
+        return job(spark, odd_tables.write(tmp_path_factory.mktemp("given"), numbered))
+
+    return run
+
+
 @pytest.fixture
 def uncoalesced(spark, monkeypatch):
     """Keep all shuffle partitions, as on large data, where Spark would merge small ones."""

@@ -114,9 +114,22 @@ def test_validity_periods_match_a_walk_through_the_log(frame):
     assert_rows(periods, expected)
 
 
-@pytest.mark.parametrize("limit", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
-def test_components_join_long_chains_hubs_and_cycles(frame, monkeypatch, limit):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+def test_a_bulk_write_for_one_key_is_spread_over_tasks(spark):
+    moment = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, id / 10000) AS t"
+    log = spark.range(100_000).selectExpr("'hot' AS k", moment, "id DIV 2 AS s")
+    periods = validity_periods(log, "k", "t", ["s"])
+    assert largest_partition(periods) < 30_000
+    assert_rows(periods.agg(F.count("*"), F.bool_and(F.expr("version_no = s + 1"))), [(50_000, True)])
+
+
+def test_group_values_reach_every_row_of_a_hot_group_in_many_tasks(spark):
+    rows = spark.range(9_000).selectExpr("id", "IF(id < 6000, -1, id DIV 3) AS k").hint("merge")
+    sized = joins.add_group_values(rows, ["k"], ["id"], {"size": F.count("*")})
+    assert_rows(sized.groupBy("size").count(), [(6_000, 6_000), (3, 3_000)])
+    assert largest_partition(sized) < 3_500
+
+
+def test_components_join_long_chains_hubs_and_cycles(frame):
     nodes = random.Random(3).sample(range(1_000), 400)
     chain, hub, cycle = nodes[:200], nodes[200:380], nodes[380:]
     pairs = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub)]
