@@ -77,7 +77,8 @@ def _refresh(options: argparse.Namespace) -> int:
 
 def _screen(options: argparse.Namespace) -> int:
     """Check that CSV deliveries can be read without shifting cells; exit with 1 if one cannot."""
-    screenings = screen_deliveries(build_session(), ((options.subject, one) for one in options.paths))
+    deliveries = [(options.subject, path) for path in options.paths]
+    screenings = screen_deliveries(build_session(), deliveries)
     for path, screening in zip(options.paths, screenings):
         print(f"{path}: {screening}")
     return int(any(screening.status != "readable" for screening in screenings))

@@ -16,7 +16,7 @@ NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]
 PLAIN_INTEGER_PATTERN = r"\A[0-9]{1,9}+\z"
 PLAIN_NUMBER_PATTERN = r"\A-?+[0-9]{1,38}+(?:\.[0-9]{1,38}+)?+\z"
 
-# Exponents are read up to this many digits. Anything smaller than that allows is just as negligible.
+# A number with a longer exponent fits no type, or else is negligible beside any other.
 EXPONENT_DIGITS = 18
 
 
@@ -49,8 +49,9 @@ def last_digit_power(number: Column) -> Column:
     """The power of ten that the last of the `written_digits` counts; null if absurdly large."""
     exponent = F.regexp_extract(number, "[eE]([+-]?[0-9]+)", 1)
     fallback = F.when(exponent == "", 0).when(exponent.startswith("-"), -(10**EXPONENT_DIGITS))
-    power = F.when(exponent != "", exponent).try_cast(f"decimal({EXPONENT_DIGITS},0)").cast("bigint")
-    return F.coalesce(power, fallback) - F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
+    power = F.when(exponent != "", exponent).try_cast(f"decimal({EXPONENT_DIGITS},0)")
+    decimals = F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
+    return F.coalesce(power.cast("bigint"), fallback) - decimals
 
 
 def parse_integer(text: Column, dtype: str = "int") -> Column:

@@ -1,8 +1,9 @@
 """Exact sums of decimal literals, however many digits they have and wherever their point lies.
 
 A number is cut into *blocks* of eighteen digits. Block 0 has twelve whole and six fractional digits
-and holds nearly every number whole; block `k` counts 10 ** (18 * k) times as much. Blocks are summed
-as ordinary decimals, map-side and in streams too, and carried into each other once at the end.
+and holds nearly every number whole; block `k` counts 10 ** (18 * k) times as much. Blocks are
+summed as ordinary decimals, map-side and in streams too, and carried into each other once at the
+end.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ FITS_BLOCK_ZERO = rf"\A *+[+-]?+[0-9]{{1,{WHOLE_DIGITS}}}+(?:\.[0-9]{{0,{SCALE}}
 
 
 def exact_sums(rows: DataFrame, keys: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    """Per group: its `row_count`, and for each of `numbers` the total and the `<name>_cells` summed.
+    """Per group: its `row_count`, and for each of `numbers` the total and its `<name>_cells`.
 
     The columns `numbers` hold a decimal literal or null. A total is the exact sum cut toward zero
     after six decimals, so that rounding it to fewer gives the same as rounding the exact sum. It is
@@ -99,7 +100,8 @@ def _gathered(name: str) -> Column:
 def _total(name: str) -> Column:
     middle, others, zero = F.col(name).middle, F.col(name).others, F.lit(0)
     upper = F.reverse(F.filter(others, lambda other: other.block > 0))
-    whole = F.aggregate(F.array_append(upper, _block(zero, middle)), _block(zero, zero), _shift_down)
+    upper = F.array_append(upper, _block(zero, middle))
+    whole = F.aggregate(upper, _block(zero, zero), _shift_down)
     lower = F.array_append(F.filter(others, lambda other: other.block < 0), whole)
     carried = F.aggregate(lower, _block(zero, zero).withField("tail", F.lit(0.0)), _carry_up, _cut)
     # A number too large even for its block to be numbered sorts first.

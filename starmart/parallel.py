@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,7 @@ def map_concurrently(
     Jobs keep the caller's job group and pool. All actions end before the first error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [_submit(pool, spark, action, item) for item in items]
     return [future.result() for future in futures]
 
 
@@ -37,7 +38,14 @@ def prepare_ahead(
     with ThreadPoolExecutor(ahead + 1) as pool:
         waiting = deque()
         for item in items:
-            waiting.append((item, pool.submit(inheritable_thread_target(spark)(prepare), item)))
+            waiting.append((item, _submit(pool, spark, prepare, item)))
             if len(waiting) > ahead:
                 yield waiting.popleft()
         yield from waiting
+
+
+def _submit(
+    pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[Item], Result], item: Item
+) -> Future[Result]:
+    """Start `action` with the caller's Spark properties and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)

@@ -47,7 +47,9 @@ def yearly_fact(files: DataFrame) -> DataFrame:
     cells = _numeric_cells(_with_layout(files).where(_fault().isNull()))
     kept = cells.where(F.col("described") & F.col("metric").isin(*KEPT_METRICS))
     text = strip_currency(F.get("cells", "index"))
-    figures = {name: F.when(F.col("metric") == metric, text) for metric, name in KEPT_METRICS.items()}
+    figures = {
+        name: F.when(F.col("metric") == metric, text) for metric, name in KEPT_METRICS.items()
+    }
     keys = ["academic_year", "ope_id", "quarter_n"]
     totals = exact_sums(kept.withColumns(figures), keys, LOAN_MEASURES)
     return fit_measures(totals).select(*keys, *LOAN_MEASURES)

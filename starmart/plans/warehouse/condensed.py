@@ -32,7 +32,7 @@ def summarize_sources(contacts: DataFrame, sheet: DataFrame, records: DataFrame)
 
 
 def condensed_tables(contacts: DataFrame, sheet: DataFrame, records: DataFrame) -> Tables:
-    """The checked columns of every table. Fact rows that the checks cannot tell apart are merged."""
+    """The checked columns of every table, with fact rows that look alike to the checks merged."""
     summaries = summarize_sources(contacts, sheet, records)
     bank, quarters, series = map_concurrently(contacts.sparkSession, materialize, summaries)
     countries = series.withColumn("country_code", padded_country_code())

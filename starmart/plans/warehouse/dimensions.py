@@ -106,7 +106,8 @@ def _winners(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _earlier_drops(group: list[str]) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy("drop_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy(*group).orderBy("drop_date")
+    return in_time.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _sightings(rows: DataFrame, spec: TableSpec, accepted: Column) -> DataFrame:

@@ -19,6 +19,7 @@ from starmart.parallel import map_concurrently
 from starmart.plans.banking.cleaning import SOURCE_FIELDS
 from starmart.plans.loans.sheet import to_landing
 from starmart.plans.warehouse.delivery import Delivery
+from starmart.session import scratch_scope
 from starmart.sources.files import read_texts
 from starmart.sources.landing import FILE_TABLES, ROW_TABLES, landing_path
 from starmart.sources.paths import is_committed
@@ -28,6 +29,7 @@ from starmart.sources.store import StoredTable
 ROW_IDS_PER_DAY = 10**13
 
 
+@scratch_scope()
 def land_records(
     spark: SparkSession, delivery: Delivery, data_dir: str, time_column: str | None = None
 ) -> None:
@@ -51,6 +53,7 @@ def land_records(
     map_concurrently(spark, land, delivery.subjects)
 
 
+@scratch_scope()
 def land_files(
     spark: SparkSession, subject: str, path: str, data_dir: str, academic_year: str | None = None
 ) -> None:

@@ -39,7 +39,9 @@ class Screening:
     amount_total: Decimal | None = None
 
 
-def screen_deliveries(spark: SparkSession, deliveries: Iterable[tuple[str, str]]) -> list[Screening]:
+def screen_deliveries(
+    spark: SparkSession, deliveries: Iterable[tuple[str, str]]
+) -> list[Screening]:
     """Judge each pair of a subject, "bank" or "loans", and a path. A bad one stops no other."""
     return map_concurrently(spark, lambda delivery: _screen(spark, *delivery), deliveries)
 

@@ -49,7 +49,8 @@ def unique_report(tables: Tables) -> DataFrame:
             F.lit(spec.name).alias("table_name"), key_text.alias("key_text"), "row_count"
         )
 
-    return union_all(clashes(spec) for spec in tables if 0 < len(spec.unique_key) < len(spec.fields))
+    may_clash = [spec for spec in tables if 0 < len(spec.unique_key) < len(spec.fields)]
+    return union_all(map(clashes, may_clash))
 
 
 def orphan_report(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from contextvars import ContextVar
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 from functools import wraps
 
@@ -35,8 +36,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
-# The tables that `materialize` has made during the innermost call of a `frees_scratch` function.
-_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+# The tables that `materialize` has made within the innermost `scratch_scope`.
+_scratch_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_tables")
 
 
 def build_session(
@@ -97,27 +98,34 @@ def materialize(rows: DataFrame, purpose: str = "intermediate") -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
-    _scratch_tables.get([]).append(path)
+    _scratch_tables.get([]).append((spark, path))
     table = spark.read.schema(rows.schema).parquet(path)
     return table.coalesce(1) if size_of(spark, path) <= TINY_TABLE_BYTES else table
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the tables that `materialize` makes within this block, once it has succeeded."""
+    made = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+    for spark, table in made:
+        file_system, path = resolve(spark, table)
+        file_system.delete(path, True)
+
+
 def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make an operator materialize its result and then delete the tables it made on the way."""
 
     @wraps(operator)
     def run(*arguments, **options) -> DataFrame:
-        made: list[str] = []
-        token = _scratch_tables.set(made)
-        try:
+        caller = copy_context()
+        with scratch_scope():
             rows = operator(*arguments, **options)
-        finally:
-            _scratch_tables.reset(token)
-        result = materialize(rows, operator.__name__.strip("_"))
-        for table in made:
-            file_system, path = resolve(rows.sparkSession, table)
-            file_system.delete(path, True)
-        return result
+            return caller.run(materialize, rows, operator.__name__.strip("_"))
 
     return run
 

@@ -7,8 +7,8 @@ is replacing, and nothing is ever deleted. A table expects one writer at a time.
 The Parquet files of loads that are no longer live may be expired. Their `_SUCCESS` files must stay,
 since they record which drops and batches were applied.
 
-A stream writes a load every minute, so after the first hundred, loads lie in *generation* folders of
-a hundred each, and `_labels` says where to find each label. No write has to list all loads.
+A stream writes a load every minute, so after the first hundred, loads lie in *generation* folders
+of a hundred each, and `_labels` says where to find each label. No write has to list all loads.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from starmart.operators.versions import newest
 from starmart.plans.indicators.archive import malformed_files, parse_files, scan_entries
 from starmart.plans.indicators.records import OBSERVATION_KEY
 from starmart.plans.schema import FACT_INDICATOR_VALUE
+from starmart.session import scratch_scope
 from starmart.sources.landing import FILE_SCHEMA
 from starmart.sources.store import KeyedTable, StoredTable
 from starmart.streaming.job import StreamJob, batch_label
@@ -32,6 +33,7 @@ class IndicatorFiles(StreamJob):
         self.values = KeyedTable(spark, f"{target}/values", OBSERVATION_KEY, ["file_id"], schema)
         self.quarantine = StoredTable(spark, f"{target}/quarantine", QUARANTINE_SCHEMA)
 
+    @scratch_scope()
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         label, parsed = batch_label(batch_id), parse_files(batch)
         self.quarantine.append(malformed_files(parsed), label)

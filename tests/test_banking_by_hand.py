@@ -46,7 +46,9 @@ def test_the_cube_marks_what_it_leaves_out(on):
 def test_even_medians_and_the_month_of_impossible_days(on):
     rows = [("5", "jan", "a", seconds) for seconds in ("10", "20", "35", "900", "3m")]
     rows += [("5", "JAN", "b", None), ("29", "feb", "a", "7")]
-    report = on(banking.conversion_by_month_channel, "contact_day contact_month contact duration", *rows)
+    report = on(
+        banking.conversion_by_month_channel, "contact_day contact_month contact duration", *rows
+    )
     expected = [(1, "a", 5, 0, 0.0, 5 / 6, 27.5), (1, "b", 1, 0, 0.0, 1 / 6, None)]
     assert_rows(report, [*expected, (0, "a", 1, 0, 0.0, 1.0, 7.0)])
 
@@ -69,7 +71,9 @@ def test_recency_bands_and_lift(on):
 
 
 def test_equal_balances_share_a_decile_and_leave_others_absent(on):
-    rows = [("-5", "no"), ("0", "yes"), ("0.00", "no"), ("0.004", None), ("7", "yes"), ("$9", "yes")]
+    rows = [
+        ("-5", "no"), ("0", "yes"), ("0.00", "no"), ("0.004", None), ("7", "yes"), ("$9", "yes")
+    ]
     low, zero, high = Decimal(-5), Decimal(0), Decimal(7)
     expected = [(1, low, low, 1, 0, 0.0), (3, zero, zero, 3, 1, 0.5), (9, high, high, 1, 1, 1.0)]
     assert_rows(on(banking.conversion_by_balance_decile, "balance y", *rows), expected)
@@ -85,9 +89,13 @@ def test_wilson_bounds_at_both_ends(on):
 
 
 def test_a_field_that_decides_the_answer_gives_one_bit(on):
-    rows = [("a", "1", "yes"), ("a", "2", "yes"), ("b", "2", "no"), ("b", None, "no"), ("c", "9", "")]
+    rows = [
+        ("a", "1", "yes"), ("a", "2", "yes"), ("b", "2", "no"), ("b", None, "no"), ("c", "9", "")
+    ]
     ranking = on(banking.conversion_driver_ranking, "job age y", *rows)
-    expected = [("job", 2, 1.0, 1), ("age", 3, 0.5, 2), ("balance", 1, 0.0, 3), ("previous", 1, 0.0, 13)]
+    expected = [
+        ("job", 2, 1.0, 1), ("age", 3, 0.5, 2), ("balance", 1, 0.0, 3), ("previous", 1, 0.0, 13)
+    ]
     assert_rows(ranking.where("field_rank NOT BETWEEN 4 AND 12"), expected)
 
 
@@ -100,7 +108,9 @@ def test_a_profile_is_frequent_from_one_in_five_hundred(on):
 def test_drift_from_the_closest_earlier_drop(on):
     rows = [(DAYS[0], "a"), (DAYS[0], "b"), (DAYS[1], "a"), *[(DAYS[1], None)] * 3, (DAYS[2], "A")]
     drift = on(banking.bank_drop_drift, "drop_date job", *rows).where("distance > 0")
-    assert_rows(drift, [(DAYS[1], "job", DAYS[0], 0.75, 1, 1), (DAYS[2], "job", DAYS[1], 1.0, 1, 2)])
+    assert_rows(
+        drift, [(DAYS[1], "job", DAYS[0], 0.75, 1, 1), (DAYS[2], "job", DAYS[1], 1.0, 1, 2)]
+    )
 
 
 def test_column_profile_with_a_tie_and_a_field_without_values(on):
@@ -112,7 +122,9 @@ def test_column_profile_with_a_tie_and_a_field_without_values(on):
 def test_the_audit_finds_a_repeat_in_a_later_drop(on):
     odd = ("unknown", "31", "apr", "1", None)
     rows = [(DAYS[0], *odd), (DAYS[0], "a", "1", "may", "no", "m"), (DAYS[1], *odd)]
-    audit = on(banking.bank_cleaning_audit, "drop_date job contact_day contact_month y marital", *rows)
+    audit = on(
+        banking.bank_cleaning_audit, "drop_date job contact_day contact_month y marital", *rows
+    )
     assert_rows(audit, [(DAYS[0], 2, 1, 0, 0, 2, 1, 1, 1, 0), (DAYS[1], 1, 1, 0, 0, 1, 1, 1, 1, 1)])
 
 
@@ -134,7 +146,9 @@ def test_cleaning_keys_and_links(on):
     fact = on(banking.fact_banking_campaign, fields, *rows)
     assert_rows(fact.select("campaign_skey", "campaign"), [(1, -1), (2, 40000)])
     linked = on(banking.campaign_client_link, fields, *rows)
-    assert_rows(linked.select("row_id", "client_skey", "campaign_contacts"), [(1, 2, None), (2, 1, -1)])
+    assert_rows(
+        linked.select("row_id", "client_skey", "campaign_contacts"), [(1, 2, None), (2, 1, -1)]
+    )
     grown = on(banking.campaign_star_append, fields, *rows)
     assert_rows(grown.select("row_id", "campaign_skey", "client_skey"), [(1, 1, 1), (2, 2, 2)])
 

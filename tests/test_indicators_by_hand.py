@@ -37,10 +37,16 @@ def test_tied_countries_share_a_rank_and_leave_a_gap(on):
 
 
 def test_a_country_weighs_by_its_latest_positive_residents(on):
-    series = [("A", RESIDENTS, {1: 1, 2: 0, 3: 50}), ("B", RESIDENTS, {2: 3}), ("C", RESIDENTS, {3: 7})]
-    series += [("A", "X", {0: 4, 2: 10}), ("B", "X", {2: 20}), ("C", "X", {2: 90}), ("D", "X", {2: 0})]
+    series = [
+        ("A", RESIDENTS, {1: 1, 2: 0, 3: 50}), ("B", RESIDENTS, {2: 3}), ("C", RESIDENTS, {3: 7})
+    ]
+    series += [
+        ("A", "X", {0: 4, 2: 10}), ("B", "X", {2: 20}), ("C", "X", {2: 90}), ("D", "X", {2: 0})
+    ]
     summary = on(indicators.indicator_world_summary, *series).where("indicator_code = 'X'")
-    expected = [("X", 0, 1, 4.0, 4.0, 4.0, 0, None, None), ("X", 2, 4, 0.0, 15.0, 90.0, 2, 4.0, 17.5)]
+    expected = [
+        ("X", 0, 1, 4.0, 4.0, 4.0, 0, None, None), ("X", 2, 4, 0.0, 15.0, 90.0, 2, 4.0, 17.5)
+    ]
     assert_rows(summary, expected)
 
 
@@ -59,7 +65,9 @@ def test_years_a_hundred_apart_are_bridged_and_no_more(on):
 
 
 def test_coverage_counts_a_repeat_once(on):
-    series = [("A", "X", {1: 1, 5: 1}), ("A", "X", {5: 2}), ("B", "X", {2: 1, 3: 1}), ("C", "X", {4: 0})]
+    series = [
+        ("A", "X", {1: 1, 5: 1}), ("A", "X", {5: 2}), ("B", "X", {2: 1, 3: 1}), ("C", "X", {4: 0})
+    ]
     assert_rows(on(indicators.indicator_coverage, *series), [("X", 3, 5, 1, 5, 1 / 3, 3, 2)])
 
 

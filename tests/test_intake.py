@@ -21,7 +21,9 @@ FIRST, SECOND = date(2025, 1, 1), date(2025, 1, 2)
 
 def stamped(moment, bank, loans, indicators):
     """The three texts with `moment` in every record, under the name Saved."""
-    sheets = (text.replace("\n", f",{moment}\n").replace(moment, "Saved", 1) for text in (bank, loans))
+    sheets = (
+        text.replace("\n", f",{moment}\n").replace(moment, "Saved", 1) for text in (bank, loans)
+    )
     return *sheets, indicators.replace('"Indicators"', f'"Saved": "{moment}", "Indicators"')
 
 
@@ -117,6 +119,8 @@ def test_the_archive_keeps_a_version_for_every_change(spark, tmp_path):
     archive = FileArchive(spark, str(tmp_path))
     for day, text in [(FIRST, "é"), (FIRST, "é"), (SECOND, ""), (SECOND, "é")]:
         lying = [{"source": "bank", "path": "in.csv", "file_text": text}]
-        archive.land(literal_rows(spark, lying, "source string, path string, file_text string"), day)
+        archive.land(
+            literal_rows(spark, lying, "source string, path string, file_text string"), day
+        )
     versions = archive.versions().select("version_no", "landed_on", "byte_count", "is_current")
     assert_rows(versions, [(1, FIRST, 2, False), (2, SECOND, 0, False), (3, SECOND, 2, True)])

@@ -33,9 +33,13 @@ def test_subtotals_count_a_school_once_and_never_divide_by_zero(run_on):
 
 def test_a_tie_for_tenth_place_goes_to_the_smaller_id(run_on):
     lines = [line(f"{number:02d}", "5") for number in range(11)]
-    lines += [line("10", "45", school_name="Aa"), line("20", None), line("30", "0", state_code="TX")]
+    lines += [
+        line("10", "45", school_name="Aa"), line("20", None), line("30", "0", state_code="TX")
+    ]
     expected = [("MA", n + 2, f"{n:02d}", "Alder", Decimal(5), 0.05) for n in range(9)]
-    expected += [("MA", 1, "10", "Aa", Decimal(50), 0.5), ("TX", 1, "30", "Alder", Decimal(0), None)]
+    expected += [
+        ("MA", 1, "10", "Aa", Decimal(50), 0.5), ("TX", 1, "30", "Alder", Decimal(0), None)
+    ]
     assert_rows(run_on(loans.loan_top_schools, loan_sheets=lines), expected)
 
 
@@ -62,12 +66,16 @@ def test_a_sheet_sent_three_times_is_no_growth(run_on):
     lines += [line("2", "999", None, drop_date=DAYS[2])]
     archive = [{"file_text": text, "academic_year": "2008-2009"}]
     trend = run_on(loans.loan_yearly_trend, loan_sheets=lines, loan_files=archive)
-    current = trend.where("previous_year = '2008-2009'").select("ope_id", "loan_amount_usd", "growth")
+    current = trend.where("previous_year = '2008-2009'").select(
+        "ope_id", "loan_amount_usd", "growth"
+    )
     assert_rows(current, [("1", Decimal(100), 0.0), ("2", Decimal(150), 0.5)])
 
 
 def test_merged_schools_form_one_institution(run_on):
-    names = [("3", "Alder"), ("2", " ALDER "), ("2", "Birch"), ("1", "birch"), ("4", " "), ("5", " ")]
+    names = [
+        ("3", "Alder"), ("2", " ALDER "), ("2", "Birch"), ("1", "birch"), ("4", " "), ("5", " ")
+    ]
     lines = [line(ope_id, "10", "5", school_name=name) for ope_id, name in names]
     groups = [("1", "1", 3), ("2", "1", 3), ("3", "1", 3), ("4", "4", 1), ("5", "5", 1)]
     assert_rows(run_on(loans.school_identity_groups, loan_sheets=lines), groups)

@@ -119,7 +119,9 @@ def test_a_bulk_write_for_one_key_is_spread_over_tasks(spark):
     log = spark.range(100_000).selectExpr("'hot' AS k", moment, "id DIV 2 AS s")
     periods = validity_periods(log, "k", "t", ["s"])
     assert largest_partition(periods) < 30_000
-    assert_rows(periods.agg(F.count("*"), F.bool_and(F.expr("version_no = s + 1"))), [(50_000, True)])
+    assert_rows(
+        periods.agg(F.count("*"), F.bool_and(F.expr("version_no = s + 1"))), [(50_000, True)]
+    )
 
 
 def test_group_values_reach_every_row_of_a_hot_group_in_many_tasks(spark):

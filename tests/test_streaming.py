@@ -7,13 +7,11 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from starmart.plans.banking import queries as banking
 from starmart.plans.indicators import queries as indicators
 from starmart.plans.loans.sql import FIGURES, SUMS
 from starmart.plans.schema import CAMPAIGN_COLUMNS
-from starmart.sources.landing import read_landing
 from starmart.streaming.contacts import (
     CampaignIngest,
     ContactDedup,
@@ -108,7 +106,8 @@ def test_loan_totals_keep_every_digit_across_batches(spark, tmp_path):
 
 
 def test_loan_totals_do_not_depend_on_batches(odd_dir, feed):
-    at_once = f"SELECT ope_id, quarter_n, count(DISTINCT row_id), {SUMS} FROM ({FIGURES}) GROUP BY 1, 2"
+    columns = f"ope_id, quarter_n, count(DISTINCT row_id), {SUMS}"
+    at_once = f"SELECT {columns} FROM ({FIGURES}) GROUP BY 1, 2"
     assert_rows(feed(LoanTotals, "loan_sheets").result(), run_sql(at_once, odd_dir)[1])
 
 

@@ -21,7 +21,9 @@ def random_cells(rng):
     """Numbers rich in carries, of which some cancel."""
 
     def digits():
-        return "".join(rng.choices(rng.choice(["09", "9", "0123456789"]), k=rng.choice([1, 6, 13, 30])))
+        return "".join(
+            rng.choices(rng.choice(["09", "9", "0123456789"]), k=rng.choice([1, 6, 13, 30]))
+        )
 
     exponents = ["", "", "", "e-1", "E+20", f"e{rng.randrange(-90, 90)}"]
     cells = [f"{digits()}.{digits()}{rng.choice(exponents)}" for _ in range(rng.randrange(1, 5))]
@@ -40,7 +42,9 @@ def test_sums_equal_those_of_fractions(spark):
     expected = [(key, len(cells), cut_sum(cells)) for key, cells in enumerate(groups)]
     endless = "9" * 30
     groups += [[None], [f"1e{endless}", "1"], [f"-1e-{endless}", "1"], [f"0e{endless}"]]
-    expected += [(1500, 0, None), (1501, 2, None), (1502, 2, Decimal("0.999999")), (1503, 1, Decimal(0))]
+    expected += [
+        (1500, 0, None), (1501, 2, None), (1502, 2, Decimal("0.999999")), (1503, 1, Decimal(0))
+    ]
     rows = ({"key": key, "cell": cell} for key, cells in enumerate(groups) for cell in cells)
     sums = exact_sums(literal_rows(spark, rows, "key int, cell string"), ["key"], ["cell"])
     assert_rows(sums.select("key", "cell_cells", "cell"), expected)
