@@ -39,19 +39,20 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """Render each conversation of `turns` (`conv_id`, `turn`, `role`, `text`) that prefixes no other.
+    """Render each conversation that is not the beginning of another.
 
-    Conversations are compared by their roles and texts in the order of `turn`; the numbers
-    themselves do not matter. Of identical ones, that with the smallest id stays.
+    `turns` has `conv_id`, `turn`, `role` and `text`. Conversations are compared by their roles and
+    texts in the order of `turn`; the numbers themselves do not matter. Of identical ones, that with
+    the smallest id stays.
 
-    Returns `conv_id`, `part`, `n_turns` and `n_copies` of the conversation, `text`, and `loss_spans`:
-    the code point offsets of the trained role's texts with their closing marker. Part `p` holds the
-    turns numbered from `p * part_turns`, so an ordinary conversation is a single row.
+    Returns `conv_id`, `part`, `n_turns` and `n_copies` of the conversation, `text`, and
+    `loss_spans`: the code point offsets of the trained role's texts with their closing marker. Part
+    `p` holds the turns numbered from `p * part_turns`, so an ordinary conversation is a single row.
 
-    Repeated rows count once. Different rows with the same `turn` are all kept, in the order of their
-    hashes, and a null `turn` comes first. A null role is "unknown" and a null text is empty. A row
-    without `conv_id` is in no conversation. Markers inside a role or text are broken up by a space,
-    so that no message can pose as another turn. Other columns are ignored.
+    Repeated rows count once. Different rows with the same `turn` are all kept, in the order of
+    their hashes, and a null `turn` comes first. A null role is "unknown" and a null text is empty.
+    A row without `conv_id` is in no conversation. Markers inside a role or text are broken up by a
+    space, so that no message can pose as another turn. Other columns are ignored.
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
     turns = turns.where(F.col("conv_id").isNotNull()).select(
@@ -104,7 +105,8 @@ def _running(
 ) -> DataFrame:
     """Replace columns by their running `total` over a conversation: within parts, then across."""
     within = Window.partitionBy(*PART).orderBy("turn", "digest")
-    across = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy("conv_id").orderBy("part")
+    across = across.rowsBetween(Window.unboundedPreceding, -1)
     parts = turns.groupBy(*PART).agg(*(total(name).alias(name) for name in names))
     carried = F.struct(*(F.zeroifnull(total(name).over(across)).alias(name) for name in names))
     running = {name: combine(F.col("carried")[name], total(name).over(within)) for name in names}

@@ -22,8 +22,9 @@ MAX_ITERATIONS = 40
 MAX_LOG_POTENTIAL = 30.0
 PRIOR_LOG_ODDS = -6.0
 
-# Rows of the transition scores, after those for the previous tag.
+# The state before a text's first word. Transitions lead from it or from a tag to a tag.
 START = 2
+TRANSITIONS = 3 * 2
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,10 @@ def word_features(vocabulary: pa.Array) -> np.ndarray:
         return np.append(np.uint64(0), np.cumsum(mix(positions << 8 | data)))
 
     positions = places(lengths)
-    forward, backward = running_hash(positions), running_hash(positions - np.repeat(lengths, lengths))
-    features = [forward[ends] - forward[starts]]
-    features += [forward[np.minimum(starts + size, ends)] - forward[starts] for size in PREFIX_BYTES]
+    forward = running_hash(positions)
+    backward = running_hash(positions - np.repeat(lengths, lengths))
+    prefix_ends = (np.minimum(starts + size, ends) for size in PREFIX_BYTES)
+    features = [forward[stop] - forward[starts] for stop in (ends, *prefix_ends)]
     features.append(backward[ends] - backward[np.maximum(ends - SUFFIX_BYTES, starts)])
     return mix(np.stack(features) + np.arange(len(features), dtype=np.uint64)[:, None])
 
@@ -69,22 +71,23 @@ def fit_tagger(examples: list[tuple[Words, np.ndarray]]) -> Tagger:
     start = np.append([0, PRIOR_LOG_ODDS] * 3, np.zeros(is_used.sum()))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        transitions, weights = point[:6].reshape(3, 2), point[6:]
+        transitions, weights = point[:TRANSITIONS].reshape(3, 2), point[TRANSITIONS:]
         gradient = PENALTY * (point - start)
         value = dot(gradient, point - start) / 2
         for columns, ids, openings, tags in chunks:
             scores = weights[columns].sum(axis=0)[ids]
             inside, expected, log_partition = forward_backward(scores, openings, transitions)
-            observed = np.bincount(2 * np.where(openings, START, np.roll(tags, 1)) + tags, None, 6)
-            value += log_partition - dot(scores, tags) - observed @ point[:6]
-            errors = np.bincount(ids, inside - tags, columns.shape[1])
-            gradient[:6] += expected.ravel() - observed
-            gradient[6:] += np.bincount(columns.ravel(), np.tile(errors, len(columns)), len(weights))
+            previous = np.where(openings, START, np.roll(tags, 1))
+            observed = np.bincount(2 * previous + tags, minlength=TRANSITIONS)
+            value += log_partition - dot(scores, tags) - observed @ transitions.ravel()
+            errors = np.tile(np.bincount(ids, inside - tags, columns.shape[1]), len(columns))
+            gradient[:TRANSITIONS] += expected.ravel() - observed
+            gradient[TRANSITIONS:] += np.bincount(columns.ravel(), errors, len(weights))
         return value, gradient
 
     fitted, weights = minimize(objective, start, MAX_ITERATIONS), np.zeros(BUCKETS, np.float32)
-    weights[is_used] = fitted[6:]
-    return Tagger(weights, fitted[:6].reshape(3, 2))
+    weights[is_used] = fitted[TRANSITIONS:]
+    return Tagger(weights, fitted[:TRANSITIONS].reshape(3, 2))
 
 
 def forward_backward(

@@ -19,15 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, annotate, as_lists, valid_text
-from starmart.llm.words import (
-    ALPHANUMERIC,
-    Words,
-    hash_strings,
-    hash_windows,
-    places,
-    runs,
-    split_words,
-)
+from starmart.llm.words import ALPHANUMERIC, Words, hash_windows, places, runs, split_words
 from starmart.operators.ordering import add_weight_below
 from starmart.session import materialize
 
@@ -107,7 +99,7 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[DataFrame]:
 
 def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     words = split_words(pc.ascii_lower(texts), ALPHANUMERIC)
-    return words, hash_strings(words.vocabulary)[words.ids]
+    return words, words.hashes()
 
 
 def _index(items: pa.Table, window_words: int) -> SimpleNamespace:

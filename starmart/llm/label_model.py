@@ -26,8 +26,9 @@ TOLERANCE = 1e-7
 PRIOR_ON_GOOD = (99.0, 1.0)
 PRIOR_ON_BAD = (0.6, 1.4)
 PRIOR_GOOD_DOCUMENTS, PRIOR_BAD_DOCUMENTS = 8.0, 2.0
-# Every labeller passes any kind of junk at least this much less often than good documents. Objections
-# that no other labeller confirms are therefore better explained as errors than as a kind of their own.
+# Every labeller passes any kind of junk at least this much less often than good documents.
+# Objections that no other labeller confirms are therefore better explained as errors than as a kind
+# of their own.
 MIN_MARGIN = 0.1
 
 

@@ -41,7 +41,7 @@ LOAN_LIKELIHOOD = 1e-3
 
 MAX_ITERATIONS = 50
 TOLERANCE = 1e-3
-# What a further language must add to the log-likelihood of n words: FIXED + log(n) / 2 + n * PER_WORD.
+# A further language must raise the log-likelihood of n words by FIXED + log(n) / 2 + n * PER_WORD.
 PENALTY_FIXED = 6.0
 PENALTY_PER_WORD = 0.02
 
@@ -86,9 +86,8 @@ class LanguageModel:
         """The likelihood of each word under each language, relative to its best language."""
         buckets, counts = _ngrams(vocabulary)
         starts = bounds_of(counts)[:-1]
-        totals = np.stack(
-            [np.add.reduceat(row.take(buckets).sum(axis=0), starts) for row in self.log_probabilities]
-        )
+        by_byte = (row.take(buckets).sum(axis=0) for row in self.log_probabilities)
+        totals = np.stack([np.add.reduceat(row, starts) for row in by_byte])
         # Every byte is in n-grams of all orders, and must not count that many times.
         return np.exp((totals - totals.max(axis=0)) / ORDERS) + np.float32(LOAN_LIKELIHOOD)
 
@@ -207,5 +206,5 @@ def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _ngram_counts(texts: pa.Array) -> np.ndarray:
     words = split_words(texts, ALPHANUMERIC)
     buckets, counts = _ngrams(words.vocabulary)
-    weights = np.repeat(np.bincount(words.ids, None, len(counts)).astype(float), counts)
+    weights = np.repeat(words.frequencies().astype(float), counts)
     return sum(np.bincount(row, weights, 1 << BUCKET_BITS) for row in buckets)

@@ -55,11 +55,11 @@ _CREATIVE_COMMONS = {
     "BY-SA": "Attribution-ShareAlike",
 }
 
-_PUBLISHER = "as published by the Free Software Foundation"
+_GNU_GRANT = "as published by the Free Software Foundation, either version"
 _TEXTS = {
     **_WORDING,
     **{
-        spdx: (f"{name}, version {version}", f"{name} {_PUBLISHER}, either version {version} of the")
+        spdx: (f"{name}, version {version}", f"{name} {_GNU_GRANT} {version} of the")
         for spdx, (name, version) in _GNU.items()
     },
     **{

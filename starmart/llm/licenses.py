@@ -2,15 +2,15 @@
 
 Texts are compared as sets of three-word shingles, without regard to case and punctuation. Windows
 overlap by half and come in one width for each size of template, so every occurrence lies wholly in
-one of them. A window keeps only the shingles that some template of its size has. That loses nothing,
-raises its similarity to those templates, and leaves ordinary prose with nothing to hash or shuffle.
-All of this uses built-in functions only.
+one of them. A window keeps only the shingles that some template of its size has. That loses
+nothing, raises its similarity to those templates, and leaves ordinary prose with nothing to hash or
+shuffle. All of this uses built-in functions only.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 from math import ceil, log
@@ -70,10 +70,7 @@ def scan_licenses(
     the matches of all its texts. Other columns are ignored.
     """
     spark, prepared = docs.sparkSession, prepare_templates(templates, min_containment)
-    bands = {
-        stride: bands_needed(min(t.least_similarity for t in prepared if t.stride == stride), recall)
-        for stride in {template.stride for template in prepared}
-    }
+    bands = _per_stride(prepared, max, lambda one: bands_needed(one.least_similarity, recall))
     known = literal_rows(spark, map(asdict, prepared), TEMPLATE_SCHEMA)
     index = known.select("template", _band_keys(bands))
 
@@ -85,15 +82,15 @@ def scan_licenses(
     shared = F.size(F.array_intersect("shingles", "found.shingle"))
     positions = F.filter("found", lambda hit: F.array_contains("shingles", hit.shingle)).position
     match = F.struct(
-        (-shared / F.size("shingles")).alias("shortfall"),
-        (-shared).alias("brevity"),
+        F.struct((shared / F.size("shingles")).alias("containment"), shared).alias("merit"),
+        (-F.array_min(positions)).alias("earliness"),
         F.array_min(positions).alias("start_word"),
         (F.array_max(positions) + SHINGLE_WORDS).alias("end_word"),
         "license",
         "variant",
     )
     verified = candidates.where(shared >= F.col("required"))
-    best = verified.groupBy("doc_id", "template").agg(F.min(match).alias("match"))
+    best = verified.groupBy("doc_id", "template").agg(F.max(match).alias("match"))
     matches = best.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
     matches = matches.withColumn("matches", _unbeaten(F.col("matches")))
 
@@ -125,8 +122,13 @@ def bands_needed(similarity: float, recall: float) -> int:
     return ceil(log(1 - recall) / log(1 - similarity**HASHES_PER_BAND))
 
 
-def _by_stride(values: dict[int, int]) -> Column:
-    return F.create_map(*(F.lit(part) for pair in values.items() for part in pair))[F.col("stride")]
+def _per_stride(
+    templates: Sequence[Template], choose: Callable, value: Callable[[Template], int]
+) -> Column:
+    """For a row's `stride`, the chosen `value` among the templates that have it."""
+    strides = sorted({template.stride for template in templates})
+    values = [choose(value(one) for one in templates if one.stride == size) for size in strides]
+    return F.map_from_arrays(F.lit(strides), F.lit(values))[F.col("stride")]
 
 
 def _among(value: Column, choices: Iterable[str]) -> Column:
@@ -160,12 +162,12 @@ def _windows(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
     placed = hits.withColumn("window", F.explode(F.array(latest - 1, latest)))
     found = F.sort_array(F.collect_set(F.struct("position", "shingle")))
     windows = placed.groupBy("doc_id", "variant", "stride", "window").agg(found.alias("found"))
-    fewest = {t.stride: t.required for t in sorted(templates, key=lambda t: -t.required)}
+    fewest = _per_stride(templates, min, lambda template: template.required)
     windows = windows.withColumn("shingles", F.array_distinct("found.shingle"))
-    return windows.where(F.size("shingles") >= _by_stride(fewest))
+    return windows.where(F.size("shingles") >= fewest)
 
 
-def _band_keys(bands: dict[int, int]) -> Column:
+def _band_keys(bands: Column) -> Column:
     """One row for each band of the MinHash signature of `shingles`."""
 
     def key(band: Column) -> Column:
@@ -175,21 +177,18 @@ def _band_keys(bands: dict[int, int]) -> Column:
 
         return F.xxhash64("stride", *map(minimum, range(HASHES_PER_BAND)))
 
-    return F.explode(F.transform(F.sequence(F.lit(1), _by_stride(bands)), key)).alias("band")
+    return F.explode(F.transform(F.sequence(F.lit(1), bands), key)).alias("band")
 
 
 def _unbeaten(matches: Column) -> Column:
     """In text order, the matches that no fuller, or equally full and longer, match overlaps."""
 
-    def merit(match: Column) -> Column:
-        return F.struct(match.shortfall, match.brevity)
-
     def beats(rival: Column, match: Column) -> Column:
         overlaps = (rival.start_word < match.end_word) & (match.start_word < rival.end_word)
-        return (rival.variant == match.variant) & overlaps & (merit(rival) < merit(match))
+        return (rival.variant == match.variant) & overlaps & (rival.merit > match.merit)
 
     def reported(match: Column) -> Column:
-        return F.struct(match.start_word, match.end_word, match.license, -match.shortfall)
+        return F.struct(match.start_word, match.end_word, match.license, match.merit.containment)
 
-    unbeaten = F.filter(matches, lambda match: ~F.exists(matches, lambda rival: beats(rival, match)))
+    unbeaten = F.filter(matches, lambda own: ~F.exists(matches, lambda rival: beats(rival, own)))
     return F.sort_array(F.transform(unbeaten, reported)).cast(MATCHES_TYPE)

@@ -2,8 +2,8 @@
 
 Each document becomes a sequence of line ids. A line that occurs only once cannot be part of a
 repeat, so the sequences are cut there and only the stretches between are sorted. In the suffix
-array, all occurrences of a run lie in one interval, within which the common prefixes are at least as
-long as the run. The earliest member of each interval stays, and the others are later copies.
+array, all occurrences of a run lie in one interval, within which the common prefixes are at least
+as long as the run. The earliest member of each interval stays, and the others are later copies.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     feeds and are compared and measured without the white space around them. Blank lines neither
     count nor interrupt a run, and go only from inside a deleted one.
 
-    Adds `removed_runs`, the zero-based `first_line` and `last_line` of each maximal deleted run, and
-    `n_removed_lines`. Every row is returned, also if no line is left; a null text stays null. Rows
-    with the same id and text are one document and get the same result. Null ids come last, and
+    Adds `removed_runs`, the zero-based `first_line` and `last_line` of each maximal deleted run,
+    and `n_removed_lines`. Every row is returned, also if no line is left; a null text stays null.
+    Rows with the same id and text are one document and get the same result. Null ids come last, and
     different texts under one id in the order of their hashes.
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc")

@@ -1,9 +1,9 @@
 """Best-fit packing of tokenised pieces into training sequences, by minimum bin slack.
 
-The method is from Gupta and Ho (1999), with each bin seeded by the longest piece left, after Fleszar
-and Hindi (2002). Pieces of one length are interchangeable, so the whole corpus is planned from its
-histogram of lengths, whose size is the sequence length at most. Spark then numbers the pieces and
-reads each one's place from the plan.
+The method is from Gupta and Ho (1999), with each bin seeded by the longest piece left, after
+Fleszar and Hindi (2002). Pieces of one length are interchangeable, so the whole corpus is planned
+from its histogram of lengths, whose size is the sequence length at most. Spark then numbers the
+pieces and reads each one's place from the plan.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     row = F.struct("*").alias("row")
     ticket = F.monotonically_increasing_id().alias("ticket")
-    pieces = materialize(pieces.drop("sequence_id", "offset").select(ticket, "length", row), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    pieces = materialize(pieces.select(ticket, "length", row), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:

@@ -17,13 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import (
-    CHUNK_BYTES,
-    annotate,
-    sample_texts,
-    text_chunks,
-    valid_text,
-)
+from starmart.llm.batches import CHUNK_BYTES, annotate, sample_texts, text_chunks, valid_text
 from starmart.llm.label_model import fit_label_model
 from starmart.llm.optimization import dot, logistic_loss, minimize, sigmoid
 from starmart.llm.quality_rules import MIN_QUALITY, RULES, Rule, cast_votes
@@ -44,6 +38,8 @@ PENALTY = 0.02
 # Every text counts as this many words longer, so a very short one stays near the prior.
 PRIOR_WORDS = 4
 
+SCORER_SCHEMA = "weights binary, bias double"
+
 # Kinds of ASCII characters; a word's shape is the set of kinds in it.
 CHARACTER_KINDS = (b"0123456789", b".", b",;:", b"!?", b"#*$%&|<>", b"-+=/\\_~^@", b"()[]{}\"'`")
 KIND_BITS = np.array(
@@ -78,7 +74,7 @@ def train_quality_scorer(
     sample = sample.select("text", labels.quality(F.col("votes")).alias("target"))
     prior_log_odds = float(np.log(labels.shares[0] / labels.shares[1:].sum()))
     in_order = sample.repartition(1).sortWithinPartitions("text")
-    fitted = in_order.mapInArrow(partial(_fit, prior_log_odds), "weights binary, bias double").collect()
+    fitted = in_order.mapInArrow(partial(_fit, prior_log_odds), SCORER_SCHEMA).collect()
     if not fitted:
         return QualityScorer(np.zeros(BUCKETS, np.float32), prior_log_odds)
     return QualityScorer(np.frombuffer(fitted[0].weights, np.float32), fitted[0].bias)
@@ -142,7 +138,8 @@ def _fit(prior_log_odds: float, sample: Iterable[pa.RecordBatch]) -> Iterator[pa
         return value, gradient
 
     fitted = minimize(objective, start, MAX_ITERATIONS)
-    yield pa.record_batch({"weights": [fitted[:-1].astype(np.float32).tobytes()], "bias": fitted[-1:]})
+    weights = fitted[:-1].astype(np.float32)
+    yield pa.record_batch({"weights": [weights.tobytes()], "bias": fitted[-1:]})
 
 
 def _frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,7 +1,8 @@
 """Quality rules as weak supervision: each votes or abstains, and a label model weighs the votes.
 
-A document need not pass every rule. One objection from a rule that often stands alone is outweighed,
-while a few from rules that the others tend to confirm are not. The corpus stays inside the JVM.
+A document need not pass every rule. One objection from a rule that often stands alone is
+outweighed, while a few from rules that the others tend to confirm are not. The corpus stays inside
+the JVM.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ RULES = (
 
 
 def cast_votes(docs: DataFrame, keep: Sequence[str], rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The columns `keep`, the statistics of `text`, and `votes`: an array with one vote per rule."""
+    """The columns `keep`, the statistics of `text`, and an array of the rules' `votes`."""
 
     def vote(rule: Rule) -> Column:
         signal = F.expr(rule.signal)
@@ -71,8 +72,8 @@ def judge_by_rules(
     """For each row: `doc_id`, the text statistics, `votes`, `quality`, `base_failed` and `kept`.
 
     `quality` is the probability of being good, under accuracies estimated from all rows. A document
-    is kept if that reaches `min_quality`, unless it has failed the base test: fewer than `min_words`
-    words, or more than `max_repeat_percent` of them in repeated windows.
+    is kept if that reaches `min_quality`, unless it has failed the base test: fewer than
+    `min_words` words, or more than `max_repeat_percent` of them in repeated windows.
 
     A null or blank text has no words; all rules abstain on it and it fails the base test. Repeated
     rows count as often as they occur, a null id is passed on, and other columns are ignored.

@@ -1,7 +1,7 @@
 """The corpus jobs: each applies one operator to whole tables in `data_dir`.
 
-The tables are `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `benchmark` (item_id, text)
-and `conversations` (conv_id, turn, role, text).
+The tables are `documents` (doc_id, text, lang), `labels` (doc_id, toxic), `benchmark` (item_id,
+text) and `conversations` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations

@@ -10,15 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.words import (
-    NON_SPACE,
-    bounds_of,
-    group_sums,
-    hash_strings,
-    hash_windows,
-    mix,
-    split_words,
-)
+from starmart.llm.words import NON_SPACE, bounds_of, group_sums, hash_windows, mix, split_words
 
 SIGNATURE_SIZE = 128
 SHINGLES_PER_PRODUCT = 4096
@@ -80,7 +72,7 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     words = split_words(pc.ascii_lower(texts), NON_SPACE)
     remaining, counts = words.remaining, words.counts
     is_start = remaining >= np.repeat(np.minimum(counts, width), counts)
-    hashes = hash_windows(hash_strings(words.vocabulary)[words.ids], remaining, width)[is_start]
+    hashes = hash_windows(words.hashes(), remaining, width)[is_start]
     bounds = bounds_of(is_start)[words.bounds]
     for low, high in pairwise(bounds.tolist()):
         hashes[low:high].sort()

@@ -1,9 +1,9 @@
 """A suffix array with longest common prefixes, over many sequences held as rows.
 
 Suffixes are sorted by prefix doubling (Manber and Myers, 1993), and a suffix leaves the rounds once
-its place is settled (Dementiev et al., 2008). Common prefixes are measured only where they cannot be
-derived from the previous position, which takes O(n log n) comparisons in all (Kärkkäinen, Manzini
-and Puglisi, "Permuted Longest-Common-Prefix Array", 2009).
+its place is settled (Dementiev et al., 2008). Common prefixes are measured only where they cannot
+be derived from the previous position, which takes O(n log n) comparisons in all (Kärkkäinen,
+Manzini and Puglisi, "Permuted Longest-Common-Prefix Array", 2009).
 
 A suffix's *rank* is an array of names. Name `k` stands for its first `2**k` symbols, and names are
 given out in sorted order, so that ranks compare as their suffixes do.
@@ -86,7 +86,8 @@ def _close_intervals(suffixes: pa.Table, is_whole: bool) -> pa.Table:
     for row, turn in enumerate(turns):
         while stack:
             top = stack[-1]
-            follows_left = len(stack) > 1 and turns[stack[-2]] < turns[top] and lcps[top] >= lcps[row]
+            left_turn = turns[stack[-2]] if len(stack) > 1 else turns[top]
+            follows_left = left_turn < turns[top] and lcps[top] >= lcps[row]
             follows_right = turn < turns[top] and lcps[row] >= lcps[top]
             if not (follows_left or follows_right):
                 break

@@ -35,7 +35,8 @@ def text_statistics(text: Column) -> Column:
     parts = F.struct(
         F.transform(words, lambda word: F.xxhash64(word)).alias("words"),
         lines.alias("lines"),
-        # Prose is mostly small letters and spaces, so the other patterns have little left to search.
+        # Prose is mostly small letters and spaces, so the other patterns have little left to
+        # search.
         F.regexp_replace(text, r"[\p{Ll} ]+", "").alias("rest"),
     )
 

@@ -35,7 +35,7 @@ def tokenize_pieces(
     max_tokens: int = SEQUENCE_TOKENS,
     by_word: bool = False,
 ) -> DataFrame:
-    """Encode each text, append `end_id`, and cut what exceeds `max_tokens` into pieces of that size.
+    """Encode each text, append `end_id`, and cut the ids into pieces of `max_tokens`.
 
     Returns `doc_id`, `piece` (from 0), `start` (ids of the document before it), `length` and `ids`,
     as little-endian unsigned 32-bit integers. A null text is empty and so yields just `end_id`.

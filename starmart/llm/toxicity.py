@@ -17,15 +17,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import Columns, annotate, as_lists, id_and_text, sample_texts, text_chunks
 from starmart.llm.crf import Tagger, fit_tagger, word_features
 from starmart.llm.optimization import logistic_loss, minimize, sigmoid
-from starmart.llm.words import (
-    ALPHANUMERIC,
-    Words,
-    hash_strings,
-    hash_windows,
-    is_first,
-    runs,
-    split_words,
-)
+from starmart.llm.words import ALPHANUMERIC, Words, hash_windows, is_first, runs, split_words
 from starmart.operators.reshape import union_all
 from starmart.session import materialize
 
@@ -79,8 +71,9 @@ def train_toxicity_model(
 
     If `labels` has `spans` (`start` and `end`, in code points), they say which words are toxic. The
     model is fitted on a sample of at most `training_documents` and `training_bytes`, half for each
-    class, and calibrated to the share of toxic labels among all. Of conflicting labels the toxic one
-    counts; null labels, ids and texts are ignored. Without toxic examples, nothing is found toxic.
+    class, and calibrated to the share of toxic labels among all. Of conflicting labels the toxic
+    one counts; null labels, ids and texts are ignored. Without toxic examples, nothing is found
+    toxic.
     """
     spans = [name for name in labels.columns if name == "spans"]
     label = F.max(F.struct(F.col("toxic").cast("int").alias("toxic"), *spans)).alias("label")
@@ -112,7 +105,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Labelled texts within these bounds per class. Drawing ids first spares the corpus a shuffle."""
+    """Labelled texts within these bounds per class, fetched without shuffling the corpus."""
     classes = ("toxic = 0", "toxic = 1")
     draw = F.xxhash64("doc_id")
     drawn = union_all(labels.where(one).orderBy(draw).limit(max_rows) for one in classes)
@@ -129,7 +122,8 @@ def _tags_from_spans(words: Words, spans: pa.ListArray) -> np.ndarray:
     for low, high, marked in zip(words.bounds, words.bounds[1:], spans.to_pylist()):
         for span in marked or ():
             if span and None not in (span["start"], span["end"]):
-                tags[low:high] |= (starts[low:high] < span["end"]) & (ends[low:high] > span["start"])
+                own = slice(low, high)
+                tags[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
     return tags
 
 
@@ -138,7 +132,7 @@ def _tags_from_cues(texts: list[Words], labels: list[np.ndarray]) -> list[np.nda
     stems = [word_features(words.vocabulary)[:-1] for words in texts]
     in_toxic = [toxic[words.owners] for words, toxic in zip(texts, labels)]
     counts = [
-        [np.bincount(words.ids[fresh & side], None, len(words.vocabulary)) for side in (~toxic, toxic)]
+        [words.frequencies(fresh & ~toxic), words.frequencies(fresh & toxic)]
         for words, fresh, toxic in zip(texts, _in_fresh_context(texts), in_toxic)
     ]
     all_stems, counts = np.hstack(stems), np.hstack(counts)
@@ -152,9 +146,7 @@ def _tags_from_cues(texts: list[Words], labels: list[np.ndarray]) -> list[np.nda
 
 def _in_fresh_context(texts: list[Words]) -> list[np.ndarray]:
     """Whether each word is in no run of three seen before, so that copied passages count once."""
-    triples = [
-        hash_windows(hash_strings(words.vocabulary)[words.ids], words.remaining, 3) for words in texts
-    ]
+    triples = [hash_windows(words.hashes(), words.remaining, 3) for words in texts]
     is_whole = np.concatenate([words.remaining >= 3 for words in texts])
     is_repeat = ~is_first(np.concatenate(triples)) & is_whole
     is_fresh = ~(is_repeat | np.roll(is_repeat, 1) | np.roll(is_repeat, 2))

@@ -13,7 +13,7 @@ NON_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 # Common punctuation beyond ASCII, which clings to the words it stands next to.
-WIDE_PUNCTUATION = "¡¿«»‹›‘’‚“”„–—…·•、。，！？：； "
+WIDE_PUNCTUATION = "¡¿«»‹›‘’‚“”„–—…·•、。，！？：；\u00a0"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -51,6 +51,14 @@ class Words:
         """For each word, how many words its text has from there on."""
         return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.ids))
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return hash_strings(self.vocabulary)[self.ids]
+
+    def frequencies(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """How often each entry of the vocabulary occurs among the `chosen` words."""
+        return np.bincount(self.ids[chosen], minlength=len(self.vocabulary))
+
     def character_spans(self, first: np.ndarray, last: np.ndarray) -> pa.StructArray:
         """Runs of words as `start` and exclusive `end`, counted in code points of their text."""
         trailing_bytes = np.flatnonzero(self.data & 0xC0 == 0x80)

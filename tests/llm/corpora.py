@@ -32,7 +32,7 @@ ODD_ROWS = [
     (-1, None),
     (-2, ""),
     (-3, " \t\r\n\v\f"),
-    (-4, "😀 İ ß é x y\x00z"),
+    (-4, "😀 İ ß e\u0301\u00a0x\u2003y\x00z"),
     (-5, prose(_rng, 60_000)),
     (-6, "x" * 50_000),
     (-7, _TWICE),

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from starmart.llm import __main__ as command_line
 from starmart.llm import queries
 from starmart.llm.chat import format_conversations
 from starmart.session import literal_rows
@@ -67,10 +68,13 @@ def test_an_empty_log(log):
     assert format_conversations(log([])).isEmpty()
 
 
-def test_the_sample_log_is_rendered_without_python(spark, sample_dir):
+def test_the_sample_log_is_rendered_without_python(spark, sample_dir, tmp_path, monkeypatch):
     conversations = defaultdict(list)
     for row in sorted(read_table(sample_dir, "conversations"), key=lambda row: row["turn"]):
         conversations[row["conv_id"]].append((row["role"], row["text"]))
-    result = queries.chat_transcripts(spark, sample_dir)
-    assert not re.search("Python|Pandas|Arrow", plan_of(result))
+    plan = plan_of(queries.chat_transcripts(spark, sample_dir))
+    assert not re.search("Python|Pandas|Arrow", plan)
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["chat_transcripts", "--data", sample_dir, "--output", f"{tmp_path}/out"])
+    result = spark.read.parquet(f"{tmp_path}/out")
     assert_rows(result.drop("part", "loss_spans"), maximal(conversations))

@@ -74,7 +74,9 @@ def test_colliding_hashes_are_told_apart(corpus, items, monkeypatch):
 def test_spans_or_whole_documents_are_removed(corpus, items):
     docs = corpus([*ROWS[:4], (6, None)])
     cut = remove_contaminated_spans(docs, items)
-    expected = [(1, "Émile wrote: !"), *ROWS[1:3], (4, "Elle est , dit-on. NÉE À PARIS. "), (6, None)]
+    expected = [
+        (1, "Émile wrote: !"), *ROWS[1:3], (4, "Elle est , dit-on. NÉE À PARIS. "), (6, None)
+    ]
     assert cut.columns == docs.columns
     assert_rows(cut.select("doc_id", "text"), expected)
     kept = remove_contaminated_documents(docs, items).select("doc_id", "spans")

@@ -30,7 +30,9 @@ def test_the_languages_and_their_shares_are_recovered(corpus, model):
     rng = random.Random(13)
     mixtures = [{"bb": 300}, {"aa": 210, "cc": 90}, {"cc": 150, "aa": 90, "bb": 60}]
     mixtures.append({"aa": 299, "bb": 1})
-    texts = [" ".join(prose(rng, n, LANGUAGES[name]) for name, n in one.items()) for one in mixtures]
+    texts = [
+        " ".join(prose(rng, n, LANGUAGES[name]) for name, n in one.items()) for one in mixtures
+    ]
     found = identify_languages(corpus(list(enumerate(texts))), model).collect()
     for row, mixture in zip(found, mixtures, strict=True):
         shares = {name: count / 300 for name, count in mixture.items() if count > 1}

@@ -21,7 +21,9 @@ def test_every_template_is_found_wherever_it_stands_and_beats_its_neighbours(cor
     ]
     found = scan_licenses(corpus(rows))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(found))
-    assert_rows(found.select("doc_id", "licenses"), [(n, [case[0]]) for n, case in enumerate(cases)])
+    assert_rows(
+        found.select("doc_id", "licenses"), [(n, [case[0]]) for n, case in enumerate(cases)]
+    )
 
 
 def best_containment(text, template):
@@ -54,7 +56,9 @@ def test_damaged_copies_match_exactly_when_enough_is_left(corpus):
 
 def test_odd_rows(corpus):
     late = f"{prose(random.Random(17), 50_000)} © Example Ltd. All rights reserved."
-    rows = [*ODD_ROWS, (1, late), (2, "CC BY-SA 4.0"), (2, "Under the MIT license"), (3, "all rights")]
+    rows = [
+        *ODD_ROWS, (1, late), (2, "CC BY-SA 4.0"), (2, "Under the MIT license"), (3, "all rights")
+    ]
     found = {row.doc_id: row for row in scan_licenses(corpus(rows)).collect()}
     assert set(found) == {doc_id for doc_id, _ in rows}
     assert found.pop(1).matches == [(50_002, 50_005, PROPRIETARY, 1.0)]

@@ -27,10 +27,10 @@ def test_order_common_prefixes_and_earlier_matches(spark):
     lcps = [0, *(shared(one[0], other[0]) for one, other in zip(suffixes, suffixes[1:]))]
     assert_rows(array, [(n, at, index, lcps[index]) for index, (_, n, at) in enumerate(suffixes)])
 
-    matches = [
-        (*own[1:], max((shared(own[0], one[0]) for one in suffixes if one[1:] < own[1:]), default=0))
-        for own in suffixes
-    ]
+    def longest(own):
+        return max((shared(own[0], one[0]) for one in suffixes if one[1:] < own[1:]), default=0)
+
+    matches = [(*own[1:], longest(own)) for own in suffixes]
     assert_rows(longest_earlier_matches(array, block=8), [row for row in matches if row[2]])
 
 

@@ -66,7 +66,9 @@ def test_odd_rows_come_back_out_of_their_sequences(corpus):
 def test_encoding_by_word_gives_the_same_ids(monkeypatch):
     monkeypatch.setattr(tokenization, "MAX_CACHED_WORDS", 900)
     rng = random.Random(6)
-    parts = [*" \t\n\r\v\x1c\x85  ", "It", "'s", "ΣΑΣ", "İ", "e", "́", "12", "!?", "😀"]
+    parts = [
+        *" \t\n\r\v\x1c\x85\u00a0\u2003", "It", "'s", "ΣΑΣ", "İ", "e", "\u0301", "12", "!?", "😀"
+    ]
     parts += [" ", " ", "<|endoftext|>", "日本"]
     encoder = Encoder(Tokenizer.from_file(tokenizer_file()).to_str())
     for count in (200, 200, 200, 0):

@@ -1,4 +1,4 @@
-"""Text statistics against plain counting, and both weakly supervised filters against true labels."""
+"""Text statistics against plain counting, and both quality filters against true labels."""
 
 import random
 import re
@@ -32,7 +32,7 @@ def counted(text):
 
 def test_counts_equal_plain_counting(corpus):
     rng = random.Random(9)
-    parts = ["a b c d ", "a b c d ", "É# ", "\n", " \n", "\r\n", "<😀>\t", "x y\v"]
+    parts = ["a b c d ", "a b c d ", "É# ", "\n", " \n", "\r\n", "<😀>\t", "x\u00a0y\v"]
     rows = [(n, "".join(rng.choices(parts, k=rng.randrange(25)))) for n in range(300)]
     # Exactly 30 % of the words are repeated.
     rows += [(300, "r " * 9 + " ".join(map(str, range(21)))), *ODD_ROWS]

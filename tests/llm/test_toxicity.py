@@ -40,8 +40,10 @@ def examples(rng):
         head, insult = prose(rng, 20), rng.choice(["zorgle", "zorgling", "Zorglish"])
         span = {"start": len(head) + 1, "end": len(head) + len(insult) + 8}
         text = f"{head} {insult} quixby {prose(rng, 20)}"
-        yield {"text": text, "toxic": 1, "spans": [span]} if n % 3 == 0 else {"text": head, "toxic": 0}
-    yield from [{"text": None, "toxic": 1}, {"text": "?", "toxic": 1}, {"text": "ba", "toxic": None}]
+        yield {"text": head, "toxic": 0} if n % 3 else {"text": text, "toxic": 1, "spans": [span]}
+    yield from [
+        {"text": None, "toxic": 1}, {"text": "?", "toxic": 1}, {"text": "ba", "toxic": None}
+    ]
 
 
 @pytest.mark.parametrize("unknown", [[], ["spans"]], ids=["word labels", "document labels"])
