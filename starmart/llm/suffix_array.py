@@ -1,6 +1,6 @@
 """A suffix array with longest common prefixes, over many sequences held as rows.
 
-Suffixes are sorted by prefix doubling (Manber and Myers, 1993), and a suffix leaves the rounds once
+Suffixes are sorted by prefix doubling (Manber and Myers, 1993), and a suffix drops out as soon as
 its place is settled (Dementiev et al., 2008). Common prefixes are measured only where they cannot
 be derived from the previous position, which takes O(n log n) comparisons in all (Kärkkäinen,
 Manzini and Puglisi, "Permuted Longest-Common-Prefix Array", 2009).
@@ -35,7 +35,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     `symbols` has one row per `sequence` and `position`, with a `symbol`; none of them is null, and
     the positions of a sequence are consecutive. `index` counts from 0 in sorted order, with equal
     suffixes in the order of their sequences. `lcp` is the number of leading symbols that a suffix
-    shares with the one before it. The rounds grow with the logarithm of the longest repeat.
+    shares with the one before it. The passes grow with the logarithm of the longest repeat.
     """
     in_order = Window.partitionBy("sequence").orderBy("position")
     length = F.max("position").over(Window.partitionBy("sequence")) - F.col("position") + 1
