@@ -69,9 +69,10 @@ def plan_forest(threshold: float, recall: float) -> Forest:
 def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
     """Groups of `sets` (`doc_id`, `signature`) such that every similar pair shares one.
 
-    Returns a row of `group`, `doc_id` and the group's `size` for each membership. Nodes of at most
-    `leaf_size` sets are narrowed by comparing all their signatures. A node that is still larger at
-    the last level holds mostly similar sets, and is a group as it stands.
+    Returns `group`, `doc_id` and `size`, the total size of the nodes behind that membership. Nodes
+    of at most `leaf_size` sets are narrowed by comparing all their signatures. A node that is still
+    larger at the last level holds a crowd of mostly similar sets. Every tree finds such a crowd
+    again, so the nodes that have the same central member are merged into one group.
     """
     signatures = sets.select("doc_id", "signature")
     frontier = signatures.withColumn("nodes", F.sequence(F.lit(1), F.lit(forest.trees)))
@@ -79,10 +80,10 @@ def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFra
     for levels in STRIDES:
         branch = partial(descend, forest.branching, levels)
         members = add_group_values(
-            map_batches(frontier, branch, "node long, doc_id long"),
+            map_batches(frontier, branch, "node long, doc_id long, company int"),
             ["node"],
             ["doc_id"],
-            {"size": F.count("*")},
+            {"size": F.count("*"), "centre": F.max(F.struct("company", "doc_id")).doc_id},
             lambda nodes: nodes.where("size > 1"),
         )
         members = materialize(members, "tree-nodes")
@@ -105,7 +106,8 @@ def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFra
         F.explode("doc_ids").alias("doc_id"),
         F.size("doc_ids").cast("long").alias("size"),
     )
-    return narrowed.unionByName(crowded.withColumnRenamed("node", "group"))
+    crowds = crowded.groupBy(F.col("centre").alias("group"), "doc_id")
+    return narrowed.unionByName(crowds.agg(F.sum("size").alias("size")))
 
 
 def _signature_matrix(signatures: pa.Array) -> np.ndarray:
@@ -113,16 +115,18 @@ def _signature_matrix(signatures: pa.Array) -> np.ndarray:
 
 
 def descend(branching: float, levels: int, sets: pa.RecordBatch) -> Columns:
-    """The nodes that each set reaches `levels` below its `nodes`."""
+    """The nodes that each set reaches `levels` below its `nodes`, whose number is its `company`."""
     signatures = _signature_matrix(sets["signature"])
     nodes = mix(sets["nodes"].flatten().to_numpy())
-    owners = np.repeat(np.arange(len(sets)), sets["nodes"].value_lengths().to_numpy())
+    company = sets["nodes"].value_lengths().to_numpy()
+    owners = np.repeat(np.arange(len(sets)), company)
     for _ in range(levels):
         branches = (branching + (nodes >> 40) / (1 << 24)).astype(np.int64)
         owners = np.repeat(owners, branches)
         choices = mix(np.repeat(nodes, branches) + places(branches).astype(np.uint64))
         nodes = mix(choices ^ signatures[owners, choices % SIGNATURE_SIZE])
-    return {"node": nodes.view(np.int64), "doc_id": sets["doc_id"].take(owners)}
+    doc_ids = sets["doc_id"].take(owners)
+    return {"node": nodes.view(np.int64), "doc_id": doc_ids, "company": company[owners]}
 
 
 def _compare_signatures(min_agreement: int, leaves: pa.RecordBatch) -> Columns:
