@@ -39,48 +39,60 @@ def exact_sums(rows: DataFrame, keys: Sequence[str], numbers: Sequence[str]) ->
 
 def sum_blocks(rows: DataFrame, keys: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     """The additive half of `exact_sums`: one row per group and `digit_block`."""
-    parts, block, aggregates = _block_columns(tuple(numbers))
-    return rows.select(*keys, *numbers, parts).groupBy(*keys, block).agg(*aggregates)
+    shorts, long_cells, aggregates = _number_columns(tuple(numbers))
+    cells = rows.select(*keys, *numbers, *shorts).select("*", long_cells)
+    for columns in _cutting_steps():
+        cells = cells.withColumns(columns)
+    return cells.groupBy(*keys, BLOCK).agg(*aggregates)
 
 
 def carry_blocks(blocks: DataFrame, keys: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     """The result of `exact_sums` from that of `sum_blocks`."""
     counts = ["row_count", *(f"{name}_cells" for name in numbers)]
     sums = (F.sum(name).alias(name) for name in counts)
-    gathered = blocks.groupBy(*keys).agg(*sums, *map(_gathered, numbers))
-    return gathered.select(*keys, *counts, *map(_total, numbers))
+    gathered = F.array(*map(_gathered, numbers)).alias("_gathered")
+    totals = blocks.groupBy(*keys).agg(*sums, gathered).withColumn("_totals", _totals())
+    columns = (F.col("_totals")[index].alias(name) for index, name in enumerate(numbers))
+    return totals.select(*keys, *counts, *columns)
 
 
 @cache
-def _block_columns(numbers: tuple[str, ...]) -> tuple[Column, Column, list[Column]]:
-    """Every row comes once as it is, and once more for each block of a number that is too long."""
-    part = F.col("_part")
-    is_row = part.isNull()
-    parts, aggregates = [F.array(F.lit(None))], [F.count_if(is_row).alias("row_count")]
-    for name in numbers:
-        text = F.col(name)
-        is_short = text.rlike(FITS_BLOCK_ZERO)
-        parts.append(F.when(~is_short, _blocks_of(text, name)).otherwise(F.array()))
-        amount = F.when(is_row & is_short, text.cast(TOTAL_TYPE)).when(part.of == name, part.amount)
-        aggregates.append(F.sum(amount).alias(name))
-        aggregates.append(F.count(F.when(is_row, text)).alias(f"{name}_cells"))
-    block = F.when(is_row, 0).otherwise(part.block).alias(BLOCK)
-    return F.explode(F.concat(*parts)).alias("_part"), block, aggregates
-
-
-def _blocks_of(text: Column, name: str) -> Column:
-    shift = last_digit_power(text) + SCALE
-    padding = F.zeroifnull(F.pmod(shift, BLOCK_DIGITS))
-    lowest = F.call_function("div", shift - padding, F.lit(BLOCK_DIGITS))
-    digits = F.concat(written_digits(text), F.repeat(F.lit("0"), padding.cast("int")))
-    reversed_groups = F.regexp_extract_all(F.reverse(digits), F.lit(f".{{1,{BLOCK_DIGITS}}}"), 0)
-
-    def block(group: Column, index: Column) -> Column:
-        amount = F.concat(sign_of(text), F.reverse(group), F.lit(f"e-{SCALE}")).cast(TOTAL_TYPE)
-        number = (lowest + index).alias("block")
-        return F.struct(F.lit(name).alias("of"), number, amount.alias("amount"))
-
-    return F.transform(reversed_groups, block)
+def _number_columns(numbers: tuple[str, ...]) -> tuple[list[Column], Column, list[Column]]:
+    """Every row comes once with its short numbers, and once more for each `_long` one."""
+    long = F.col("_long")
+    is_row = long.isNull()
+    shorts, longs, aggregates = [], [F.array(F.lit(None))], [F.count_if(is_row).alias("row_count")]
+    for index, name in enumerate(numbers):
+        text, short = F.col(name), F.col(f"_short_{index}")
+        fitting = F.when(text.rlike(FITS_BLOCK_ZERO), text)
+        shorts.append(fitting.cast(TOTAL_TYPE).alias(f"_short_{index}"))
+        cell = F.struct(F.lit(index).alias("of"), text.alias("text"))
+        longs.append(F.when(text.isNotNull() & short.isNull(), F.array(cell)).otherwise(F.array()))
+        amount = F.when(is_row, short).when(long.of == index, F.col("_amount"))
+        aggregates += [
+            F.sum(amount).alias(name), F.count(F.when(is_row, text)).alias(f"{name}_cells")
+        ]
+    return shorts, F.explode(F.concat(*longs)).alias("_long"), aggregates
+
+
+@cache
+def _cutting_steps() -> list[dict[str, Column]]:
+    """Columns that turn a `_long` number into a row for each of its blocks."""
+    text, index = F.col("_long.text"), F.col("_index")
+    padding = F.zeroifnull(F.pmod("_shift", F.lit(BLOCK_DIGITS))).cast("int")
+    backwards = F.reverse(F.concat(written_digits(text), F.repeat(F.lit("0"), padding)))
+    last_index = F.expr(f"(coalesce(length(_backwards), 1) - 1) DIV {BLOCK_DIGITS}")
+    lowest = F.call_function("div", F.col("_shift") - padding, F.lit(BLOCK_DIGITS))
+    digits = F.reverse(F.substring("_backwards", index * BLOCK_DIGITS + 1, BLOCK_DIGITS))
+    return [
+        {"_shift": last_digit_power(text) + SCALE},
+        {"_backwards": backwards},
+        {"_index": F.explode(F.sequence(F.lit(0), last_index.cast("int")))},
+        {
+            BLOCK: F.when(text.isNull(), 0).otherwise(lowest + index),
+            "_amount": F.concat(sign_of(text), digits, F.lit(f"e-{SCALE}")).cast(TOTAL_TYPE),
+        },
+    ]
 
 
 def _block(number: Column, amount: Column) -> Column:
@@ -93,12 +105,17 @@ def _gathered(name: str) -> Column:
     is_middle, amount = F.col(BLOCK).eqNullSafe(0), F.col(name)
     others = F.collect_list(F.when(~is_middle & (amount != 0), _block(F.col(BLOCK), amount)))
     middle = F.zeroifnull(F.max(F.when(is_middle, amount)))
-    return F.struct(middle.alias("middle"), F.sort_array(others).alias("others")).alias(name)
+    blocks = F.struct(middle.alias("middle"), F.sort_array(others).alias("others"))
+    return F.when(F.sum(f"{name}_cells") > 0, blocks)
 
 
 @cache
-def _total(name: str) -> Column:
-    middle, others, zero = F.col(name).middle, F.col(name).others, F.lit(0)
+def _totals() -> Column:
+    return F.transform("_gathered", _total)
+
+
+def _total(blocks: Column) -> Column:
+    middle, others, zero = blocks.middle, blocks.others, F.lit(0)
     upper = F.reverse(F.filter(others, lambda other: other.block > 0))
     upper = F.array_append(upper, _block(zero, middle))
     whole = F.aggregate(upper, _block(zero, zero), _shift_down)
@@ -106,7 +123,7 @@ def _total(name: str) -> Column:
     carried = F.aggregate(lower, _block(zero, zero).withField("tail", F.lit(0.0)), _carry_up, _cut)
     # A number too large even for its block to be numbered sorts first.
     total = F.when(F.size(others) == 0, middle).when(others[0].block.isNotNull(), carried)
-    return F.when(F.col(f"{name}_cells") > 0, total).try_cast(RESULT_TYPE).alias(name)
+    return total.try_cast(RESULT_TYPE)
 
 
 def _shift_down(above: Column, block: Column) -> Column:
