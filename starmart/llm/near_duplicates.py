@@ -73,7 +73,9 @@ def find_near_duplicates(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")
     )
     groups = materialize(candidate_groups(sets, forest, leaf_size), "candidate-groups")
-    texts = docs.join(groups, "doc_id", "semi").distinct()
+    # Hashing the ids spares the texts a sort, and keeps the plan the same at every size.
+    candidates = groups.select("doc_id").distinct().hint("shuffle_hash")
+    texts = docs.join(candidates, "doc_id", "semi").distinct()
     weight = F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES))
     texts = materialize(texts.withColumn("weight", weight), "candidate-texts")
     groups = _with_weight_and_centrality(groups, texts)
