@@ -4,7 +4,8 @@ The method is from Christiani, Pagh and Sivertsen, "Scalable and Robust Set Simi
 2018). Each node of a tree picks, by the hash of its path, 1 / threshold signature positions on
 average. A set goes down one branch per position: the one named by its minwise token there. Two sets
 at the threshold therefore keep sharing one node per level on average, while less similar ones part
-geometrically fast. A node stops branching once it is small enough to compare all its members.
+geometrically fast. A node stops branching once it is small enough to compare all its members, or
+holds nothing but a crowd of similar sets, which no branching would part.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, map_batches
@@ -28,6 +29,8 @@ from starmart.session import materialize
 
 # Levels descended between two counts of the nodes. Each count costs a shuffle.
 STRIDES = (2, 3, 3)
+# A crowd may hold this many leaves' worth of other sets. They cost one more pass over the crowd.
+STRAY_LEAVES = 8
 
 
 @dataclass(frozen=True)
@@ -70,20 +73,20 @@ def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFra
     """Groups of `sets` (`doc_id`, `signature`) such that every similar pair shares one.
 
     Returns `group`, `doc_id` and `size`, the total size of the nodes behind that membership. Nodes
-    of at most `leaf_size` sets are narrowed by comparing all their signatures. A node that is still
-    larger at the last level holds a crowd of mostly similar sets. Every tree finds such a crowd
-    again, so the nodes that have the same central member are merged into one group.
+    of at most `leaf_size` sets are narrowed by comparing all their signatures. A larger node at
+    which a tree ends holds a crowd. Every tree finds that crowd again, so the nodes that have the
+    same central member are merged into one group.
     """
     signatures = sets.select("doc_id", "signature")
     frontier = signatures.withColumn("nodes", F.sequence(F.lit(1), F.lit(forest.trees)))
-    leaves = []
+    leaves, crowds = [], []
     for levels in STRIDES:
         branch = partial(descend, forest.branching, levels)
         members = add_group_values(
-            map_batches(frontier, branch, "node long, doc_id long, company int"),
+            map_batches(frontier, branch, "node long, doc_id long"),
             ["node"],
             ["doc_id"],
-            {"size": F.count("*"), "centre": F.max(F.struct("company", "doc_id")).doc_id},
+            {"size": F.count("*")},
             lambda nodes: nodes.where("size > 1"),
         )
         members = materialize(members, "tree-nodes")
@@ -91,10 +94,12 @@ def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFra
             # Most sets share no node at all, and need not be shuffled again.
             signatures = materialize(signatures.join(members, "doc_id", "semi"), "signatures")
         leaves.append(members.where(F.col("size") <= leaf_size))
-        crowded = members.where(F.col("size") > leaf_size)
-        if crowded.isEmpty():
+        large = _large_nodes(members, forest.trees, leaf_size)
+        crowds.append(large.where("is_crowd"))
+        mixed = large.where("NOT is_crowd")
+        if mixed.isEmpty():
             break
-        nodes = crowded.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+        nodes = mixed.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
         frontier = nodes.join(signatures, "doc_id")
 
     contents = F.collect_list(F.struct("doc_id", "signature")).alias("members")
@@ -106,8 +111,24 @@ def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFra
         F.explode("doc_ids").alias("doc_id"),
         F.size("doc_ids").cast("long").alias("size"),
     )
-    crowds = crowded.groupBy(F.col("centre").alias("group"), "doc_id")
-    return narrowed.unionByName(crowds.agg(F.sum("size").alias("size")))
+    merged = union_all([*crowds, mixed]).groupBy(F.col("centre").alias("group"), "doc_id")
+    return narrowed.unionByName(merged.agg(F.sum("size").alias("size")))
+
+
+def _large_nodes(members: DataFrame, trees: int, leaf_size: int) -> DataFrame:
+    """Each large node's members, its `centre` (the one in most such nodes) and `is_crowd`.
+
+    A set at the threshold to a crowd is in about one large node per tree, at any level. A node is a
+    crowd if only a small, bounded minority of its members are in less than half as many.
+    """
+    company = F.count("*").over(Window.partitionBy("doc_id"))
+    strays = F.count_if(2 * F.col("company") < trees)
+    values = {
+        "centre": F.max(F.struct("company", "doc_id")).doc_id,
+        "is_crowd": strays <= F.least(F.count("*") / 4, F.lit(STRAY_LEAVES * leaf_size)),
+    }
+    large = members.where(F.col("size") > leaf_size).withColumn("company", company)
+    return materialize(add_group_values(large, ["node"], ["doc_id"], values), "large-nodes")
 
 
 def _signature_matrix(signatures: pa.Array) -> np.ndarray:
@@ -115,18 +136,16 @@ def _signature_matrix(signatures: pa.Array) -> np.ndarray:
 
 
 def descend(branching: float, levels: int, sets: pa.RecordBatch) -> Columns:
-    """The nodes that each set reaches `levels` below its `nodes`, whose number is its `company`."""
+    """The nodes that each set reaches `levels` below its `nodes`."""
     signatures = _signature_matrix(sets["signature"])
     nodes = mix(sets["nodes"].flatten().to_numpy())
-    company = sets["nodes"].value_lengths().to_numpy()
-    owners = np.repeat(np.arange(len(sets)), company)
+    owners = np.repeat(np.arange(len(sets)), sets["nodes"].value_lengths().to_numpy())
     for _ in range(levels):
         branches = (branching + (nodes >> 40) / (1 << 24)).astype(np.int64)
         owners = np.repeat(owners, branches)
         choices = mix(np.repeat(nodes, branches) + places(branches).astype(np.uint64))
         nodes = mix(choices ^ signatures[owners, choices % SIGNATURE_SIZE])
-    doc_ids = sets["doc_id"].take(owners)
-    return {"node": nodes.view(np.int64), "doc_id": doc_ids, "company": company[owners]}
+    return {"node": nodes.view(np.int64), "doc_id": sets["doc_id"].take(owners)}
 
 
 def _compare_signatures(min_agreement: int, leaves: pa.RecordBatch) -> Columns:
