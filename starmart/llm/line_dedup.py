@@ -1,9 +1,10 @@
 """Line deduplication: delete later copies of repeated runs of lines, found with a suffix array.
 
 Each document becomes a sequence of line ids. A line that occurs only once cannot be part of a
-repeat, so the sequences are cut there and only the stretches between are sorted. In the suffix
-array, all occurrences of a run lie in one interval, within which the common prefixes are at least
-as long as the run. The earliest member of each interval stays, and the others are later copies.
+repeat, so the sequences are cut there and only the distinct stretches between are sorted. In the
+suffix array, all occurrences of a run lie in one interval, within which the common prefixes are at
+least as long as the run. The earliest member of each interval stays, and the others are later
+copies.
 """
 
 from __future__ import annotations
@@ -60,7 +61,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
 @frees_scratch
 def _runs_to_remove(docs: DataFrame, min_chars: int) -> DataFrame:
     stretches = _repeated_stretches(_lines(docs))
-    matches = longest_earlier_matches(suffix_array(stretches))
+    copies = _copied_stretches(stretches)
+    distinct = materialize(stretches.join(copies, "sequence", "anti"), "distinct-stretches")
+    matches = longest_earlier_matches(suffix_array(distinct)).unionByName(copies)
     return _merged_runs(_later_copies(stretches, matches, min_chars))
 
 
@@ -99,6 +102,21 @@ def _repeated_stretches(lines: DataFrame) -> DataFrame:
     return materialize(stretches, "repeated-lines")
 
 
+def _copied_stretches(stretches: DataFrame) -> DataFrame:
+    """Each stretch that equals an earlier one, as a `match` of its whole length.
+
+    Sorting these would reveal nothing more, and keep all their suffixes tied to the last pass.
+    """
+    symbols = F.sort_array(F.collect_list(F.struct("position", "symbol"))).symbol
+    wholes = stretches.groupBy("sequence").agg(
+        F.min("position").alias("position"), F.count("*").alias("match"), symbols.alias("symbols")
+    )
+    content = F.array(*(F.xxhash64(F.lit(half), "symbols") for half in range(2)))
+    wholes = wholes.select(*PLACE, "match", content.alias("content"))
+    twins = add_group_values(wholes, ["content"], ["sequence"], {"first": F.min("sequence")})
+    return materialize(twins.where("sequence > first").select(*PLACE, "match"), "copied-stretches")
+
+
 def _later_copies(stretches: DataFrame, matches: DataFrame, min_chars: int) -> DataFrame:
     """The first and last position and line of each earlier match that is long enough."""
     last = (F.col("position") + F.col("match") - 1).alias("last")
