@@ -4,7 +4,8 @@
 2. Chosen Path trees sort the representatives into candidate groups.
 3. Every candidate is compared with the most central document of its groups, its *anchor*. That
    settles a crowd of near copies in linear time.
-4. Candidates that are not linked to their group's centre are compared with the whole group.
+4. Candidates that are not linked to their group's centre are compared with the whole group. Where
+   those are many, counting their unshared shingles first rules out the pairs that cannot be links.
 
 Steps 3 and 4 compare full shingle sets, in *cells* of bounded size. A cell returns one link per
 document instead of all pairs, and connected components join those links up.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import Columns, as_binary, id_and_text, map_batches
 from starmart.llm.chosen_path import candidate_groups, plan_forest
+from starmart.llm.crowds import choose_probes, measure_reaches
 from starmart.llm.shingles import SIGNATURE_SIZE, first_connected, shingle_sets
 from starmart.operators.components import connected_components
 from starmart.operators.joins import add_group_values
@@ -36,6 +38,8 @@ LEAF_SIZE = 32
 # A cell holds one or two blocks of about this much text. Short texts count as MIN_TEXT_BYTES.
 BLOCK_BYTES = 1 << 20
 MIN_TEXT_BYTES = 4096
+# Up to this many blocks of unlinked candidates are cheaper to compare than to rule out.
+FEW_BLOCKS = 4
 
 PROFILE_SCHEMA = "doc_id long, n_shingles long, fingerprint binary, signature binary"
 LINK_SCHEMA = "cell long, doc_id long, root long, is_guest boolean"
@@ -78,12 +82,20 @@ def find_near_duplicates(
     texts = docs.join(candidates, "doc_id", "semi").distinct()
     weight = F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES))
     texts = materialize(texts.withColumn("weight", weight), "candidate-texts")
-    groups = _with_weight_and_centrality(groups, texts)
+    groups = materialize(_with_weight_and_centrality(groups, texts), "weighted-groups")
 
     compare = partial(_compare_cells, texts, shingle_words, Fraction(str(threshold)))
     anchored = compare(_anchor_cells(groups, block_bytes)).where("NOT is_guest")
     anchored = materialize(anchored, "anchor-links")
-    remaining = compare(_remaining_cells(groups.join(anchored, "doc_id"), block_bytes))
+    members = materialize(_open_groups(groups.join(anchored, "doc_id")), "open-groups")
+    crowded = _with_many_loose(members, FEW_BLOCKS * block_bytes)
+    if crowded.isEmpty():
+        members = members.withColumn("is_probe", F.col("is_loose"))
+    else:
+        crowd_texts = texts.join(crowded, "doc_id", "semi").select("doc_id", "text")
+        reaches = measure_reaches(crowd_texts, linkable, shingle_words, threshold)
+        members = choose_probes(members, reaches)
+    remaining = compare(_probe_cells(members, block_bytes))
 
     links = union_all(part.select("doc_id", "root") for part in (copies, anchored, remaining))
     roots = connected_components(links, "doc_id", "root").withColumnRenamed("node", "doc_id")
@@ -142,11 +154,11 @@ def _anchor_cells(groups: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _remaining_cells(groups: DataFrame, block_bytes: int) -> DataFrame:
-    """Cells for the pairs of a group that have neither met in a cell nor are connected.
+def _open_groups(groups: DataFrame) -> DataFrame:
+    """The members of the groups in which some pairs have neither met in a cell nor are connected.
 
-    The *core* of a group is connected to its centre already, and needs no comparing within itself.
-    Groups with the same core are one crowd seen from different trees, so they are taken together.
+    The *core* of a group is connected to its centre already; any other member `is_loose`. Groups
+    with the same core are one crowd seen from different trees, so they are taken together.
     """
 
     def varies(column: str) -> Column:
@@ -156,17 +168,31 @@ def _remaining_cells(groups: DataFrame, block_bytes: int) -> DataFrame:
     members = add_group_values(
         groups, ["group"], ["doc_id"], states, lambda found: found.where("is_open")
     )
-    in_core = F.col("root") == F.col("core")
-    members = members.select("core", "doc_id", "root", "weight").distinct()
+    return members.selectExpr("core", "doc_id", "weight", "root != core AS is_loose").distinct()
+
+
+def _with_many_loose(members: DataFrame, max_weight: int) -> DataFrame:
+    """The members of the groups whose loose members weigh more than `max_weight`."""
+    has_many = F.sum(F.when(F.col("is_loose"), F.col("weight"))) > max_weight
+    return add_group_values(
+        members, ["core"], ["doc_id"], {"has_many": has_many}, lambda found: found.where("has_many")
+    )
+
+
+def _probe_cells(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Cells in which each probe meets every member of its group. The others do not meet."""
+    is_probe = F.col("is_probe")
     blocks = {
-        "core_blocks": _block_count(F.when(in_core, F.col("weight")), block_bytes),
-        "loose_blocks": _block_count(F.when(~in_core, F.col("weight")), block_bytes),
+        "probe_blocks": _block_count(F.when(is_probe, F.col("weight")), block_bytes),
+        "other_blocks": _block_count(F.when(~is_probe, F.col("weight")), block_bytes),
     }
-    members = add_group_values(members, ["core"], ["doc_id"], blocks)
+    members = add_group_values(
+        members, ["core"], ["doc_id"], blocks, lambda found: found.where("probe_blocks > 0")
+    )
 
-    draw, loose, core = F.xxhash64("doc_id"), F.col("loose_blocks"), F.col("core_blocks")
-    block = F.when(in_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
-    partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
+    draw, probes, others = F.xxhash64("doc_id"), F.col("probe_blocks"), F.col("other_blocks")
+    block = F.when(is_probe, F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, others))
+    partners = F.sequence(F.lit(0), F.when(is_probe, probes + others).otherwise(probes) - 1)
     seats = members.select("core", "doc_id", block.alias("own"), F.explode(partners).alias("other"))
     return seats.select(
         F.xxhash64("core", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),

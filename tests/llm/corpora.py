@@ -1,6 +1,7 @@
 """Generators of made-up prose, and the odd rows that every operator must get through."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 
@@ -22,6 +23,15 @@ def prose(rng, count, syllables=SYLLABLES):
     return "\n".join(" ".join(sentences[n : n + 3]) for n in range(0, len(sentences), 3))
 
 
+def numbered(prefix, start, end):
+    return " ".join(f"{prefix}{n}" for n in range(start, end))
+
+
+def shingles(text):
+    found = re.findall(rb"\S+", (text or "").encode().lower())
+    return {tuple(found[n : n + 5]) for n in range(max(len(found) - 4, 1))} if found else set()
+
+
 def read_table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

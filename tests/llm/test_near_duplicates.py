@@ -1,7 +1,6 @@
 """Near-duplicate groups against comparing every pair."""
 
 import random
-import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -15,12 +14,7 @@ from starmart.llm.batches import as_binary
 from starmart.llm.near_duplicates import find_near_duplicates
 from starmart.llm.shingles import SIGNATURE_SIZE, shingle_sets
 from tests.helpers import assert_rows
-from tests.llm.corpora import ODD_ROWS, read_table, words
-
-
-def shingles(text):
-    found = re.findall(rb"\S+", (text or "").encode().lower())
-    return {tuple(found[n : n + 5]) for n in range(max(len(found) - 4, 1))} if found else set()
+from tests.llm.corpora import ODD_ROWS, numbered, read_table, shingles, words
 
 
 def every_pair(rows, threshold):
@@ -36,10 +30,6 @@ def every_pair(rows, threshold):
     return [(doc_id, len(found), roots[doc_id], roots[doc_id] == doc_id) for doc_id, found in sets]
 
 
-def numbered(prefix, start, end):
-    return " ".join(f"{prefix}{n}" for n in range(start, end))
-
-
 def hard_texts():
     rng = random.Random(1)
 
