@@ -77,7 +77,8 @@ def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFra
     which a tree ends holds a crowd. Every tree finds that crowd again, so the nodes that have the
     same central member are merged into one group.
     """
-    signatures = sets.select("doc_id", "signature")
+    # A frontier is read twice: to count the nodes below it, and to list their members.
+    signatures = materialize(sets.select("doc_id", "signature"), "signatures")
     frontier = signatures.withColumn("nodes", F.sequence(F.lit(1), F.lit(forest.trees)))
     leaves, crowds = [], []
     for levels in STRIDES:
@@ -97,10 +98,10 @@ def candidate_groups(sets: DataFrame, forest: Forest, leaf_size: int) -> DataFra
         large = _large_nodes(members, forest.trees, leaf_size)
         crowds.append(large.where("is_crowd"))
         mixed = large.where("NOT is_crowd")
-        if mixed.isEmpty():
+        if len(leaves) == len(STRIDES) or mixed.isEmpty():
             break
         nodes = mixed.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-        frontier = nodes.join(signatures, "doc_id")
+        frontier = materialize(nodes.join(signatures, "doc_id"), "frontier")
 
     contents = F.collect_list(F.struct("doc_id", "signature")).alias("members")
     small = union_all(leaves).join(signatures, "doc_id").groupBy("node").agg(contents)
