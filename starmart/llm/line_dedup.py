@@ -5,6 +5,9 @@ repeat, so the sequences are cut there and only the distinct stretches between a
 suffix array, all occurrences of a run lie in one interval, within which the common prefixes are at
 least as long as the run. The earliest member of each interval stays, and the others are later
 copies.
+
+A short run can repeat by chance, so it counts as boilerplate only if many documents have it. Such
+runs are found by counting the documents of each short line and pair of lines.
 """
 
 from __future__ import annotations
@@ -18,14 +21,21 @@ from starmart.operators.joins import add_group_values
 from starmart.session import frees_scratch, materialize
 
 MIN_RUN_CHARS = 50
+# A shorter run of several words is boilerplate once this many documents have it.
+MIN_RUN_DOCUMENTS = 20
 LINE_PADDING = " \t\r\v\f"
 LAST_ID = (1 << 63) - 1
 
 DOCUMENT = ["doc", "variant"]
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """Delete from `text` every run of lines that has `min_chars` characters and occurred earlier.
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_documents: int = MIN_RUN_DOCUMENTS
+) -> DataFrame:
+    """Delete from `text` every run of lines that occurred earlier and is long or widespread.
+
+    A long run has `min_chars` characters. A widespread one has two words or more, however short,
+    and occurs in `min_documents` documents of the whole corpus. Words end at ASCII white space.
 
     Earlier means in a document with a smaller id, or further up in the same one. A run may be one
     long line or many short ones, so a lone "Yes." stays but a repeated menu goes. Lines end at line
@@ -49,7 +59,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
         runs_or_none, F.lit(0), lambda total, run: total + run.last_line - run.first_line + 1
     )
     # Hashing the runs spares the texts a sort.
-    runs = _runs_to_remove(docs, min_chars).hint("shuffle_hash")
+    runs = _runs_to_remove(docs, min_chars, min_documents).hint("shuffle_hash")
     rewritten = docs.join(runs, DOCUMENT, "left").select(
         F.col("row").withField("text", F.coalesce(text, "row.text")).alias("row"),
         runs_or_none.alias("removed_runs"),
@@ -59,12 +69,13 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
 
 
 @frees_scratch
-def _runs_to_remove(docs: DataFrame, min_chars: int) -> DataFrame:
+def _runs_to_remove(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
     stretches = _repeated_stretches(_lines(docs))
     copies = _copied_stretches(stretches)
     distinct = materialize(stretches.join(copies, "sequence", "anti"), "distinct-stretches")
     matches = longest_earlier_matches(suffix_array(distinct)).unionByName(copies)
-    return _merged_runs(_later_copies(stretches, matches, min_chars))
+    widespread = _widespread_copies(_short_runs(stretches, min_chars), min_documents)
+    return _merged_runs(_later_copies(stretches, matches, min_chars).unionByName(widespread))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -80,6 +91,7 @@ def _lines(docs: DataFrame) -> DataFrame:
         "found.line",
         F.unhex(F.md5("found.text")).alias("symbol"),
         F.length("found.text").alias("chars"),
+        F.col("found.text").rlike(r"\s").alias("is_phrase"),
     )
     return materialize(lines, "lines")
 
@@ -98,7 +110,9 @@ def _repeated_stretches(lines: DataFrame) -> DataFrame:
     stretch = (F.col("position") - F.row_number().over(in_order)).alias("stretch")
     sequence = F.struct(*DOCUMENT, stretch).alias("sequence")
     so_far = F.sum("chars").over(in_order).alias("chars_so_far")
-    stretches = repeated.distinct().select(sequence, "position", "line", "symbol", "chars", so_far)
+    stretches = repeated.distinct().select(
+        sequence, "position", "line", "symbol", "chars", "is_phrase", so_far
+    )
     return materialize(stretches, "repeated-lines")
 
 
@@ -132,6 +146,44 @@ def _later_copies(stretches: DataFrame, matches: DataFrame, min_chars: int) -> D
     return copies.select("sequence.*", "position", "last", "first_line", "last_line")
 
 
+def _short_runs(stretches: DataFrame, min_chars: int) -> DataFrame:
+    """Each line of several words, and each pair of lines, that has under `min_chars` characters.
+
+    A short run of more lines is covered by its pairs, which occur wherever it does.
+    """
+    line = F.struct("position", "line", "symbol", "chars")
+    following = F.lead(line).over(Window.partitionBy("sequence").orderBy("position"))
+    lines = stretches.where(F.col("chars") < min_chars).withColumn("next", following)
+    single = F.struct(
+        F.col("symbol").alias("content"),
+        F.col("position").alias("last"),
+        F.col("line").alias("last_line"),
+    )
+    pair = F.struct(
+        F.concat("symbol", "next.symbol").alias("content"),
+        F.col("next.position").alias("last"),
+        F.col("next.line").alias("last_line"),
+    )
+    is_pair = F.col("next.position") == F.col("position") + 1
+    is_pair &= F.col("chars") + F.col("next.chars") < min_chars
+    found = F.array_compact(F.array(F.when(F.col("is_phrase"), single), F.when(is_pair, pair)))
+    runs = lines.select("sequence.*", "position", "line", F.inline(found))
+    return materialize(runs.withColumnRenamed("line", "first_line"), "short-runs")
+
+
+def _widespread_copies(runs: DataFrame, min_documents: int) -> DataFrame:
+    """All occurrences but the earliest of each run that `min_documents` documents have."""
+    place = F.struct(*DOCUMENT, "position")
+    holders = runs.groupBy("content", *DOCUMENT).agg(F.min("position").alias("position"))
+    counts = holders.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+    widespread = counts.where(F.col("n") >= min_documents)
+    copies = add_group_values(
+        runs, ["content"], DOCUMENT, {}, lambda contents: contents.join(widespread, "content")
+    )
+    copies = copies.where(place > F.col("first"))
+    return copies.select(*DOCUMENT, "stretch", "position", "last", "first_line", "last_line")
+
+
 def _merged_runs(copies: DataFrame) -> DataFrame:
     """Each document's copies in order, with those that overlap or touch merged."""
     in_order = Window.partitionBy(*DOCUMENT).orderBy("position")

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -34,8 +35,19 @@ def test_order_common_prefixes_and_earlier_matches(spark):
     assert_rows(longest_earlier_matches(array, block=8), [row for row in matches if row[2]])
 
 
-def trying_every_run(rows, min_chars):
+def short_runs(text, min_chars):
+    lines = [line for raw in (text or "").split("\n") if (line := raw.strip(" \t\r\v\f"))]
+    for start in range(len(lines)):
+        for end in range(start + 1, len(lines) + 1):
+            if sum(map(len, lines[start:end])) >= min_chars:
+                break
+            if len(" ".join(lines[start:end]).encode().split()) > 1:
+                yield tuple(lines[start:end])
+
+
+def trying_every_run(rows, min_chars, min_documents=20):
     places, results = {}, {}
+    holders = Counter(run for _, text in set(rows) for run in set(short_runs(text, min_chars)))
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         raw = (text or "").split("\n")
         numbers = [n for n, line in enumerate(raw) if line.strip(" \t\r\v\f")]
@@ -45,6 +57,9 @@ def trying_every_run(rows, min_chars):
             run = max((shared(lines[start:], other[at:]) for other, at in earlier), default=0)
             if sum(map(len, lines[start : start + run])) >= min_chars:
                 doomed |= set(range(start, start + run))
+            for end in range(start + 1, start + run + 1):
+                if holders[tuple(lines[start:end])] >= min_documents:
+                    doomed |= set(range(start, end))
             earlier.append((lines, start))
         ends = {at: numbers[at + 1] if at + 1 in doomed else numbers[at] + 1 for at in doomed}
         removed = {n for at in doomed for n in range(numbers[at], ends[at])}
@@ -76,3 +91,25 @@ def test_later_copies_of_long_enough_runs_go(corpus):
     ]
     assert by_id[1].text == rows[0][1] and by_id[1].variant == "variant"
     assert by_id[2].removed_runs == [(2, 6)]
+
+
+def test_later_copies_of_short_runs_go_if_many_documents_have_them(corpus):
+    # Each made-up run, the number of documents that have it, and whether its later copies go.
+    cases = [
+        ("Subscribe to our weekly letter", 300, True),
+        ("Read more", 20, True),
+        ("Home\n\nNews\nSport", 20, True),
+        ("Thanks for reading", 19, False),
+        ("Yes.", 300, False),
+    ]
+    rows, expected = [], []
+    for run, count, goes in cases:
+        for copy in range(count):
+            n, is_cut = len(rows), goes and copy > 0
+            rows.append((n, f"Story {n}\n{run}\nEnd {n}"))
+            expected.append((n, f"Story {n}\nEnd {n}") if is_cut else rows[-1])
+    # Neither repeats within a document nor repeated rows add to the number of documents.
+    refrain = (1000, "\n".join(f"Verse {n}\nLa la la" for n in range(30)))
+    unchanged = [refrain, *(row for row in rows if "Thanks" in row[1])]
+    result = remove_repeated_lines(corpus(rows + unchanged))
+    assert_rows(result.select("doc_id", "text"), expected + unchanged)
