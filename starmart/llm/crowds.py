@@ -74,7 +74,9 @@ def choose_probes(members: DataFrame, reaches: DataFrame) -> DataFrame:
         measured, ["core"], ["doc_id"], {}, lambda groups: groups.join(lines, "core", "left")
     )
     is_spared = F.coalesce(is_short & (reach <= F.col("line")), F.lit(False))
-    stands_in = F.coalesce(~is_short & (size <= F.col("line")), F.lit(False))
+    # A line can be negative, and unmeasured members must stand in even then.
+    is_within = F.coalesce("n_shingles", "line") <= F.col("line")
+    stands_in = F.coalesce(~is_short & is_within, F.lit(False))
     is_probe = F.when(is_loose, ~is_spared).otherwise(stands_in).alias("is_probe")
     return materialize(marked.select(*members.columns, is_probe), "probes")
 

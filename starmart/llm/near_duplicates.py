@@ -88,13 +88,14 @@ def find_near_duplicates(
     anchored = compare(_anchor_cells(groups, block_bytes)).where("NOT is_guest")
     anchored = materialize(anchored, "anchor-links")
     members = materialize(_open_groups(groups.join(anchored, "doc_id")), "open-groups")
-    crowded = _with_many_loose(members, FEW_BLOCKS * block_bytes)
-    if crowded.isEmpty():
-        members = members.withColumn("is_probe", F.col("is_loose"))
-    else:
+    members = materialize(_mark_crowded(members, FEW_BLOCKS * block_bytes), "marked-groups")
+    crowded = members.where("is_crowded")
+    members = members.withColumn("is_probe", F.col("is_loose"))
+    if not crowded.isEmpty():
         crowd_texts = texts.join(crowded, "doc_id", "semi").select("doc_id", "text")
         reaches = measure_reaches(crowd_texts, linkable, shingle_words, threshold)
-        members = choose_probes(members, reaches)
+        # A reach says nothing about links with texts outside the crowds.
+        members = choose_probes(crowded, reaches).unionByName(members.where("NOT is_crowded"))
     remaining = compare(_probe_cells(members, block_bytes))
 
     links = union_all(part.select("doc_id", "root") for part in (copies, anchored, remaining))
@@ -171,12 +172,10 @@ def _open_groups(groups: DataFrame) -> DataFrame:
     return members.selectExpr("core", "doc_id", "weight", "root != core AS is_loose").distinct()
 
 
-def _with_many_loose(members: DataFrame, max_weight: int) -> DataFrame:
-    """The members of the groups whose loose members weigh more than `max_weight`."""
+def _mark_crowded(members: DataFrame, max_weight: int) -> DataFrame:
+    """Add `is_crowded`: whether the group's loose members weigh more than `max_weight`."""
     has_many = F.sum(F.when(F.col("is_loose"), F.col("weight"))) > max_weight
-    return add_group_values(
-        members, ["core"], ["doc_id"], {"has_many": has_many}, lambda found: found.where("has_many")
-    )
+    return add_group_values(members, ["core"], ["doc_id"], {"is_crowded": has_many})
 
 
 def _probe_cells(members: DataFrame, block_bytes: int) -> DataFrame:

@@ -41,6 +41,16 @@ def test_a_bare_template_stands_in_for_all_pages_exactly_at_the_threshold(spark)
     assert probes_of(spark, pages, loose - {1}, 0.85) == set()
 
 
+def test_an_unmeasured_member_meets_a_loose_one_of_negative_reach(spark):
+    members = [{"core": 0, "doc_id": n, "is_loose": n == 1} for n in range(2)]
+    reaches = [{"doc_id": 1, "n_shingles": 100, "reach": -20}]
+    chosen = choose_probes(
+        literal_rows(spark, members, "core long, doc_id long, is_loose boolean"),
+        literal_rows(spark, reaches, "doc_id long, n_shingles long, reach long"),
+    )
+    assert any(row.is_probe for row in chosen.collect())
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.85])
 def test_every_link_of_a_loose_member_has_a_probe(spark, threshold):
     rng = random.Random(4)

@@ -13,6 +13,7 @@ from starmart.llm import chosen_path, queries
 from starmart.llm.batches import as_binary
 from starmart.llm.near_duplicates import find_near_duplicates
 from starmart.llm.shingles import SIGNATURE_SIZE, shingle_sets
+from starmart.session import literal_rows
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_ROWS, numbered, read_table, shingles, words
 
@@ -59,6 +60,23 @@ def test_crowds_chains_borderline_pairs_and_odd_rows(corpus):
     assert_rows(found, every_pair(rows, Fraction(85, 100)))
 
 
+def test_a_copy_that_strays_into_a_crowd_keeps_its_links_outside(spark, corpus, monkeypatch):
+    passage, body = numbered("passage", 0, 40), numbered("body", 0, 80)
+    rows = [(n, f"{passage} {body} ending{n}") for n in range(3)]
+    rows += [(n, f"{passage} {numbered(f'own{n}x', 0, 12)}") for n in range(10, 40)]
+    # Copy 2 is anchored in the crowd, so it is loose both there and beside copies 0 and 1.
+    groups = [range(10, 40), [2, *range(10, 40)], [0, 1, 2], *[[0, 1]] * 20]
+    members = [
+        {"group": n, "doc_id": doc_id, "size": len(group)}
+        for n, group in enumerate(groups)
+        for doc_id in group
+    ]
+    candidates = literal_rows(spark, members, "group long, doc_id long, size long")
+    monkeypatch.setattr("starmart.llm.near_duplicates.candidate_groups", lambda *_: candidates)
+    found = find_near_duplicates(corpus(rows), 0.85, block_bytes=16 << 10)
+    assert_rows(found, every_pair(rows, Fraction(85, 100)))
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_table(sample_dir, "documents")]
     assert_rows(queries.near_duplicates(spark, sample_dir), every_pair(rows, Fraction(85, 100)))
