@@ -65,6 +65,7 @@ def scan_licenses(
     its shingles, and is then retrieved with probability `recall` at least. A match gives the exact
     containment and the zero-based words that it spans, with an exclusive end. Each template is
     reported at its best place, the first among equals, unless a better match overlaps it there.
+    The better match is the one whose found shingles outnumber its missing ones by more.
 
     A null or empty text has no licence. Rows that share an id, or lack one, are one document with
     the matches of all its texts. Other columns are ignored.
@@ -81,8 +82,10 @@ def scan_licenses(
 
     shared = F.size(F.array_intersect("shingles", "found.shingle"))
     positions = F.filter("found", lambda hit: F.array_contains("shingles", hit.shingle)).position
+    # By containment alone, BSD-3-Clause with a name filled in would lose to the two clauses in it.
+    lead = (2 * shared - F.size("shingles")).alias("lead")
     match = F.struct(
-        F.struct((shared / F.size("shingles")).alias("containment"), shared).alias("merit"),
+        F.struct(lead, (shared / F.size("shingles")).alias("containment")).alias("merit"),
         (-F.array_min(positions)).alias("earliness"),
         F.array_min(positions).alias("start_word"),
         (F.array_max(positions) + SHINGLE_WORDS).alias("end_word"),
@@ -181,7 +184,7 @@ def _band_keys(bands: Column) -> Column:
 
 
 def _unbeaten(matches: Column) -> Column:
-    """In text order, the matches that no fuller, or equally full and longer, match overlaps."""
+    """In text order, the matches that no match of greater merit overlaps."""
 
     def beats(rival: Column, match: Column) -> Column:
         overlaps = (rival.start_word < match.end_word) & (match.start_word < rival.end_word)

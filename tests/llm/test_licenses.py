@@ -11,6 +11,22 @@ from starmart.llm.licenses import bands_needed, prepare_templates, scan_licenses
 from tests.helpers import assert_rows, plan_of
 from tests.llm.corpora import ODD_ROWS, prose, read_table, words
 
+BSD_TEXT = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted
+    provided that the following conditions are met: * Redistributions of source code must retain the
+    above copyright notice, this list of conditions and the following disclaimer. * Redistributions
+    in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution.
+    {} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS
+    OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY
+    AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL EXAMPLE LTD BE LIABLE FOR
+    ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT
+    NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+    BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+    STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+    OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 
 def test_every_template_is_found_wherever_it_stands_and_beats_its_neighbours(corpus):
     rng = random.Random(15)
@@ -26,6 +42,18 @@ def test_every_template_is_found_wherever_it_stands_and_beats_its_neighbours(cor
     )
 
 
+def test_untitled_bsd_texts_are_told_apart_and_spanned_whole(corpus):
+    third_clause = """
+        * Neither the name of Example Ltd nor the names of its contributors may be used to endorse
+        or promote products derived from this software without specific prior written permission."""
+    cases = [("BSD-2-Clause", BSD_TEXT.format("")), ("BSD-3-Clause", BSD_TEXT.format(third_clause))]
+    found = scan_licenses(corpus([(n, text) for n, (_, text) in enumerate(cases)]))
+    assert_rows(
+        found.selectExpr("doc_id", "inline(matches)").drop("containment"),
+        [(n, 0, len(re.findall(r"\w+", text)), name) for n, (name, text) in enumerate(cases)],
+    )
+
+
 def best_containment(text, template):
     found = text.split()
     shingles = [" ".join(found[n : n + 3]) for n in range(len(found) - 2)]
