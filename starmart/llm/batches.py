@@ -62,20 +62,26 @@ def annotate(
     work: Callable[[pa.RecordBatch], Columns],
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
+    keep_text: bool = True,
 ) -> DataFrame:
-    """Add the columns of `schema`, which `work` computes from a chunk of `docs`. No shuffle."""
+    """Add the columns of `schema`, which `work` computes from a chunk of `docs`. No shuffle.
+
+    Spark cannot prune what Python returns, so only `keep_text=False` spares copying the texts back.
+    """
     added = StructType.fromDDL(schema)
     layout = to_arrow_schema(added)
     docs = docs.drop(*added.names).withColumn("text", valid_text())
+    dropped = [] if keep_text else ["text"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch, chunk_bytes):
                 results = pa.RecordBatch.from_pydict(work(chunk), layout)
-                names = chunk.schema.names + layout.names
-                yield pa.RecordBatch.from_arrays(chunk.columns + results.columns, names)
+                kept = chunk.drop_columns(dropped)
+                names = kept.schema.names + layout.names
+                yield pa.RecordBatch.from_arrays(kept.columns + results.columns, names)
 
-    return docs.mapInArrow(run, StructType(docs.schema.fields + added.fields))
+    return docs.mapInArrow(run, StructType(docs.drop(*dropped).schema.fields + added.fields))
 
 
 def sample_texts(docs: DataFrame, max_bytes: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Columns, annotate, as_lists, valid_text
+from starmart.llm.batches import Columns, annotate, as_binary, as_lists, valid_text
 from starmart.llm.words import ALPHANUMERIC, Words, hash_windows, places, runs, split_words
 from starmart.operators.ordering import add_weight_below
 from starmart.session import materialize
@@ -39,13 +39,14 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
     shard_bytes: int = SHARD_BYTES,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add what each document shares with the items (`item_id`, `text`) of `benchmark`.
 
     A window is `window_words` consecutive words of an item, or all words of a shorter one. A word
     of a document is hit if it lies in an occurrence of a window. The added columns are `n_words`,
     `n_hit`, `item_ids` (distinct, as sorted strings) and `spans`, the runs of hit words with their
-    offsets in code points.
+    offsets in code points. Without `keep_text` the result has no `text`, which is faster.
 
     Every row is judged alone, so repeated rows and null ids pass through. A null text has no words.
     An item without words matches nothing; one without an id counts as a hit but is not listed.
@@ -53,14 +54,16 @@ def find_contamination(
     with one pass over the corpus for each.
     """
     scanned = None
-    for shard in _shards(benchmark, shard_bytes):
+    shards = list(_shards(benchmark, shard_bytes))
+    for shard in shards:
         index = docs.sparkSession.sparkContext.broadcast(_index(shard.toArrow(), window_words))
+        scan = partial(annotate, schema=SCAN_SCHEMA, keep_text=keep_text or shard is not shards[-1])
         if scanned is None:
-            scanned = annotate(docs, partial(_scan, index, False), SCAN_SCHEMA)
+            scanned = scan(docs, partial(_scan, index, False))
         else:
             earlier = scanned.withColumn("_earlier", F.struct("spans", "item_ids"))
             earlier = materialize(earlier, "contamination")
-            scanned = annotate(earlier, partial(_scan, index, True), SCAN_SCHEMA)
+            scanned = scan(earlier, partial(_scan, index, True))
             scanned = scanned.withColumn("item_ids", F.concat("item_ids", "_earlier.item_ids"))
             scanned = scanned.drop("_earlier")
     item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
@@ -117,13 +120,15 @@ def _index(items: pa.Table, window_words: int) -> SimpleNamespace:
         distinct = np.flatnonzero(np.any(differs, axis=0))
         occupied = np.zeros(1 << (SLOTS_PER_WINDOW * len(distinct) // 2).bit_length(), bool)
         occupied[keys & np.uint64(len(occupied) - 1)] = True
+        holders, item_bounds, alike = _item_lists(owners[starts], distinct)
         table = SimpleNamespace(
             width=width,
             occupied=occupied,
             keys=keys[distinct],
             starts=starts[distinct].astype(np.int32),
-            item_bounds=np.append(distinct, len(starts)).astype(np.int32),
-            items=owners[starts].astype(np.int32),
+            item_bounds=item_bounds,
+            items=holders,
+            alike=alike,
         )
         tables.append(table)
     item_ids = items["item_id"].combine_chunks()
@@ -132,6 +137,21 @@ def _index(items: pa.Table, window_words: int) -> SimpleNamespace:
     )
 
 
+def _item_lists(owners: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each window's distinct items, their bounds, and the first window that has the same items.
+
+    `owners` holds the item of every occurrence, ascending from each window's place in `firsts`.
+    All windows of a passage that many items quote have one list, which a document then reads once.
+    """
+    is_new = np.diff(owners, prepend=-1) != 0
+    is_new[firsts] = True
+    items = owners[is_new].astype(np.int32)
+    bounds = np.append(np.cumsum(is_new)[firsts] - 1, len(items))
+    lists = as_binary(items, bounds).dictionary_encode().indices.to_numpy()
+    alike = np.unique(lists, return_index=True)[1][lists]
+    return items, bounds.astype(np.int32), alike.astype(np.int32)
+
+
 def _occurrences(
     words: Words, hashes: np.ndarray, index: SimpleNamespace, table: SimpleNamespace
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +180,8 @@ def _scan(shared: Broadcast, has_earlier: bool, docs: pa.RecordBatch) -> Columns
         starts, windows = _occurrences(words, hashes, index, table)
         depth[starts] += 1
         depth[starts + table.width] -= 1
-        hit_docs, windows = np.divmod(np.unique(owners[starts] << 32 | windows), 1 << 32)
+        hits = np.unique(owners[starts] << 32 | table.alike[windows])
+        hit_docs, windows = np.divmod(hits, 1 << 32)
         low = table.item_bounds[windows]
         counts = table.item_bounds[windows + 1] - low
         items = table.items[np.repeat(low, counts) + places(counts)]

@@ -79,7 +79,7 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items it comes from."""
     benchmark = read_landing(spark, data_dir, "benchmark")
-    return find_contamination(_texts(spark, data_dir), benchmark).select(
+    return find_contamination(_texts(spark, data_dir), benchmark, keep_text=False).select(
         "doc_id",
         "n_words",
         "n_hit",

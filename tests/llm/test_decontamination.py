@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.llm import decontamination, queries
@@ -65,6 +68,26 @@ def test_hits_are_the_same_with_one_broadcast_or_several(corpus, items, shard_by
     assert_all_found(found)
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 250])
+def test_the_texts_can_be_left_out_of_the_result(corpus, items, shard_bytes):
+    found = find_contamination(corpus(ROWS), items, shard_bytes=shard_bytes, keep_text=False)
+    assert "text" not in found.columns
+    assert_all_found(found)
+
+
+def test_a_passage_that_many_items_quote_lists_them_once_per_document():
+    passage = " ".join(f"word{n}" for n in range(200))
+    item_ids = [str(n) for n in range(300)]
+    quoting = pa.table({"item_id": item_ids, "text": [f"{passage} {n}" for n in item_ids]})
+    shared = SimpleNamespace(value=decontamination._index(quoting, 10))
+    tracemalloc.start()
+    found = decontamination._scan(shared, False, pa.record_batch({"text": [passage] * 50}))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["item_ids"].to_pylist() == [item_ids] * 50
+    assert peak_bytes < 8 << 20
+
+
 def test_colliding_hashes_are_told_apart(corpus, items, monkeypatch):
     weak_hash = decontamination.hash_windows
     monkeypatch.setattr(decontamination, "hash_windows", lambda *a: weak_hash(*a) % np.uint64(16))
