@@ -9,18 +9,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import start_of_hour
 from starmart.operators.conversion import conversion_columns, conversion_counts
+from starmart.operators.copies import mark_possible_copies
+from starmart.operators.reshape import union_all
 from starmart.parallel import map_concurrently
 from starmart.plans.banking.cleaning import CONTACTS_SCHEMA, SOURCE_FIELDS, clean_contacts
 from starmart.plans.banking.quality import faulty_contacts, is_faulty
 from starmart.plans.schema import CAMPAIGN_COLUMNS, SEGMENT
+from starmart.session import scratch_scope
 from starmart.sources.store import StoredTable
-from starmart.streaming.job import (
-    LARGE_STATE,
-    RunningTotals,
-    StreamJob,
-    batch_label,
-    replay_if_stored,
-)
+from starmart.streaming.job import RunningTotals, StreamJob, batch_label
 
 # A contact is late if it was written more than this long before its drop date began.
 LATE_AFTER = timedelta(hours=24)
@@ -88,30 +85,42 @@ class HourlyConversion(RunningTotals):
 class ContactDedup(StreamJob):
     """Store each distinct contact once, however often and however late it is delivered again.
 
-    A streaming `dropDuplicates` sends every copy of a contact to one task. An aggregation merges
-    copies before the shuffle, and a contact is new if all its arrivals are in the current batch.
+    The stored contacts are the job's only state. A batch meets those written in its own range of
+    days, and the undated ones. Only rows whose hash may be repeated are shuffled and compared.
     """
 
     arrival_schema = CONTACTS_SCHEMA
-    settings = LARGE_STATE
     identity = ("written_at", *SOURCE_FIELDS)
 
     def __init__(self, spark: SparkSession, arrivals: str, target: str):
         super().__init__(spark, arrivals, target)
-        schema = self.no_arrivals().select(*self.identity).schema
+        schema = self.transform(self.no_arrivals()).schema
         self.contacts = StoredTable(spark, f"{target}/distinct_contacts", schema)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        # In a stream this is the batch's own timestamp, which a replay takes from the checkpoint.
-        stamped = arriving.withColumn("batch_time", F.current_timestamp())
-        is_new = F.min("batch_time") == F.max("batch_time")
-        contact = F.struct(*self.identity).alias("contact")
-        seen = stamped.groupBy(contact).agg(is_new.alias("is_new"))
-        return seen.where(F.col("is_new")).select("contact.*")
+        day = F.unix_date(F.col("written_at").cast("date"))
+        return arriving.select(*self.identity, day.alias("written_day"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not replay_if_stored(self.contacts, batch, batch_id):
-            self.contacts.append(batch, batch_label(batch_id))
+        label = batch_label(batch_id)
+        if not self.contacts.has(label):
+            with scratch_scope():
+                self.contacts.append(self._first_arrivals(batch), label)
 
     def result(self) -> DataFrame:
-        return self.contacts.read()
+        return self.contacts.read().select(*self.identity)
+
+    def _first_arrivals(self, batch: DataFrame) -> DataFrame:
+        day, is_stored, may_repeat = map(F.col, ("written_day", "is_stored", "may_repeat"))
+        first_day, last_day = batch.agg(F.min(day), F.max(day)).first()
+        stored = self.contacts.read().where(day.between(first_day, last_day) | day.isNull())
+        rows = batch.withColumn("is_stored", F.lit(False)).unionByName(
+            stored.withColumn("is_stored", F.lit(True))
+        )
+        marked = mark_possible_copies(rows, self.identity, "may_repeat")
+        alone = marked.where(~may_repeat)
+        copies = marked.where(may_repeat).groupBy(*batch.columns)
+        merged = copies.agg(F.bool_or(is_stored).alias("is_stored"))
+        # Undated contacts get files of their own, so that later batches can skip the dated files.
+        parts = alone.where(day.isNotNull()), alone.where(day.isNull()), merged
+        return union_all(part.where(~is_stored).select(*batch.columns) for part in parts)

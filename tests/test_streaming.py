@@ -70,7 +70,27 @@ def test_repeats_are_recognised_across_batches_and_restarts(feed, tmp_path):
     distinct = {tuple(row[name] for name in ContactDedup.identity) for row in rows}
     assert len(distinct) < len(rows)
     assert_rows(feed(ContactDedup, "bank_contacts").result(), distinct)
-    assert "RocksDB" in (tmp_path / "output/checkpoint/offsets/0").read_text()
+    assert (tmp_path / "output/checkpoint/offsets/0").exists()
+    assert not (tmp_path / "output/checkpoint/state").exists()
+
+
+def test_late_undated_and_look_alike_contacts_are_judged_by_the_stored_rows(spark, tmp_path):
+    early, late = datetime(2020, 1, 1, 23, 59), datetime(2025, 6, 1)
+    # Spark's hash skips nulls, so contacts that only swap a value and a null have the same hash.
+    batches = [
+        [(early, "a", None), (None, "a", None), (early, "a", None)],
+        [(late, "a", None), (late, None, "a")],
+        [(None, "a", None), (None, "A", None)],
+        [(early, "a", None), (early, None, "a"), (late, None, "a")],
+    ]
+    job = ContactDedup(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    names = ("written_at", "job", "marital")
+    for number, batch in enumerate(batches):
+        rows = [odd_tables.contact(number) | dict(zip(names, values)) for values in batch]
+        odd_tables.write_rows(tmp_path / "in" / f"{number}.parquet", "bank_contacts", rows)
+        job.catch_up()
+    assert_rows(job.result().select(*names), {values for batch in batches for values in batch})
+    assert not (tmp_path / "out/checkpoint/state").exists()
 
 
 def test_late_rows_correct_their_own_hour(feed):
