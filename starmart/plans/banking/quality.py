@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_literal
 from starmart.functions.text import is_longer, is_unknown, strip_white_space
+from starmart.operators.copies import mark_possible_copies
 from starmart.operators.reshape import value_counts
 from starmart.plans.banking.cleaning import (
     CATEGORIES,
@@ -80,11 +81,15 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.count_if(F.isnull("marital")).alias("unreported"),
     )
     # Counting first arrivals, rather than ranking copies, lets copies collapse before the shuffle.
+    # The rows that surely have no copy collapse too, into one count per drop.
+    identity, may_repeat = ("written_at", *SOURCE_FIELDS), F.col("may_repeat")
+    contact = F.when(may_repeat, F.struct(*identity))
     first_arrivals = (
-        raw.groupBy(F.struct("written_at", *SOURCE_FIELDS))
-        .agg(F.min_by("drop_date", "row_id").alias("drop_date"))
+        mark_possible_copies(raw, identity, "may_repeat")
+        .groupBy(may_repeat, contact, F.when(~may_repeat, F.col("drop_date")))
+        .agg(F.min_by("drop_date", "row_id").alias("drop_date"), F.count("row_id").alias("rows"))
         .groupBy("drop_date")
-        .agg(F.count("*").alias("first_arrivals"))
+        .agg(F.sum(F.when(may_repeat, 1).otherwise(F.col("rows"))).alias("first_arrivals"))
     )
     return (
         replaced.join(first_arrivals, "drop_date", "left")

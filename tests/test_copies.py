@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import copies
+from starmart.plans.banking.queries import bank_cleaning_audit
+from tests.odd_tables import DAYS, contact
 
 
 @pytest.mark.parametrize("filter_words, most_flagged", [(copies.FILTER_WORDS, 1_010), (1, 10_500)])
@@ -16,3 +18,25 @@ def test_every_copy_is_flagged_even_by_a_full_filter(
     assert len(marked) == 10_500
     assert all(may_repeat for key, may_repeat in marked if key is None or key < 500)
     assert sum(may_repeat for _, may_repeat in marked) <= most_flagged
+
+
+def shuffled_rows(node):
+    """The rows that the exchanges of a plan have written."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_the_audit_shuffles_only_contacts_that_may_be_repeated(run_on):
+    firsts = [contact(0, balance=str(n)) for n in range(2_000)]
+    copied = [firsts[0], *({**row, "drop_date": DAYS[1]} for row in firsts[:3])]
+    # Spark's hash skips nulls, so these two differ but have the same hash.
+    alike = [contact(0, DAYS[1], job="a", marital=None), contact(0, DAYS[1], job=None, marital="a")]
+    audit = run_on(bank_cleaning_audit, bank_contacts=[*firsts, *copied, *alike])
+    counts = {row.drop_date: (row.total_rows, row.repeated_rows) for row in audit.collect()}
+    assert counts == {DAYS[0]: (2_001, 1), DAYS[1]: (5, 3)}
+    assert 0 < shuffled_rows(audit._jdf.queryExecution().executedPlan()) < 50
