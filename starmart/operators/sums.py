@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import last_digit_power, sign_of, written_digits
+from starmart.operators.columns import any_of
 
 BLOCK = "digit_block"
 WHOLE_DIGITS, SCALE = 12, 6
@@ -27,33 +28,62 @@ UNIT = Decimal(1).scaleb(-SCALE)
 FITS_BLOCK_ZERO = rf"\A *+[+-]?+[0-9]{{1,{WHOLE_DIGITS}}}+(?:\.[0-9]{{0,{SCALE}}}+)?+ *+\z"
 
 
-def exact_sums(rows: DataFrame, keys: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+def exact_sums(
+    rows: DataFrame, keys: Sequence[str], numbers: Sequence[str], shuffle_once: bool = False
+) -> DataFrame:
     """Per group: its `row_count`, and for each of `numbers` the total and its `<name>_cells`.
 
     The columns `numbers` hold a decimal literal or null. A total is the exact sum cut toward zero
     after six decimals, so that rounding it to fewer gives the same as rounding the exact sum. It is
     null if there is nothing to sum or it has more than 30 whole digits.
-    """
-    return carry_blocks(sum_blocks(rows, keys, numbers), keys, numbers)
-
 
-def sum_blocks(rows: DataFrame, keys: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    """The additive half of `exact_sums`: one row per group and `digit_block`."""
+    Carrying shuffles and sorts the groups a second time. `shuffle_once` spares that to all groups
+    whose numbers fit block 0, at the price of a larger plan.
+    """
+    if not (shuffle_once and keys):
+        return carry_blocks(sum_blocks(rows, keys, numbers), keys, numbers)
+    has_long = any_of(_is_long(name, index) for index, name in enumerate(numbers))
+    blocks = sum_blocks(rows, keys, numbers, F.bool_or(has_long).alias("_has_long"))
+    # Both parts read the same columns of `blocks`, so Spark scans and shuffles `rows` only once.
+    several = _gather_blocks(blocks.where("_has_long"), keys, numbers)
+    single = blocks.where("NOT _has_long").withColumn("_gathered", F.array(*map(_alone, numbers)))
+    return _add_up(several.unionByName(single.select(*several.columns)), keys, numbers)
+
+
+def sum_blocks(
+    rows: DataFrame, keys: Sequence[str], numbers: Sequence[str], *extra: Column
+) -> DataFrame:
+    """The additive half of `exact_sums`, and `extra` aggregates, per group and `digit_block`."""
     shorts, long_cells, aggregates = _number_columns(tuple(numbers))
     cells = rows.select(*keys, *numbers, *shorts).select("*", long_cells)
     for columns in _cutting_steps():
         cells = cells.withColumns(columns)
-    return cells.groupBy(*keys, BLOCK).agg(*aggregates)
+    return cells.groupBy(*keys, BLOCK).agg(*aggregates, *extra)
 
 
 def carry_blocks(blocks: DataFrame, keys: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     """The result of `exact_sums` from that of `sum_blocks`."""
-    counts = ["row_count", *(f"{name}_cells" for name in numbers)]
-    sums = (F.sum(name).alias(name) for name in counts)
+    return _add_up(_gather_blocks(blocks, keys, numbers), keys, numbers)
+
+
+def _counts(numbers: Sequence[str]) -> list[str]:
+    return ["row_count", *(f"{name}_cells" for name in numbers)]
+
+
+def _gather_blocks(blocks: DataFrame, keys: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """One row per group, with the blocks of all `numbers` in `_gathered`."""
+    sums = (F.sum(name).alias(name) for name in _counts(numbers))
     gathered = F.array(*map(_gathered, numbers)).alias("_gathered")
-    totals = blocks.groupBy(*keys).agg(*sums, gathered).withColumn("_totals", _totals())
+    return blocks.groupBy(*keys).agg(*sums, gathered)
+
+
+def _add_up(groups: DataFrame, keys: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     columns = (F.col("_totals")[index].alias(name) for index, name in enumerate(numbers))
-    return totals.select(*keys, *counts, *columns)
+    return groups.withColumn("_totals", _totals()).select(*keys, *_counts(numbers), *columns)
+
+
+def _is_long(name: str, index: int) -> Column:
+    return F.isnotnull(name) & F.isnull(f"_short_{index}")
 
 
 @cache
@@ -67,7 +97,7 @@ def _number_columns(numbers: tuple[str, ...]) -> tuple[list[Column], Column, lis
         fitting = F.when(text.rlike(FITS_BLOCK_ZERO), text)
         shorts.append(fitting.cast(TOTAL_TYPE).alias(f"_short_{index}"))
         cell = F.struct(F.lit(index).alias("of"), text.alias("text"))
-        longs.append(F.when(text.isNotNull() & short.isNull(), F.array(cell)).otherwise(F.array()))
+        longs.append(F.when(_is_long(name, index), F.array(cell)).otherwise(F.array()))
         amount = F.when(is_row, short).when(long.of == index, F.col("_amount"))
         aggregates += [
             F.sum(amount).alias(name), F.count(F.when(is_row, text)).alias(f"{name}_cells")
@@ -109,6 +139,14 @@ def _gathered(name: str) -> Column:
     return F.when(F.sum(f"{name}_cells") > 0, blocks)
 
 
+@cache
+def _alone(name: str) -> Column:
+    """What `_gathered` gives for a group that has block 0 only."""
+    others = F.array().cast(f"array<struct<block: bigint, amount: {TOTAL_TYPE}>>")
+    blocks = F.struct(F.zeroifnull(name).alias("middle"), others.alias("others"))
+    return F.when(F.col(f"{name}_cells") > 0, blocks)
+
+
 @cache
 def _totals() -> Column:
     return F.transform("_gathered", _total)

@@ -25,13 +25,17 @@ from starmart.plans.schema import DIM_SCHOOL, FACT_STUDENT_LOAN, LOAN_KEY, LOAN_
 from starmart.sources.landing import ARRIVAL_COLUMNS
 
 
-def school_quarters(sheet: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def school_quarters(
+    sheet: DataFrame, by: Sequence[str] = (), shuffle_once: bool = False
+) -> DataFrame:
     """The four measures per school description and quarter, each with the `<measure>_cells` summed.
 
     Each is the exact sum of its cells, rounded once. The columns `by` divide the groups further.
+    `shuffle_once` is that of `exact_sums`.
     """
     keys = [*by, *SCHOOL, "quarter_n"]
-    return fit_measures(exact_sums(quarter_lines(sheet, by), keys, LOAN_MEASURES)).drop("row_count")
+    totals = exact_sums(quarter_lines(sheet, by), keys, LOAN_MEASURES, shuffle_once)
+    return fit_measures(totals).drop("row_count")
 
 
 def latest_quarters(sheet: DataFrame) -> DataFrame:
@@ -71,7 +75,8 @@ def build_loans(
     undated = undated_headers(sheet.columns)
     if undated:
         sheet = share(sheet)
-    quarters = share(school_quarters(sheet))
+    # Left lazy, the larger plan of a single shuffle would be repeated under every table.
+    quarters = share(school_quarters(sheet, shuffle_once=share is not unshared))
 
     fact = FACT_STUDENT_LOAN.name
     too_large = {

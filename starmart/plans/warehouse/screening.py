@@ -68,4 +68,5 @@ def _amounts(records: DataFrame, subject: str) -> DataFrame:
     """The balance or loan amount of each row of the subject's fact."""
     if subject == "bank":
         return clean_contacts(records).select(F.col("balance").alias("amount"))
-    return school_quarters(records).select(F.col("loan_amount_usd").alias("amount"))
+    quarters = school_quarters(records, shuffle_once=True)
+    return quarters.select(F.col("loan_amount_usd").alias("amount"))

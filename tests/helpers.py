@@ -1,6 +1,7 @@
 """Comparing results without regard to row order."""
 
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -47,3 +48,18 @@ def assert_matches_sql(frame, sql, data_dir):
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(spark, action):
+    """How many rows each stage of the jobs that `action` runs writes to a shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return [core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]

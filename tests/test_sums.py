@@ -3,6 +3,7 @@
 import random
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from starmart.plans.warehouse import queries as warehouse
 from starmart.session import literal_rows
 from tests import odd_tables
 from tests.examples import AWKWARD_SUMS
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 from tests.odd_tables import sheet_line
 
 
@@ -50,6 +51,25 @@ def test_sums_equal_those_of_fractions(spark):
     assert_rows(sums.select("key", "cell_cells", "cell"), expected)
 
 
+def test_one_shuffle_gives_the_same_sums_from_one_scan(spark, tmp_path):
+    rng = random.Random(6)
+    groups = [random_cells(rng) for _ in range(200)]
+    groups += [[None], ["1.5", "1.5", None, "-3"], ["1e30", "-1e30"], ["1e" + "9" * 30], ["7"]]
+    rows = (
+        {"key": key or None, "cell": cell, "other": rng.choice(["2", None])}
+        for key, cells in enumerate(groups)
+        for cell in cells
+    )
+    path = f"{tmp_path}/cells"
+    literal_rows(spark, rows, "key int, cell string, other string").write.parquet(path)
+    add_up = partial(exact_sums, spark.read.parquet(path), numbers=["cell", "other"])
+    for keys in (["key"], []):
+        assert_rows(add_up(keys, shuffle_once=True), add_up(keys).collect())
+    one_column = add_up(["key"], shuffle_once=True).select("other")
+    one_column.collect()
+    assert plan_of(one_column).partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_the_fact_and_its_control_totals_round_once(spark, tmp_path):
     lines = [
         sheet_line(0, odd_tables.DAYS[0].replace(day=n + 1), ope_id=str(n), loan_amount_usd_q1=cell)
