@@ -5,6 +5,7 @@ from decimal import Decimal
 from fractions import Fraction
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import parse_truncated_int
@@ -70,6 +71,16 @@ def test_one_shuffle_gives_the_same_sums_from_one_scan(spark, tmp_path):
     assert plan_of(one_column).partition("Initial Plan")[0].count("FileScan") == 1
 
 
+@pytest.mark.parametrize("shuffle_once", [False, True])
+def test_groups_hold_no_total_that_is_never_read(spark, shuffle_once):
+    cells = [(1, "1.5", "1e40"), (1, "2", "3"), (2, "1e20", None), (3, None, "4"), (4, "5", "6")]
+    rows = (dict(zip(["key", "wanted", "unread"], row)) for row in cells)
+    table = literal_rows(spark, rows, "key int, wanted string, unread string")
+    sums = exact_sums(table, ["key"], ["wanted", "unread"], shuffle_once).select("key", "wanted")
+    assert_rows(sums, [(1, Decimal("3.5")), (2, Decimal("1e20")), (3, None), (4, Decimal(5))])
+    assert max(step.count("partial_sum(") for step in plan_of(sums).splitlines()) == 1
+
+
 def test_the_fact_and_its_control_totals_round_once(spark, tmp_path):
     lines = [
         sheet_line(0, odd_tables.DAYS[0].replace(day=n + 1), ope_id=str(n), loan_amount_usd_q1=cell)
