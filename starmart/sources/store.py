@@ -173,7 +173,8 @@ class KeyedTable(StoredTable):
             return
         paths = [load.path for load in self.live_loads()]
         if paths and self._rewrite_is_due(paths):
-            merged = changes.unionByName(self._read_paths(paths))
+            # A key has one row per load at most, so merging before the shuffle is not worth a sort.
+            merged = changes.unionByName(self._read_paths(paths)).repartition(*self.key)
             self._write(newest(merged, self.key, self.recency), FULL, label)
         else:
             self._write(changes, ADDED, label)

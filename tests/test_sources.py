@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from starmart.sources.files import EmptyFileError, read_texts
 from starmart.sources.json_files import json_array_size
 from starmart.sources.paths import exists, list_folder
 from starmart.sources.store import KeyedTable, PartitionedTable, StoredTable
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 
 HEADER = ["Id", "a.b", 'c "d"']
 
@@ -212,6 +213,21 @@ def test_upserts_keep_the_newest_row_across_rewrites(spark, tmp_path):
     assert len(table.live_loads()) < len(table.loads()) == 7
 
 
+def test_a_rewrite_sorts_once_and_apart_from_the_tasks_that_make_the_changes(spark, tmp_path):
+    def counts(size, version):
+        groups = spark.range(size).groupBy((F.col("id") % 2).alias("k")).count()
+        return groups.withColumn("version", F.lit(version))
+
+    table = KeyedTable(spark, str(tmp_path), ["k"], ["version"])
+    table.MAX_PENDING_LOADS = 0
+    table.upsert(counts(6, 1), "v1")
+    with patch.object(table, "_write", wraps=table._write) as write:
+        table.upsert(counts(1, 2), "v2")
+    assert_rows(table.read(), [(0, 1, 2), (1, 3, 1)])
+    after_shuffle, _, before_shuffle = plan_of(write.call_args.args[0]).partition("Exchange")
+    assert (before_shuffle.count("Sort ["), after_shuffle.count("Sort [")) == (0, 1)
+
+
 def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     schema = "year string, n int"
     table = PartitionedTable(spark, str(tmp_path), "year", schema)
