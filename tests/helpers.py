@@ -2,9 +2,11 @@
 
 import math
 import uuid
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
 
 
 def _sort_key(row):
@@ -60,6 +62,12 @@ def shuffled_rows(spark, action):
         context.removeJobTag(tag)
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
-    jobs = core.statusTracker().getJobIdsForTag(tag)
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return [core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    jobs, store = core.statusTracker().getJobIdsForTag(tag), core.statusStore()
+    known = []
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # A long session may forget a skipped stage at any moment. Every stage that ran must remain.
+        with suppress(Py4JJavaError):
+            known.append(store.lastStageAttempt(stage))
+    completed = sum(stage.status().name() == "COMPLETE" for stage in known)
+    assert completed == sum(store.job(job).numCompletedStages() for job in jobs)
+    return [stage.shuffleWriteRecords() for stage in known]
